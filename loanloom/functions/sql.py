@@ -1,6 +1,6 @@
 """Safe spelling of names and values inside SQL expression text."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -17,6 +17,11 @@ def name_list(names: Iterable[str]) -> str:
     return ", ".join(map(quoted, names))
 
 
+def none_null(names: Iterable[str]) -> str:
+    """The condition that all the columns have a value."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names)
+
+
 def text(value: str) -> str:
     """A string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -34,6 +39,12 @@ def timestamp(value: datetime) -> str:
     return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
 
 
+def stack(rows: Iterable[Sequence[str]], *names: str) -> str:
+    """A select item that turns each input row into the given rows of expressions, with columns called ``names``."""
+    values = [", ".join(row) for row in rows]
+    return f"stack({len(values)}, {', '.join(values)}) AS ({name_list(names)})"
+
+
 def exprs(*expressions: str) -> list[Column]:
     """Expression texts as columns, for methods such as ``agg`` that take no text."""
     return [F.expr(expression) for expression in expressions]

@@ -16,10 +16,15 @@ from loanloom.schemas import CUSTOMER_ATTRIBUTES
 _TIE_BREAKERS = ("loan_id", "source_system", *CUSTOMER_ATTRIBUTES)
 
 
-def latest_customers(staged: DataFrame, load_time: datetime) -> DataFrame:
-    """The customer dimension with exactly one row per borrower, taken from the borrower's newest live loan row."""
+def latest_attributes(staged: DataFrame) -> DataFrame:
+    """One row per ``member_id``, with the job and housing of the borrower's newest live loan row."""
     newest = greatest_per_key(CUSTOMER.members(staged), ["member_id"], ["last_updated", *_TIE_BREAKERS])
-    return scd2.opened(CUSTOMER.keyed(newest), load_time)
+    return newest.selectExpr("member_id", *CUSTOMER_ATTRIBUTES)
+
+
+def latest_customers(staged: DataFrame, load_time: datetime) -> DataFrame:
+    """The customer dimension with exactly one row per borrower, holding the ``latest_attributes``."""
+    return scd2.opened(CUSTOMER.keyed(latest_attributes(staged)), load_time)
 
 
 def numbered_customers(staged: DataFrame) -> DataFrame:

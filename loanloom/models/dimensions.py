@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.keys import surrogate_key
 from loanloom.functions.loans import status_category
+from loanloom.functions.sql import none_null
 from loanloom.models.staging import live
 from loanloom.operators import scd2
 from loanloom.schemas import CUSTOMER_ATTRIBUTES
@@ -49,19 +50,27 @@ class Dimension:
         ambiguous = self.natural_key if len(self.natural_key) > 1 else ()
         return (*map(self.name_of, (*ambiguous, *self.attributes)), *self.derived)
 
+    @property
+    def hashed_key(self) -> str:
+        """The key's value, as an expression over staged columns."""
+        return surrogate_key(*self.natural_key)
+
+    @property
+    def admits(self) -> str:
+        """The condition that a staged row's natural key has a place in the dimension."""
+        return "true" if self.keeps_null_key else none_null(self.natural_key)
+
     def name_of(self, staged_column: str) -> str:
         return self.renamed.get(staged_column, staged_column)
 
     def members(self, staged: DataFrame) -> DataFrame:
-        """The staged rows that have a place in the dimension."""
-        if self.keeps_null_key:
-            return live(staged)
-        return live(staged).where(" AND ".join(f"{column} IS NOT NULL" for column in self.natural_key))
+        """The staged rows that the dimension is built from."""
+        return live(staged).where(self.admits)
 
     def keyed(self, values: DataFrame, *others: str) -> DataFrame:
         """Rows of natural key and attributes in the dimension's own layout, followed by ``others``."""
         return values.selectExpr(
-            f"{surrogate_key(*self.natural_key)} AS {self.key}",
+            f"{self.hashed_key} AS {self.key}",
             *(f"{column} AS {self.name_of(column)}" for column in (*self.natural_key, *self.attributes)),
             *(f"{expression} AS {name}" for name, expression in self.derived.items()),
             *others,

@@ -56,26 +56,30 @@ def _lookup(dimension: Dimension, rows: DataFrame) -> DataFrame:
     return current.groupBy(*current.columns).agg(*exprs(f"count(*) AS _{dimension.subject}_rows"))
 
 
-def with_dimension_keys(rows: DataFrame, dimensions: Dimensions, match_null_keys: bool = False) -> DataFrame:
+def with_dimension_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add the key of each dimension's current row with equal values, or null. No row is multiplied or lost.
 
-    ``dimension_rows`` says how many combinations of dimension rows the row matched, at least 1. With
-    ``match_null_keys``, nulls find their row in the dimensions that keep null keys.
+    ``dimension_rows`` says how many combinations of dimension rows the row matched, at least 1.
     """
     keyed = rows
     for dimension in DIMENSIONS:
         lookup = _lookup(dimension, dimensions[dimension.table])
-        null_safe = match_null_keys and dimension.keeps_null_key
-        keyed = spread_join(keyed, lookup, dimension.natural_key, "left", null_safe=null_safe, count_on=rows)
+        keyed = spread_join(keyed, lookup, dimension.natural_key, "left", count_on=rows)
     counts = [f"_{dimension.subject}_rows" for dimension in DIMENSIONS if dimension.attributes]
     product = " * ".join(f"coalesce({count}, 1)" for count in counts)
     return keyed.selectExpr("*", f"{product} AS dimension_rows").drop(*counts)
 
 
-def loan_facts(base: DataFrame, dimensions: Dimensions, match_null_keys: bool = False) -> DataFrame:
+def loan_facts(base: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The star schema's facts: each live base row once per current dimension row that it matches.
 
     A borrower whose loans disagree on the attributes has several current rows, so those loans multiply.
     """
-    keyed = with_dimension_keys(live(base), dimensions, match_null_keys)
+    keyed = with_dimension_keys(live(base), dimensions)
     return repeat_in_place(keyed.selectExpr(*FACT_LOAN_COLUMNS, "dimension_rows"), "dimension_rows")
+
+
+def strict_loan_facts(loans: DataFrame) -> DataFrame:
+    """Exactly one fact row per loan row. The keys are hashed from the row's own values, so nothing is joined."""
+    keys = (f"if({dimension.admits}, {dimension.hashed_key}, NULL) AS {dimension.key}" for dimension in DIMENSIONS)
+    return loans.selectExpr("*", *keys).selectExpr(*FACT_LOAN_COLUMNS)

@@ -10,15 +10,19 @@ from loanloom.operators.rows import greatest_per_key
 ACTION = "action"
 
 
-def newest_per_loan(staged: DataFrame) -> DataFrame:
-    """Each loan's newest row, whole and deleted or not. Rows without a loan id are left out.
+def recency_order(staged: DataFrame) -> list[str]:
+    """The columns by which the greatest of a loan's rows is its newest.
 
-    Ties go to the database feed, whose name sorts last, and then to the row that is greater in the first differing
-    column, so neither the order nor the repetition of rows matters.
+    Ties in time go to the database feed, whose name sorts last, and then to the row that is greater in the first
+    differing column, so neither the order nor the repetition of rows matters.
     """
     leading = ["last_updated", "source_system"]
-    others = [column for column in staged.columns if column not in (*LOAN_KEY, *leading)]
-    return greatest_per_key(staged.where("loan_id IS NOT NULL"), LOAN_KEY, [*leading, *others])
+    return [*leading, *(column for column in staged.columns if column not in (*LOAN_KEY, *leading))]
+
+
+def newest_per_loan(staged: DataFrame) -> DataFrame:
+    """Each loan's newest row, whole and deleted or not. Rows without a loan id are left out."""
+    return greatest_per_key(staged.where("loan_id IS NOT NULL"), LOAN_KEY, recency_order(staged))
 
 
 def current_loans(staged: DataFrame) -> DataFrame:

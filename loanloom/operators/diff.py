@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql import exprs, quoted
+from loanloom.functions.sql import exprs, none_null
 
 
 def differing_keys(
@@ -19,7 +19,7 @@ def differing_keys(
     Two aggregations and no join: identical rows collapse on the map side, and a key's different rows spread out.
     """
     sides = old.selectExpr("*", "true AS _old").unionByName(new.selectExpr("*", "false AS _old"))
-    keyed = sides.where(" AND ".join(f"{quoted(column)} IS NOT NULL" for column in key))
+    keyed = sides.where(none_null(key))
     distinct_rows = keyed.groupBy(*old.columns).agg(
         *exprs("count_if(_old) AS old_copies", "count_if(NOT _old) AS new_copies")
     )

@@ -43,8 +43,7 @@ def change_set(
     """
     current = stored.where("is_current")
     if not tracked:
-        unseen = spread_join(source, current.select(key), [key], "left_anti")
-        return unseen.selectExpr("*", "'new' AS change_type")
+        return source.join(current, key, "left_anti").selectExpr("*", "'new' AS change_type")
 
     columns = [quoted(column) for column in source.columns]
     affected = materialized(_rows_of_new_and_changed_keys(current, source, key, tracked))

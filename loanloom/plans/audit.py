@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from loanloom.operators.schema_change import conform
 from loanloom.session import local_frame
 from loanloom.storage.files import Journal
-from loanloom.storage.table import Change
+from loanloom.storage.table import Change, Table
 from loanloom.storage.warehouse import Warehouse
 
 FULL = "Full"
@@ -34,6 +34,10 @@ class TableLoad(NamedTuple):
     row_count: int
     mark: datetime | None
 
+    @property
+    def rows_before(self) -> int:
+        return self.row_count - self.rows_written + self.rows_removed
+
 
 def logged(table_name: str, load_type: str, change: Change) -> TableLoad:
     """Log a finished table load. The counts come from the write itself, so this costs no pass over the table."""
@@ -44,12 +48,20 @@ def logged(table_name: str, load_type: str, change: Change) -> TableLoad:
     return TableLoad(table_name, load_type, *change)
 
 
-def import_trail(warehouse: Warehouse, earlier: DataFrame) -> None:
-    """Start the audit trail as a copy of an earlier warehouse's."""
+def unchanged(table: Table) -> TableLoad:
+    """Log a load that the table has had already."""
+    stored = table.version()
+    return logged(table.name, INCREMENTAL, Change(0, 0, stored.row_count, stored.mark))
+
+
+def import_trail(warehouse: Warehouse, earlier: DataFrame) -> int:
+    """Start the audit trail as a copy of an earlier warehouse's, and return the id above which new rows will lie."""
     trail = warehouse.mart(AUDIT_TABLE)
     if trail.exists():
         raise ValueError("the warehouse has an audit trail already; importing another would repeat ids")
-    trail.append(conform(earlier, StructType.fromDDL(AUDIT_SCHEMA)))
+    last_id = earlier.selectExpr("coalesce(max(id), 0)").first()[0]
+    trail.append(conform(earlier, StructType.fromDDL(AUDIT_SCHEMA)), {"last_id": last_id})
+    return last_id
 
 
 def append_to_trail(warehouse: Warehouse, loads: Sequence[TableLoad], load_time: datetime, run_number: int) -> None:
@@ -58,9 +70,7 @@ def append_to_trail(warehouse: Warehouse, loads: Sequence[TableLoad], load_time:
     recorded = trail.version().properties
     if not loads or recorded.get("run_number") == run_number:
         return
-    last_id = recorded.get("last_id")
-    if last_id is None:
-        last_id = (trail.read().selectExpr("max(id)").first()[0] if trail.exists() else None) or 0
+    last_id = recorded.get("last_id", 0)
     rows = [
         (last_id + position, load.table_name, load.load_type, load.row_count, load_time)
         for position, load in enumerate(loads, start=1)

@@ -1,6 +1,5 @@
 """The whole job: land the feeds, stage them, keep dimensions and facts current, audit, and test."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -19,8 +18,6 @@ from loanloom.session import in_parallel
 from loanloom.sources.feeds import Sources, feeds_of
 from loanloom.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 class Mode(str, Enum):
     """``AUTO`` loads in full until a full run has finished, and incrementally after. ``FULL`` forces a rebuild."""
@@ -83,12 +80,8 @@ def load_tables(
 
 
 def check_mart(warehouse: Warehouse) -> list[Outcome]:
-    """Run the declared data tests on the stored star schema, and log those that fail."""
-    outcomes = run_data_tests(stored_star(warehouse))
-    for outcome in outcomes:
-        if not outcome.passed:
-            logger.warning("data test failed: %s", outcome)
-    return outcomes
+    """Run the declared data tests on the stored star schema."""
+    return run_data_tests(stored_star(warehouse))
 
 
 def _with_upstream(targets: Sequence[str]) -> list[str]:

@@ -15,9 +15,9 @@ from loanloom.models.facts import FACT_BASE, FACT_LOAN, FACT_LOAN_DESCRIPTION, D
 from loanloom.models.staging import LOAN_KEY, STAGING_TABLE, stage_all
 from loanloom.operators.incremental import newer_than
 from loanloom.operators.schema_change import SchemaPolicy
-from loanloom.plans.audit import FULL, INCREMENTAL, TableLoad, logged
+from loanloom.plans.audit import FULL, INCREMENTAL, TableLoad, logged, unchanged
 from loanloom.sources.feeds import Sources
-from loanloom.storage.table import Change, Table
+from loanloom.storage.table import Table
 from loanloom.storage.warehouse import Warehouse
 
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
@@ -76,7 +76,7 @@ class Load:
             return logged(table.name, FULL, table.replace(dimension.rows(staging.read(), self.load_time), properties))
         # Applying one load twice would close and reopen the keys with conflicting rows a second time.
         if stored.properties.get("loaded_from") == origin:
-            return logged(table.name, INCREMENTAL, Change(0, 0, stored.row_count, stored.mark))
+            return unchanged(table)
         batch = dimension.changes(table.read(stored), staging.read(), self.load_time).drop("change_type")
         change = table.upsert(batch, [dimension.key], properties, policy=self.schema_policy)
         return logged(table.name, INCREMENTAL, change)

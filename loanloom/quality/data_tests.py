@@ -1,12 +1,13 @@
 """Declared data tests: unique, not null and relationships. They count failures, or list the failing rows."""
 
+import logging
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql import exprs, quoted, text
+from loanloom.functions.sql import exprs, quoted, stack, text
 from loanloom.models.dimensions import DIMENSIONS
 from loanloom.models.facts import FACT_LOAN
 from loanloom.operators.joins import spread_join
@@ -21,6 +22,8 @@ OUTCOME_SCHEMA = "table_name string, column_name string, test_name string, failu
 # Rows by table name.
 Tables = Mapping[str, DataFrame]
 
+logger = logging.getLogger(__name__)
+
 
 class TableColumn(NamedTuple):
     table: str
@@ -93,8 +96,8 @@ def _tally_entries(tables: Tables, numbers: Mapping[DataTest, int]) -> DataFrame
             entries[test.subject.table].add((number, test.subject.column, True))
 
     def stacked(table: str) -> DataFrame:
-        rows = [f"{tally}, cast({quoted(column)} AS string), {child}" for tally, column, child in sorted(entries[table])]
-        return tables[table].selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (tally, value, is_child)")
+        rows = [(str(tally), f"string({quoted(column)})", str(child)) for tally, column, child in entries[table]]
+        return tables[table].selectExpr(stack(sorted(rows), "tally", "value", "is_child"))
 
     return union_all(map(stacked, entries))
 
@@ -113,7 +116,11 @@ def run_data_tests(tables: Tables, tests: Sequence[DataTest] = MART_TESTS) -> li
     )
     by_tally = {row["tally"]: row.asDict() for row in totals.collect()}
     failures = [by_tally.get(numbers[test], {}).get(test.kind, 0) for test in tests]
-    return [Outcome(*test.subject, test.kind, count, count == 0) for test, count in zip(tests, failures)]
+    outcomes = [Outcome(*test.subject, test.kind, count, count == 0) for test, count in zip(tests, failures)]
+    for outcome in outcomes:
+        if not outcome.passed:
+            logger.warning("data test failed: %s", outcome)
+    return outcomes
 
 
 def raise_for_failures(outcomes: Sequence[Outcome]) -> None:
@@ -137,10 +144,10 @@ def repeated_values(tables: Tables, tests: Sequence[DataTest] = MART_TESTS) -> D
 
 def null_values(rows: DataFrame, columns: Sequence[str], show: Sequence[str]) -> DataFrame:
     """One row per row and null column among ``columns``: the column's name, and the row's columns to ``show``."""
-    checks = ", ".join(f"{text(column)}, {quoted(column)} IS NULL" for column in columns)
+    checks = {text(column): f"{quoted(column)} IS NULL" for column in columns}
     return (
-        rows.where(" OR ".join(f"{quoted(column)} IS NULL" for column in columns))
-        .selectExpr(f"stack({len(columns)}, {checks}) AS (column_name, _is_null)", *map(quoted, show))
+        rows.where(" OR ".join(checks.values()))
+        .selectExpr(stack(checks.items(), "column_name", "_is_null"), *map(quoted, show))
         .where("_is_null")
         .drop("_is_null")
     )
@@ -154,6 +161,6 @@ def orphan_values(tables: Tables, child: str, show: Sequence[str], tests: Sequen
         found = f"_found{number}"
         known = tables[parent.table].selectExpr(f"{quoted(parent.column)} AS {quoted(column)}", f"true AS {found}")
         rows = spread_join(rows, known.distinct(), [column], "left", count_on=tables[child])
-        checks.append(f"{text(column)}, {text(parent.table)}, if({found}, NULL, string({quoted(column)}))")
-    stacked = f"stack({len(checks)}, {', '.join(checks)}) AS (column_name, parent_table, key_value)"
+        checks.append((text(column), text(parent.table), f"if({found}, NULL, string({quoted(column)}))"))
+    stacked = stack(checks, "column_name", "parent_table", "key_value")
     return rows.selectExpr(stacked, *map(quoted, show)).where("key_value IS NOT NULL")

@@ -1,5 +1,7 @@
 """A folder of Parquet exports: numbered extracts of both feeds, row changes, and service responses."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,10 +21,13 @@ class Exports:
         self._spark = spark
         self._folder = str(folder).rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """A table with a declared layout or, at the cost of reading a footer first, with its own."""
         reader = self._spark.read if schema is None else self._spark.read.schema(schema)
-        return reader.parquet(f"{self._folder}/{name}.parquet")
+        return reader.parquet(self.path(name))
 
     def feed(self, feed: Feed, number: int) -> DataFrame:
         """One feed's rows in an extract, in the feed's declared layout."""
@@ -36,6 +41,10 @@ class Exports:
         """The same in the files' own layouts, so that a load can land new columns and notice missing ones."""
         return {name: self.table(extract_table_name(feed, number)) for name, feed in FEEDS.items()}
 
+    def extract_tables(self, numbers: Iterable[int]) -> dict[str, DataFrame]:
+        """Every feed's table in the given extracts, by table name."""
+        return {extract_table_name(feed, number): self.feed(feed, number) for number in numbers for feed in FEEDS.values()}
+
     def changes(self) -> DataFrame:
         """The row versions that the database sent between extracts."""
         return self.table("sqlsrv_changes", CHANGES_SCHEMA)

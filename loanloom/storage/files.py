@@ -1,6 +1,7 @@
 """Small files and folders on any file system that Spark can reach. Nothing here overwrites or deletes."""
 
 import json
+import posixpath
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,7 +54,7 @@ class Files:
 
     def publish_json(self, name: str, document: dict) -> None:
         """Write a new JSON file under a hidden name, then ``publish`` it."""
-        draft = f"{name.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid.uuid4().hex}")
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(json.dumps(document).encode())

@@ -7,7 +7,7 @@ file exists readers see the earlier rows, and whatever a failed load left behind
 
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Any, NamedTuple
 
@@ -39,12 +39,16 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that doesn't exist yet."""
+    """One published state of a table. Number 0 stands for a table that doesn't exist yet.
+
+    ``rebuilt_in`` is the number of the version that last replaced the table whole.
+    """
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     parts: tuple[Part, ...] = ()
     properties: Mapping[str, Any] = field(default_factory=dict)
+    rebuilt_in: int = 1
 
     @property
     def row_count(self) -> int:
@@ -99,8 +103,8 @@ class Table:
         number = self._versions.last_number() if number is None else number
         if number != self._last_read.number:
             stored = self._versions.read(number)
-            parts = tuple(Part(*part) for part in stored["parts"])
-            self._last_read = Version(number, StructType.fromJson(stored["schema"]), parts, stored["properties"])
+            schema, parts = StructType.fromJson(stored["schema"]), tuple(Part(*part) for part in stored["parts"])
+            self._last_read = Version(**{**stored, "schema": schema, "parts": parts})
         return self._last_read
 
     def exists(self) -> bool:
@@ -121,7 +125,7 @@ class Table:
         """The rows updated after the mark. Parts that hold nothing as new aren't opened."""
         version = self.version()
         recent = tuple(part for part in version.parts if part.newest and part.mark > (mark or MARK_FLOOR))
-        return newer_than(self.read(Version(version.number, version.schema, recent)), mark)
+        return newer_than(self.read(replace(version, parts=recent)), mark)
 
     def replace(
         self, rows: DataFrame, properties: Mapping[str, Any] | None = None, partition_by: Sequence[str] = ()
@@ -129,7 +133,7 @@ class Table:
         """Make the rows the whole table. A partitioned table can only be replaced, not appended to or upserted."""
         base = self.version()
         written = self._write(rows, partition_by)
-        self._publish(base, rows.schema, [written], properties or {})
+        self._publish(replace(base, rebuilt_in=base.number + 1), rows.schema, [written], properties or {})
         return Change(written.rows, base.row_count, written.rows, written.mark)
 
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> Change:
@@ -241,7 +245,7 @@ class Table:
         schema, parts = schema.toNullable(), tuple(part for part in parts if part.rows)
         if base.number and (schema, parts, properties) == (base.schema, base.parts, base.properties):
             return base
-        after = Version(base.number + 1, schema, parts, dict(properties))
-        self._versions.write(after.number, {"schema": schema.jsonValue(), "parts": parts, "properties": properties})
+        after = Version(base.number + 1, schema, parts, dict(properties), base.rebuilt_in)
+        self._versions.write(after.number, {**vars(after), "schema": schema.jsonValue()})
         self._last_read = after
         return after
