@@ -1,3 +1,8 @@
 """A loan warehouse on PySpark: land raw feeds, stage them, keep a star schema current and test it."""
 
+from loanloom.plans.elt import Mode, RunReport, load_tables, run_elt
+from loanloom.session import build_session
+from loanloom.storage.warehouse import Warehouse
+
+__all__ = ["Mode", "RunReport", "Warehouse", "build_session", "load_tables", "run_elt"]
 __version__ = "0.1.0"

@@ -43,7 +43,7 @@ def loaded_warehouse(spark: SparkSession, folder: str, tables: Sequence[str], ex
     """A new warehouse in which the tables, and what they are built from, have had one load per extract."""
     warehouse, exports = new_warehouse(spark), Exports(spark, folder)
     for number in extracts:
-        load_tables(warehouse, exports.extract_as_delivered(number), LOAD_TIMES[number], tables)
+        load_tables(warehouse, exports.extract(number), LOAD_TIMES[number], tables)
     return warehouse
 
 

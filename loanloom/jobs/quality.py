@@ -16,10 +16,10 @@ from loanloom.models.dimensions import DIMENSION_KEYS
 from loanloom.models.facts import FACT_BASE, FACT_LOAN, base_facts
 from loanloom.models.star import build_dimensions, build_star
 from loanloom.plans.audit import AUDIT_TABLE
-from loanloom.quality import data_tests, identity, monitoring, profile, readability, reconciliation
+from loanloom.quality import data_tests, identity, labels, monitoring, profile, readability, reconciliation
 from loanloom.session import local_frame
 from loanloom.sources.exports import Exports
-from loanloom.sources.responses import observed_fields
+from loanloom.sources.responses import observed_fields, response_outcomes
 
 
 def _star_of(spark: SparkSession, folder: str, extract: int) -> data_tests.Tables:
@@ -53,6 +53,16 @@ def api_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     return observed_fields(Exports(spark, folder).responses())
 
 
+def api_response_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """The service's health by day: accepted responses and their records, and rejected ones by what was wrong."""
+    return response_outcomes(Exports(spark, folder).responses())
+
+
+def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest extract's labels that differ from a commoner one only in case or spaces, and so split a dimension."""
+    return labels.spelling_variants(staged_extract(spark, folder, LATEST))
+
+
 def date_format_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Which layout each text date column of the first extract really uses, to catch swapped days and months."""
     return readability.date_layout_matches(Exports(spark, folder).extract(FIRST))

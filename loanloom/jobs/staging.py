@@ -10,6 +10,7 @@ from loanloom.jobs.inputs import (
     EXTRACTS,
     FIRST,
     LATEST,
+    LOAD_TIMES,
     SECOND,
     loaded_table,
     loaded_warehouse,
@@ -21,6 +22,7 @@ from loanloom.models.staging import STAGING_TABLE, live, stage, stage_changed_la
 from loanloom.operators.rows import union_all
 from loanloom.operators.schema_change import SchemaChangeError, SchemaPolicy
 from loanloom.plans.changes import create_merge_target, load_above_mark, merge_changes
+from loanloom.plans.elt import load_tables
 from loanloom.plans.quarantine import stage_with_quarantine
 from loanloom.plans.repair import repair_staging
 from loanloom.plans.strict import STAGING_PER_SOURCE, load_staging_per_source
@@ -45,7 +47,9 @@ def stg_api(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_loans_union(spark: SparkSession, folder: str) -> DataFrame:
     """The staging table after a full load of the first extract: both feeds, each row tagged with its source."""
-    return loaded_table(spark, folder, STAGING_TABLE, [FIRST])
+    warehouse = new_warehouse(spark)
+    load_tables(warehouse, Exports(spark, folder).extract_as_delivered(FIRST), LOAD_TIMES[FIRST], [STAGING_TABLE])
+    return warehouse.staging(STAGING_TABLE).read()
 
 
 def stg_loans_incremental(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,13 +10,11 @@ from loanloom.functions.sql import text
 from loanloom.learning import features
 from loanloom.session import materialized
 
-# The ridge penalty weighs as much as this many loans, so it matters for a small book and fades in a large one.
-PRIOR_LOANS = 50
-
 _NUMBERS = {
     "rate": features.centred(features.plausible_fraction("int_rate"), 0.12, 0.04),
     **features.APPLICATION_NUMBERS,
 }
+_LABELS = {"grade": "grade", **features.APPLICATION_LABELS}
 
 
 def examples(loans: DataFrame) -> DataFrame:
@@ -27,16 +25,14 @@ def examples(loans: DataFrame) -> DataFrame:
             "loan_id",
             f"{features.split(f'{label} IS NOT NULL', 'open')} AS split",
             f"{label} AS label",
-            *features.feature_columns(_NUMBERS, features.APPLICATION_LABELS),
+            *features.feature_columns(_NUMBERS, _LABELS),
         )
     )
 
 
 def train(examples: DataFrame, folder: str) -> None:
     """Fit the model on the training loans and store it in a new folder."""
-    penalty = PRIOR_LOANS / max(examples.where(f"split = '{features.TRAIN}'").count(), 1)
-    regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=50, tol=1e-4)
-    features.fit_and_store(regression, examples, folder, fallback="array(0, 1)")
+    features.fit_and_store(LogisticRegression(maxIter=30, tol=1e-3), examples, folder, fallback_labels=[0, 1])
 
 
 def score(examples: DataFrame, folder: str) -> DataFrame:
@@ -47,7 +43,7 @@ def score(examples: DataFrame, folder: str) -> DataFrame:
 
 def evaluate(scores: DataFrame) -> dict[str, float | None]:
     """The number of held-out loans, and the log loss and area under the ROC curve on them."""
-    held_out = scores.where(f"split = '{features.TEST}'")
+    held_out = features.in_split(scores, features.TEST)
     loans, log_loss, has_both_labels = held_out.selectExpr(
         "count(*)", "-avg(ln(greatest(if(label = 1, probability, 1 - probability), 1e-15)))", "min(label) < max(label)"
     ).first()

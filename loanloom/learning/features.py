@@ -1,18 +1,21 @@
 """What is known about a loan on the day of issue, as model input, and the fitting that the linear models share."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import DataFrame
 
 from loanloom.functions.loans import term_months
+from loanloom.session import local_frame
 
 TRAIN = "train"
 TEST = "test"
 
 # Labels are hashed, so no list of them is collected, and an unseen or null one simply adds nothing.
-HASH_SLOTS = 2**15
+HASH_SLOTS = 2**13
+# The ridge penalty weighs as much as this many loans, so it matters for a small book and fades in a large one.
+PRIOR_LOANS = 200
 
 
 def centred(value: str, typical: float, spread: float) -> str:
@@ -32,7 +35,6 @@ APPLICATION_NUMBERS = {
     "debt_ratio": centred(plausible_fraction("dti"), 0.17, 0.08),
 }
 APPLICATION_LABELS = {
-    "grade": "grade",
     "term": term_months(),
     "purpose": "lower(trim(purpose))",
     "housing": "home_ownership",
@@ -55,18 +57,26 @@ def feature_columns(numbers: Mapping[str, str], labels: Mapping[str, str]) -> li
     ]
 
 
-def fit_and_store(estimator: Estimator, examples: DataFrame, folder: str, fallback: str) -> None:
-    """Fit the estimator on the ``TRAIN`` examples and store it, with its feature hashing, in a new folder.
+def in_split(rows: DataFrame, name: str) -> DataFrame:
+    """The rows on one side of the ``split``."""
+    return rows.where(f"split = '{name}'")
 
-    Without any such example it is fitted on one featureless example per label in the SQL array ``fallback``.
+
+def fit_and_store(regression: Estimator, examples: DataFrame, folder: str, fallback_labels: Sequence[int]) -> None:
+    """Fit a ridge regression on the ``TRAIN`` examples and store it, with its feature hashing, in a new folder.
+
+    If there are none, it is fitted on one featureless example per fallback label, and so predicts their mean.
     """
-    features = [column for column in examples.columns if column.startswith("feature_")]
-    training = examples.where(f"split = '{TRAIN}'")
-    if training.isEmpty():
-        labels = examples.sparkSession.range(1).selectExpr(f"explode({fallback}) AS label")
+    training = in_split(examples, TRAIN)
+    loans, label_spread = training.selectExpr("count(*)", "coalesce(stddev_pop(label), 0)").first()
+    if not loans:
+        labels = local_frame(examples.sparkSession, ([label] for label in fallback_labels), "label int")
         training = training.unionByName(labels, allowMissingColumns=True)
+    # Spark states the penalty in the label's units.
+    penalized = regression.copy({regression.regParam: label_spread * PRIOR_LOANS / max(loans, 1)})
+    features = [column for column in examples.columns if column.startswith("feature_")]
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASH_SLOTS)
-    Pipeline(stages=[hasher, estimator]).fit(training).save(folder)
+    Pipeline(stages=[hasher, penalized]).fit(training).save(folder)
 
 
 def apply_stored(examples: DataFrame, folder: str) -> DataFrame:

@@ -1,52 +1,67 @@
-"""How loans are priced: a ridge regression of the logarithm of the rate on grade, date of issue and application."""
-
-from math import log
+"""How loans are priced: a rate card by sub-grade, plus a ridge regression for the date of issue and the application."""
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from loanloom.functions.calendar import period_start
+from loanloom.functions.sql import exprs
 from loanloom.learning import features
+from loanloom.operators.joins import spread_join
 from loanloom.session import materialized
 
-LOWEST_RATE, TYPICAL_RATE, HIGHEST_RATE = 0.0001, 0.12, 0.9999
+# What is predicted when there is no loan to learn from.
+TYPICAL_RATE = 0.12
+LOWEST_RATE, HIGHEST_RATE = 1e-6, 1 - 1e-6
 
-_LABELS = {
-    **features.APPLICATION_LABELS,
-    "sub_grade": "sub_grade",
-    "year": "year(issue_date)",
-    "quarter": period_start("issue_date", "quarter"),
-}
+_LABELS = {**features.APPLICATION_LABELS, "year": "year(issue_date)", "quarter": period_start("issue_date", "quarter")}
 
 
 def examples(loans: DataFrame) -> DataFrame:
     """Each loan's features, its rate and its ``split``, which is 'unknown' if the rate is missing or implausible."""
-    rate = features.plausible_fraction("int_rate")
+    has_rate = f"{features.plausible_fraction('int_rate')} IS NOT NULL"
     return materialized(
         loans.selectExpr(
             "loan_id",
-            f"{features.split(f'{rate} IS NOT NULL', 'unknown')} AS split",
+            f"{features.split(has_rate, 'unknown')} AS split",
             "int_rate",
-            f"ln({rate}) AS label",
+            "grade",
+            "sub_grade",
             *features.feature_columns(features.APPLICATION_NUMBERS, _LABELS),
         )
     )
 
 
 def train(examples: DataFrame, folder: str) -> None:
-    """Fit the model on the training loans and store it in a new folder."""
-    regression = LinearRegression(regParam=1e-3, solver="l-bfgs", maxIter=50, tol=1e-4)
-    features.fit_and_store(regression, examples, folder, fallback=f"array({log(TYPICAL_RATE)}D)")
+    """Fit the rate card and the regression on the training loans, and store both in a new folder."""
+    means = features.in_split(examples, features.TRAIN).rollup("sub_grade").agg(
+        *exprs("avg(int_rate) AS card_rate", "grouping_id() = 1 AS is_overall")
+    )
+    means.where("sub_grade IS NOT NULL OR is_overall").write.parquet(f"{folder}/rate_card")
+    regression = LinearRegression(solver="l-bfgs", maxIter=20, tol=1e-2)
+    features.fit_and_store(regression, _with_card_rate(examples, folder), f"{folder}/regression", fallback_labels=[0])
 
 
 def score(examples: DataFrame, folder: str) -> DataFrame:
     """Every loan's ``predicted_rate``, by the stored model."""
-    rate = f"least(greatest(exp(prediction), {LOWEST_RATE}D), {HIGHEST_RATE}D) AS predicted_rate"
-    return features.apply_stored(examples, folder).selectExpr("loan_id", "split", "int_rate", rate)
+    rate = f"least(greatest(base_rate + prediction, {LOWEST_RATE}D), {HIGHEST_RATE}D)"
+    predicted = features.apply_stored(_with_card_rate(examples, folder), f"{folder}/regression")
+    return predicted.selectExpr("loan_id", "split", "int_rate", f"{rate} AS predicted_rate")
 
 
 def evaluate(scores: DataFrame) -> dict[str, float | None]:
     """The number of held-out loans and the mean absolute error on them."""
-    held_out = scores.where(f"split = '{features.TEST}'")
-    errors = held_out.selectExpr("count(*) AS test_loans", "avg(abs(predicted_rate - int_rate)) AS mean_absolute_error")
-    return errors.first().asDict()
+    metrics = ("count(*) AS test_loans", "avg(abs(predicted_rate - int_rate)) AS mean_absolute_error")
+    return features.in_split(scores, features.TEST).selectExpr(*metrics).first().asDict()
+
+
+def _with_card_rate(examples: DataFrame, folder: str) -> DataFrame:
+    """Add the ``base_rate`` that the regression adjusts. Loans that aren't on the card get their grade as a feature."""
+    card = examples.sparkSession.read.schema("sub_grade string, card_rate double").parquet(f"{folder}/rate_card")
+    overall = card.where("sub_grade IS NULL").first()
+    base_rate = f"coalesce(card_rate, {overall.card_rate if overall else TYPICAL_RATE}D)"
+    return spread_join(examples, card, ["sub_grade"], "left").selectExpr(
+        "*",
+        f"{base_rate} AS base_rate",
+        f"int_rate - {base_rate} AS label",
+        "if(card_rate IS NULL, grade, NULL) AS feature_grade",
+    )

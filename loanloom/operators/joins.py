@@ -11,25 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import name_list
-from loanloom.operators.rows import shuffle_partitions
+from loanloom.operators.rows import estimated_bytes, shuffle_partitions
+from loanloom.session import ROWS_PER_SLICE
 
-ROWS_PER_SLICE = 50_000
 # Bounds the broadcast list of hot keys (12 bytes each). Keys beyond it are joined unsalted and lose no rows.
 MOST_HOT_KEYS = 10_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of the rows is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
     """The hashes of the commonest keys, with the number of slices that each needs."""
-    most_slices = 4 * shuffle_partitions(rows.sparkSession)
-    counts = rows.selectExpr(key_hash).groupBy("_key_hash").count().where(f"count > {ROWS_PER_SLICE}")
+    per_slice, most_slices = ROWS_PER_SLICE.value_in(rows.sparkSession), 4 * shuffle_partitions(rows.sparkSession)
+    counts = rows.selectExpr(key_hash).groupBy("_key_hash").count().where(f"count > {per_slice}")
     hottest = counts.orderBy(F.desc("count"), "_key_hash").limit(MOST_HOT_KEYS)
-    return hottest.selectExpr("_key_hash", f"int(least(ceil(count / {ROWS_PER_SLICE}), {most_slices})) AS _slices")
+    return hottest.selectExpr("_key_hash", f"int(least(ceil(count / {per_slice}), {most_slices})) AS _slices")
 
 
 def _with_slice(rows: DataFrame, key_hash: str, hot_keys: DataFrame, slice_column: str) -> DataFrame:

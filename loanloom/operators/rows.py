@@ -1,13 +1,16 @@
-"""Stacking, picking and repeating rows."""
+"""Sizing, stacking, picking and repeating rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql import name_list, quoted
 
 COPIES_PER_CHUNK = 256
+ROW_GROUP_BYTES = 128 * 2**20
+LEAST_BYTES_PER_TASK = 2**19
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -15,6 +18,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the rows' size, from file sizes; it runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread_if_unsplittable(rows: DataFrame, least_bytes_per_task: int = LEAST_BYTES_PER_TASK) -> DataFrame:
+    """Deal a small input over the cores ahead of costly parsing. Large inputs are left as they are.
+
+    A file of up to ``ROW_GROUP_BYTES`` is usually one Parquet row group, which only a single task can read.
+    """
+    size = 0 if rows.isStreaming else estimated_bytes(rows)
+    if not least_bytes_per_task < size <= ROW_GROUP_BYTES:
+        return rows
+    tasks = min(ceil(size / least_bytes_per_task), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > len(rows.inputFiles()) else rows
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name, repeats kept."""
     return reduce(DataFrame.unionByName, frames)

@@ -13,7 +13,7 @@ from loanloom.storage.table import Table
 def load_above_mark(table: Table, staged: DataFrame, policy: SchemaPolicy | str) -> TableLoad:
     """Replace loans by the staged rows above the table's mark; ``policy`` decides about columns that differ."""
     batch = newer_than(staged, table.version().mark)
-    return logged(table.name, INCREMENTAL, table.upsert(batch, LOAN_KEY, policy=policy))
+    return logged(table.name, INCREMENTAL, table.upsert(batch, LOAN_KEY, replaced_keys=batch, policy=policy))
 
 
 def create_merge_target(table: Table, staged: DataFrame) -> TableLoad:

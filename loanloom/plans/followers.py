@@ -7,6 +7,11 @@ from loanloom.operators.incremental import with_keys
 from loanloom.storage.table import Table
 
 
+def as_backfill(leader: Table) -> dict:
+    """The properties for a write that puts rows below the leader's mark, after which followers have to rebuild."""
+    return {"backfilled_in": leader.version().number + 1}
+
+
 class Follower:
     """What happened to a leading table since a derived table was last written, over any number of loads.
 
@@ -17,7 +22,7 @@ class Follower:
         self._leader = leader
         self._seen = derived.version().properties.get("follows_version", 0)
         current = leader.version()
-        self.needs_rebuild = self._seen < current.rebuilt_in
+        self.needs_rebuild = self._seen < max(current.rebuilt_in, current.properties.get("backfilled_in", 0))
         self.caught_up = {"follows_version": current.number}
 
     def leading_rows(self) -> DataFrame:

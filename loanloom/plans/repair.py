@@ -6,6 +6,7 @@ from loanloom.models.staging import LOAN_KEY, STAGING_TABLE, stage_all
 from loanloom.operators.diff import differing_keys
 from loanloom.operators.incremental import with_keys
 from loanloom.plans.audit import INCREMENTAL, logged
+from loanloom.plans.followers import as_backfill
 from loanloom.session import materialized
 from loanloom.sources.feeds import Sources
 from loanloom.storage.warehouse import Warehouse
@@ -39,5 +40,7 @@ def repair_staging(warehouse: Warehouse, sources: Sources) -> DataFrame:
     """
     table, staged = warehouse.staging(STAGING_TABLE), stage_all(sources)
     missed = materialized(missed_loans(table.read(), staged))
-    logged(table.name, INCREMENTAL, table.upsert(with_keys(staged, missed, LOAN_KEY), LOAN_KEY))
+    if not missed.isEmpty():
+        rows = with_keys(staged, missed, LOAN_KEY)
+        logged(table.name, INCREMENTAL, table.upsert(rows, LOAN_KEY, as_backfill(table), replaced_keys=missed))
     return missed

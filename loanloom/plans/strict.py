@@ -39,7 +39,7 @@ def load_staging_per_source(warehouse: Warehouse, sources: Sources) -> TableLoad
         return logged(table.name, FULL, table.replace(stage_all(sources)))
     marks = dict(table.read().groupBy("source_system").agg(*exprs("max(last_updated)")).collect())
     batch = union_all(newer_than(stage(raw, feed), marks.get(feed.name)) for feed, raw in feeds_of(sources))
-    return logged(table.name, INCREMENTAL, table.upsert(batch, ["source_system", *LOAN_KEY]))
+    return logged(table.name, INCREMENTAL, table.upsert(batch, ["source_system", *LOAN_KEY], replaced_keys=batch))
 
 
 def load_base_facts_with_deletes(warehouse: Warehouse) -> TableLoad:

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from loanloom.models.dimensions import DIMENSIONS, Dimension
 from loanloom.models.facts import FACT_BASE, FACT_LOAN, FACT_LOAN_DESCRIPTION, Dimensions, base_facts, loan_facts
-from loanloom.models.staging import LOAN_KEY, STAGING_TABLE, stage_all
+from loanloom.models.staging import LOAN_KEY, STAGING_TABLE, live, stage_all
 from loanloom.operators.incremental import newer_than
+from loanloom.operators.rows import spread_if_unsplittable
 from loanloom.operators.schema_change import SchemaPolicy
 from loanloom.plans.audit import FULL, INCREMENTAL, TableLoad, logged, unchanged
 from loanloom.sources.feeds import Sources
@@ -55,12 +56,17 @@ class Load:
     schema_policy: SchemaPolicy = SchemaPolicy.IGNORE
 
     def staging(self, sources: Sources) -> TableLoad:
-        staged = stage_all(sources)
-        return self._load_loans(self.warehouse.staging(STAGING_TABLE), lambda: staged, partial(newer_than, staged))
+        """The sources are read more than once, so they must be files or landed copies rather than live tables."""
+
+        def all_rows() -> DataFrame:
+            return stage_all({name: spread_if_unsplittable(raw) for name, raw in sources.items()})
+
+        table = self.warehouse.staging(STAGING_TABLE)
+        return self._load_loans(table, all_rows, lambda mark: newer_than(stage_all(sources), mark))
 
     def fact_base(self) -> TableLoad:
-        staging = self.warehouse.staging(STAGING_TABLE)
-        return self._load_loans(self.warehouse.mart(FACT_BASE), staging.read, staging.read_newer_than, base_facts)
+        staging, table = self.warehouse.staging(STAGING_TABLE), self.warehouse.mart(FACT_BASE)
+        return self._load_loans(table, staging.read, lambda mark: live(staging.read_newer_than(mark)), base_facts)
 
     def fact_loan(self) -> TableLoad:
         base, facts = self.warehouse.mart(FACT_BASE), self.warehouse.mart(FACT_LOAN)
@@ -77,8 +83,9 @@ class Load:
         # Applying one load twice would close and reopen the keys with conflicting rows a second time.
         if stored.properties.get("loaded_from") == origin:
             return unchanged(table)
-        batch = dimension.changes(table.read(stored), staging.read(), self.load_time).drop("change_type")
-        change = table.upsert(batch, [dimension.key], properties, policy=self.schema_policy)
+        changes = dimension.changes(table.read(stored), staging.read(), self.load_time)
+        batch, reopened = changes.drop("change_type"), changes.where("change_type = 'reopened'")
+        change = table.upsert(batch, [dimension.key], properties, replaced_keys=reopened, policy=self.schema_policy)
         return logged(table.name, INCREMENTAL, change)
 
     def _load_loans(
@@ -93,5 +100,6 @@ class Load:
         stored = table.version()
         if self.is_full or not stored.number:
             return logged(table.name, FULL, table.replace(build(read_all()), properties))
-        batch = build(read_newer_than(stored.mark))
-        return logged(table.name, INCREMENTAL, table.upsert(batch, LOAN_KEY, properties, policy=self.schema_policy))
+        news = read_newer_than(stored.mark)
+        change = table.upsert(build(news), LOAN_KEY, properties, replaced_keys=news, policy=self.schema_policy)
+        return logged(table.name, INCREMENTAL, change)

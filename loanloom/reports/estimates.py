@@ -79,9 +79,10 @@ def frequent_titles(staged: DataFrame) -> DataFrame:
     The cut lies a little below that share, so that the sketch's error can't hide a title that reaches it.
     """
     cut = 0.8 * FREQUENT_SHARE
+    # With a key, no rows give no summary. Without one Spark would try to merge no sketches, and fail.
     summary = sketches.summarized(
-        live(staged).where("emp_title IS NOT NULL"),
-        [],
+        live(staged).where("emp_title IS NOT NULL").selectExpr("emp_title", "'all' AS scope"),
+        ["scope"],
         {"total_rows": sketches.row_count(), "titles": sketches.frequency_sketch("emp_title")},
     )
     return (

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,9 +21,27 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A run generates more classes than Spark's default of 100 keeps, and would compile them anew for each table.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
+class Setting(NamedTuple):
+    """A whole-number tuning knob, set like any Spark property. It changes plans, never results."""
+
+    name: str
+    default: int
+
+    def value_in(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# A join key with more rows than this is salted over several tasks.
+ROWS_PER_SLICE = Setting("spark.loanloom.join.rowsPerSlice", 50_000)
+# Up to this size, rewriting a table is cheaper than first finding the files that a batch touches.
+REWRITE_WHOLE_UP_TO_ROWS = Setting("spark.loanloom.upsert.rewriteWholeUpToRows", 5_000_000)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with settings that suit the jobs. No result depends on them."""
     builder = SparkSession.builder.appName("loanloom").config(map={**SESSION_DEFAULTS, **(settings or {})})

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import json_text
 from loanloom.functions.sql import exprs, text, text_list
+from loanloom.operators.rows import spread_if_unsplittable
 from loanloom.schemas import RAW_COLUMNS
 
 EXTRA_FIELDS = "extra_fields"
 _ELEMENTS = json_text.array_elements("body")
+# JSON compresses so well that even this little of a file is worth a task of its own.
+_BYTES_PER_TASK = 2**17
 
 
 def read_response_files(spark: SparkSession, path: str) -> DataFrame:
@@ -23,14 +26,15 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
     """The responses, whole, whose body is null, cut off, or anything but one JSON array."""
-    return responses.where(f"{_ELEMENTS} IS NULL")
+    return spread_if_unsplittable(responses, _BYTES_PER_TASK).where(f"{_ELEMENTS} IS NULL")
 
 
 def _record_members(responses: DataFrame) -> DataFrame:
     """One row per record, with its tagged ``names`` and ``values`` last first: of a repeated name the last counts."""
     kept = ("response_id", "record_no", "fetched_at")
     return (
-        responses.selectExpr("response_id", "fetched_at", f"posexplode({_ELEMENTS}) AS (position, element)")
+        spread_if_unsplittable(responses, _BYTES_PER_TASK)
+        .selectExpr("response_id", "fetched_at", f"posexplode({_ELEMENTS}) AS (position, element)")
         .where(json_text.is_object("element"))
         .selectExpr("*", "position + 1 AS record_no", f"{json_text.object_members('element')} AS members")
         .selectExpr(*kept, "reverse(map_keys(members)) AS names", "reverse(map_values(members)) AS values")
@@ -74,3 +78,24 @@ def observed_fields(responses: DataFrame) -> DataFrame:
         .groupBy("field_name", "json_type")
         .agg(*exprs("count(*) AS record_count", "min(fetched_at) AS first_seen", "max(fetched_at) AS last_seen"))
     )
+
+
+def response_outcomes(responses: DataFrame) -> DataFrame:
+    """Per day of fetching and ``outcome``, the number of responses and of the records in them.
+
+    A response is 'accepted', or else 'missing' (no text), 'broken' (an array that isn't valid JSON, as when it is
+    cut off), an 'error_object' or 'other' text.
+    """
+    outcome = """CASE WHEN elements IS NOT NULL THEN 'accepted'
+                      WHEN opening IS NULL THEN 'missing'
+                      WHEN opening = '[' THEN 'broken'
+                      WHEN opening = '{' THEN 'error_object'
+                      ELSE 'other' END"""
+    records = f"array_size(filter(elements, element -> {json_text.is_object('element')}))"
+    return (
+        spread_if_unsplittable(responses, _BYTES_PER_TASK)
+        .selectExpr("fetched_at", r"regexp_substr(body, r'\S') AS opening", f"{_ELEMENTS} AS elements")
+        .selectExpr("date(fetched_at) AS fetch_day", f"{outcome} AS outcome", f"coalesce({records}, 0) AS records")
+        .groupBy("fetch_day", "outcome")
+        .agg(*exprs("count(*) AS response_count", "sum(records) AS record_count"))
+    )

@@ -76,12 +76,14 @@ class Journal:
 
     def last_number(self) -> int:
         """The number of the newest document, 0 if there is none. Only the first call lists the folder."""
-        if self._seen is None:
+        number = self._seen
+        if number is None:
             stems = (name.removesuffix(".json") for name in self._files.names_in(self._folder))
-            self._seen = max((int(stem) for stem in stems if stem.isdigit()), default=0)
-        while self._files.exists(self._name(self._seen + 1)):
-            self._seen += 1
-        return self._seen
+            number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        while self._files.exists(self._name(number + 1)):
+            number += 1
+        self._seen = number
+        return number
 
     def read(self, number: int) -> dict:
         return self._files.read_json(self._name(number))

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,12 +19,9 @@ from loanloom.functions.sql import exprs
 from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, newer_than, without_keys
 from loanloom.operators.joins import spread_join
 from loanloom.operators.schema_change import SchemaPolicy, conform, resulting_schema, schema_difference
-from loanloom.session import local_frame
+from loanloom.session import REWRITE_WHOLE_UP_TO_ROWS, in_parallel, local_frame
 from loanloom.storage.files import Files, Journal
 
-# Up to this size, rewriting a table is cheaper than first finding the files that a batch touches.
-REWRITE_WHOLE_UP_TO_ROWS = 5_000_000
-
 
 class Part(NamedTuple):
     """A folder or file under ``data/``, with its row count and greatest update time as observed on writing."""
@@ -101,18 +99,20 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The current state, or the one with the given number."""
         number = self._versions.last_number() if number is None else number
-        if number != self._last_read.number:
+        version = self._last_read
+        if number != version.number:
             stored = self._versions.read(number)
             schema, parts = StructType.fromJson(stored["schema"]), tuple(Part(*part) for part in stored["parts"])
-            self._last_read = Version(**{**stored, "schema": schema, "parts": parts})
-        return self._last_read
+            self._last_read = version = Version(**{**stored, "schema": schema, "parts": parts})
+        return version
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def paths(self) -> list[str]:
-        """The Parquet folders and files that make up the table now, for readers outside this library."""
-        return self._locate(self.version().parts)
+    def path_pattern(self) -> str | None:
+        """A glob of the Parquet files that make up the table now, for other readers; None if it has no rows."""
+        paths = ",".join(part.path for part in self.version().parts)
+        return self._files.locate(f"{self._data}/{{{paths}}}") if paths else None
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they stand now, or in an earlier version. Later loads don't change the returned frame."""
@@ -157,7 +157,8 @@ class Table:
         """Remove the stored rows whose key occurs among the rows, then add all the rows, repeats included.
 
         Args:
-            replaced_keys: the keys to remove, if they aren't just the rows' own; this is how to delete.
+            replaced_keys: the keys to remove, by default the rows' own. Naming more keys deletes them. Naming the same
+                ones from a cheaper frame lets the old rows be rewritten while the new ones are still being computed.
             null_safe: let a null key replace stored null keys. By default it replaces nothing.
             policy: what to do if the rows' columns differ from the table's.
         """
@@ -165,20 +166,13 @@ class Table:
         if base.number == 0:
             return self.replace(rows, properties)
         schema = resulting_schema(base.schema, rows.schema, policy)
-        written = self._write(conform(rows, schema))
-        keys = self._read([written], schema) if replaced_keys is None else replaced_keys
-
-        layout = schema_difference(base.schema, schema)
-        if layout.removed or layout.retyped:
-            kept, touched = [], list(base.parts)
-        elif written.rows == 0 and replaced_keys is None:
-            kept, touched = list(base.parts), []
+        write_rows = partial(self._write, conform(rows, schema))
+        keep_others = partial(self._parts_without, base, schema, key, null_safe)
+        if replaced_keys is None:
+            written = write_rows()
+            kept = keep_others(self._read([written], schema))
         else:
-            kept, touched = self._split_by_keys(base, keys, key, null_safe)
-        if touched:
-            survivors = without_keys(self._read(touched, base.schema), keys, key, null_safe)
-            kept.append(self._write(conform(survivors, schema)))
-
+            written, kept = in_parallel(self.spark, [write_rows, partial(keep_others, replaced_keys)])
         after = self._publish(base, schema, [*kept, written], {**base.properties, **(properties or {})})
         return Change(written.rows, base.row_count - _rows_in(kept), after.row_count, after.mark)
 
@@ -217,6 +211,22 @@ class Table:
         writer.parquet(self._files.locate(f"{self._data}/{name}"), partitionBy=list(partition_by) or None)
         return Part(name, **observation.get)
 
+    def _parts_without(
+        self, base: Version, schema: StructType, key: Sequence[str], null_safe: bool, keys: DataFrame
+    ) -> list[Part]:
+        """Parts, readable with the schema, that hold all stored rows but those of the keys. Rewrites only what it must."""
+        layout = schema_difference(base.schema, schema)
+        if layout.removed or layout.retyped:
+            kept, touched = [], list(base.parts)
+        elif keys.isEmpty():
+            kept, touched = list(base.parts), []
+        else:
+            kept, touched = self._split_by_keys(base, keys, key, null_safe)
+        if touched:
+            survivors = without_keys(self._read(touched, base.schema), keys, key, null_safe)
+            kept.append(self._write(conform(survivors, schema)))
+        return kept
+
     def _split_by_keys(
         self, base: Version, keys: DataFrame, key: Sequence[str], null_safe: bool
     ) -> tuple[list[Part], list[Part]]:
@@ -224,7 +234,7 @@ class Table:
 
         Reads only the key and time columns, and brings back one row per file.
         """
-        if base.row_count <= REWRITE_WHOLE_UP_TO_ROWS:
+        if base.row_count <= REWRITE_WHOLE_UP_TO_ROWS.value_in(self.spark):
             return [], list(base.parts)
         stored = self.read(base).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
         wanted = keys.select(*key).distinct().selectExpr("*", "true AS _replaced")

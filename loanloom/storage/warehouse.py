@@ -18,6 +18,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.files = Files(spark, location)
+        self._handles: dict[str, Table] = {}
 
     @property
     def location(self) -> str:
@@ -29,7 +30,8 @@ class Warehouse:
             self.files.make_folder(namespace)
 
     def table(self, namespace: str, name: str) -> Table:
-        return Table(self.spark, self.files, f"{namespace}/{name}")
+        folder = f"{namespace}/{name}"
+        return self._handles.setdefault(folder, Table(self.spark, self.files, folder))
 
     def raw(self, name: str) -> Table:
         return self.table(RAW, name)

@@ -34,7 +34,7 @@ def keep_loan_states(warehouse: Warehouse, changes: DataFrame, every: str | None
         rivals = batch.rows
         if states.exists():
             rivals = rivals.unionByName(with_keys(states.read(), batch.rows, LOAN_KEY))
-        batch.upsert(states, newest_per_loan(rivals), LOAN_KEY)
+        batch.upsert(states, newest_per_loan(rivals), LOAN_KEY, replaced_keys=batch.rows)
 
     return start(warehouse, LOAN_STATES, stage_changed_layout(changes, SQLSERVER), handle, every)
 
