@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -39,7 +40,8 @@ def _load(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
     sources = {SQLSERVER.name: _database_rows(warehouse, options), API.name: _service_rows(warehouse, options)}
     load_time = options.load_time or datetime.now(UTC).replace(tzinfo=None)
-    report = run_elt(warehouse, sources, load_time, options.mode, schema_policy=options.schema_policy)
+    strictness = {"schema_policy": options.schema_policy, "refuse_unreadable": options.refuse_unreadable}
+    report = run_elt(warehouse, sources, load_time, options.mode, **strictness)
     if options.register:
         register_views(warehouse)
     return _verdict(report.outcomes)
@@ -81,6 +83,13 @@ def _tables(options: argparse.Namespace) -> None:
             print(f"{namespace}.{table.name}", version.row_count, version.properties.get("description", ""), sep="\t")
 
 
+def _unused(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    for table in chain.from_iterable(map(warehouse.tables, NAMESPACES)):
+        for folder in table.unused_folders(options.keep_versions):
+            print(folder)
+
+
 def _sql(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
     register_views(warehouse)
@@ -127,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("inbox", help="the folder of delivery notices")
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'; else stop when caught up")
     command("tables", _tables, "list the stored tables with their sizes", located)
+    unused = command("unused", _unused, "list the data folders that no recent table version needs", located)
+    unused.add_argument("--keep-versions", type=int, default=2)
     command("sql", _sql, "query the stored tables", located, delivering).add_argument("query")
     command("jobs", _jobs, "list the ready-made jobs")
     job = command("job", _job, "run a ready-made job on a folder of exports", delivering)
@@ -137,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     database = load.add_mutually_exclusive_group(required=True)
-    database.add_argument("--database", type=Path, help="a JSON file with the loan table's JDBC url, table and properties")
+    database.add_argument("--database", type=Path, help="a JSON file with the JDBC url, table and properties")
     database.add_argument("--database-files", help="the loan table, exported as Parquet")
     service = load.add_mutually_exclusive_group(required=True)
     service.add_argument("--service-urls", nargs="+", help="the service's pages, each a JSON array of records")
@@ -146,4 +157,5 @@ def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     load.add_argument("--load-time", type=datetime.fromisoformat, help="by default now, in UTC")
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.AUTO)
     load.add_argument("--schema-policy", choices=[each.value for each in SchemaPolicy], default=SchemaPolicy.IGNORE)
+    load.add_argument("--refuse-unreadable", action="store_true", help="stop at an unreadable date or number")
     load.add_argument("--register", action="store_true", help="update the tables' views in Spark's catalog afterwards")

@@ -1,12 +1,14 @@
 """Hashed keys."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from loanloom.functions.sql import name_list, text
+from loanloom.functions.sql import quoted, text
 
 # What stands for a null inside a surrogate key. Existing marts hold keys hashed with exactly this text.
 NULL_IN_KEY = "_dbt_utils_surrogate_key_null_"
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 
 def surrogate_key(*values: str) -> str:
     """Lower-case hex MD5 of the values joined by '-'. It is the same on every load and needs no counter."""
@@ -14,7 +16,11 @@ def surrogate_key(*values: str) -> str:
     return f"md5(concat_ws('-', {parts}))"
 
 
-def row_digest(columns: Iterable[str]) -> str:
-    """A 32-byte SHA-256 digest of a row that tells null from empty text and keeps microseconds."""
-    options = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    return f"unhex(sha2(to_json(struct({name_list(columns)}), {options}), 256))"
+def row_fingerprint(columns: Sequence[str]) -> list[str]:
+    """The select list of the ``FINGERPRINT`` columns: 128 bits that stand for a row's values.
+
+    Among a trillion different rows, the chance that any two share them by accident is about 1e-15.
+    """
+    # Spark's hash skips nulls, so it has to be told where they are.
+    values = [*map(quoted, columns), *(f"{quoted(column)} IS NULL" for column in columns)]
+    return [f"xxhash64({text(name)}, {', '.join(values)}) AS {name}" for name in FINGERPRINT]

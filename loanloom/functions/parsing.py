@@ -37,9 +37,13 @@ def parse_number(value: str) -> str:
     """Read a finite decimal that may hold thousands marks, outer spaces and an exponent."""
     written = f"cast({value} AS string)"
     # Spark's cast alone would also take 'NaN', '1d', hexadecimal and tab-padded text.
-    number = f"if({written} RLIKE '[^-+0-9.,eE ]', NULL, try_cast(replace({written}, ',', '') AS double))"
-    # The remainder keeps finite values and turns an overflow into NaN; adding zero folds -0.0 into 0.0.
-    return f"(nanvl({number} % double('inf'), NULL) + 0D)"
+    return finite(f"if({written} RLIKE '[^-+0-9.,eE ]', NULL, try_cast(replace({written}, ',', '') AS double))")
+
+
+def finite(number: str) -> str:
+    """The number as a double, or null if it is infinite or NaN. The expression is evaluated only once."""
+    # The remainder keeps finite values and turns infinite ones into NaN; adding zero folds -0.0 into 0.0.
+    return f"(nanvl(({number}) % double('inf'), NULL) + 0D)"
 
 
 def parse_flag(value: str) -> str:

@@ -1,14 +1,16 @@
 """What the jobs share: the calendar of the monthly extracts, and the usual ways to read and load them."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.models.loans import current_loans
 from loanloom.models.staging import stage_all
+from loanloom.models.star import build_star
 from loanloom.plans.elt import load_tables
 from loanloom.plans.tables import stored_table
+from loanloom.schemas import STAGED_COLUMNS
 from loanloom.session import scratch_folder
 from loanloom.sources.exports import Exports
 from loanloom.storage.warehouse import Warehouse
@@ -34,19 +36,26 @@ def staged_extracts(spark: SparkSession, folder: str) -> dict[int, DataFrame]:
     return {number: staged_extract(spark, folder, number) for number in EXTRACTS}
 
 
-def loan_book(spark: SparkSession, folder: str) -> DataFrame:
-    """The current loans of the latest extract."""
-    return current_loans(staged_extract(spark, folder, LATEST))
+def loan_book(spark: SparkSession, folder: str, number: int = LATEST) -> DataFrame:
+    """The current loans of an extract."""
+    return current_loans(staged_extract(spark, folder, number))
 
 
-def loaded_warehouse(spark: SparkSession, folder: str, tables: Sequence[str], extracts: Iterable[int]) -> Warehouse:
-    """A new warehouse in which the tables, and what they are built from, have had one load per extract."""
+def star_of(spark: SparkSession, folder: str, number: int) -> Mapping[str, DataFrame]:
+    """The dimensions and loan facts that a full load of an extract gives."""
+    return build_star(staged_extract(spark, folder, number), LOAD_TIMES[number])
+
+
+def loaded_warehouse(
+    spark: SparkSession, folder: str, table: str, extracts: Iterable[int], columns: Sequence[str] = STAGED_COLUMNS
+) -> Warehouse:
+    """A new warehouse in which the table, and what it is built from, have had one load per extract."""
     warehouse, exports = new_warehouse(spark), Exports(spark, folder)
     for number in extracts:
-        load_tables(warehouse, exports.extract(number), LOAD_TIMES[number], tables)
+        load_tables(warehouse, exports.extract(number), LOAD_TIMES[number], [table], staged_columns=columns)
     return warehouse
 
 
 def loaded_table(spark: SparkSession, folder: str, table: str, extracts: Iterable[int]) -> DataFrame:
-    """One table of a ``loaded_warehouse``, read back from storage."""
-    return stored_table(loaded_warehouse(spark, folder, [table], extracts), table).read()
+    """The table of a ``loaded_warehouse``, read back from storage."""
+    return stored_table(loaded_warehouse(spark, folder, table, extracts), table).read()

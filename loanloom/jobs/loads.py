@@ -33,18 +33,18 @@ def elt_first_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first extract into an empty warehouse, and list each table's rows, distinct keys and failed tests."""
     warehouse = new_warehouse(spark)
     (report,) = _run_extracts(warehouse, Exports(spark, folder), [FIRST])
-    key_columns = {dimension.table: dimension.key for dimension in DIMENSIONS}
+    key_columns = dict.fromkeys(ALL_TABLES, "loan_id") | {dimension.table: dimension.key for dimension in DIMENSIONS}
     keys = union_all(
-        stored_table(warehouse, name).read().selectExpr(text(name), key_columns.get(name, "loan_id")).toDF("name", "key")
-        for name in ALL_TABLES
+        stored_table(warehouse, name).read().selectExpr(f"{text(name)} AS name", f"{key} AS key")
+        for name, key in key_columns.items()
     )
     key_counts = dict(keys.groupBy("name").agg(*exprs("count(DISTINCT key)")).collect())
     failed = Counter(outcome.table_name for outcome in report.outcomes if not outcome.passed)
     return local_frame(
         spark,
         (
-            (load.table_name, load.load_type, load.row_count, key_counts.get(load.table_name, 0), failed[load.table_name])
-            for load in report.loads
+            (name, load_type, row_count, key_counts.get(name, 0), failed[name])
+            for name, load_type, _, _, row_count, _ in report.loads
         ),
         "table_name string, load_type string, row_count bigint, key_count bigint, failed_tests bigint",
     )

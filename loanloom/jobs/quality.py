@@ -11,41 +11,38 @@ from loanloom.jobs.inputs import (
     loaded_table,
     staged_extract,
     staged_extracts,
+    star_of,
 )
 from loanloom.models.dimensions import DIMENSION_KEYS
 from loanloom.models.facts import FACT_BASE, FACT_LOAN, base_facts
 from loanloom.models.star import build_dimensions, build_star
 from loanloom.plans.audit import AUDIT_TABLE
-from loanloom.quality import data_tests, identity, labels, monitoring, profile, readability, reconciliation
+from loanloom.quality import data_tests, identity, labels, monitoring, profile, readability, reconciliation, rules
 from loanloom.session import local_frame
 from loanloom.sources.exports import Exports
 from loanloom.sources.responses import observed_fields, response_outcomes
 
 
-def _star_of(spark: SparkSession, folder: str, extract: int) -> data_tests.Tables:
-    return build_star(staged_extract(spark, folder, extract), LOAD_TIMES[extract])
-
-
 def data_tests_report(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of each of the 23 declared data tests on the star schema of the first extract."""
-    return local_frame(spark, data_tests.run_data_tests(_star_of(spark, folder, FIRST)), data_tests.OUTCOME_SCHEMA)
+    return local_frame(spark, data_tests.run_data_tests(star_of(spark, folder, FIRST)), data_tests.OUTCOME_SCHEMA)
 
 
 def unique_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The key values that break the uniqueness tests on that star schema, with how often each occurs."""
-    return data_tests.repeated_values(_star_of(spark, folder, FIRST))
+    return data_tests.repeated_values(star_of(spark, folder, FIRST))
 
 
 def not_null_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The first extract's loan facts that lack their loan id or a dimension key, once per missing value."""
-    facts = _star_of(spark, folder, FIRST)[FACT_LOAN]
+    facts = star_of(spark, folder, FIRST)[FACT_LOAN]
     return data_tests.null_values(facts, ["loan_id", *DIMENSION_KEYS], show=["loan_id", "loan_amount", "last_updated"])
 
 
 def relationship_failures(spark: SparkSession, folder: str) -> DataFrame:
     """The keys of the latest extract's loan facts that the dimensions published from the first extract lack."""
     published = build_dimensions(staged_extract(spark, folder, FIRST), LOAD_TIMES[FIRST])
-    return data_tests.orphan_values({**_star_of(spark, folder, LATEST), **published}, FACT_LOAN, show=["loan_id"])
+    return data_tests.orphan_values({**star_of(spark, folder, LATEST), **published}, FACT_LOAN, show=["loan_id"])
 
 
 def api_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,6 +60,11 @@ def label_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     return labels.spelling_variants(staged_extract(spark, folder, LATEST))
 
 
+def loan_rule_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed of the latest extract, how many live records contradict themselves or hold impossible values."""
+    return rules.rule_breaches(staged_extract(spark, folder, LATEST))
+
+
 def date_format_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Which layout each text date column of the first extract really uses, to catch swapped days and months."""
     return readability.date_layout_matches(Exports(spark, folder).extract(FIRST))

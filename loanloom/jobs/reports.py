@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.jobs.inputs import EXTRACTS, LATEST, LOAD_TIMES, loan_book, new_warehouse, staged_extract, staged_extracts
+from loanloom.jobs.inputs import EXTRACTS, LATEST, LOAD_TIMES, loan_book, new_warehouse, staged_extract, star_of
 from loanloom.models.facts import FACT_BASE
 from loanloom.plans.dashboard import LOAN_EXPORT, MONTHLY_SUMMARY, publish_loan_export, refresh_monthly_summary
 from loanloom.plans.elt import load_tables
-from loanloom.reports import credit, payments, portfolio
+from loanloom.reports import credit, mart, payments, portfolio
 from loanloom.sources.exports import Exports
 
 
@@ -26,6 +26,11 @@ def summary_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.mart(MONTHLY_SUMMARY).read()
 
 
+def star_totals_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows and money per purpose, grade, status, term, verification and state, as read from the star schema."""
+    return mart.totals_by_label(star_of(spark, folder, LATEST))
+
+
 def good_bad_loan_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline figures: loans, money lent and received, rate and debt ratio for good, bad and other loans."""
     return portfolio.category_kpis(loan_book(spark, folder))
@@ -63,7 +68,7 @@ def payment_aging(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Roll rates: how loans moved between statuses from each extract to the next."""
-    return credit.status_moves(staged_extracts(spark, folder))
+    return credit.status_moves({number: loan_book(spark, folder, number) for number in EXTRACTS})
 
 
 def status_long_run_odds(spark: SparkSession, folder: str) -> DataFrame:

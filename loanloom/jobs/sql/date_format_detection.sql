@@ -25,7 +25,8 @@ SELECT source_system, column_name, layout, count(written) AS value_count,
         year(parsed) > 0
         AND regexp_full_match(written, replace(replace(replace(layout, 'YYYY', '\d{4}'), 'MM', '\d\d?'), 'DD', '\d\d?'))
     ) AS match_count,
-    match_count > 0 AND 1 = row_number() OVER (PARTITION BY source_system, column_name ORDER BY match_count DESC, position)
+    match_count > 0
+        AND 1 = row_number() OVER (PARTITION BY source_system, column_name ORDER BY match_count DESC, position)
         AS is_best
 FROM trials
 GROUP BY source_system, column_name, layout, position

@@ -10,5 +10,6 @@ loans AS (
     GROUP BY source_system, loan_id
 )
 SELECT *,
-    change_type = 'changed' AND ifnull(new_last_updated, '-infinity') <= ifnull(old_last_updated, '-infinity') AS is_silent
+    change_type = 'changed' AND ifnull(new_last_updated, '-infinity') <= ifnull(old_last_updated, '-infinity')
+        AS is_silent
 FROM loans

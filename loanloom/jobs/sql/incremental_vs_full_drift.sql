@@ -1,4 +1,6 @@
-WITH unmatched AS ((FROM stored_base_3 EXCEPT ALL FROM rebuilt_base_3) UNION ALL (FROM rebuilt_base_3 EXCEPT ALL FROM stored_base_3)),
+WITH unmatched AS (
+    (FROM stored_base_3 EXCEPT ALL FROM rebuilt_base_3) UNION ALL (FROM rebuilt_base_3 EXCEPT ALL FROM stored_base_3)
+),
 kept AS (SELECT loan_id, count(*) AS copies, sum(total_payment) AS paid FROM stored_base_3 GROUP BY loan_id),
 fresh AS (SELECT loan_id, count(*) AS copies, sum(total_payment) AS paid FROM rebuilt_base_3 GROUP BY loan_id)
 SELECT loan_id,

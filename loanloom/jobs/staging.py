@@ -72,7 +72,7 @@ def stg_per_source_marks(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_repair_missed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill what the mark skipped over all loads from the latest extract, and list the repaired loans."""
-    warehouse = loaded_warehouse(spark, folder, [STAGING_TABLE], EXTRACTS)
+    warehouse = loaded_warehouse(spark, folder, STAGING_TABLE, EXTRACTS)
     return repair_staging(warehouse, Exports(spark, folder).extract(LATEST))
 
 

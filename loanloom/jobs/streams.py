@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.functions.keys import FINGERPRINT
 from loanloom.jobs.inputs import EXTRACTS, FIRST, LATEST, LOAD_TIMES, SECOND, new_warehouse, staged_extract
 from loanloom.models.facts import FACT_LOAN
 from loanloom.models.staging import live
@@ -33,7 +34,7 @@ def stream_stage_new_versions(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, exports = new_warehouse(spark), Exports(spark, folder)
     feeds = (union_all(exports.feed(feed, number) for number in EXTRACTS) for feed in (SQLSERVER, API))
     replay(partial(ingest.stage_unseen_versions, warehouse), *feeds)
-    return warehouse.staging(ingest.LOAN_VERSIONS).read().drop(ingest.DIGEST)
+    return warehouse.staging(ingest.LOAN_VERSIONS).read().drop(*FINGERPRINT)
 
 
 def stream_api_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +77,8 @@ def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Keep a log of each loan's status changes from streaming versions, correcting it when late ones arrive."""
     warehouse, exports = new_warehouse(spark), Exports(spark, folder)
     versions = exports.feed(SQLSERVER, LATEST).unionByName(exports.changes(), allowMissingColumns=True)
-    replay(partial(changes.log_status_changes, warehouse), versions.select("id", "last_updated", "loan_status", "is_deleted"))
+    statuses = versions.select("id", "last_updated", "loan_status", "is_deleted")
+    replay(partial(changes.log_status_changes, warehouse), statuses)
     return warehouse.mart(changes.STATUS_CHANGES).read()
 
 

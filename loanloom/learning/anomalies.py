@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from loanloom.functions.calendar import month_number
 from loanloom.functions.finance import level_payment
 from loanloom.functions.loans import term_months
+from loanloom.functions.parsing import finite
 from loanloom.functions.sql import stack, text
 from loanloom.operators import sketches
+from loanloom.schemas import NUMBER_COLUMNS
 
 ANOMALY_SCORE = 6.0
 
+_SHOWN = ("loan_id", "source_system", "last_updated", *NUMBER_COLUMNS)
 # How many standard deviations lie between the 5th and the 95th percentile of a normal distribution.
 _RANGE_IN_DEVIATIONS = 3.29
 
@@ -42,35 +45,41 @@ _SIGNALS = {
 
 def _with_signals(records: DataFrame) -> DataFrame:
     terms = records.selectExpr("*", f"{term_months()} AS months", "int_rate / 12 AS monthly_rate")
-    finite = (f"nanvl(double({value}) % double('inf'), NULL) AS signal_{name}" for name, (value, _) in _SIGNALS.items())
-    return terms.selectExpr("*", *finite)
+    return terms.selectExpr("*", *(f"{finite(value)} AS signal_{name}" for name, (value, _) in _SIGNALS.items()))
 
 
 def usual_profile(records: DataFrame) -> DataFrame:
-    """One row per ``signal`` of the staged records, with its ``centre`` and ``spread``. Store it to score later ones."""
-    signals = ((text(name), f"signal_{name}") for name in _SIGNALS)
-    values = _with_signals(records).selectExpr(stack(signals, "signal", "value")).where("value IS NOT NULL")
+    """One row per ``signal`` of the staged records, with its ``centre`` and ``spread``. Store it to score others."""
+    summaries = {name: sketches.quantile_sketch(f"signal_{name}") for name in _SIGNALS}
     low, median, high = (f"kll_sketch_get_quantile_double(sketch, {rank}D)" for rank in (0.05, 0.5, 0.95))
-    return sketches.summarized(values, ["signal"], {"sketch": sketches.quantile_sketch("value")}).selectExpr(
-        "signal", f"{median} AS centre", f"({high} - {low}) / {_RANGE_IN_DEVIATIONS}D AS spread"
+    signals = ((text(name), name, f"{least_spread}D") for name, (_, least_spread) in _SIGNALS.items())
+    return (
+        sketches.summarized(_with_signals(records), [], summaries)
+        .selectExpr(stack(signals, "signal", "sketch", "least_spread"))
+        .where("kll_sketch_get_n_double(sketch) > 0")
+        .selectExpr(
+            "signal",
+            f"{median} AS centre",
+            f"greatest(({high} - {low}) / {_RANGE_IN_DEVIATIONS}D, least_spread) AS spread",
+        )
     )
 
 
 def score(records: DataFrame, profile: DataFrame) -> DataFrame:
     """Each record's ``anomaly_score``: by how many spreads its ``oddest_signal`` is off its centre."""
-    distances = [
-        f"struct(abs(signal_{name} - {centre!r}D) / {max(spread, _SIGNALS[name][1])!r}D AS score, '{name}' AS signal)"
-        for name, centre, spread in profile.select("signal", "centre", "spread").collect()
-    ]
-    oddest = f"array_max(array({', '.join([*distances, 'struct(0D AS score, string(NULL) AS signal)'])}))"
+    usual = profile.select("signal", "centre", "spread").collect()
+    # A first, nameless signal that is never off gives a record without any values the score 0.
+    names = ", ".join(["string(NULL)", *(text(row.signal) for row in usual)])
+    offsets = ", ".join(["0D", *(f"signal_{row.signal} - {row.centre}D" for row in usual)])
+    spreads = ", ".join(["1D", *(f"{row.spread}D" for row in usual)])
+    distances = f"zip_with(array({offsets}), array({spreads}), (offset, spread) -> abs(offset) / spread)"
     return (
         _with_signals(records)
-        .selectExpr("*", f"{oddest} AS oddest")
+        .selectExpr(*_SHOWN, f"{distances} AS distances")
+        .selectExpr("*", "array_max(distances) AS anomaly_score")
         .selectExpr(
-            "loan_id", "source_system", "last_updated",
-            "annual_income", "loan_amount", "installment", "int_rate", "dti", "total_acc", "total_payment",
-            "oddest.score AS anomaly_score",
-            "if(oddest.score > 0, oddest.signal, NULL) AS oddest_signal",
-            f"oddest.score >= {ANOMALY_SCORE} AS is_anomaly",
+            "* EXCEPT (distances)",
+            f"element_at(array({names}), int(array_position(distances, anomaly_score))) AS oddest_signal",
+            f"anomaly_score >= {ANOMALY_SCORE} AS is_anomaly",
         )
     )

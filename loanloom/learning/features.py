@@ -49,7 +49,7 @@ def split(has_target: str, otherwise: str) -> str:
 
 
 def feature_columns(numbers: Mapping[str, str], labels: Mapping[str, str]) -> list[str]:
-    """A select list of features. Numbers are held within four spreads, and a missing one is 0 with a flag of its own."""
+    """A select list of features. Numbers are held within four spreads; a missing one is 0 with a flag of its own."""
     return [
         *(f"least(greatest(coalesce({value}, 0), -4), 4) AS feature_{name}" for name, value in numbers.items()),
         *(f"double({value} IS NULL) AS feature_lacks_{name}" for name, value in numbers.items()),

@@ -29,14 +29,16 @@ def train(points: DataFrame, folder: str, segments: int = SEGMENTS) -> None:
     stages = [
         VectorAssembler(inputCols=list(_COORDINATES), outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, initSteps=segments - 1, maxIter=30, tol=0.02, seed=1),
+        # Only the row solver copes with fewer distinct points than segments.
+        KMeans(k=segments, initSteps=segments - 1, maxIter=30, tol=0.02, seed=1, solver="row"),
     ]
     Pipeline(stages=stages).fit(points).save(folder)
 
 
 def assign(points: DataFrame, folder: str) -> DataFrame:
     """Each borrower's ``segment``, from 1: that of the nearest stored centre."""
-    return PipelineModel.load(folder).transform(points).selectExpr("member_id", "loan_count", "prediction + 1 AS segment")
+    clustered = PipelineModel.load(folder).transform(points)
+    return clustered.selectExpr("member_id", "loan_count", "prediction + 1 AS segment")
 
 
 def segment_borrowers(loans: DataFrame, folder: str) -> DataFrame:

@@ -109,4 +109,5 @@ LOCATION = Dimension("location", ("address_state",), "The states that borrowers
 
 # In the order of the fact table's key columns.
 DIMENSIONS = (CUSTOMER, PURPOSE, CREDITGRADE, LOANSTATUS, TERM, VERIFICATION, LOCATION)
+LABEL_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension is not CUSTOMER)
 DIMENSION_KEYS = tuple(dimension.key for dimension in DIMENSIONS)

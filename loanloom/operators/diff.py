@@ -4,24 +4,33 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from loanloom.functions.keys import FINGERPRINT, row_fingerprint
 from loanloom.functions.sql import exprs, none_null
 
 
 def differing_keys(
-    old: DataFrame, new: DataFrame, key: Sequence[str], measures: Sequence[str] = (), count_repeats: bool = True
+    old: DataFrame,
+    new: DataFrame,
+    key: Sequence[str],
+    carried: Sequence[str] = (),
+    measures: Sequence[str] = (),
+    count_repeats: bool = True,
 ) -> DataFrame:
     """One row per non-null key whose rows differ between two tables of the same layout; null equals null.
 
-    The result has the key, ``old_rows``, ``new_rows`` and the ``measures``. These are aggregate expressions over the
-    key's distinct rows, in which ``old_copies`` and ``new_copies`` say how often each side holds the row.
+    The result has the key, ``old_rows``, ``new_rows`` and the ``measures``. These aggregate the ``carried`` columns of
+    the key's distinct rows, for which ``old_copies`` and ``new_copies`` say how often each side holds the row.
     Without ``count_repeats`` the sides are compared as sets.
 
-    Two aggregations and no join: identical rows collapse on the map side, and a key's different rows spread out.
+    Two aggregations and no join: identical rows collapse on the map side, a key's different rows spread out, and
+    a fingerprint goes through the shuffle in place of the row.
     """
     sides = old.selectExpr("*", "true AS _old").unionByName(new.selectExpr("*", "false AS _old"))
-    keyed = sides.where(none_null(key))
-    distinct_rows = keyed.groupBy(*old.columns).agg(
-        *exprs("count_if(_old) AS old_copies", "count_if(NOT _old) AS new_copies")
+    distinct_rows = (
+        sides.where(none_null(key))
+        .selectExpr("*", *row_fingerprint(old.columns))
+        .groupBy(*key, *FINGERPRINT, *carried)
+        .agg(*exprs("count_if(_old) AS old_copies", "count_if(NOT _old) AS new_copies"))
     )
     mismatch = "old_copies <> new_copies" if count_repeats else "old_copies = 0 OR new_copies = 0"
     per_key = distinct_rows.groupBy(*key).agg(

@@ -50,9 +50,5 @@ def summarized(rows: DataFrame, key: Sequence[str], summaries: Mapping[str, Summ
     """
     branch = f"pmod(spark_partition_id(), {isqrt(shuffle_partitions(rows.sparkSession))}) AS _branch"
     built = exprs(*(f"{summary.builds} AS {name}" for name, summary in summaries.items()))
-    return merged(rows.selectExpr("*", branch).groupBy(*key, "_branch").agg(*built), key, summaries)
-
-
-def merged(rows: DataFrame, key: Sequence[str], summaries: Mapping[str, Summary]) -> DataFrame:
-    """Combine rows of summaries into one row per key."""
-    return rows.groupBy(*key).agg(*exprs(*(f"{merges.format(name)} AS {name}" for name, (_, merges) in summaries.items())))
+    merged = exprs(*(f"{summary.merges.format(name)} AS {name}" for name, summary in summaries.items()))
+    return rows.selectExpr("*", branch).groupBy(*key, "_branch").agg(*built).groupBy(*key).agg(*merged)

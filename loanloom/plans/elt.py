@@ -6,14 +6,15 @@ from datetime import datetime
 from enum import Enum
 from functools import partial
 
-from loanloom.models.dimensions import DIMENSIONS
-from loanloom.models.facts import FACT_BASE, FACT_LOAN
+from loanloom.models.facts import FACT_LOAN
 from loanloom.models.staging import STAGING_TABLE, check_layout
 from loanloom.operators.schema_change import SchemaPolicy
 from loanloom.plans.audit import Run, RunLog, TableLoad, append_to_trail
 from loanloom.plans.landing import land_all
 from loanloom.plans.tables import ALL_TABLES, Load, stored_star
 from loanloom.quality.data_tests import Outcome, raise_for_failures, run_data_tests
+from loanloom.quality.readability import raise_if_unreadable
+from loanloom.schemas import STAGED_COLUMNS
 from loanloom.session import in_parallel
 from loanloom.sources.feeds import Sources, feeds_of
 from loanloom.storage.warehouse import Warehouse
@@ -49,6 +50,7 @@ def run_elt(
     mode: Mode | str = Mode.AUTO,
     *,
     schema_policy: SchemaPolicy | str = SchemaPolicy.IGNORE,
+    refuse_unreadable: bool = False,
     delivery: int | None = None,
 ) -> RunReport:
     """Load a whole extract into the warehouse. After a stop at any point, call it again with the same arguments.
@@ -57,23 +59,37 @@ def run_elt(
         sources: the raw rows of each feed, by feed name.
         load_time: stamps dimension versions and audit rows.
         schema_policy: what an incremental load does with columns that differ from a stored table's.
+        refuse_unreadable: raise ``UnreadableValueError`` after landing, instead of staging such values as null.
         delivery: the number of the delivery that the extract came in, to be recorded with the run.
     """
     runs = RunLog(warehouse)
     run = _begin(warehouse, runs, sources, load_time, mode, ALL_TABLES, delivery)
-    loads = _load_in_order(warehouse, land_all(warehouse, sources), run, SchemaPolicy(schema_policy))
+    landed = land_all(warehouse, sources)
+    if refuse_unreadable:
+        raise_if_unreadable(landed)
+    loads = Load(warehouse, load_time, run.is_full, SchemaPolicy(schema_policy)).in_order(landed, run.tables)
     _, outcomes = in_parallel(warehouse.spark, [partial(_audit, warehouse, loads, run), partial(check_mart, warehouse)])
     runs.finish(run, [str(outcome) for outcome in outcomes if not outcome.passed])
     return RunReport(loads, outcomes)
 
 
 def load_tables(
-    warehouse: Warehouse, sources: Sources, load_time: datetime, targets: Sequence[str], mode: Mode | str = Mode.AUTO
+    warehouse: Warehouse,
+    sources: Sources,
+    load_time: datetime,
+    targets: Sequence[str],
+    mode: Mode | str = Mode.AUTO,
+    *,
+    staged_columns: Sequence[str] = STAGED_COLUMNS,
 ) -> list[TableLoad]:
-    """Load and audit only the target tables and what they are built from, without landing or data tests."""
+    """Load and audit only the target tables and what they are built from, without landing or data tests.
+
+    The sources are read more than once, so they must be files rather than live tables. A warehouse that will only
+    ever hold these targets can limit staging to the ``staged_columns`` that they need.
+    """
     runs = RunLog(warehouse)
     run = _begin(warehouse, runs, sources, load_time, mode, _with_upstream(targets))
-    loads = _load_in_order(warehouse, sources, run, SchemaPolicy.IGNORE)
+    loads = Load(warehouse, load_time, run.is_full, staged_columns=staged_columns).in_order(sources, run.tables)
     _audit(warehouse, loads, run)
     runs.finish(run)
     return loads
@@ -110,18 +126,6 @@ def _begin(
     return runs.begin(load_time, force_full, tables, delivery)
 
 
-def _load_in_order(warehouse: Warehouse, sources: Sources, run: Run, schema_policy: SchemaPolicy) -> list[TableLoad]:
-    """Staging first, then the dimensions and base facts side by side, then the loan facts that need them all."""
-    load = Load(warehouse, run.load_time, run.is_full, schema_policy)
-    from_staging = {dimension.table: partial(load.dimension, dimension) for dimension in DIMENSIONS}
-    from_staging[FACT_BASE] = load.fact_base
-    loads = [load.staging(sources)]
-    loads += in_parallel(warehouse.spark, (step for name, step in from_staging.items() if name in run.tables))
-    if FACT_LOAN in run.tables:
-        loads.append(load.fact_loan())
-    return loads
-
-
 def _audit(warehouse: Warehouse, loads: Sequence[TableLoad], run: Run) -> None:
     mart_loads = sorted((load for load in loads if load.table_name != STAGING_TABLE), key=lambda load: load.table_name)
     append_to_trail(warehouse, mart_loads, run.load_time, run.number)

@@ -4,9 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanloom.models.staging import check_layout, stage_all
+from loanloom.models.staging import check_layout
+from loanloom.operators.rows import union_all
 from loanloom.plans.audit import FULL, logged
-from loanloom.quality.readability import has_unreadable_value, raise_if_unreadable, unreadable_values
+from loanloom.quality.readability import has_unreadable_value, raise_if_unreadable, stage_readable, unreadable_values
 from loanloom.session import in_parallel
 from loanloom.sources.feeds import Feed, Sources, feeds_of
 from loanloom.storage.table import Table
@@ -30,9 +31,8 @@ def stage_with_quarantine(warehouse: Warehouse, sources: Sources, fail: bool = F
         check_layout(raw, feed)
     if fail:
         raise_if_unreadable(sources)
-    readable = {feed.name: raw.where(f"NOT {has_unreadable_value(feed)}") for feed, raw in feeds}
     contents = [(quarantine_table(warehouse, feed), raw.where(has_unreadable_value(feed))) for feed, raw in feeds]
-    contents.append((warehouse.staging(ACCEPTED), stage_all(readable)))
+    contents.append((warehouse.staging(ACCEPTED), union_all(stage_readable(raw, feed) for feed, raw in feeds)))
     in_parallel(warehouse.spark, (partial(_replace, table, rows) for table, rows in contents))
     return unreadable_values({feed.name: quarantine_table(warehouse, feed).read() for feed, _ in feeds})
 

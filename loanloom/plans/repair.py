@@ -18,6 +18,7 @@ def missed_loans(stored: DataFrame, staged: DataFrame) -> DataFrame:
         stored,
         staged,
         LOAN_KEY,
+        carried=["last_updated"],
         measures=[
             "max(last_updated) FILTER (WHERE old_copies > 0) AS stored_last_updated",
             "max(last_updated) FILTER (WHERE new_copies > 0) AS extract_last_updated",

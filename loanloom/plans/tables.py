@@ -3,7 +3,7 @@
 Every step works from stored state alone and can be repeated, which is all that restarting a stopped run takes.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -17,6 +17,8 @@ from loanloom.operators.incremental import newer_than
 from loanloom.operators.rows import spread_if_unsplittable
 from loanloom.operators.schema_change import SchemaPolicy
 from loanloom.plans.audit import FULL, INCREMENTAL, TableLoad, logged, unchanged
+from loanloom.schemas import STAGED_COLUMNS
+from loanloom.session import in_parallel
 from loanloom.sources.feeds import Sources
 from loanloom.storage.table import Table
 from loanloom.storage.warehouse import Warehouse
@@ -54,15 +56,27 @@ class Load:
     load_time: datetime
     is_full: bool
     schema_policy: SchemaPolicy = SchemaPolicy.IGNORE
+    staged_columns: Sequence[str] = STAGED_COLUMNS
+
+    def in_order(self, sources: Sources, tables: Sequence[str]) -> list[TableLoad]:
+        """Staging first, then the dimensions and base facts side by side, then the loan facts that need them all."""
+        from_staging = {dimension.table: partial(self.dimension, dimension) for dimension in DIMENSIONS}
+        from_staging[FACT_BASE] = self.fact_base
+        loads = [self.staging(sources)]
+        loads += in_parallel(self.warehouse.spark, (step for name, step in from_staging.items() if name in tables))
+        if FACT_LOAN in tables:
+            loads.append(self.fact_loan())
+        return loads
 
     def staging(self, sources: Sources) -> TableLoad:
-        """The sources are read more than once, so they must be files or landed copies rather than live tables."""
-
         def all_rows() -> DataFrame:
             return stage_all({name: spread_if_unsplittable(raw) for name, raw in sources.items()})
 
+        def newer_rows(mark: datetime | None) -> DataFrame:
+            return newer_than(stage_all(sources), mark)
+
         table = self.warehouse.staging(STAGING_TABLE)
-        return self._load_loans(table, all_rows, lambda mark: newer_than(stage_all(sources), mark))
+        return self._load_loans(table, all_rows, newer_rows, lambda staged: staged.selectExpr(*self.staged_columns))
 
     def fact_base(self) -> TableLoad:
         staging, table = self.warehouse.staging(STAGING_TABLE), self.warehouse.mart(FACT_BASE)

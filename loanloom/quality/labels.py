@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs, stack, text
-from loanloom.models.dimensions import CUSTOMER, DIMENSIONS
+from loanloom.models.dimensions import LABEL_DIMENSIONS
 from loanloom.models.staging import live
 
-LABEL_COLUMNS = tuple(column for each in DIMENSIONS if each is not CUSTOMER for column in each.natural_key)
+LABEL_COLUMNS = tuple(column for dimension in LABEL_DIMENSIONS for column in dimension.natural_key)
 
 
 def spelling_variants(staged: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.parsing import id_text, parse_date
 from loanloom.functions.sql import exprs, stack, text
-from loanloom.models.staging import text_readers
+from loanloom.models.staging import stage, text_readers
 from loanloom.operators.rows import union_all
 from loanloom.quality.profile import value_counts
 from loanloom.sources.feeds import Feed, Sources, feeds_of
@@ -26,6 +26,15 @@ def has_unreadable_value(feed: Feed) -> str:
     return f"({' OR '.join(_unreadable_conditions(feed).values())})"
 
 
+def stage_readable(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The staged rows of the raw rows that have no unreadable value: those that lose none by being staged."""
+    values = " + ".join(f"int({column} IS NOT NULL)" for column in text_readers(feed))
+    staged = stage(raw.selectExpr("*", f"{values} AS _raw_values"), feed, keep=["_raw_values"])
+    # Spark would move a plain filter below the projection, and so parse every value twice.
+    kept = staged.selectExpr("*", f"explode(if({values} = _raw_values, array(true), NULL)) AS _is_readable")
+    return kept.drop("_raw_values", "_is_readable")
+
+
 def unreadable_values(sources: Sources) -> DataFrame:
     """One row per raw value that staging can't read, with its feed, loan and column."""
 

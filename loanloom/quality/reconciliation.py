@@ -22,12 +22,11 @@ def feed_differences(staged: DataFrame) -> DataFrame:
     Update times are compared by day, as the service sends no clock time.
     """
     order = recency_order(staged)
-    newest = f"max(struct({name_list(order)})) FILTER (WHERE source_system = {{}})"
-    sides = (
-        staged.where("loan_id IS NOT NULL")
-        .groupBy(*LOAN_KEY)
-        .agg(*exprs(f"{newest.format(text(SQLSERVER.name))} AS one", f"{newest.format(text(API.name))} AS other"))
+    newest = (
+        f"max(struct({name_list(order)})) FILTER (WHERE source_system = {text(feed.name)}) AS {side}"
+        for feed, side in ((SQLSERVER, "one"), (API, "other"))
     )
+    sides = staged.where("loan_id IS NOT NULL").groupBy(*LOAN_KEY).agg(*exprs(*newest))
     agrees = {column: f"one.{column} <=> other.{column}" for column in sorted(order) if column != "source_system"}
     agrees["last_updated"] = "date(one.last_updated) <=> date(other.last_updated)"
     names = ", ".join(f"if({same}, NULL, {text(column)})" for column, same in agrees.items())
@@ -55,6 +54,7 @@ def extract_differences(old: DataFrame, new: DataFrame) -> DataFrame:
         old,
         new,
         ["source_system", *LOAN_KEY],
+        carried=["last_updated"],
         measures=[
             "max(last_updated) FILTER (WHERE old_copies > 0) AS old_last_updated",
             "max(last_updated) FILTER (WHERE new_copies > 0) AS new_last_updated",
@@ -78,6 +78,7 @@ def drift_from_rebuild(base_facts: DataFrame, staged: DataFrame) -> DataFrame:
         base_facts,
         staged.selectExpr(*FACT_BASE_COLUMNS),
         LOAN_KEY,
+        carried=["is_deleted", "total_payment"],
         measures=[
             "any(old_copies <> new_copies AND NOT is_deleted) AS facts_differ",
             "sum(if(is_deleted, 0, new_copies)) AS rebuilt_rows",

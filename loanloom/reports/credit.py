@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.calendar import month_number, period_start
 from loanloom.functions.loans import CHARGED_OFF, is_charged_off, is_open
-from loanloom.functions.sql import exprs, name_list, stack
-from loanloom.models.loans import recency_order
+from loanloom.functions.sql import exprs, none_null, stack
 from loanloom.models.staging import LOAN_KEY
 from loanloom.operators.markov import chance_of_reaching
 from loanloom.operators.rows import union_all
@@ -72,25 +72,28 @@ def aging(loans: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def status_moves(extracts: Mapping[int, DataFrame]) -> DataFrame:
-    """Roll rates: how the loans that are current in two successive staged extracts moved between statuses.
+def status_moves(books: Mapping[int, DataFrame]) -> DataFrame:
+    """Roll rates: how the loans that are in the books of two successive extracts moved between statuses.
 
-    One aggregation by loan finds its newest row in every extract, so the extracts need no joins.
+    One aggregation by loan lines up all the books, which come partitioned by loan already.
     """
-    numbers = sorted(extracts)
-    row = f"struct({name_list(recency_order(extracts[numbers[0]]))})"
-    newest = (
-        union_all(staged.selectExpr("*", f"{number} AS extract_no") for number, staged in extracts.items())
-        .where("loan_id IS NOT NULL")
-        .groupBy(*LOAN_KEY)
-        .agg(*exprs(*(f"max({row}) FILTER (WHERE extract_no = {number}) AS in_{number}" for number in numbers)))
+    states = (
+        f"max({column}) FILTER (WHERE extract_no = {number}) AS {column}_{number}"
+        for number in books
+        for column in ("extract_no", "loan_status", "loan_amount")
+    )
+    steps = (
+        (f"extract_no_{old}", f"extract_no_{new}", f"loan_status_{old}", f"loan_status_{new}", f"loan_amount_{old}")
+        for old, new in pairwise(sorted(books))
     )
-    steps = ((str(number), f"in_{number}", f"in_{following}") for number, following in zip(numbers, numbers[1:]))
     moves = (
-        newest.selectExpr(stack(steps, "from_extract", "before", "after"))
-        .where("NOT before.is_deleted AND NOT after.is_deleted")
-        .groupBy(*exprs("from_extract", "before.loan_status AS from_status", "after.loan_status AS to_status"))
-        .agg(*exprs("count(*) AS loan_count", "sum(before.loan_amount) AS moved_amount"))
+        union_all(loans.selectExpr("*", f"{number} AS extract_no") for number, loans in books.items())
+        .groupBy(*LOAN_KEY)
+        .agg(*exprs(*states))
+        .selectExpr(stack(steps, "from_extract", "to_extract", "from_status", "to_status", "amount"))
+        .where(none_null(["from_extract", "to_extract"]))
+        .groupBy("from_extract", "from_status", "to_status")
+        .agg(*exprs("count(*) AS loan_count", "sum(amount) AS moved_amount"))
     )
     share = "loan_count / sum(loan_count) OVER (PARTITION BY from_extract, from_status)"
     return moves.selectExpr("* EXCEPT (moved_amount)", f"{share} AS share", "moved_amount")

@@ -56,7 +56,8 @@ def table_overlaps(summaries: DataFrame, table_names: Iterable[str]) -> DataFram
         *(f"any_value(ids) FILTER (WHERE table_name = {text(name)}) AS {quoted(name)}" for name in names)
     )
     pairs = (comparison(left, right) for left, right in combinations(names, 2))
-    return side_by_side.selectExpr(stack(pairs, "left_table", "right_table", "left_loans", "right_loans", "shared_loans"))
+    columns = ("left_table", "right_table", "left_loans", "right_loans", "shared_loans")
+    return side_by_side.selectExpr(stack(pairs, *columns))
 
 
 def measure_quantiles(staged: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ def category_kpis(loans: DataFrame) -> DataFrame:
             "avg(dti) AS avg_dti",
         )
     )
-    return totals.selectExpr(
-        "category", "loan_count", "loan_count / sum(loan_count) OVER () AS loan_share", "* EXCEPT (category, loan_count)"
-    )
+    # The window covers four rows at most.
+    share = "loan_count / sum(loan_count) OVER () AS loan_share"
+    return totals.selectExpr("category", "loan_count", share, "* EXCEPT (category, loan_count)")
 
 
 def monthly_issuance(loans: DataFrame) -> DataFrame:
@@ -38,6 +38,7 @@ def monthly_issuance(loans: DataFrame) -> DataFrame:
         )
         .where("issue_month IS NOT NULL")
     )
+    # The windows cover one row per calendar month.
     follows_directly = "add_months(lag(issue_month) OVER (ORDER BY issue_month), 1) = issue_month"
     month_before = f"if({follows_directly}, lag(funded_amount) OVER (ORDER BY issue_month), NULL)"
     return months.selectExpr(

@@ -1,6 +1,7 @@
 """A folder of Parquet exports: numbered extracts of both feeds, row changes, and service responses."""
 
 from collections.abc import Iterable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -43,7 +44,7 @@ class Exports:
 
     def extract_tables(self, numbers: Iterable[int]) -> dict[str, DataFrame]:
         """Every feed's table in the given extracts, by table name."""
-        return {extract_table_name(feed, number): self.feed(feed, number) for number in numbers for feed in FEEDS.values()}
+        return {extract_table_name(*table): self.feed(*table) for table in product(FEEDS.values(), numbers)}
 
     def changes(self) -> DataFrame:
         """The row versions that the database sent between extracts."""

@@ -22,6 +22,8 @@ from loanloom.operators.schema_change import SchemaPolicy, conform, resulting_sc
 from loanloom.session import REWRITE_WHOLE_UP_TO_ROWS, in_parallel, local_frame
 from loanloom.storage.files import Files, Journal
 
+SMALL_PART_ROWS = 100_000
+
 
 class Part(NamedTuple):
     """A folder or file under ``data/``, with its row count and greatest update time as observed on writing."""
@@ -176,12 +178,14 @@ class Table:
         after = self._publish(base, schema, [*kept, written], {**base.properties, **(properties or {})})
         return Change(written.rows, base.row_count - _rows_in(kept), after.row_count, after.mark)
 
-    def compact(self) -> Change:
-        """Rewrite the table as one folder of well-sized files, as is due after many small appends."""
+    def compact(self, least_parts: int = 2) -> None:
+        """Merge the small parts that many small loads leave behind, if there are at least that many of them."""
         base = self.version()
-        written = self._write(self.read(base).hint("rebalance"))
-        self._publish(base, base.schema, [written], base.properties)
-        return Change(written.rows, base.row_count, written.rows, written.mark)
+        small = [part for part in base.parts if part.rows < SMALL_PART_ROWS]
+        if len(small) >= least_parts:
+            merged = self._write(self._read(small, base.schema).hint("rebalance"))
+            large = [part for part in base.parts if part.rows >= SMALL_PART_ROWS]
+            self._publish(base, base.schema, [*large, merged], base.properties)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that none of the latest versions needs, for the storage's own clean-up to expire.
@@ -214,7 +218,7 @@ class Table:
     def _parts_without(
         self, base: Version, schema: StructType, key: Sequence[str], null_safe: bool, keys: DataFrame
     ) -> list[Part]:
-        """Parts, readable with the schema, that hold all stored rows but those of the keys. Rewrites only what it must."""
+        """Parts, readable with the schema, that hold all stored rows but those of the keys."""
         layout = schema_difference(base.schema, schema)
         if layout.removed or layout.retyped:
             kept, touched = [], list(base.parts)

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.functions.keys import row_digest
+from loanloom.functions.keys import FINGERPRINT, row_fingerprint
 from loanloom.models.staging import stage, stage_all
 from loanloom.session import in_parallel
 from loanloom.sources.feeds import API, SQLSERVER
@@ -16,7 +16,6 @@ from loanloom.streaming.runner import Batch, start
 API_RECORDS = "stg_api_records"
 QUARANTINED_RESPONSES = "quarantine_responses"
 LOAN_VERSIONS = "stg_loan_versions"
-DIGEST = "row_digest"
 
 
 def stage_responses(warehouse: Warehouse, responses: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -26,7 +25,8 @@ def stage_responses(warehouse: Warehouse, responses: DataFrame, every: str | Non
     def handle(batch: Batch) -> None:
         staged = stage(loan_records(batch.rows), API, keep=["response_id", "record_no", "fetched_at"])
         rejected = rejected_responses(batch.rows)
-        in_parallel(warehouse.spark, [partial(batch.append, records, staged), partial(batch.append, quarantine, rejected)])
+        writes = [partial(batch.append, records, staged), partial(batch.append, quarantine, rejected)]
+        in_parallel(warehouse.spark, writes)
 
     return start(warehouse, API_RECORDS, responses, handle, every)
 
@@ -36,13 +36,15 @@ def stage_unseen_versions(
 ) -> StreamingQuery:
     """Append each distinct staged row of repeated extracts to ``LOAN_VERSIONS`` once, however late a repeat comes.
 
-    Rows are stored with a digest, so that a batch is compared with 32 bytes per stored row instead of the whole row.
+    Rows are stored with a fingerprint, so that a batch is compared with 16 bytes of each stored row.
     """
     versions = warehouse.staging(LOAN_VERSIONS)
 
     def handle(batch: Batch) -> None:
-        rows = batch.rows.distinct().selectExpr("*", f"{row_digest(batch.rows.columns)} AS {DIGEST}")
-        batch.append(versions, rows.join(versions.read(), DIGEST, "left_anti") if versions.exists() else rows)
+        rows = batch.rows.selectExpr(*row_fingerprint(batch.rows.columns), "*").dropDuplicates(list(FINGERPRINT))
+        if versions.exists():
+            rows = rows.join(versions.read(), list(FINGERPRINT), "left_anti")
+        batch.append(versions, rows)
 
     staged = stage_all({SQLSERVER.name: database_rows, API.name: service_rows})
     return start(warehouse, LOAN_VERSIONS, staged, handle, every)

@@ -40,4 +40,5 @@ def _hold_back(rows: DataFrame, inbox: Files, portions: int) -> None:
         rows.write.parquet(inbox.locate("held/portion=0"))
         return
     portion = " + ".join(["0", *(f"int(_place > {place})" for place in last_places[:-1])])
-    placed.selectExpr("* EXCEPT (_place)", f"{portion} AS portion").write.parquet(inbox.locate("held"), partitionBy="portion")
+    portioned = placed.selectExpr("* EXCEPT (_place)", f"{portion} AS portion")
+    portioned.write.parquet(inbox.locate("held"), partitionBy="portion")

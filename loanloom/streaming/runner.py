@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from loanloom.storage.table import Table
 from loanloom.storage.warehouse import Warehouse
 
+COMPACT_AT_PARTS = 100
+
 _LAST_BATCH = "last_batch"
 
 
@@ -28,11 +30,13 @@ class Batch:
         """``Table.append``, unless the table has had this batch."""
         if self.is_due_for(table):
             table.append(rows, {_LAST_BATCH: self.number})
+            table.compact(COMPACT_AT_PARTS)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], **options) -> None:
         """``Table.upsert``, unless the table has had this batch."""
         if self.is_due_for(table):
             table.upsert(rows, key, {_LAST_BATCH: self.number}, **options)
+            table.compact(COMPACT_AT_PARTS)
 
 
 def watch_folder(

@@ -10,9 +10,9 @@ from tests.support.odd_exports import write_odd_exports
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with daylight saving, on which no result may depend."""
+    """A session that retries failed tasks, in a time zone with daylight saving on which no result may depend."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Sao_Paulo",

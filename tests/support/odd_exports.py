@@ -43,7 +43,9 @@ _NUMBERS = {
     "total_payment": ["17,304.84", "0", "-0.0", "5"],
 }
 _BAD_NUMBERS = ["", " ", "n/a", "NaN", "Infinity", "$1,200", "12.5%", "1d", "0x1p3", "1e999", "\t5", "1 2", ".", "٣"]
-_BAD_DATES = ["", "n/a", "02/30/2021", "30-02-2021", "2021-30-02", "1/1/21", "01-01-0000", "2021", "1/2/2021\n", "13/13/2021"]
+_BAD_DATES = [
+    "", "n/a", "02/30/2021", "30-02-2021", "2021-30-02", "1/1/21", "01-01-0000", "2021", "1/2/2021\n", "13/13/2021",
+]
 _DAYS = [
     datetime(1, 1, 1), datetime(1582, 10, 10), datetime(2020, 2, 29), datetime(2022, 12, 31), datetime(2023, 1, 5),
     datetime(2023, 3, 12), datetime(2023, 12, 29), datetime(2024, 1, 30), datetime(2024, 1, 31), datetime(2024, 3, 1),
@@ -103,8 +105,10 @@ def _bodies(chance: random.Random, count: int) -> list[str | None]:
     return [
         whole, whole, json.dumps(pages[1], indent=2), json.dumps([None, *pages[2], 5, "x", [{}]], ensure_ascii=False),
         json.dumps([{name: value for name, value in record.items() if value is not None} for record in pages[3]]),
-        '[{"id": 1.50, "member_id": "7", "dti": 1E+2, "loan_amount": -0.0, "is_deleted": true, "grade": {"a": [1]}}, {}]',
-        '[{"id": 1, "id": 2, "ID": 3, "\\u0067rade": "\\u0041", "term": "x", "term": null, "": 1, "a.b": [], "purpose": ":1:"}]',
+        '[{"id": 1.50, "member_id": "7", "dti": 1E+2, "loan_amount": -0.0,'
+        ' "is_deleted": true, "grade": {"a": [1]}}, {}]',
+        '[{"id": 1, "id": 2, "ID": 3, "\\u0067rade": "\\u0041",'
+        ' "term": "x", "term": null, "": 1, "a.b": [], "purpose": ":1:"}]',
         ' \n[{"id": 123456789012345678901234567890, "emp_title": "{\\"a\\": 1}", "purpose": "[1]", "term": "true"}]\t',
         '["{\\"id\\": 1}"]', "[]", None, "", "null", "7", '"[]"', '{"error": "try later"}', "<html></html>",
         whole[: len(whole) // 2], whole + "]", whole + " []", whole + ',["end"]', '[{"id": 1},]', "[{'id': 1}]",

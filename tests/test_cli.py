@@ -30,6 +30,7 @@ def test_loading_querying_and_testing_a_warehouse(run, tmp_path):
     page.write_text(json.dumps([service_loan(3, updated=2)] * 2))
     assert run(*load) == (DATA_TESTS_FAILED, "22 of 23 data tests passed\n")
     assert run("test", location)[0] == DATA_TESTS_FAILED
+    assert "/raw/api_loan_data/data/" in run("unused", location, "--keep-versions", 1)[1]
 
 
 def test_every_job_is_listed_with_its_purpose(run):

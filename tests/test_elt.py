@@ -14,6 +14,7 @@ from loanloom.plans.drill import run_until_writing
 from loanloom.plans.elt import load_tables, run_elt
 from loanloom.plans.tables import ALL_TABLES, STAR_TABLES, stored_table
 from loanloom.quality.data_tests import DataTestError
+from loanloom.quality.readability import UnreadableValueError
 from loanloom.sources.exports import Exports
 from tests.support.compare import assert_matches_sql, assert_rows, duckdb_over, records
 from tests.support.loans import database_loan, service_loan, sources_of
@@ -83,6 +84,14 @@ def test_bad_arguments_are_refused_before_anything_is_written(warehouse):
     assert warehouse.files.names_in("") == []
 
 
+def test_unreadable_values_can_stop_a_run_before_staging(warehouse):
+    sources = sources_of(warehouse.spark, [database_loan(1, dti="12.5%")])
+    with pytest.raises(UnreadableValueError, match="dti"):
+        run_elt(warehouse, sources, LOAD_TIMES[1], refuse_unreadable=True)
+    assert not warehouse.staging(STAGING_TABLE).exists()
+    assert not RunLog(warehouse).last().finished
+
+
 def test_audit_rows_follow_the_earlier_trail(spark, odd_exports):
     appended = audit_log_append(spark, odd_exports)
     expected = records(odd_exports, f"FROM table_loads WHERE run_no < 3 AND table_name <> '{STAGING_TABLE}'")
@@ -100,6 +109,7 @@ def test_the_trail_keeps_earlier_rows_and_records_a_run_once(warehouse, odd_expo
     last_id = import_trail(warehouse, earlier)
     for _ in range(2):
         append_to_trail(warehouse, [TableLoad("dim_term", "Full", 3, 0, 3, None)], LOAD_TIMES[1], run_number=1)
-    assert_rows(warehouse.mart(AUDIT_TABLE).read(), [*earlier.collect(), (last_id + 1, "dim_term", "Full", 3, LOAD_TIMES[1])])
+    appended = (last_id + 1, "dim_term", "Full", 3, LOAD_TIMES[1])
+    assert_rows(warehouse.mart(AUDIT_TABLE).read(), [*earlier.collect(), appended])
     with pytest.raises(ValueError, match="already"):
         import_trail(warehouse, earlier)

@@ -15,7 +15,7 @@ def assert_maps(spark, expression, cases, kind="string"):
 
 
 def test_dates_take_one_or_two_digits_and_outer_spaces(spark):
-    readable = {"01/05/2021": datetime(2021, 1, 5), " 1/5/2021 ": datetime(2021, 1, 5), "2/29/2020": datetime(2020, 2, 29)}
+    readable = dict.fromkeys(["01/05/2021", " 1/5/2021 "], datetime(2021, 1, 5)) | {"2/29/2020": datetime(2020, 2, 29)}
     assert_maps(spark, parsing.parse_date("x", "MM/DD/YYYY"), readable)
 
 
@@ -26,7 +26,8 @@ def test_dates_ignore_daylight_saving_and_calendar_reforms(spark):
 
 def test_unreadable_dates_are_null(spark):
     unreadable = [None, "", "2/29/2021", "13/1/2021", "1/1/21", "1/1/0000", "1/1/20211", "1-1-2021", "1/1/2021\n"]
-    assert_maps(spark, parsing.parse_date("x", "MM/DD/YYYY"), dict.fromkeys([*unreadable, "1/1/2021 10:00", "2021-01-01"]))
+    unreadable += ["1/1/2021 10:00", "2021-01-01"]
+    assert_maps(spark, parsing.parse_date("x", "MM/DD/YYYY"), dict.fromkeys(unreadable))
 
 
 def test_unknown_date_layout_is_refused():
@@ -67,11 +68,13 @@ def test_surrogate_key_tells_null_from_empty_text(spark):
     assert_maps(spark, keys.surrogate_key("x", "'B1'"), expected)
 
 
-def test_row_digest_tells_similar_rows_apart(spark):
+def test_row_fingerprint_tells_similar_rows_apart(spark):
     moment = datetime(2024, 1, 1)
     rows = [("a", None, moment), (None, "a", moment), ("a", "", moment), ("a", "", moment.replace(microsecond=1))]
-    digests = local_frame(spark, rows, "a string, b string, t timestamp_ntz").selectExpr(keys.row_digest("abt"))
-    assert digests.distinct().count() == len(rows)
+    rows += [("", "a", moment), ("ab", "c", None), ("a", "bc", None)]
+    frame = local_frame(spark, rows, "a string, b string, t timestamp_ntz")
+    halves = [half for row in frame.selectExpr(*keys.row_fingerprint(frame.columns)).collect() for half in row]
+    assert len(set(halves)) == 2 * len(rows)
 
 
 def test_status_categories_compare_exactly(spark):

@@ -98,12 +98,19 @@ def test_segments_are_compact_and_stable(spark, sample_exports):
 
 @pytest.mark.parametrize("distinct_points", [0, 1, 5])
 def test_few_distinct_borrowers_get_a_segment_each(spark, tmp_path, distinct_points):
-    incomes = [50_000] * 200 * min(distinct_points, 1) + [50_001, 50_002, 60_000, 9_000_000][: max(distinct_points - 1, 0)]
-    loans = [database_loan(number, member_id=number, annual_income=str(income)) for number, income in enumerate(incomes)]
+    incomes = ["50000", "50001", "50002", "60000", "9000000"][:distinct_points]
+    incomes += incomes[:1] * 200
+    loans = [database_loan(number, member_id=number, annual_income=income) for number, income in enumerate(incomes)]
     found = segments.segment_borrowers(staged_loans(spark, loans), str(tmp_path / "model"))
     assert {row.segment for row in found.collect()} == set(range(1, distinct_points + 1))
 
 
+def test_two_borrowers_who_differ_in_everything_get_two_segments(spark, tmp_path):
+    other = {"annual_income": "90000", "dti": "0.3", "loan_amount": "500", "int_rate": "0.2"}
+    loans = staged_loans(spark, [database_loan(1), database_loan(2, member_id=2, **other)])
+    assert_rows(segments.segment_borrowers(loans, str(tmp_path / "model")).select("segment"), [[1], [2]])
+
+
 def test_planted_mistakes_stand_out_from_usual_loans(spark, sample_exports):
     # Records spoiled on purpose, with the signal that should give each away.
     mistakes = [

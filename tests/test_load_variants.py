@@ -45,7 +45,8 @@ def test_customer_history_counts_each_load_time_once(warehouse):
         sources = sources_of(warehouse.spark, [database_loan(1, emp_title=title)])
         return strict.load_customer_history(warehouse, sources, LOAD_TIMES[number]).rows_written
 
-    assert [load_history(1, "Cook"), load_history(2, None), load_history(2, None), load_history(3, None)] == [1, 2, 0, 0]
+    assert load_history(1, "Cook") == 1
+    assert [load_history(2, None), load_history(2, None), load_history(3, None)] == [2, 0, 0]
     with pytest.raises(ValueError, match="overlap"):
         load_history(2, "Chef")
 
@@ -55,7 +56,8 @@ def test_merging_ignores_stale_changes_even_for_deleted_loans(warehouse):
     changes.create_merge_target(table, staged_loans(spark, [database_loan(1, 5), database_loan(2, 5)]))
     deletion = staged_loans(spark, [database_loan(1, 7, is_deleted=True)])
     assert [changes.merge_changes(table, deletion).rows_written for _ in range(2)] == [1, 0]
-    changes.merge_changes(table, staged_loans(spark, [database_loan(1, 6), database_loan(2, 5), database_loan(3, None)]))
+    stale = [database_loan(1, 6), database_loan(2, 5), database_loan(3, None)]
+    changes.merge_changes(table, staged_loans(spark, stale))
     assert_rows(live(table.read()).select("loan_id", "action"), [("2", "kept"), ("3", "inserted")])
 
 

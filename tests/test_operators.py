@@ -118,7 +118,8 @@ def test_as_of_join_finds_the_versions_around_each_row(spark_at_scale):
         before, after = [since for since in known if since <= time], [since for since in known if since > time]
         expected.append((key, time, max(before, default=None), min(after, default=None)))
     sides = local_frame(spark_at_scale, rows, "k int, t int"), local_frame(spark_at_scale, versions, "k int, since int")
-    assert_rows(as_of_join(*sides, "k", "t", "since").selectExpr("k", "t", "in_force.since", "upcoming.since"), expected)
+    joined = as_of_join(*sides, "k", "t", "since")
+    assert_rows(joined.selectExpr("k", "t", "in_force.since", "upcoming.since"), expected)
 
 
 def test_change_set_equals_comparing_every_pair(either_spark):
@@ -160,5 +161,6 @@ def test_chance_of_reaching_ignores_traps_and_staying_put(spark, monkeypatch, mo
         ("trap", "loop", 1), ("loop", "trap", 1), ("lost", "paid", 5),
     ]
     from_b = 0.49 / (1 - 0.01 * 0.01)
-    chances = markov.chance_of_reaching(local_frame(spark, steps, "origin string, destination string, weight long"), "lost")
+    chain = local_frame(spark, steps, "origin string, destination string, weight long")
+    chances = markov.chance_of_reaching(chain, "lost")
     assert_rows(chances, [("a", 0.01 * from_b), ("b", from_b), ("lost", 1.0)])

@@ -61,7 +61,9 @@ def duckdb_with_parsed_feed(folder):
 
 
 def test_landed_records_keep_their_text(spark, any_exports):
-    expected = [(response["response_id"], number, *known_fields(record)) for response, number, record in records_in(any_exports)]
+    expected = [
+        (response["response_id"], number, *known_fields(record)) for response, number, record in records_in(any_exports)
+    ]
     assert_rows(loads.land_api_responses(spark, any_exports), expected)
 
 
@@ -93,7 +95,7 @@ def test_the_whole_job_runs_from_responses(spark, odd_exports):
 
 def test_streamed_responses_are_staged_like_exported_records(spark, any_exports):
     staged = streams.stream_api_ingest(spark, any_exports)
-    origins = [(response["response_id"], number, response["fetched_at"]) for response, number, _ in records_in(any_exports)]
+    origins = [(sent["response_id"], number, sent["fetched_at"]) for sent, number, _ in records_in(any_exports)]
     assert_rows(staged.drop(*STAGED_COLUMNS), origins)
     assert_matches_sql(staged.select(*STAGED_COLUMNS), duckdb_with_parsed_feed(any_exports), sql_for("stg_api"))
 

@@ -44,11 +44,12 @@ def test_the_mark_reaches_the_database_feeds_scan(spark, sample_exports, plan_of
 
 def test_a_dimension_reads_only_its_own_columns(spark, sample_exports, plan_of):
     plan = plan_of(PURPOSE.rows(staged_extract(spark, sample_exports, 1), LOAD_TIMES[1]))
-    assert [re.findall(r"(\w+):", schema) for schema in re.findall("ReadSchema: (.*)", plan)] == [["purpose", "is_deleted"]] * 2
+    columns_read = [re.findall(r"(\w+):", schema) for schema in re.findall("ReadSchema: (.*)", plan)]
+    assert columns_read == [["purpose", "is_deleted"]] * 2
 
 
-def test_newest_rows_are_picked_before_their_one_shuffle(spark, sample_exports, plan_of):
-    steps = operators(plan_of(staging.loans_current(spark, sample_exports)))
+def test_newest_rows_are_picked_before_their_one_shuffle(either_spark, sample_exports, plan_of):
+    steps = operators(plan_of(staging.loans_current(either_spark, sample_exports)))
     assert steps.count("Exchange") == 1
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
@@ -80,6 +81,8 @@ def test_only_small_inputs_are_dealt_over_the_cores(spark):
     assert spread_if_unsplittable(large) is large
     dealt = spread_if_unsplittable(spark.range(0, 1_000, 1, 1), least_bytes_per_task=4_000)
     assert dealt.rdd.getNumPartitions() == min(2, spark.sparkContext.defaultParallelism)
+    well_split = spark.range(10**6)
+    assert spread_if_unsplittable(well_split) is well_split
 
 
 def test_scratch_data_goes_to_the_shared_folder_and_never_to_a_cluster_nodes_disk(spark):

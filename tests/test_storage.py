@@ -2,6 +2,7 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark import TaskContext
 
 from loanloom.operators.schema_change import SchemaChangeError
 from loanloom.session import local_frame
@@ -78,6 +79,17 @@ def test_a_failed_write_leaves_the_earlier_rows(warehouse, write):
     assert_rows(Warehouse(warehouse.spark, warehouse.location).mart("things").read(), [(1, "a")])
 
 
+def test_tasks_that_are_lost_and_retried_count_once(warehouse):
+    def lost_at_the_end_of_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost on purpose")
+
+    rows = warehouse.spark.range(0, 50_000, 1, 2).mapInArrow(lost_at_the_end_of_the_first_attempt, "id long")
+    assert warehouse.mart("things").replace(rows).row_count == 50_000
+    assert warehouse.mart("things").read().selectExpr("count(*)", "count(DISTINCT id)").first() == (50_000, 50_000)
+
+
 def test_a_frame_keeps_its_rows_when_the_table_moves_on(warehouse):
     table = warehouse.mart("things")
     table.replace(rows_for(table, (1, "a")))
@@ -141,7 +153,8 @@ def test_views_show_rows_and_descriptions(warehouse):
     table.replace(rows_for(table, (1, "a")), {"description": "Someone's things.", "column_descriptions": {"k": "Key."}})
     wider = rows_for(table, (2, "b", True), schema="k int, v string, w boolean")
     table.upsert(wider, ["k"], replaced_keys=rows_for(table), policy="append_new_columns")
-    warehouse.mart("by_key").replace(rows_for(table, ("a", 1), ("b", None), schema="v string, k int"), partition_by=["k"])
+    partitioned = rows_for(table, ("a", 1), ("b", None), schema="v string, k int")
+    warehouse.mart("by_key").replace(partitioned, partition_by=["k"])
     warehouse.staging("nothing").replace(rows_for(table))
 
     register_views(warehouse, "shop_")

@@ -100,7 +100,11 @@ def test_a_late_row_counts_once_towards_its_own_day(warehouse, run_batches):
     run_batches(changes.count_daily_updates, [CHANGES_SCHEMA], [first], [second])
     assert_rows(
         warehouse.mart(changes.DAILY_UPDATES).read(),
-        [(day(1).date(), "Current", 2, 1, 1, 2e4), (day(30).date(), "Current", 1, 0, 0, 1e4), (None, None, 2, 0, 2, None)],
+        [
+            (day(1).date(), "Current", 2, 1, 1, 20_000.0),
+            (day(30).date(), "Current", 1, 0, 0, 10_000.0),
+            (None, None, 2, 0, 2, None),
+        ],
     )
 
 
@@ -139,7 +143,8 @@ def test_rows_at_or_behind_the_mark_are_diverted(warehouse, run_batches):
     second = [database_loan(3, 5), database_loan(4, 6), database_loan(5, None)]
     run_batches(changes.divert_late_changes, [CHANGES_SCHEMA], [first], [second])
     assert_rows(warehouse.staging(changes.TIMELY_CHANGES).read().select("loan_id"), ["1", "2", "4"])
-    assert_rows(warehouse.staging(changes.LATE_CHANGES).read().select("loan_id", "mark"), [("3", day(5)), ("5", day(5))])
+    late = warehouse.staging(changes.LATE_CHANGES).read()
+    assert_rows(late.select("loan_id", "mark"), [("3", day(5)), ("5", day(5))])
 
 
 def test_the_cutoff_loses_no_row_and_judges_by_earlier_batches(spark, any_exports):
