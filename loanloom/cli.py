@@ -11,13 +11,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from loanloom.jobs.catalog import all_jobs
+from loanloom.jobs.registry import all_jobs
 from loanloom.operators.schema_change import SchemaPolicy
 from loanloom.plans.elt import Mode, check_mart, run_elt
 from loanloom.plans.landing import accept_responses
 from loanloom.quality.data_tests import Outcome
 from loanloom.session import build_session
-from loanloom.sources.database import DatabaseTable
+from loanloom.sources.database import DatabaseTable, read_loan_table
 from loanloom.sources.feeds import API, SQLSERVER
 from loanloom.sources.responses import read_response_files
 from loanloom.sources.service import fetch_responses
@@ -48,9 +48,8 @@ def _load(options: argparse.Namespace) -> int:
 
 
 def _database_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    if options.database_files:
-        return warehouse.spark.read.parquet(options.database_files)
-    return DatabaseTable(**json.loads(options.database.read_text())).read(warehouse.spark)
+    source = options.database_files or DatabaseTable(**json.loads(options.database.read_text()))
+    return read_loan_table(warehouse.spark, source)
 
 
 def _service_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:

@@ -14,7 +14,7 @@ from loanloom.operators.rows import union_all
 from loanloom.plans.audit import AUDIT_TABLE, import_trail
 from loanloom.plans.drill import run_until_writing
 from loanloom.plans.elt import Mode, RunReport, run_elt
-from loanloom.plans.landing import accept_responses, land, land_responses
+from loanloom.plans.landing import accept_responses, land_database, land_responses
 from loanloom.plans.tables import ALL_TABLES, stored_dimensions, stored_table
 from loanloom.schemas import RAW_COLUMNS
 from loanloom.session import local_frame
@@ -116,8 +116,8 @@ def elt_run_from_responses(spark: SparkSession, folder: str) -> DataFrame:
 def land_sqlserver_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Land the database's table of the first extract, then that of the second over it, and return the raw table."""
     warehouse, exports = new_warehouse(spark), Exports(spark, folder)
-    land(warehouse, SQLSERVER, exports.table(extract_table_name(SQLSERVER, FIRST)))
-    return land(warehouse, SQLSERVER, exports.table(extract_table_name(SQLSERVER, SECOND)))
+    land_database(warehouse, exports.path(extract_table_name(SQLSERVER, FIRST)))
+    return land_database(warehouse, exports.path(extract_table_name(SQLSERVER, SECOND)))
 
 
 def land_api_responses(spark: SparkSession, folder: str) -> DataFrame:

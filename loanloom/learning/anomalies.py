@@ -10,15 +10,17 @@ from loanloom.functions.calendar import month_number
 from loanloom.functions.finance import level_payment
 from loanloom.functions.loans import term_months
 from loanloom.functions.parsing import finite
-from loanloom.functions.sql import stack, text
-from loanloom.operators import sketches
+from loanloom.functions.sql import exprs, stack, text
 from loanloom.schemas import NUMBER_COLUMNS
 
 ANOMALY_SCORE = 6.0
 
 _SHOWN = ("loan_id", "source_system", "last_updated", *NUMBER_COLUMNS)
+
 # How many standard deviations lie between the 5th and the 95th percentile of a normal distribution.
 _RANGE_IN_DEVIATIONS = 3.29
+_BINS_PER_SPREAD = 10
+_LAST_BIN = 100_000
 
 
 def _magnitude(value: str) -> str:
@@ -49,20 +51,21 @@ def _with_signals(records: DataFrame) -> DataFrame:
 
 
 def usual_profile(records: DataFrame) -> DataFrame:
-    """One row per ``signal`` of the staged records, with its ``centre`` and ``spread``. Store it to score others."""
-    summaries = {name: sketches.quantile_sketch(f"signal_{name}") for name in _SIGNALS}
-    low, median, high = (f"kll_sketch_get_quantile_double(sketch, {rank}D)" for rank in (0.05, 0.5, 0.95))
-    signals = ((text(name), name, f"{least_spread}D") for name, (_, least_spread) in _SIGNALS.items())
-    return (
-        sketches.summarized(_with_signals(records), [], summaries)
-        .selectExpr(stack(signals, "signal", "sketch", "least_spread"))
-        .where("kll_sketch_get_n_double(sketch) > 0")
-        .selectExpr(
-            "signal",
-            f"{median} AS centre",
-            f"greatest(({high} - {low}) / {_RANGE_IN_DEVIATIONS}D, least_spread) AS spread",
-        )
+    """One row per ``signal`` of the staged records, with its ``centre`` and ``spread``. Store it to score others.
+
+    The percentiles come from a fine histogram, so they depend on neither the order nor the partitioning of the rows.
+    """
+    signals = ((text(name), f"signal_{name}", f"{least / _BINS_PER_SPREAD}D") for name, (_, least) in _SIGNALS.items())
+    histogram = (
+        _with_signals(records)
+        .selectExpr(stack(signals, "signal", "value", "width"))
+        .where("value IS NOT NULL")
+        .groupBy(*exprs("signal", "width", f"greatest(least(rint(value / width), {_LAST_BIN}), -{_LAST_BIN}) AS bin"))
+        .count()
     )
+    bins = histogram.groupBy("signal", "width").agg(*exprs("percentile(bin, array(0.05, 0.5, 0.95), count) AS bins"))
+    spread = f"greatest((bins[2] - bins[0]) / {_RANGE_IN_DEVIATIONS}D, {_BINS_PER_SPREAD}) * width"
+    return bins.selectExpr("signal", "bins[1] * width AS centre", f"{spread} AS spread")
 
 
 def score(records: DataFrame, profile: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from loanloom.session import in_parallel
-from loanloom.sources.feeds import API, Feed, Sources, feeds_of
+from loanloom.sources.database import DatabaseTable, read_loan_table
+from loanloom.sources.feeds import API, SQLSERVER, Feed, Sources, feeds_of
 from loanloom.sources.responses import loan_records, rejected_responses
 from loanloom.storage.warehouse import RAW, Warehouse
 
@@ -20,6 +21,11 @@ def land(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
     return table.read()
 
 
+def land_database(warehouse: Warehouse, source: DatabaseTable | str) -> DataFrame:
+    """Replace the database's raw table by the live table or by its exported files, and return it as stored."""
+    return land(warehouse, SQLSERVER, read_loan_table(warehouse.spark, source))
+
+
 def land_all(warehouse: Warehouse, sources: Sources) -> Sources:
     """Land all sources side by side. What follows reads the copies, and so never asks a source twice."""
     landed = in_parallel(warehouse.spark, (partial(land, warehouse, feed, rows) for feed, rows in feeds_of(sources)))

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import NamedTuple, TypeVar
 
 import pyarrow as pa
@@ -41,6 +42,8 @@ class Setting(NamedTuple):
 ROWS_PER_SLICE = Setting("spark.loanloom.join.rowsPerSlice", 50_000)
 # Up to this size, rewriting a table is cheaper than first finding the files that a batch touches.
 REWRITE_WHOLE_UP_TO_ROWS = Setting("spark.loanloom.upsert.rewriteWholeUpToRows", 5_000_000)
+# The same holds when the table has fewer rows than this per row of the batch: nearly every file is touched.
+REWRITE_WHOLE_UP_TO_RATIO = Setting("spark.loanloom.upsert.rewriteWholeUpToRatio", 20)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -49,6 +52,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """A new local folder, which Python removes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="loanloom-", ignore_cleanup_errors=True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may fall back on a local one."""
     context = spark.sparkContext
@@ -57,7 +66,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanloom-"))
+    context.setCheckpointDir(_folder_of_this_process().name)
     return context.getCheckpointDir()
 
 

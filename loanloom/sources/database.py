@@ -55,3 +55,8 @@ class DatabaseTable:
         cuts = spark.read.jdbc(self.url, f"({query}) AS cuts", properties=properties).collect()
         predicates = range_predicates(self.split_column, (cut for (cut,) in cuts))
         return spark.read.jdbc(self.url, self.table, predicates=predicates, properties=properties)
+
+
+def read_loan_table(spark: SparkSession, source: DatabaseTable | str) -> DataFrame:
+    """The database's loan table, from the database itself or from the path of its Parquet export."""
+    return source.read(spark) if isinstance(source, DatabaseTable) else spark.read.parquet(str(source))

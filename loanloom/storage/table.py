@@ -5,9 +5,10 @@ and then publishes one small file under ``_versions/`` that lists what the table
 file exists readers see the earlier rows, and whatever a failed load left behind is never read.
 """
 
+import dataclasses
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 from typing import Any, NamedTuple
@@ -19,7 +20,7 @@ from loanloom.functions.sql import exprs
 from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, newer_than, without_keys
 from loanloom.operators.joins import spread_join
 from loanloom.operators.schema_change import SchemaPolicy, conform, resulting_schema, schema_difference
-from loanloom.session import REWRITE_WHOLE_UP_TO_ROWS, in_parallel, local_frame
+from loanloom.session import REWRITE_WHOLE_UP_TO_RATIO, REWRITE_WHOLE_UP_TO_ROWS, in_parallel, local_frame
 from loanloom.storage.files import Files, Journal
 
 SMALL_PART_ROWS = 100_000
@@ -127,7 +128,7 @@ class Table:
         """The rows updated after the mark. Parts that hold nothing as new aren't opened."""
         version = self.version()
         recent = tuple(part for part in version.parts if part.newest and part.mark > (mark or MARK_FLOOR))
-        return newer_than(self.read(replace(version, parts=recent)), mark)
+        return newer_than(self.read(dataclasses.replace(version, parts=recent)), mark)
 
     def replace(
         self, rows: DataFrame, properties: Mapping[str, Any] | None = None, partition_by: Sequence[str] = ()
@@ -135,7 +136,7 @@ class Table:
         """Make the rows the whole table. A partitioned table can only be replaced, not appended to or upserted."""
         base = self.version()
         written = self._write(rows, partition_by)
-        self._publish(replace(base, rebuilt_in=base.number + 1), rows.schema, [written], properties or {})
+        self._publish(dataclasses.replace(base, rebuilt_in=base.number + 1), rows.schema, [written], properties or {})
         return Change(written.rows, base.row_count, written.rows, written.mark)
 
     def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> Change:
@@ -238,7 +239,8 @@ class Table:
 
         Reads only the key and time columns, and brings back one row per file.
         """
-        if base.row_count <= REWRITE_WHOLE_UP_TO_ROWS.value_in(self.spark):
+        is_small = base.row_count <= REWRITE_WHOLE_UP_TO_ROWS.value_in(self.spark)
+        if is_small or base.row_count <= REWRITE_WHOLE_UP_TO_RATIO.value_in(self.spark) * keys.count():
             return [], list(base.parts)
         stored = self.read(base).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
         wanted = keys.select(*key).distinct().selectExpr("*", "true AS _replaced")

@@ -1,10 +1,12 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from loanloom.session import REWRITE_WHOLE_UP_TO_ROWS, ROWS_PER_SLICE, build_session
+from loanloom.session import REWRITE_WHOLE_UP_TO_RATIO, REWRITE_WHOLE_UP_TO_ROWS, ROWS_PER_SLICE, build_session
 from loanloom.storage.warehouse import Warehouse
+from tests.support.compare import assert_job_matches_its_sql
 from tests.support.odd_exports import write_odd_exports
 
 
@@ -37,6 +39,7 @@ def spark_at_scale(spark):
     session.conf.set("spark.sql.shuffle.partitions", 5)
     session.conf.set(ROWS_PER_SLICE.name, 3)
     session.conf.set(REWRITE_WHOLE_UP_TO_ROWS.name, 0)
+    session.conf.set(REWRITE_WHOLE_UP_TO_RATIO.name, 0)
     return session
 
 
@@ -72,3 +75,20 @@ def empty_exports(tmp_path_factory):
 @pytest.fixture(params=["sample_exports", "odd_exports", "empty_exports"])
 def any_exports(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def sql_comparisons(request):
+    """The selected comparisons of jobs with their SQL. They run beside the other tests, which leave most cores idle."""
+    cases = [item.callspec.params["sql_case"] for item in request.session.items if "sql_case" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (*fixtures, name): pool.submit(assert_job_matches_its_sql, *map(request.getfixturevalue, fixtures), name)
+        for *fixtures, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def pytest_collection_modifyitems(items):
+    """Ask for the outcomes of the ``sql_comparisons`` last."""
+    items.sort(key=lambda item: "sql_case" in item.fixturenames)

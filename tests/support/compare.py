@@ -5,9 +5,10 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.jobs.plain_sql import with_shared_relations
+from loanloom.jobs.plain_sql import sql_for, with_shared_relations
+from loanloom.jobs.registry import all_jobs
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -61,3 +62,8 @@ def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection,
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert actual.dtypes == list(zip(expected.columns, types)), f"got {actual.dtypes}"
     assert_rows(actual, expected.fetchall())
+
+
+def assert_job_matches_its_sql(spark: SparkSession, folder: Path, name: str) -> None:
+    """The named job returns what its SQL returns for the exports in the folder."""
+    assert_matches_sql(all_jobs()[name](spark, str(folder)), duckdb_over(folder), sql_for(name))

@@ -3,7 +3,7 @@ import json
 import pytest
 
 from loanloom.cli import DATA_TESTS_FAILED, main
-from loanloom.jobs.catalog import all_jobs
+from loanloom.jobs.registry import all_jobs
 from loanloom.schemas import SQLSERVER_SCHEMA
 from tests.support.loans import database_loan, service_loan
 from tests.support.odd_exports import write_table

@@ -28,9 +28,10 @@ def test_first_run_lands_builds_describes_logs_audits_and_tests(warehouse, caplo
     assert_rows(warehouse.raw("sqlsrv_loan_data").read(), sources["sqlserver"])
     assert_rows(warehouse.raw("api_loan_data").read(), sources["api"])
     assert all(warehouse.mart(name).version().properties["description"] for name in STAR_TABLES)
-    assert all(f"{name} | Full load" in caplog.text for name in ALL_TABLES)
-    audited = warehouse.mart(AUDIT_TABLE).read().select("model_name", "row_count")
-    assert_rows(audited, [(name, 2 if name.startswith("fact") else 1) for name in ALL_TABLES if name != STAGING_TABLE])
+    mart_sizes = {name: 2 if name.startswith("fact") else 1 for name in ALL_TABLES if name != STAGING_TABLE}
+    assert_rows(warehouse.mart(AUDIT_TABLE).read().select("model_name", "row_count"), mart_sizes.items())
+    for name, size in {STAGING_TABLE: 3, **mart_sizes}.items():
+        assert f"{name} | Full load | {size} rows" in caplog.text
 
     assert (len(report.outcomes), report.passed) == (23, False)
     with pytest.raises(DataTestError, match=r"unique\(fact_loan.loan_id\): 1 failures"):
