@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from itertools import chain
 from pathlib import Path
@@ -56,8 +56,10 @@ def _service_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFram
     if options.service_files:
         return warehouse.spark.read.parquet(options.service_files)
     if options.service_responses:
-        return accept_responses(warehouse, read_response_files(warehouse.spark, options.service_responses))
-    return accept_responses(warehouse, fetch_responses(warehouse.spark, options.service_urls))
+        responses = read_response_files(warehouse.spark, options.service_responses)
+    else:
+        responses = fetch_responses(warehouse.spark, options.service_urls)
+    return accept_responses(warehouse, responses, options.refuse_unreadable)
 
 
 def _test(options: argparse.Namespace) -> int:
@@ -124,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loanloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, purpose: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose, parents=list(parents))
         subparser.set_defaults(run=run)
         return subparser
@@ -156,5 +158,5 @@ def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     load.add_argument("--load-time", type=datetime.fromisoformat, help="by default now, in UTC")
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.AUTO)
     load.add_argument("--schema-policy", choices=[each.value for each in SchemaPolicy], default=SchemaPolicy.IGNORE)
-    load.add_argument("--refuse-unreadable", action="store_true", help="stop at an unreadable date or number")
+    load.add_argument("--refuse-unreadable", action="store_true", help="stop at an unreadable response or value")
     load.add_argument("--register", action="store_true", help="update the tables' views in Spark's catalog afterwards")

@@ -12,7 +12,6 @@ from string import Template
 _FOLDER = files(__package__) / "sql"
 _CUSTOMER = {"key": "customer_sk", "compared": "emp_title, emp_length, home_ownership"}
 _GRADE = {"key": "creditgrade_sk", "compared": "grade, sub_grade"}
-_CHANGES_IN_OLD_LAYOUT = "(SELECT * EXCLUDE (servicer, hardship_flag), NULL::DOUBLE AS total_acc FROM staged_changes)"
 
 
 def _shared(template: str, **values: object) -> str:
@@ -24,7 +23,7 @@ def _relations_of_extract(n: int) -> Iterator[tuple[str, str]]:
     time = f"TIMESTAMP '2024-0{n}-01'"
     yield f"database_{n}", _shared("database_rows", table=f"sqlsrv_loans_{n}", new_columns="")
     yield f"service_{n}", _shared("service_rows", table=f"api_loans_{n}")
-    yield f"staged_{n}", f"FROM database_{n} UNION ALL FROM service_{n}"
+    yield f"staged_{n}", _shared("both_feeds", n=n)
     yield f"newest_{n}", _shared("newest_rows", rows=f"staged_{n}")
     yield f"book_{n}", _shared("loan_book", rows=f"newest_{n}")
     yield f"latest_customers_{n}", _shared("latest_customers", rows=f"staged_{n}", time=time)
@@ -37,8 +36,9 @@ def _relations_of_extract(n: int) -> Iterator[tuple[str, str]]:
 def _relations_of_load(n: int) -> Iterator[tuple[str, str]]:
     """The tables as stored after load ``n``, and what was offered to each."""
     if n == 1:
-        yield "stored_staging_1", "FROM staged_1"
-        yield from ((f"stored_{name}_1", f"FROM rebuilt_{name}_1") for name in ("customers", "grades", "base", "facts"))
+        yield "stored_staging_1", _shared("first_load", offered="staged_1")
+        for name in ("customers", "grades", "base", "facts"):
+            yield f"stored_{name}_1", _shared("first_load", offered=f"rebuilt_{name}_1")
         return
     time, staging = f"TIMESTAMP '2024-0{n}-01'", f"stored_staging_{n}"
     yield staging, _shared("loaded_by_mark", stored=f"stored_staging_{n - 1}", offered=f"staged_{n}")
@@ -59,7 +59,8 @@ def _relations() -> Iterator[tuple[str, str]]:
         yield from _relations_of_extract(n)
         yield from _relations_of_load(n)
     yield "staged_changes", _shared("database_rows", table="sqlsrv_changes", new_columns=", servicer, hardship_flag")
-    yield "newest_changes", _shared("newest_rows", rows=_CHANGES_IN_OLD_LAYOUT)
+    yield "changes_in_old_layout", _shared("changes_in_old_layout")
+    yield "newest_changes", _shared("newest_rows", rows="changes_in_old_layout")
     yield "newest_in_database", _shared("newest_rows", rows="database_3")
     yield "newest_in_service", _shared("newest_rows", rows="service_3")
     for name in ("staged_extracts", "stored_labels", "primary_keys", "fact_keys", "table_loads", "status_moves"):

@@ -1,9 +1,11 @@
 """Landing: unchanged copies of the sources in the raw namespace. A failed landing leaves the earlier copy."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from loanloom.quality.readability import UnreadableValueError
 from loanloom.session import in_parallel
 from loanloom.sources.database import DatabaseTable, read_loan_table
 from loanloom.sources.feeds import API, SQLSERVER, Feed, Sources, feeds_of
@@ -12,6 +14,8 @@ from loanloom.storage.warehouse import RAW, Warehouse
 
 REJECTED_RESPONSES = "api_rejected_responses"
 
+logger = logging.getLogger(__name__)
+
 
 def land(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
     """Replace a feed's raw table by the rows, whatever their layout, and return it as stored."""
@@ -32,10 +36,18 @@ def land_all(warehouse: Warehouse, sources: Sources) -> Sources:
     return dict(zip(sources, landed))
 
 
-def accept_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
-    """Set the broken responses aside in the raw namespace, and return the others' records as the service feed."""
+def accept_responses(warehouse: Warehouse, responses: DataFrame, refuse_unreadable: bool = False) -> DataFrame:
+    """Set the broken responses aside in the raw namespace, and return the others' records as the service feed.
+
+    With ``refuse_unreadable``, a broken response raises ``UnreadableValueError`` once it has been set aside.
+    """
     warehouse.create_namespaces(RAW)
-    warehouse.raw(REJECTED_RESPONSES).replace(rejected_responses(responses))
+    rejected = warehouse.raw(REJECTED_RESPONSES).replace(rejected_responses(responses)).row_count
+    if rejected:
+        problem = f"{rejected} responses are not JSON arrays; they are kept in {RAW}.{REJECTED_RESPONSES}"
+        if refuse_unreadable:
+            raise UnreadableValueError(problem)
+        logger.warning(problem)
     return loan_records(responses)
 
 

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -98,6 +99,8 @@ class Table:
         self._data = f"{folder}/data"
         self._versions = Journal(files, f"{folder}/_versions")
         self._last_read = Version()
+        self._last_frame: tuple[Version, DataFrame] | None = None
+        self._listing = Lock()
 
     def version(self, number: int | None = None) -> Version:
         """The current state, or the one with the given number."""
@@ -122,7 +125,11 @@ class Table:
         version = version or self.version()
         if version.number == 0:
             raise MissingTableError(f"table {self.name} has not been loaded yet")
-        return self._read(version.parts, version.schema)
+        # Eight loads read staging at once, and each new frame would list all its files again.
+        with self._listing:
+            if self._last_frame is None or self._last_frame[0] != version:
+                self._last_frame = version, self._read(version.parts, version.schema)
+            return self._last_frame[1]
 
     def read_newer_than(self, mark: datetime | None) -> DataFrame:
         """The rows updated after the mark. Parts that hold nothing as new aren't opened."""

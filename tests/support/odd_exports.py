@@ -129,6 +129,18 @@ def _audit_rows(chance: random.Random, count: int) -> list[dict]:
     ]
 
 
+def damaged(text: str, alphabet: str, count: int) -> set[str]:
+    """Up to ``count`` copies of the text, each with a few characters removed, or inserted from the alphabet."""
+    chance, copies = random.Random(0), set()
+    for _ in range(count):
+        characters = list(text)
+        for _ in range(chance.randint(1, 3)):
+            start = chance.randrange(len(characters) + 1)
+            characters[start : start + chance.randrange(3)] = chance.choices(alphabet, k=chance.randrange(3))
+        copies.add("".join(characters))
+    return copies
+
+
 def write_table(folder: Path, name: str, rows: list[dict], schema: StructType | pa.Schema) -> None:
     """Write records as an exported table; fields that a record lacks are null."""
     layout = to_arrow_schema(schema) if isinstance(schema, StructType) else schema

@@ -1,4 +1,7 @@
 import hashlib
+import math
+import re
+from contextlib import suppress
 from datetime import UTC, date, datetime
 
 import pytest
@@ -6,6 +9,7 @@ from pyspark.sql.types import DoubleType
 
 from loanloom.functions import calendar, keys, loans, parsing, sql
 from loanloom.session import local_frame
+from tests.support.odd_exports import damaged
 
 
 def assert_maps(spark, expression, cases, kind="string"):
@@ -47,6 +51,26 @@ def test_numbers_are_finite_decimals(spark):
     assert_maps(spark, parsing.parse_number("x"), readable | unreadable)
 
 
+def test_randomly_damaged_numbers_are_read_by_the_grammar(spark):
+    def by_grammar(written):
+        plain = written.replace(",", "").strip(" ")
+        is_decimal = re.fullmatch(r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?", plain, re.ASCII)
+        return float(plain) if is_decimal and math.isfinite(float(plain)) else None
+
+    numbers = damaged("-1,200.5e1", "0123456789,.+-eE \t\ndf٣", count=5_000)
+    assert_maps(spark, parsing.parse_number("x"), {written: by_grammar(written) for written in numbers})
+
+
+def test_randomly_damaged_dates_are_read_by_the_grammar(spark):
+    def by_grammar(written):
+        fields = re.fullmatch(r" *(\d\d?)-(\d\d?)-(\d{4}) *", written, re.ASCII)
+        with suppress(ValueError):
+            return fields and datetime(*map(int, reversed(fields.groups())))
+
+    dates = damaged("29-02-2000", "0000123459-/ \nT+٣", count=5_000)
+    assert_maps(spark, parsing.parse_date("x", "DD-MM-YYYY"), {written: by_grammar(written) for written in dates})
+
+
 def test_negative_zero_is_zero(spark):
     assert_maps(spark, f"string({parsing.parse_number('x')})", {"-0": "0.0"})
 

@@ -9,12 +9,14 @@ import pytest
 
 from loanloom.jobs import loads, quality, streams
 from loanloom.jobs.plain_sql import sql_for
-from loanloom.plans.landing import REJECTED_RESPONSES, land_responses
+from loanloom.plans.landing import REJECTED_RESPONSES, accept_responses, land_responses
+from loanloom.quality.readability import UnreadableValueError
 from loanloom.schemas import RAW_COLUMNS, RESPONSES_SCHEMA, STAGED_COLUMNS
 from loanloom.session import local_frame
-from loanloom.sources.responses import loan_records, read_response_files
+from loanloom.sources.responses import loan_records, read_response_files, rejected_responses
 from loanloom.sources.service import fetch_responses
 from tests.support.compare import assert_matches_sql, assert_rows, duckdb_over, records
+from tests.support.odd_exports import damaged
 
 
 class Number(str):
@@ -108,6 +110,23 @@ def test_landing_keeps_unknown_fields_and_sets_broken_responses_aside(warehouse)
     assert (record.extra_fields["fee"], record.extra_fields["note"]) == ("1.50", None)
     assert json.loads(record.extra_fields["tags"]) == ["a:", {"b": 2}]
     assert_rows(warehouse.raw(REJECTED_RESPONSES).read(), responses[1:])
+    with pytest.raises(UnreadableValueError, match="1 responses"):
+        accept_responses(warehouse, local_frame(warehouse.spark, responses, RESPONSES_SCHEMA), refuse_unreadable=True)
+
+
+def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
+    intact = '[{"id": -1.5e3, "grade": "A\\"1", "dti": [0, {"a": null}], "term": true}, 10, {"id": "0"}]'
+    bodies = list(enumerate(damaged(intact, '[]{}",:\\ \n0-.eEtx/', count=5_000)))
+    responses = local_frame(spark, ((number, None, body) for number, body in bodies), RESPONSES_SCHEMA)
+    expected = [
+        (number, position, *known_fields(element))
+        for number, body in bodies
+        for position, element in enumerate(elements_of(body) or [], start=1)
+        if isinstance(element, dict)
+    ]
+    assert_rows(loan_records(responses).select("response_id", "record_no", *RAW_COLUMNS), expected)
+    rejected = [[body] for _, body in bodies if elements_of(body) is None]
+    assert_rows(rejected_responses(responses).select("body"), rejected)
 
 
 def test_very_long_values_are_read_whole(spark):
