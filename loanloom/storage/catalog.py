@@ -1,8 +1,6 @@
 """Making a warehouse's tables known to Spark's catalog, for SQL users and dashboard tools."""
 
-from pyspark.sql.types import StructField
-
-from loanloom.functions.sql import quoted, text
+from loanloom.functions.sql import name_list, quoted, text
 from loanloom.storage.table import Table
 from loanloom.storage.warehouse import NAMESPACES, Warehouse
 
@@ -20,16 +18,17 @@ def register_views(warehouse: Warehouse, database_prefix: str = "") -> None:
 
 
 def _definition(table: Table) -> str:
-    version, pattern = table.version(), table.path_pattern()
+    version = table.version()
     column_descriptions = version.properties.get("column_descriptions", {})
-
-    def value(column: StructField) -> str:
-        return f"cast({quoted(column.name) if pattern else 'NULL'} AS {column.dataType.simpleString()})"
-
     columns = ", ".join(quoted(name) + _comment(column_descriptions.get(name)) for name in version.schema.names)
-    values = ", ".join(f"{value(column)} AS {quoted(column.name)}" for column in version.schema)
-    source = f"FROM parquet.{quoted(pattern)} WITH (mergeSchema = true)" if pattern else "WHERE false"
-    return f"({columns}){_comment(version.properties.get('description'))} AS SELECT {values} {source}"
+    # The branch without rows gives the view its types even if the table is empty.
+    types = ", ".join(f"cast(NULL AS {each.dataType.simpleString()}) AS {quoted(each.name)}" for each in version.schema)
+    branches = [f"SELECT {types} WHERE false"] + [
+        f"SELECT {name_list(version.schema.names)} FROM parquet.{quoted(folder)}"
+        f" WITH (pathGlobFilter = {text('{' + ','.join(names) + '}')})"
+        for folder, names in table.files_by_folder().items()
+    ]
+    return f"({columns}){_comment(version.properties.get('description'))} AS {' UNION ALL '.join(branches)}"
 
 
 def _comment(description: str | None) -> str:

@@ -7,6 +7,7 @@ file exists readers see the earlier rows, and whatever a failed load left behind
 
 import dataclasses
 import uuid
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -115,10 +116,13 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def path_pattern(self) -> str | None:
-        """A glob of the Parquet files that make up the table now, for other readers; None if it has no rows."""
-        paths = ",".join(part.path for part in self.version().parts)
-        return self._files.locate(f"{self._data}/{{{paths}}}") if paths else None
+    def files_by_folder(self) -> dict[str, list[str]]:
+        """The Parquet files that make up the table now, for other readers; '*' stands for all of a folder's."""
+        files = defaultdict(list)
+        for part in self.version().parts:
+            folder, _, name = part.path.partition("/")
+            files[self._files.locate(f"{self._data}/{folder}")].append(name or "*")
+        return dict(files)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they stand now, or in an earlier version. Later loads don't change the returned frame."""
@@ -226,9 +230,8 @@ class Table:
     def _parts_without(
         self, base: Version, schema: StructType, key: Sequence[str], null_safe: bool, keys: DataFrame
     ) -> list[Part]:
-        """Parts, readable with the schema, that hold all stored rows but those of the keys."""
-        layout = schema_difference(base.schema, schema)
-        if layout.removed or layout.retyped:
+        """Parts with the given schema that hold all stored rows but those of the keys."""
+        if schema_difference(base.schema, schema):
             kept, touched = [], list(base.parts)
         elif keys.isEmpty():
             kept, touched = list(base.parts), []

@@ -51,7 +51,8 @@ def test_an_empty_batch_publishes_nothing(table):
 
 
 def test_a_large_table_keeps_the_files_that_a_batch_does_not_touch(spark_at_scale, tmp_path):
-    table = Warehouse(spark_at_scale, tmp_path).mart("things")
+    warehouse = Warehouse(spark_at_scale, tmp_path)
+    table = warehouse.mart("things")
     table.replace(rows_for(table, (1, "a")))
     untouched = set(table.read().inputFiles())
     table.append(rows_for(table, (2, "a"), (3, "a")))
@@ -61,6 +62,15 @@ def test_a_large_table_keeps_the_files_that_a_batch_does_not_touch(spark_at_scal
     assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "a")])
 
 
+def test_a_view_leaves_out_the_replaced_files_of_a_folder(spark_at_scale, tmp_path):
+    warehouse = Warehouse(spark_at_scale, tmp_path)
+    table = warehouse.mart("things")
+    table.replace(spark_at_scale.range(0, 3, 1, 3).selectExpr("int(id) AS k", "'a' AS v"))
+    table.upsert(rows_for(table, (1, "b")), ["k"])
+    register_views(warehouse, "large_")
+    assert_rows(spark_at_scale.table("large_analytics.things"), [(0, "a"), (1, "b"), (2, "a")])
+
+
 def test_reading_above_a_mark_opens_only_the_parts_that_are_new_enough(warehouse):
     table = warehouse.mart("things")
     for number in (1, 2, 3):
