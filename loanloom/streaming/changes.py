@@ -123,14 +123,14 @@ def divert_late_changes(warehouse: Warehouse, changes: DataFrame, every: str | N
 
     def handle(batch: Batch) -> None:
         mark = timely.version().mark or MARK_FLOOR
-        judged = batch.rows.selectExpr(
+        marked = batch.rows.selectExpr(
             "*",
             f"{batch.number}L AS batch_no",
             f"{timestamp(mark)} AS mark",
             f"{passes_mark(mark)} IS NOT TRUE AS is_late",
         )
         # Late rows go first: writing the others moves the mark, and a repeated batch must meet the same one.
-        batch.append(late, judged.where("is_late"))
-        batch.append(timely, judged.where("NOT is_late"))
+        batch.append(late, marked.where("is_late"))
+        batch.append(timely, marked.where("NOT is_late"))
 
     return start(warehouse, TIMELY_CHANGES, stage_changed_layout(changes, SQLSERVER), handle, every)

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from loanloom.storage.table import Table
 from loanloom.storage.warehouse import Warehouse
 
-COMPACT_AT_PARTS = 100
+# Beyond this many paths, Spark starts a job just to list a table's files.
+COMPACT_AT_PARTS = 32
 
 _LAST_BATCH = "last_batch"
 
@@ -24,7 +25,10 @@ class Batch:
 
     def is_due_for(self, table: Table) -> bool:
         """Whether the table hasn't had this batch yet."""
-        return table.version().properties.get(_LAST_BATCH, -1) < self.number
+        last = table.version().properties.get(_LAST_BATCH, -1)
+        if last > self.number:
+            raise RuntimeError(f"{table.name} is at batch {last}, the stream at {self.number}: its checkpoint was lost")
+        return last < self.number
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """``Table.append``, unless the table has had this batch."""

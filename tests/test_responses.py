@@ -114,7 +114,7 @@ def test_landing_keeps_unknown_fields_and_sets_broken_responses_aside(warehouse)
         accept_responses(warehouse, local_frame(warehouse.spark, responses, RESPONSES_SCHEMA), refuse_unreadable=True)
 
 
-def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
+def test_randomly_damaged_bodies_are_read_as_python_reads_them(spark):
     intact = '[{"id": -1.5e3, "grade": "A\\"1", "dti": [0, {"a": null}], "term": true}, 10, {"id": "0"}]'
     bodies = list(enumerate(damaged(intact, '[]{}",:\\ \n0-.eEtx/', count=5_000)))
     responses = local_frame(spark, ((number, None, body) for number, body in bodies), RESPONSES_SCHEMA)

@@ -17,7 +17,7 @@ from loanloom.sources.feeds import API, SQLSERVER
 from loanloom.storage.files import Files
 from loanloom.storage.warehouse import Warehouse
 from loanloom.streaming import changes, deliveries, ingest, matches
-from loanloom.streaming.runner import watch_folder
+from loanloom.streaming.runner import COMPACT_AT_PARTS, Batch, watch_folder
 from tests.support.compare import assert_matches_sql, assert_rows, duckdb_over
 from tests.support.loans import database_loan, day, service_loan, staged_loans
 from tests.support.odd_exports import write_table
@@ -147,17 +147,32 @@ def test_rows_at_or_behind_the_mark_are_diverted(warehouse, run_batches):
     assert_rows(late.select("loan_id", "mark"), [("3", day(5)), ("5", day(5))])
 
 
-def test_the_cutoff_loses_no_row_and_judges_by_earlier_batches(spark, any_exports):
-    judged = stream_late_cutoff(spark, any_exports)
+def test_the_cutoff_loses_no_row_and_takes_its_mark_from_earlier_batches(spark, any_exports):
+    marked = stream_late_cutoff(spark, any_exports)
     all_changes = with_shared_relations("FROM staged_changes")
-    assert_matches_sql(judged.drop("batch_no", "mark", "is_late"), duckdb_over(any_exports), all_changes)
-    rows, mark = judged.select("batch_no", "last_updated", "mark", "is_late").collect(), MARK_FLOOR
+    assert_matches_sql(marked.drop("batch_no", "mark", "is_late"), duckdb_over(any_exports), all_changes)
+    rows, mark = marked.select("batch_no", "last_updated", "mark", "is_late").collect(), MARK_FLOOR
     for number in sorted({row.batch_no for row in rows}):
         batch = [row for row in rows if row.batch_no == number]
         assert all(row.mark == mark and row.is_late == ((row.last_updated or mark) <= mark) for row in batch)
         mark = max(mark, *(row.last_updated or mark for row in batch))
 
 
+def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(warehouse):
+    rows, table = warehouse.spark.range(1), warehouse.staging("things")
+    Batch(rows, 5).append(table, rows)
+    with pytest.raises(RuntimeError, match="checkpoint was lost"):
+        Batch(rows, 0).append(table, rows)
+
+
+def test_a_long_stream_merges_its_small_appends(warehouse):
+    rows, table = warehouse.spark.range(1).coalesce(1), warehouse.staging("things")
+    for number in range(COMPACT_AT_PARTS):
+        Batch(rows, number).append(table, rows)
+    assert (len(table.version().parts), table.read().count()) == (1, COMPACT_AT_PARTS)
+    assert not Batch(rows, COMPACT_AT_PARTS - 1).is_due_for(table)
+
+
 def test_deliveries_wait_until_complete_and_are_loaded_once_in_order(warehouse, tmp_path):
     inbox = tmp_path / "inbox"
 
