@@ -21,7 +21,7 @@ from loanloom.models.staging import LOAN_KEY
 from loanloom.operators.incremental import high_water_mark, newer_than, upsert
 from loanloom.operators.rows import union_all
 from loanloom.plans.strict import CUSTOMER_HISTORY, load_customer_history
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 from loanloom.sources.exports import Exports
 
 

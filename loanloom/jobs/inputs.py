@@ -11,7 +11,7 @@ from loanloom.models.star import build_star
 from loanloom.plans.elt import load_tables
 from loanloom.plans.tables import stored_table
 from loanloom.schemas import STAGED_COLUMNS
-from loanloom.session import scratch_folder
+from loanloom.scratch import scratch_folder
 from loanloom.sources.exports import Exports
 from loanloom.storage.warehouse import Warehouse
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.jobs.inputs import LATEST, loan_book, new_warehouse, staged_extract
 from loanloom.learning import anomalies, chargeoff, pricing, segments
 from loanloom.models.staging import live
-from loanloom.session import scratch_folder
+from loanloom.scratch import scratch_folder
 from loanloom.storage.files import Files
 
 logger = logging.getLogger(__name__)

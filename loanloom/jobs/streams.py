@@ -10,7 +10,7 @@ from loanloom.models.facts import FACT_LOAN
 from loanloom.models.staging import live
 from loanloom.models.star import build_dimensions
 from loanloom.operators.rows import union_all
-from loanloom.session import scratch_folder
+from loanloom.scratch import scratch_folder
 from loanloom.sources.exports import Exports, extract_table_name
 from loanloom.sources.feeds import API, FEEDS, SQLSERVER
 from loanloom.streaming import changes, deliveries, ingest, matches

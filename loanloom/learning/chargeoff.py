@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions.loans import CHARGED_OFF, FULLY_PAID
 from loanloom.functions.sql import text
 from loanloom.learning import features
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 
 _NUMBERS = {
     "rate": features.centred(features.plausible_fraction("int_rate"), 0.12, 0.04),

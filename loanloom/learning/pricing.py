@@ -7,7 +7,7 @@ from loanloom.functions.calendar import period_start
 from loanloom.functions.sql import exprs
 from loanloom.learning import features
 from loanloom.operators.joins import spread_join
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 
 # What is predicted when there is no loan to learn from.
 TYPICAL_RATE = 0.12

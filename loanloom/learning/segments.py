@@ -6,7 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 
 SEGMENTS = 5
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from loanloom.models.dimensions import DIMENSIONS, Dimension
 from loanloom.models.facts import FACT_LOAN, Dimensions, base_facts, loan_facts
-from loanloom.session import in_parallel, materialized
+from loanloom.scratch import materialized
+from loanloom.session import in_parallel
 
 
 def build_dimensions(staged: DataFrame, load_time: datetime) -> Dimensions:

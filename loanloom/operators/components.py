@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 
 from loanloom.functions.sql import exprs
 from loanloom.operators.joins import spread_join
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 
 
 def component_roots(links: DataFrame) -> DataFrame:

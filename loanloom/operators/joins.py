@@ -11,18 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import name_list
-from loanloom.operators.rows import estimated_bytes, shuffle_partitions
+from loanloom.operators.sizing import fits_broadcast, shuffle_partitions
 from loanloom.session import ROWS_PER_SLICE
 
 # Bounds the broadcast list of hot keys (12 bytes each). Keys beyond it are joined unsalted and lose no rows.
 MOST_HOT_KEYS = 10_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of the rows is within the session's broadcast threshold."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
 def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
     """The hashes of the commonest keys, with the number of slices that each needs."""
     per_slice, most_slices = ROWS_PER_SLICE.value_in(rows.sparkSession), 4 * shuffle_partitions(rows.sparkSession)

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, Observation
 
 from loanloom.functions.sql import exprs, text
 from loanloom.operators.joins import spread_join
-from loanloom.session import local_frame, materialized
+from loanloom.scratch import materialized
+from loanloom.session import local_frame
 
 # A chain with at most this many distinct steps is solved as one linear system; a larger one by repeated joins.
 MOST_STEPS_SOLVED_DIRECTLY = 2_500

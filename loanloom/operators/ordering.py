@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import exprs, name_list, quoted
-from loanloom.session import checkpointed, local_frame
+from loanloom.scratch import checkpointed
+from loanloom.session import local_frame
 
 BLOCK = "_block"
 

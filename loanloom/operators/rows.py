@@ -1,44 +1,14 @@
-"""Sizing, stacking, picking and repeating rows."""
+"""Stacking, picking and repeating rows."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import name_list, quoted
+from loanloom.operators.sizing import shuffle_partitions
 
 COPIES_PER_CHUNK = 256
-ROW_GROUP_BYTES = 128 * 2**20
-SMALLEST_SPLIT_BYTES = 4 * 2**20
-LEAST_BYTES_PER_TASK = 2**19
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's own estimate of the rows' size, from file sizes; it runs no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_if_unsplittable(rows: DataFrame, least_bytes_per_task: int = LEAST_BYTES_PER_TASK) -> DataFrame:
-    """Deal a small input over the cores ahead of costly parsing. Large inputs are left as they are.
-
-    A file of up to ``ROW_GROUP_BYTES`` is often one Parquet row group, which only a single task can read.
-    """
-    size = 0 if rows.isStreaming else estimated_bytes(rows)
-    if not least_bytes_per_task < size <= ROW_GROUP_BYTES:
-        return rows
-    tasks = min(ceil(size / least_bytes_per_task), rows.sparkSession.sparkContext.defaultParallelism)
-    readers = len(rows.inputFiles()) if size <= SMALLEST_SPLIT_BYTES else _partitions_with_rows(rows)
-    return rows.repartition(tasks) if tasks > 2 * readers else rows
-
-
-def _partitions_with_rows(rows: DataFrame) -> int:
-    return rows.selectExpr("spark_partition_id()").distinct().count()
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

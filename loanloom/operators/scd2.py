@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions.sql import exprs, quoted, timestamp
 from loanloom.operators.joins import spread_join
 from loanloom.operators.rows import repeat_spread
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 
 VALIDITY_COLUMNS = ("valid_from", "valid_to", "is_current")
 

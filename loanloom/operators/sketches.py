@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs
-from loanloom.operators.rows import shuffle_partitions
+from loanloom.operators.sizing import shuffle_partitions
 
 
 class Summary(NamedTuple):

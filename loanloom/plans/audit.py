@@ -1,8 +1,7 @@
-"""What is recorded about loads: a log line per table, a lasting audit trail, and the state of the last run."""
+"""What is recorded about loads: a log line per table, and a lasting audit trail."""
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -11,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from loanloom.operators.schema_change import conform
 from loanloom.session import local_frame
-from loanloom.storage.files import Journal
 from loanloom.storage.table import Change, Table
 from loanloom.storage.warehouse import Warehouse
 
@@ -77,60 +75,3 @@ def append_to_trail(warehouse: Warehouse, loads: Sequence[TableLoad], load_time:
     ]
     entries = local_frame(warehouse.spark, rows, AUDIT_SCHEMA).coalesce(1)
     trail.append(entries, {"run_number": run_number, "last_id": last_id + len(rows)})
-
-
-@dataclass(frozen=True)
-class Run:
-    """One run of the load. A restart of an unfinished run, at the same load time, keeps the number."""
-
-    number: int
-    load_time: datetime
-    is_full: bool
-    tables: tuple[str, ...]
-    delivery: int | None = None
-    finished: bool = False
-    failed_tests: tuple[str, ...] = ()
-
-
-class RunLog:
-    """The stored record of runs, from which each run learns whether it must be a full one."""
-
-    def __init__(self, warehouse: Warehouse):
-        self._journal = Journal(warehouse.files, "_runs")
-
-    def _read(self, number: int) -> Run:
-        stored = self._journal.read(number)
-        parsed = {name: tuple(stored[name]) for name in ("tables", "failed_tests")}
-        return Run(**{**stored, **parsed, "load_time": datetime.fromisoformat(stored["load_time"])})
-
-    def _record(self, run: Run) -> Run:
-        self._journal.write(self._journal.last_number() + 1, {**asdict(run), "load_time": run.load_time.isoformat()})
-        return run
-
-    def last(self) -> Run | None:
-        """The run that was begun last, finished or not."""
-        number = self._journal.last_number()
-        return self._read(number) if number else None
-
-    def last_loaded_delivery(self) -> int:
-        """The number of the last delivery whose run finished; 0 if there is none."""
-        newest_first = map(self._read, range(self._journal.last_number(), 0, -1))
-        return next((run.delivery for run in newest_first if run.finished and run.delivery is not None), 0)
-
-    def begin(self, load_time: datetime, force_full: bool, tables: Sequence[str], delivery: int | None = None) -> Run:
-        """Record that a run starts. It is full if forced, if it is the first, or if a full run was left unfinished.
-
-        In the last case it also takes over that run's tables, as they may be a mix of old and rebuilt ones.
-        """
-        last = self.last()
-        if last is None:
-            return self._record(Run(1, load_time, True, tuple(tables), delivery))
-        owes_full = last.is_full and not last.finished
-        is_full = force_full or owes_full
-        is_restart = not last.finished and (last.load_time, last.is_full) == (load_time, is_full)
-        tables = tuple(dict.fromkeys((*last.tables, *tables) if owes_full else tables))
-        return self._record(Run(last.number if is_restart else last.number + 1, load_time, is_full, tables, delivery))
-
-    def finish(self, run: Run, failed_tests: Sequence[str] = ()) -> Run:
-        """Record that all of a run's tables are written."""
-        return self._record(replace(run, finished=True, failed_tests=tuple(failed_tests)))

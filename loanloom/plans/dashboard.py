@@ -13,7 +13,7 @@ from loanloom.operators.joins import spread_join
 from loanloom.plans.audit import FULL, INCREMENTAL, TableLoad, logged
 from loanloom.plans.followers import Follower
 from loanloom.schemas import CUSTOMER_ATTRIBUTES
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 from loanloom.storage.warehouse import Warehouse
 
 LOAN_EXPORT = "bi_loan_export"

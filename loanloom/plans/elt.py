@@ -9,8 +9,9 @@ from functools import partial
 from loanloom.models.facts import FACT_LOAN
 from loanloom.models.staging import STAGING_TABLE, check_layout
 from loanloom.operators.schema_change import SchemaPolicy
-from loanloom.plans.audit import Run, RunLog, TableLoad, append_to_trail
+from loanloom.plans.audit import TableLoad, append_to_trail
 from loanloom.plans.landing import land_all
+from loanloom.plans.runs import Run, RunLog
 from loanloom.plans.tables import ALL_TABLES, Load, stored_star
 from loanloom.quality.data_tests import Outcome, raise_for_failures, run_data_tests
 from loanloom.quality.readability import raise_if_unreadable

@@ -7,7 +7,7 @@ from loanloom.operators.diff import differing_keys
 from loanloom.operators.incremental import with_keys
 from loanloom.plans.audit import INCREMENTAL, logged
 from loanloom.plans.followers import as_backfill
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 from loanloom.sources.feeds import Sources
 from loanloom.storage.warehouse import Warehouse
 

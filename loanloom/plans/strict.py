@@ -4,7 +4,6 @@ The standard load shares one mark between the feeds, never removes a deleted loa
 last closed version of a borrower, and multiplies the loans of borrowers whose records disagree.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -79,19 +78,17 @@ def load_strict_star(warehouse: Warehouse, sources: Sources, load_time: datetime
     """
     staged = stage_all(sources)
 
-    def write(name: str, build: Callable[[], DataFrame], properties: dict) -> TableLoad:
-        return logged(name, FULL, warehouse.mart(name).replace(build(), properties))
+    def write(name: str, rows: DataFrame, properties: dict) -> TableLoad:
+        return logged(name, FULL, warehouse.mart(name).replace(rows, properties))
 
-    writes = [
-        partial(write, each.table, partial(_one_row_per_key, each, staged, load_time), description_of(each))
-        for each in DIMENSIONS
-    ]
-    facts = partial(strict_loan_facts, current_loans(staged))
-    writes.append(partial(write, FACT_LOAN, facts, {"description": FACT_LOAN_DESCRIPTION}))
-    return RunReport(in_parallel(warehouse.spark, writes), check_mart(warehouse))
+    tables = [(each.table, _one_row_per_key(each, staged, load_time), description_of(each)) for each in DIMENSIONS]
+    tables.append((FACT_LOAN, strict_loan_facts(current_loans(staged)), {"description": FACT_LOAN_DESCRIPTION}))
+    loads = in_parallel(warehouse.spark, (partial(write, *table) for table in tables))
+    return RunReport(loads, check_mart(warehouse))
 
 
 def _one_row_per_key(dimension: Dimension, staged: DataFrame, load_time: datetime) -> DataFrame:
+    """The dimension's rows without the conflicting ones: a borrower's older rows, and grade pairs that share a key."""
     if dimension is CUSTOMER:
         return latest_customers(staged, load_time)
     rows = dimension.rows(staged, load_time)

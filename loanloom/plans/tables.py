@@ -14,8 +14,8 @@ from loanloom.models.dimensions import DIMENSIONS, Dimension
 from loanloom.models.facts import FACT_BASE, FACT_LOAN, FACT_LOAN_DESCRIPTION, Dimensions, base_facts, loan_facts
 from loanloom.models.staging import LOAN_KEY, STAGING_TABLE, live, stage_all
 from loanloom.operators.incremental import newer_than
-from loanloom.operators.rows import spread_if_unsplittable
 from loanloom.operators.schema_change import SchemaPolicy
+from loanloom.operators.sizing import spread_if_unsplittable
 from loanloom.plans.audit import FULL, INCREMENTAL, TableLoad, logged, unchanged
 from loanloom.schemas import STAGED_COLUMNS
 from loanloom.session import in_parallel

@@ -8,7 +8,7 @@ from loanloom.functions.sql import exprs
 from loanloom.operators.components import component_roots
 from loanloom.operators.joins import spread_join
 from loanloom.operators.rows import union_all
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 
 
 def linked_members(raw_tables: Iterable[DataFrame]) -> DataFrame:

@@ -12,7 +12,7 @@ from loanloom.functions.sql import exprs, none_null, stack
 from loanloom.models.staging import LOAN_KEY
 from loanloom.operators.markov import chance_of_reaching
 from loanloom.operators.rows import union_all
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 
 
 def grade_risk(loans: DataFrame) -> DataFrame:

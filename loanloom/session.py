@@ -1,11 +1,8 @@
-"""Session set-up, the shared scratch folder, and running independent Spark jobs side by side."""
+"""Session set-up and settings, small local frames, and running independent Spark jobs side by side."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,8 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-T = TypeVar("T")
-
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -52,47 +47,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@cache
-def _folder_of_this_process() -> tempfile.TemporaryDirectory:
-    """A new local folder, which Python removes when the process ends."""
-    return tempfile.TemporaryDirectory(prefix="loanloom-", ignore_cleanup_errors=True)
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a one-machine session may fall back on a local one."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(_folder_of_this_process().name)
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path under ``spark.checkpoint.dir`` that nothing has used yet."""
-    return f"{_shared_folder(spark).rstrip('/')}/loanloom/{label}-{uuid.uuid4().hex}"
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Fix the rows as they are now, in a reliable checkpoint that survives the loss of executors."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
-
-
-def materialized(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table and read them back.
-
-    Unlike a checkpoint, the table lets later steps prune columns and plan joins by its real size.
-    """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A handful of rows, such as a run's report, as a DataFrame that needs no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -100,7 +54,7 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def in_parallel[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together and return their results in order.
 
     All of them have ended by the time the first failure is raised, so nothing writes behind the caller's back.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions import json_text
 from loanloom.functions.sql import exprs, text, text_list
-from loanloom.operators.rows import spread_if_unsplittable
+from loanloom.operators.sizing import spread_if_unsplittable
 from loanloom.schemas import RAW_COLUMNS
 
 EXTRA_FIELDS = "extra_fields"

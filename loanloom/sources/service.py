@@ -8,7 +8,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schemas import RESPONSES_SCHEMA
-from loanloom.session import local_frame, materialized
+from loanloom.scratch import materialized
+from loanloom.session import local_frame
 
 
 def fetch_responses(spark: SparkSession, urls: Sequence[str], connections: int = 8, timeout: float = 60) -> DataFrame:

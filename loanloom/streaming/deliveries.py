@@ -11,8 +11,8 @@ from pyspark.sql import Row, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.sql import exprs, none_null, text
-from loanloom.plans.audit import RunLog
 from loanloom.plans.elt import run_elt
+from loanloom.plans.runs import RunLog
 from loanloom.sources.feeds import FEEDS, Feed
 from loanloom.storage.files import Files
 from loanloom.storage.table import Table

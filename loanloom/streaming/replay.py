@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from loanloom.session import in_parallel, scratch_folder
+from loanloom.scratch import scratch_folder
+from loanloom.session import in_parallel
 from loanloom.storage.files import Files
 from loanloom.streaming.runner import watch_folder
 

@@ -9,9 +9,10 @@ from loanloom.jobs.inputs import LOAD_TIMES
 from loanloom.jobs.loads import audit_log_append
 from loanloom.jobs.plain_sql import with_shared_relations
 from loanloom.models.staging import STAGING_TABLE, MissingColumnsError
-from loanloom.plans.audit import AUDIT_TABLE, RunLog, TableLoad, append_to_trail, import_trail
+from loanloom.plans.audit import AUDIT_TABLE, TableLoad, append_to_trail, import_trail
 from loanloom.plans.drill import run_until_writing
 from loanloom.plans.elt import load_tables, run_elt
+from loanloom.plans.runs import RunLog
 from loanloom.plans.tables import ALL_TABLES, STAR_TABLES, stored_table
 from loanloom.quality.data_tests import DataTestError
 from loanloom.quality.readability import UnreadableValueError

@@ -1,5 +1,7 @@
 """The models beat simple baselines on held-out loans, never look at those loans, and survive odd books."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from loanloom.jobs import learning as jobs
 from loanloom.jobs.inputs import loan_book
 from loanloom.learning import anomalies, chargeoff, pricing, segments
-from loanloom.session import materialized
+from loanloom.scratch import materialized
 from tests.support.compare import assert_rows, records
 from tests.support.loans import database_loan, staged_loans
 
@@ -49,6 +51,35 @@ def test_pricing_model_beats_the_sub_grade_mean(spark, sample_exports):
     assert (test.predicted_rate - test.rate).abs().mean() < (baseline - test.rate).abs().mean()
 
 
+@pytest.fixture(scope="module")
+def planted_book(spark):
+    """Made-up loans: long ones are charged off, and the rate follows sub-grade and year. A few rows are odd."""
+    loans = [
+        database_loan(
+            number,
+            term=f"{term} months",
+            loan_status="Charged Off" if term == 60 else "Fully Paid",
+            sub_grade=f"B{step}",
+            issue_date=f"{year}-15-01",
+            int_rate=str(0.05 * step + 0.02 * (year - 2020)),
+        )
+        for number, (_, term, step, year) in enumerate(product(range(100), (36, 60), (1, 2, 3), (2020, 2021)))
+    ]
+    odd = [{"id": -1}, database_loan(-2, int_rate="12", sub_grade="Z9", purpose="?", annual_income="1e300", dti="-5")]
+    return materialized(staged_loans(spark, loans + odd))
+
+
+@pytest.mark.parametrize(
+    ("model", "metric", "limit"), [(chargeoff, "log_loss", 0.2), (pricing, "mean_absolute_error", 0.002)]
+)
+def test_models_find_a_planted_rule(planted_book, tmp_path, model, metric, limit):
+    examples = model.examples(planted_book)
+    model.train(examples, str(tmp_path / "model"))
+    scores = model.score(examples, str(tmp_path / "model"))
+    assert model.evaluate(scores)[metric] < limit
+    assert [0 < row[-1] < 1 for row in scores.collect()] == [True] * planted_book.count()
+
+
 @pytest.mark.parametrize(
     ("model", "column", "altered"), [(chargeoff, "loan_status", "'Charged Off'"), (pricing, "int_rate", "0.9D")]
 )
@@ -105,6 +136,17 @@ def test_few_distinct_borrowers_get_a_segment_each(spark, tmp_path, distinct_poi
     assert {row.segment for row in found.collect()} == set(range(1, distinct_points + 1))
 
 
+def test_segments_find_planted_groups_and_leave_out_implausible_loans(spark, tmp_path):
+    loans = [
+        database_loan(member, member_id=member, annual_income=str(10 ** (3 + member % 5) + member))
+        for member in range(50)
+    ]
+    loans += [database_loan(90, member_id=None), database_loan(91, member_id=91, dti="1.5"), {"member_id": 0}]
+    found = segments.segment_borrowers(staged_loans(spark, loans), str(tmp_path / "model")).collect()
+    assert [row.loan_count for row in found] == [1] * 50
+    assert len({(int(row.member_id) % 5, row.segment) for row in found}) == len({row.segment for row in found}) == 5
+
+
 def test_two_borrowers_who_differ_in_everything_get_two_segments(spark, tmp_path):
     other = {"annual_income": "90000", "dti": "0.3", "loan_amount": "500", "int_rate": "0.2"}
     loans = staged_loans(spark, [database_loan(1), database_loan(2, member_id=2, **other)])

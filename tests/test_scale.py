@@ -12,8 +12,9 @@ from loanloom.models.star import build_star
 from loanloom.operators.incremental import newer_than
 from loanloom.operators.joins import spread_join
 from loanloom.operators.ordering import in_blocks
-from loanloom.operators.rows import repeat_spread, spread_if_unsplittable
-from loanloom.session import scratch_folder
+from loanloom.operators.rows import repeat_spread
+from loanloom.operators.sizing import spread_if_unsplittable
+from loanloom.scratch import scratch_folder
 
 
 @pytest.fixture

@@ -11,7 +11,8 @@ from loanloom.jobs.streams import stream_late_cutoff
 from loanloom.models.staging import live
 from loanloom.models.star import build_dimensions
 from loanloom.operators.incremental import MARK_FLOOR
-from loanloom.plans.audit import AUDIT_TABLE, RunLog
+from loanloom.plans.audit import AUDIT_TABLE
+from loanloom.plans.runs import RunLog
 from loanloom.schemas import API_SCHEMA, CHANGES_SCHEMA, RESPONSES_SCHEMA, SQLSERVER_SCHEMA
 from loanloom.sources.feeds import API, SQLSERVER
 from loanloom.storage.files import Files
