@@ -6,11 +6,11 @@ that grows with the logarithm of its length.
 
 from itertools import cycle
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs
 from loanloom.operators.joins import spread_join
-from loanloom.scratch import materialized
+from loanloom.scratch import materialized, measured
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -22,11 +22,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = materialized(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     steps, quiet_steps = cycle((_join_lower_neighbours, _skip_one_down)), 0
     while quiet_steps < 2:
-        progress = Observation()
-        rewired = next(steps)(edges).groupBy("high", "low").agg(*exprs("any(moved) AS moved"))
-        edges = materialized(rewired.observe(progress, *exprs("count_if(moved) AS moved")).drop("moved"))
-        quiet_steps = 0 if progress.get["moved"] else quiet_steps + 1
-    return edges.toDF("node", "root")
+        rewired = next(steps)(edges.select("high", "low"))
+        edges, moved = measured(rewired.groupBy("high", "low").agg(*exprs("any(moved) AS moved")), "any(moved)")
+        quiet_steps = 0 if moved else quiet_steps + 1
+    return edges.selectExpr("high AS node", "low AS root")
 
 
 def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:

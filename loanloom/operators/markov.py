@@ -1,11 +1,11 @@
 """The chance that a Markov chain ever reaches a given state."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs, text
 from loanloom.operators.joins import spread_join
-from loanloom.scratch import materialized
+from loanloom.scratch import materialized, measured
 from loanloom.session import local_frame
 
 # A chain with at most this many distinct steps is solved as one linear system; a larger one by repeated joins.
@@ -52,7 +52,8 @@ def _iterated(steps: DataFrame, target: str) -> DataFrame:
         spread_join(steps, totals, ["origin"]).selectExpr("origin", "destination AS state", "weight / total AS share")
     )
     chances = local_frame(steps.sparkSession, [(target, 1.0, 1.0)], f"{_CHANCE_SCHEMA}, gain double")
-    while True:
+    is_growing = True
+    while is_growing:
         arriving = spread_join(shares, chances.where("gain > 0"), ["state"]).selectExpr(
             "origin AS state", "share * gain AS chance", "share * gain AS gain"
         )
@@ -61,7 +62,5 @@ def _iterated(steps: DataFrame, target: str) -> DataFrame:
             .groupBy("state")
             .agg(*exprs("least(sum(chance), 1D) AS chance", "sum(gain) AS gain"))
         )
-        progress = Observation()
-        chances = materialized(summed.observe(progress, *exprs(f"any(gain > chance * {TOLERANCE}) AS is_growing")))
-        if not progress.get["is_growing"]:
-            return chances.drop("gain")
+        chances, is_growing = measured(summed, f"any(gain > chance * {TOLERANCE})")
+    return chances.drop("gain")

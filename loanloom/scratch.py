@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
+from queue import Empty, SimpleQueue
+from threading import Thread
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from loanloom.functions.sql import exprs
+from loanloom.session import OBSERVATION_WAIT_SECONDS
 
 
 @cache
@@ -46,3 +53,27 @@ def materialized(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "step")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def measured(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
+    """The rows ``materialized``, and an aggregate over them: one step of an iteration, and whether to go on."""
+    folder = scratch_folder(rows.sparkSession, "step")
+    (value,) = write_measured(rows, folder, [measure]).values()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), value
+
+
+def write_measured(
+    rows: DataFrame, folder: str, measures: Sequence[str], partition_by: Sequence[str] = ()
+) -> dict[str, Any]:
+    """Write the rows to a new Parquet folder, and return aggregates over them from the same pass.
+
+    Spark reports those through its listener bus, which drops events when it is overloaded. If they don't arrive,
+    they are computed from the written files instead of waiting forever.
+    """
+    observation, reports, patience = Observation(), SimpleQueue(), OBSERVATION_WAIT_SECONDS.value_in(rows.sparkSession)
+    rows.observe(observation, *exprs(*measures)).write.parquet(folder, partitionBy=list(partition_by) or None)
+    Thread(target=lambda: reports.put(observation.get), daemon=True).start()
+    try:
+        return reports.get(timeout=patience)
+    except Empty:
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder).selectExpr(*measures).first().asDict()

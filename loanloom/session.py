@@ -39,6 +39,8 @@ ROWS_PER_SLICE = Setting("spark.loanloom.join.rowsPerSlice", 50_000)
 REWRITE_WHOLE_UP_TO_ROWS = Setting("spark.loanloom.upsert.rewriteWholeUpToRows", 5_000_000)
 # The same holds when the table has fewer rows than this per row of the batch: nearly every file is touched.
 REWRITE_WHOLE_UP_TO_RATIO = Setting("spark.loanloom.upsert.rewriteWholeUpToRatio", 20)
+# How long to wait for the counts of a finished write before counting its files instead.
+OBSERVATION_WAIT_SECONDS = Setting("spark.loanloom.write.observationWaitSeconds", 60)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

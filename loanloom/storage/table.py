@@ -15,13 +15,14 @@ from functools import partial
 from threading import Lock
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from loanloom.functions.sql import exprs
 from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, newer_than, without_keys
 from loanloom.operators.joins import spread_join
 from loanloom.operators.schema_change import SchemaPolicy, conform, resulting_schema, schema_difference
+from loanloom.scratch import write_measured
 from loanloom.session import REWRITE_WHOLE_UP_TO_RATIO, REWRITE_WHOLE_UP_TO_ROWS, in_parallel, local_frame
 from loanloom.storage.files import Files, Journal
 
@@ -222,10 +223,9 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         """Write a new data folder, taking its statistics from the same pass."""
-        name, observation = uuid.uuid4().hex, Observation()
-        writer = rows.observe(observation, *exprs(*_statistics(rows.schema))).write
-        writer.parquet(self._files.locate(f"{self._data}/{name}"), partitionBy=list(partition_by) or None)
-        return Part(name, **observation.get)
+        name = uuid.uuid4().hex
+        folder = self._files.locate(f"{self._data}/{name}")
+        return Part(name, **write_measured(rows, folder, _statistics(rows.schema), partition_by))
 
     def _parts_without(
         self, base: Version, schema: StructType, key: Sequence[str], null_safe: bool, keys: DataFrame

@@ -5,7 +5,7 @@ import pytest
 from pyspark import TaskContext
 
 from loanloom.operators.schema_change import SchemaChangeError
-from loanloom.session import local_frame
+from loanloom.session import OBSERVATION_WAIT_SECONDS, local_frame
 from loanloom.storage.catalog import register_views
 from loanloom.storage.files import ConcurrentWriteError, Journal
 from loanloom.storage.table import Change, MissingTableError
@@ -100,6 +100,14 @@ def test_tasks_that_are_lost_and_retried_count_once(warehouse):
     assert warehouse.mart("things").read().selectExpr("count(*)", "count(DISTINCT id)").first() == (50_000, 50_000)
 
 
+def test_counts_that_spark_does_not_report_in_time_are_taken_from_the_files(spark, tmp_path):
+    impatient = spark.newSession()
+    impatient.conf.set(OBSERVATION_WAIT_SECONDS.name, 0)
+    table = Warehouse(impatient, tmp_path).mart("things")
+    change = table.replace(rows_for(table, [day(1)], [day(2)], [None], schema="last_updated timestamp_ntz"))
+    assert change == Change(rows_written=3, rows_removed=0, row_count=3, mark=day(2))
+
+
 def test_a_frame_keeps_its_rows_when_the_table_moves_on(warehouse):
     table = warehouse.mart("things")
     table.replace(rows_for(table, (1, "a")))
