@@ -83,7 +83,14 @@ class Dimension:
 
     def changes(self, stored: DataFrame, staged: DataFrame, load_time: datetime) -> DataFrame:
         """The new, closed and reopened rows by which an incremental load replaces keys; see ``scd2.change_set``."""
-        return scd2.change_set(stored, self.rows(staged, load_time), self.key, self.tracked, load_time)
+        # Labels are few once made distinct. Borrowers are not, so there it pays to find the changed ones first.
+        if self.attributes:
+            source = scd2.opened(self.keyed(self.members(staged)), load_time)
+        else:
+            source = self.rows(staged, load_time)
+        # A one-column natural key identifies the same rows as its hash, which unchanged rows then never need.
+        identity = self.name_of(*self.natural_key) if len(self.natural_key) == 1 else self.key
+        return scd2.change_set(stored, source, identity, self.tracked, load_time)
 
 
 CUSTOMER = Dimension(

@@ -32,8 +32,8 @@ def change_set(
 ) -> DataFrame:
     """The rows that replace, by key, a stored dimension's rows; ``change_type`` says why each is there.
 
-    Either side may hold several rows per key. A current row and a source row of one key *differ* if a tracked
-    column is non-null in both and unequal. The result holds:
+    Either side may hold several rows per key, and repeated source rows count once. A current row and a source row
+    of one key *differ* if a tracked column is non-null in both and unequal. The result holds:
 
     * 'new': the source rows of keys without a current row;
     * 'reopened': the source rows of keys with a differing pair;
@@ -41,11 +41,10 @@ def change_set(
 
     The pairs are counted, never joined, so a key with very many rows costs no more than its share of the result.
     """
-    current = stored.where("is_current")
+    current, columns = stored.where("is_current"), [quoted(column) for column in source.columns]
     if not tracked:
-        return source.join(current, key, "left_anti").selectExpr("*", "'new' AS change_type")
+        return source.distinct().join(current, key, "left_anti").selectExpr(*columns, "'new' AS change_type")
 
-    columns = [quoted(column) for column in source.columns]
     affected = materialized(_rows_of_new_and_changed_keys(current, source, key, tracked))
     starts = affected.where("NOT _stored").selectExpr(*columns, "if(_known, 'reopened', 'new') AS change_type")
     ending = affected.where("_stored")
@@ -59,26 +58,30 @@ def change_set(
 def _rows_of_new_and_changed_keys(
     current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str]
 ) -> DataFrame:
-    """Both sides' rows of the keys that the load touches, flagged by side and by whether the key was known."""
+    """Both sides' distinct rows of the keys that the load touches, flagged by side and by whether the key is known."""
     sides = source.selectExpr("*", "false AS _stored").unionByName(
         current.selectExpr("*", "true AS _stored"), allowMissingColumns=True
     )
-    # Some pair differs in a column exactly when both sides have a value in it and not all values are the same.
-    differs = " OR ".join(
-        f"(any(_stored AND {column} IS NOT NULL) AND any(NOT _stored AND {column} IS NOT NULL)"
-        f" AND min({column}) <> max({column}))"
-        for column in map(quoted, tracked)
-    )
-    verdicts = sides.groupBy(key).agg(
-        *exprs("any(_stored) AS _known", "count_if(NOT _stored) AS _source_rows", f"({differs}) AS _changed")
-    )
-    return spread_join(sides, verdicts.where("_changed OR NOT _known").drop("_changed"), [key])
+    differs = " OR ".join(_some_pair_differs(quoted(column)) for column in tracked)
+    verdicts = sides.groupBy(key).agg(*exprs("any(_stored) AS _known", f"({differs}) AS _changed"))
+    touched = materialized(verdicts.where("_changed OR NOT _known").drop("_changed"))
+    return spread_join(sides, touched, [key]).distinct()
+
+
+def _some_pair_differs(column: str) -> str:
+    """The aggregate condition that both sides have a value in the column, and that not all values are the same.
+
+    It compares 64-bit hashes: they have a fixed width, so Spark aggregates them in place, where it would sort text.
+    """
+    hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
+    both_have_one = f"any(_stored AND {column} IS NOT NULL) AND any(NOT _stored AND {column} IS NOT NULL)"
+    return f"({both_have_one} AND min({hashed}) <> max({hashed}))"
 
 
 def _with_differing_count(current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """Add to each distinct current row the number of pairs in which it differs from a source row.
+    """Add to each current row the number of source rows of its key from which it differs.
 
-    That is all pairs minus the agreeing ones, and those are found by equality on patterns. In each column a source
+    That is all of them minus the agreeing ones, and those are found by equality on patterns. In each column a source
     row offers its value (or 'missing') and 'any'. A current row asks for its value or 'missing' where it has a
     value, and for 'any' where it has none. Exactly one request meets an offer if the two rows agree.
     """
@@ -91,12 +94,12 @@ def _with_differing_count(current: DataFrame, source: DataFrame, key: str, track
         return rows
 
     offers = with_patterns(source, lambda value: f"array(coalesce({value}, 'missing'), 'any')")
-    requests = with_patterns(current, lambda value: f"if({value} IS NULL, array('any'), array({value}, 'missing'))")
-    offer_counts = offers.groupBy(key, *patterns).agg(*exprs("count(*) AS _agreeing"))
-    # Each current row has one request without 'missing'; it brings in the row's total number of pairs.
-    all_pairs = f"if('missing' IN ({', '.join(patterns)}), 0, _source_rows)"
-    answered = spread_join(requests, offer_counts, [key, *patterns], "left")
-    return answered.groupBy(*current.columns).agg(*exprs(f"sum({all_pairs} - coalesce(_agreeing, 0)) AS _differing"))
+    agreeing = with_patterns(current, lambda value: f"if({value} IS NULL, array('any'), array({value}, 'missing'))")
+    everything = current.selectExpr("*", *(f"'any' AS {pattern}" for pattern in patterns))
+    requests = everything.selectExpr("*", "1 AS _sign").union(agreeing.selectExpr("*", "-1 AS _sign"))
+    offer_counts = offers.groupBy(key, *patterns).agg(*exprs("count(*) AS _offers"))
+    answered = spread_join(requests, offer_counts, [key, *patterns])
+    return answered.groupBy(*current.columns).agg(*exprs("sum(_sign * _offers) AS _differing"))
 
 
 def history_changes(stored: DataFrame, snapshot: DataFrame, key: str, load_time: datetime) -> DataFrame:

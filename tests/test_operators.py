@@ -143,7 +143,7 @@ def test_change_set_equals_comparing_every_pair(either_spark):
         return scd2.opened(local_frame(either_spark, rows, "k string, a string, b string"), time)
 
     stored = opened(current, then).union(scd2.closed(opened([("1", "x", "y")], then), then))
-    assert_rows(scd2.change_set(stored, opened(source, now), "k", ["a", "b"], now), expected)
+    assert_rows(scd2.change_set(stored, opened([*source, *source], now), "k", ["a", "b"], now), expected)
 
 
 def test_components_follow_long_chains_and_hubs(spark):
