@@ -1,14 +1,17 @@
 """The two fact tables: live loans with their natural keys, and the same with dimension keys."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs
-from loanloom.models.dimensions import DIMENSION_KEYS, DIMENSIONS, Dimension
+from loanloom.models.dimensions import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, Dimension
 from loanloom.models.staging import LOAN_KEY, live
 from loanloom.operators.joins import spread_join
-from loanloom.operators.rows import repeat_in_place
+from loanloom.operators.rows import COPIES_PER_CHUNK, repeat_in_place, repeat_spread
+from loanloom.operators.sizing import shuffle_partitions
+from loanloom.session import in_parallel
 
 FACT_BASE = "fact_base"
 FACT_LOAN = "fact_loan"
@@ -75,8 +78,19 @@ def loan_facts(base: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     A borrower whose loans disagree on the attributes has several current rows, so those loans multiply.
     """
-    keyed = with_dimension_keys(live(base), dimensions)
-    return repeat_in_place(keyed.selectExpr(*FACT_LOAN_COLUMNS, "dimension_rows"), "dimension_rows")
+    keyed, is_crowded = in_parallel(
+        base.sparkSession,
+        [partial(with_dimension_keys, live(base), dimensions), partial(_has_crowded_key, dimensions[CUSTOMER.table])],
+    )
+    repeat = repeat_spread if is_crowded else repeat_in_place
+    return repeat(keyed.selectExpr(*FACT_LOAN_COLUMNS, "dimension_rows"), "dimension_rows")
+
+
+def _has_crowded_key(customers: DataFrame) -> bool:
+    """Whether one borrower's facts would exceed a task's fair share: n rows mean n loans or more, each n times over."""
+    sizes = customers.where("is_current").groupBy("customer_id").count()
+    most, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    return most > COPIES_PER_CHUNK and most**2 > total / shuffle_partitions(customers.sparkSession)
 
 
 def strict_loan_facts(loans: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An equi-join that splits hot keys.
+"""Equi-joins that split hot keys.
 
 Adaptive execution repairs a skewed join only when both sides come straight from a shuffle, which is not the case
 when one side is an aggregate on the join key: the usual shape of a lookup. ``spread_join`` salts instead, and
@@ -6,6 +6,7 @@ only the keys that need it.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,12 @@ from loanloom.session import ROWS_PER_SLICE
 
 # Bounds the broadcast list of hot keys (12 bytes each). Keys beyond it are joined unsalted and lose no rows.
 MOST_HOT_KEYS = 10_000
+GRID_THINNING = 25
 
 
-def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: str, per_slice: int) -> DataFrame:
     """The hashes of the commonest keys, with the number of slices that each needs."""
-    per_slice, most_slices = ROWS_PER_SLICE.value_in(rows.sparkSession), 4 * shuffle_partitions(rows.sparkSession)
+    most_slices = 4 * shuffle_partitions(rows.sparkSession)
     counts = rows.selectExpr(key_hash).groupBy("_key_hash").count().where(f"count > {per_slice}")
     hottest = counts.orderBy(F.desc("count"), "_key_hash").limit(MOST_HOT_KEYS)
     return hottest.selectExpr("_key_hash", f"int(least(ceil(count / {per_slice}), {most_slices})) AS _slices")
@@ -32,14 +34,14 @@ def _with_slice(rows: DataFrame, key_hash: str, hot_keys: DataFrame, slice_colum
 
 
 def _salted(
-    split: DataFrame, copied: DataFrame, counted: DataFrame, key: Sequence[str], name: str
+    split: DataFrame, copied: DataFrame, counted: DataFrame, key: Sequence[str], per_slice: int, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the hot keys of ``split`` into slices and give every slice the matching rows of ``copied``.
 
     The salt is the input partition, which separates even identical rows and is the same when a task is retried.
     """
     key_hash = f"xxhash64({name_list(key)}) AS _key_hash"
-    hot_keys = _hot_keys(counted, key_hash)
+    hot_keys = _hot_keys(counted, key_hash, per_slice)
     return (
         _with_slice(split, key_hash, hot_keys, f"pmod(spark_partition_id(), coalesce(_slices, 1)) AS {name}"),
         _with_slice(copied, key_hash, hot_keys, f"explode(sequence(0, coalesce(_slices, 1) - 1)) AS {name}"),
@@ -53,7 +55,6 @@ def spread_join(
     how: str = "inner",
     *,
     null_safe: bool = False,
-    hot_on_both_sides: bool = False,
     count_on: DataFrame | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)`` for a left side in which one key, or null, may hold a large share of the rows.
@@ -63,22 +64,31 @@ def spread_join(
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         null_safe: let null keys match each other.
-        hot_on_both_sides: split the right side's hot keys as well; inner joins only.
         count_on: a cheaper frame with the left side's keys, so that a chain of joins isn't rerun to count them.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti") or (hot_on_both_sides and how != "inner"):
+    if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a side that is copied to every slice")
-    counted_left, counted_right = left if count_on is None else count_on, right
-    on = list(key)
+    counted, on = left if count_on is None else count_on, list(key)
+    needs_salt = not (fits_broadcast(right) or fits_broadcast(counted))
     if null_safe:
         packed = f"struct({name_list(key)}) AS _key"
         left, right, on = left.selectExpr("*", packed), right.selectExpr("*", packed), ["_key"]
-    if not (fits_broadcast(counted_right) or (fits_broadcast(counted_left) and not hot_on_both_sides)):
-        left, right = _salted(left, right, counted_left, key, "_left_slice")
-        on.append("_left_slice")
-        if hot_on_both_sides:
-            right, left = _salted(right, left, counted_right, key, "_right_slice")
-            on.append("_right_slice")
+    if needs_salt:
+        left, right = _salted(left, right, counted, key, ROWS_PER_SLICE.value_in(left.sparkSession), "_slice")
+        on.append("_slice")
     joined = left.join(right.drop(*key) if null_safe else right, on, how)
     helpers = [column for column in on if column not in key]
     return joined.drop(*helpers) if helpers else joined
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side or both. Its pairs are cut into a grid of tasks.
+
+    A cell yields the product of its two slices, so these are much thinner than those of ``spread_join``.
+    """
+    if fits_broadcast(right):
+        return left.join(right, list(key))
+    per_slice = ceil(ROWS_PER_SLICE.value_in(left.sparkSession) / GRID_THINNING)
+    across, copied = _salted(left, right, left, key, per_slice, "_left_slice")
+    down, across = _salted(copied, across, right, key, per_slice, "_right_slice")
+    return across.join(down, [*key, "_left_slice", "_right_slice"]).drop("_left_slice", "_right_slice")

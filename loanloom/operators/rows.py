@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions.sql import name_list, quoted
 from loanloom.operators.sizing import shuffle_partitions
 
-COPIES_PER_CHUNK = 256
+COPIES_PER_CHUNK = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,24 +27,23 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     return rows.selectExpr("*", f"{rank} AS _rank").where("_rank = 1").drop("_rank")
 
 
-def _chunks(rows: DataFrame, times: str) -> DataFrame:
-    starts = f"if({times} > 0, sequence(0L, {times} - 1, {COPIES_PER_CHUNK}), NULL)"
-    return rows.selectExpr("*", f"explode({starts}) AS _start")
-
-
-def _copies(chunks: DataFrame, times: str) -> DataFrame:
-    size = f"int(least({times} - _start, {COPIES_PER_CHUNK}))"
-    return chunks.selectExpr("*", f"explode(array_repeat(true, {size})) AS _copy").drop(times, "_start", "_copy")
-
-
 def repeat_in_place(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says, without a shuffle. For rows that are already well spread."""
-    return _copies(_chunks(rows, times), times)
+    """Each row as often as its column ``times`` says, without a shuffle.
+
+    Spark holds all copies of one row in memory, so this is only for counts that are known to be modest.
+    """
+    return rows.selectExpr("*", f"explode(array_repeat(true, int({times}))) AS _copy").drop(times, "_copy")
 
 
 def repeat_spread(rows: DataFrame, times: str) -> DataFrame:
-    """Like ``repeat_in_place``, but a few rows with very many copies are expanded by many tasks."""
-    few = _chunks(rows.where(f"{times} <= {COPIES_PER_CHUNK}"), times)
-    many = _chunks(rows.where(f"{times} > {COPIES_PER_CHUNK}"), times)
-    # The explicit partition count keeps adaptive execution from merging chunks that are small only until expanded.
-    return _copies(few.union(many.repartition(shuffle_partitions(rows.sparkSession), *many.columns)), times)
+    """Like ``repeat_in_place``, but for any count: a row with many copies is expanded in chunks, by many tasks."""
+    # Growing with the square root keeps both the chunks of a row and the copies of a chunk modest.
+    size = f"greatest(ceil(sqrt({times})), {COPIES_PER_CHUNK})"
+    chunks = (
+        rows.where(f"{times} > {COPIES_PER_CHUNK}")
+        .selectExpr("*", f"explode(sequence(0L, {times} - 1, {size})) AS _start")
+        .selectExpr(f"* EXCEPT ({times}, _start)", f"least({times} - _start, {size}) AS {times}")
+        # The explicit count keeps adaptive execution from merging chunks that are small only until expanded.
+        .repartition(shuffle_partitions(rows.sparkSession))
+    )
+    return repeat_in_place(rows.where(f"{times} <= {COPIES_PER_CHUNK}").unionByName(chunks), times)

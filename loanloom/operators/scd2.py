@@ -69,13 +69,9 @@ def _rows_of_new_and_changed_keys(
 
 
 def _some_pair_differs(column: str) -> str:
-    """The aggregate condition that both sides have a value in the column, and that not all values are the same.
-
-    It compares 64-bit hashes: they have a fixed width, so Spark aggregates them in place, where it would sort text.
-    """
-    hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
+    """The aggregate condition that both sides have a value in the column, and that not all values are the same."""
     both_have_one = f"any(_stored AND {column} IS NOT NULL) AND any(NOT _stored AND {column} IS NOT NULL)"
-    return f"({both_have_one} AND min({hashed}) <> max({hashed}))"
+    return f"({both_have_one} AND min({column}) <> max({column}))"
 
 
 def _with_differing_count(current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

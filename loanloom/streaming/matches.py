@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.functions.sql import exprs, name_list, text, timestamp
 from loanloom.models.staging import stage_all
 from loanloom.operators.incremental import MARK_FLOOR
-from loanloom.operators.joins import spread_join
+from loanloom.operators.joins import many_to_many_join
 from loanloom.operators.rows import repeat_spread
 from loanloom.sources.feeds import API, SQLSERVER
 from loanloom.storage.warehouse import Warehouse
@@ -61,7 +61,7 @@ def _pairs_completed_by(batch_number: int, reports: DataFrame) -> DataFrame:
     )
     partners = reports.selectExpr("loan_id", "from_service", f"{_time_slot(0)} AS slot", f"{_REPORT} AS partner")
     pairs = (
-        spread_join(partners, arrived, ["loan_id", "from_service", "slot"], hot_on_both_sides=True)
+        many_to_many_join(partners, arrived, ["loan_id", "from_service", "slot"])
         .where(f"abs(arrived.last_updated - partner.last_updated) <= INTERVAL {MATCH_HOURS} HOURS")
         # Two reports of one batch find each other twice.
         .where("partner.batch_no < arrived.batch_no OR from_service")

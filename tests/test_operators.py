@@ -12,9 +12,9 @@ from loanloom.operators.components import component_roots
 from loanloom.operators.diff import differing_keys
 from loanloom.operators.history import as_of_join, validity_periods
 from loanloom.operators.incremental import MARK_FLOOR, high_water_mark, newer_than, upsert
-from loanloom.operators.joins import spread_join
+from loanloom.operators.joins import many_to_many_join, spread_join
 from loanloom.operators.ordering import with_row_number
-from loanloom.operators.rows import greatest_per_key, repeat_in_place, repeat_spread
+from loanloom.operators.rows import COPIES_PER_CHUNK, greatest_per_key, repeat_in_place, repeat_spread
 from loanloom.session import local_frame
 from tests.support.compare import assert_rows
 from tests.support.loans import day
@@ -47,7 +47,7 @@ def test_join_with_hot_keys_on_both_sides_finds_each_pair_once(spark_at_scale):
     left, right = ([(key, number) for number, key in enumerate(hot_keys(40, seed))] for seed in (1, 2))
     sides = local_frame(spark_at_scale, left, "k int, a int"), local_frame(spark_at_scale, right, "k int, b int")
     expected = [(key, a, b) for key, a in left for other, b in right if key == other and key is not None]
-    assert_rows(spread_join(*sides, ["k"], hot_on_both_sides=True), expected)
+    assert_rows(many_to_many_join(*sides, ["k"]), expected)
 
 
 def test_joins_that_salting_would_falsify_are_refused(spark):
@@ -76,7 +76,7 @@ def test_greatest_row_is_whole_and_null_is_lowest(spark):
 
 @pytest.mark.parametrize("repeat", [repeat_in_place, repeat_spread])
 def test_rows_are_repeated_exactly(spark, repeat):
-    times = [0, 1, 255, 256, 257, 1000]
+    times = [0, 1, COPIES_PER_CHUNK - 1, COPIES_PER_CHUNK, COPIES_PER_CHUNK + 1, 255, 256, 257, 1000, 20_011]
     repeated = repeat(local_frame(spark, zip(times, times), "label int, times long"), "times")
     assert Counter(label for (label,) in repeated.collect()) == {count: count for count in times if count}
 

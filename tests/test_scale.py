@@ -15,6 +15,8 @@ from loanloom.operators.ordering import in_blocks
 from loanloom.operators.rows import repeat_spread
 from loanloom.operators.sizing import spread_if_unsplittable
 from loanloom.scratch import scratch_folder
+from tests.support.compare import assert_rows
+from tests.support.loans import database_loan, staged_loans
 
 
 @pytest.fixture
@@ -77,6 +79,17 @@ def test_very_many_copies_of_one_row_are_made_by_many_tasks(spark):
     assert largest_share(repeat_spread(spark.range(1).selectExpr("id", "id + 100000 AS times"), "times")) < 0.3
 
 
+def test_more_copies_than_an_array_can_hold_are_streamed(spark):
+    assert len(repeat_spread(spark.range(1).selectExpr("id", f"id + {10**12} AS times"), "times").take(3)) == 3
+
+
+def test_the_facts_of_a_borrower_with_very_many_variants_are_made_by_many_tasks(spark):
+    staged = staged_loans(spark, [database_loan(number, emp_title=str(number)) for number in range(100)])
+    facts = build_star(staged, LOAD_TIMES[1])["fact_loan"]
+    assert_rows(facts.groupBy("loan_id").count(), [(str(number), 100) for number in range(100)])
+    assert largest_share(facts) < 0.2
+
+
 def test_only_small_inputs_are_dealt_over_the_cores(spark):
     large = spark.range(10**9)
     assert spread_if_unsplittable(large) is large
