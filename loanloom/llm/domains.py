@@ -20,6 +20,8 @@ from loanloom.scratch import materialized
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 DOCS_PER_DOMAIN = 3_000
 MOST_FEATURES = 128
+# A G-statistic that chance gives one feature in 100,000. Long texts would pile up the weights of chance features.
+LEAST_EVIDENCE = 20
 FIT_ROUNDS = 300
 RIDGE = 0.05
 
@@ -50,7 +52,7 @@ def fit_domain_model(
     Args:
         docs_per_domain: the size of the sample of each domain's labels. Only which of the chosen features these
             documents have is collected. The domains' priors count all labels.
-        most_features: how many features the model keeps.
+        most_features: how many features the model keeps at most.
     """
     sample, sizes = class_sample(labels.select("doc_id", "domain"), "domain", docs_per_domain)
     labelled = spread_join(docs.select("doc_id", "text"), materialized(sample.distinct()), ["doc_id"])
@@ -76,10 +78,11 @@ def with_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
     featured = _with_features(packed(docs, F.expr(_TOKENS)))
     if not model.domains:
         return unpacked(featured.selectExpr("*", "cast(map() AS map<string, double>) AS posteriors"), *_RESULTS)
-    weights = ", ".join(f"{text(feature)}, {doubles(own)}" for feature, own in model.weights.items())
+    entries = ", ".join(f"{text(feature)}, {doubles(own)}" for feature, own in model.weights.items())
+    weights = f"cast(map({entries}) AS map<string, array<double>>)"
     odds = f"""aggregate(
         array_intersect(features, array({text_list(model.weights)})), {doubles(model.biases)},
-        (sums, feature) -> zip_with(sums, map({weights})[feature], (sum, weight) -> sum + weight),
+        (sums, feature) -> zip_with(sums, {weights}[feature], (sum, weight) -> sum + weight),
         sums -> transform(sums, sum -> exp(sum - array_max(sums))))"""
     shares = "transform(odds, own -> own / aggregate(odds, 0D, (total, other) -> total + other))"
     scored = featured.selectExpr("doc", "n_tokens", f"{odds} AS odds").selectExpr(
@@ -101,7 +104,8 @@ def _most_telling(examples: DataFrame, totals: Mapping[str, int], count: int) ->
         cells += [(having, f"{total} * {share}"), (f"({total} - {having})", f"{total} * (1 - {share})")]
     statistic = " + ".join(f"if({seen} = 0, 0, {seen} * ln({seen} / ({expected})))" for seen, expected in cells)
     tested = examples.selectExpr("domain", "explode(features) AS feature").groupBy("feature").agg(F.expr(statistic))
-    return [row.feature for row in tested.toDF("feature", "g").orderBy(F.desc("g"), "feature").take(count)]
+    telling = tested.toDF("feature", "g").where(f"g >= {LEAST_EVIDENCE}").orderBy(F.desc("g"), "feature")
+    return [row.feature for row in telling.take(count)]
 
 
 def _softmax_regression(inputs: np.ndarray, is_class: np.ndarray) -> np.ndarray:
