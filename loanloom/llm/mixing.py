@@ -28,8 +28,9 @@ from loanloom.scratch import materialized
 MAX_RATE = 4.0
 MOST_STEPS = 50
 TOLERANCE = 1e-5
-# Each pass tries all these step lengths. With tokens as the documents' weights, length 1 never overshoots.
-STEP_LENGTHS = (1.0, 1.5, 2.0, 4.0, 8.0, 32.0)
+LONGEST_STEP = 1e4
+# A step may raise the error, as long as it ends below the worst of this many steps before it.
+REMEMBERED_ERRORS = 5
 
 
 class Rates(NamedTuple):
@@ -133,27 +134,50 @@ def _with_shares(scored: DataFrame, domains: Sequence[str]) -> DataFrame:
 
 
 def _descend(rows: DataFrame, rates: Rates, available: Sequence[float]) -> Rates:
-    """Take the best step length each time, until the error is negligible or has stopped falling."""
+    """Spectral projected gradient (Birgin et al.): a step is as long as the curvature along the last one suggests.
 
-    def error(fit: Rates) -> float:
-        return sum((got - want) ** 2 / amount for got, want, amount in zip(fit.expected, fit.wanted, available)) ** 0.5
-
-    negligible, gain = TOLERANCE * sum(rates.wanted) / sum(available) ** 0.5, inf
-    while len(rates.moves) < MOST_STEPS and min(error(rates), gain) > negligible:
-        residuals = [(got - want) / amount for got, want, amount in zip(rates.expected, rates.wanted, available)]
-        best = min(_trial_steps(rows, rates, residuals), key=error)
-        rates, gain = best, error(rates) - error(best)
-    return rates
+    Each pass also tries shorter steps, down to length 1, which never overshoots when documents are weighted by their
+    tokens. The descent ends when even that one no longer changes the rates.
+    """
 
+    def distance(one: Sequence[float], other: Sequence[float]) -> float:
+        return sum((a - b) ** 2 / amount for a, b, amount in zip(one, other, available))
 
-def _trial_steps(rows: DataFrame, rates: Rates, residuals: Sequence[float]) -> list[Rates]:
-    """The rates after a further step of each length, with their totals from one pass over the rows."""
-    moves = [[length * residual for residual in residuals] for length in STEP_LENGTHS]
-    tried = rows.selectExpr("n_tokens", "shares", f"{rates.expression} AS rate").selectExpr(
-        "*", f"posexplode(array({', '.join(map(doubles, moves))})) AS (trial, move)"
+    def error(fit: Rates) -> float:
+        return distance(fit.expected, fit.wanted)
+
+    negligible, path, length = (TOLERANCE * sum(rates.wanted)) ** 2 / sum(available), [rates], 1.0
+    while len(path) <= MOST_STEPS and error(last := path[-1]) > negligible:
+        residuals = [(got - want) / amount for got, want, amount in zip(last.expected, last.wanted, available)]
+        trials = _trial_steps(rows, last, residuals, (length, length**0.5, 1.0))
+        if trials[-1].change <= negligible:
+            break
+        ceiling = max(map(error, path[-REMEMBERED_ERRORS:]))
+        taken = next((trial for trial in trials if error(trial.rates) < ceiling), trials[-1])
+        length = taken.change / max(distance(taken.rates.expected, last.expected), taken.change / LONGEST_STEP)
+        path.append(taken.rates)
+    return min(path, key=error)
+
+
+class _Trial(NamedTuple):
+    """The rates after a step, and the sum over all tokens of the squared ``change`` in their rate."""
+
+    rates: Rates
+    change: float
+
+
+def _trial_steps(rows: DataFrame, rates: Rates, residuals: Sequence[float], lengths: Sequence[float]) -> list[_Trial]:
+    """A further step of each length, all from one pass over the rows."""
+    moves = [[length * residual for residual in residuals] for length in lengths]
+    tried = (
+        rows.selectExpr("n_tokens", "shares", f"{rates.expression} AS rate")
+        .selectExpr("*", f"posexplode(array({', '.join(map(doubles, moves))})) AS (trial, move)")
+        .selectExpr("*", f"{rates.moved('rate', 'move')} AS moved")
     )
-    totals = (f"sum({rates.moved('rate', 'move')} * n_tokens * shares[{number}])" for number in range(len(residuals)))
+    terms = ["pow(moved - rate, 2)", *(f"moved * shares[{number}]" for number in range(len(residuals)))]
+    sums = ([f"sum(n_tokens * {term}) FILTER (WHERE trial = {trial})" for term in terms] for trial in range(len(moves)))
+    outcomes = tried.selectExpr(*(f"array({', '.join(of_trial)})" for of_trial in sums)).first()
     return [
-        rates._replace(moves=(*rates.moves, moves[trial]), expected=expected)
-        for trial, *expected in sorted(tried.groupBy("trial").agg(*exprs(*totals)).collect())
+        _Trial(rates._replace(moves=(*rates.moves, move), expected=expected), change)
+        for move, (change, *expected) in zip(moves, outcomes)
     ]

@@ -39,9 +39,9 @@ def test_classifier_is_right_on_held_out_documents(corpus, model):
 
 def test_rates_meet_the_targets_although_memberships_are_soft(soft_members):
     scored, masses = soft_members
-    fit = fit_rates(scored, {"a": 3, "b": 3, "c": 4, "absent": 5}, total_tokens=50_000)
+    fit = fit_rates(scored, {"a": 2, "b": 3, "c": 5, "absent": 5}, total_tokens=50_000)
     rates = np.array([rate for (rate,) in scored.selectExpr(fit.expression).collect()])
-    assert rates @ masses == pytest.approx([15_000, 15_000, 20_000], rel=1e-3)
+    assert rates @ masses == pytest.approx([10_000, 15_000, 25_000], rel=1e-3)
     assert rates.min() == 0 and rates.max() <= MAX_RATE
 
 
