@@ -102,7 +102,7 @@ def _most_telling(examples: DataFrame, totals: Mapping[str, int], count: int) ->
     for domain, total in totals.items():
         having = f"count_if(domain = {text(domain)})"
         cells += [(having, f"{total} * {share}"), (f"({total} - {having})", f"{total} * (1 - {share})")]
-    statistic = " + ".join(f"if({seen} = 0, 0, {seen} * ln({seen} / ({expected})))" for seen, expected in cells)
+    statistic = " + ".join(f"if({seen} = 0, 0, 2 * {seen} * ln({seen} / ({expected})))" for seen, expected in cells)
     tested = examples.selectExpr("domain", "explode(features) AS feature").groupBy("feature").agg(F.expr(statistic))
     telling = tested.toDF("feature", "g").where(f"g >= {LEAST_EVIDENCE}").orderBy(F.desc("g"), "feature")
     return [row.feature for row in telling.take(count)]
