@@ -42,7 +42,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | Path | None = None)
     tokenizer = docs.sparkSession.sparkContext.broadcast(read_byte_bpe(tokenizer_file))
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return encode_by_chunks(batches, tokenizer.value, _Encoder(tokenizer.value))
+        return _Encoder(tokenizer.value)(batches)
 
     return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(F.expr(VALID_TEXT)))
 
@@ -71,7 +71,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str | Path | None = None) -> Dat
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _Decoder(tokenizer.value)
-        for ids in encode_by_chunks(batches, tokenizer.value, _Encoder(tokenizer.value)):
+        for ids in _Encoder(tokenizer.value)(batches):
             yield records(token_bytes=as_uint32_bytes(ids), decoded=decoder(ids))
 
     results = F.arrow_udf(both, "token_bytes binary, decoded string")(F.expr(VALID_TEXT))
@@ -79,7 +79,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str | Path | None = None) -> Dat
 
 
 class _Encoder:
-    """Turns chunks of text into token ids."""
+    """Turns batches of texts into token ids."""
 
     def __init__(self, tokenizer_json: str):
         tokenizer = json.loads(tokenizer_json)
@@ -90,11 +90,14 @@ class _Encoder:
         self._split_at_added = re.compile(f"({spellings})").split
         self._split_into_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
 
-    def __call__(self, chunks: list[str]) -> list[list[int]]:
-        parts = [self._parts(chunk) for chunk in chunks]
+    def __call__(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        return encode_by_chunks(batches, self._added, self._encode_chunks)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
+        parts = [self._parts(chunk) for chunk in chunks.to_pylist()]
         encodings = self._merger.encode(part for part in chain.from_iterable(parts) if isinstance(part, str))
         encodings |= {added: [added] for added in self._added.values()}
-        return [[token for part in own for token in encodings[part]] for own in parts]
+        return pa.array([[token for part in own for token in encodings[part]] for own in parts], pa.list_(pa.int32()))
 
     def _parts(self, chunk: str) -> list[str | int]:
         """The chunk's words in the vocabulary's symbols, and the ids of the added tokens between them."""

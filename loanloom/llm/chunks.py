@@ -4,8 +4,7 @@ A byte-level BPE tokenizer never merges across the words that its pattern finds.
 places where a word is sure to end, whatever comes before or after; those can be seen from the bytes alone.
 """
 
-import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from string import ascii_letters, digits, punctuation
 
 import numpy as np
@@ -17,23 +16,24 @@ from loanloom.llm.arrays import IS_SPACE, byte_set, flat, list_bounds, lists, po
 # Chunks are shared within this much text, which takes about six times as much memory.
 SHARED_BYTES = 16 * 2**20
 CHUNKS_PER_STEP = 10_000
-BYTES_PER_STEP = 2**20
+BYTES_PER_STEP = 2**19
 
 _IS_ALPHANUMERIC = byte_set((ascii_letters + digits).encode())
 _IS_PUNCTUATION = byte_set(punctuation.encode())
 # The last byte but one of each white space character beyond ASCII.
 _IN_WIDE_SPACE = byte_set(b"\xc2\x9a\x80\x81")
 
+# Turns an array of chunks into the token ids of each.
+ChunkEncoder = Callable[[pa.Array], pa.ListArray]
+
 
 def encode_by_chunks(
-    batches: Iterable[pa.Array], tokenizer_json: str, encode: Callable[[list[str]], list[list[int]]]
+    batches: Iterable[pa.Array], added_tokens: Collection[str], encode: ChunkEncoder
 ) -> Iterator[pa.ListArray]:
     """The token ids of all texts, in order and a few texts at a time. ``encode`` gets distinct chunks, sorted."""
-    added = "".join(token["content"] for token in json.loads(tokenizer_json)["added_tokens"])
-    may_start = ~byte_set(added.encode())
     for texts in slices(batches, SHARED_BYTES):
         data, bounds = flat(texts)
-        coded, chunk_bounds = _chunks(data, bounds, may_start)
+        coded, chunk_bounds = _chunks(data, bounds, added_tokens)
         encodings = _encoded_in_order(coded.dictionary, encode)
         for portion in portions(bounds, BYTES_PER_STEP):
             own = chunk_bounds[portion.start : portion.stop + 1]
@@ -46,28 +46,37 @@ def as_uint32_bytes(ids: pa.ListArray) -> pa.Array:
     return strings(ids.flatten().to_numpy().astype("<u4").view(np.uint8), 4 * list_bounds(ids)).cast(pa.binary())
 
 
-def _chunks(data: np.ndarray, bounds: np.ndarray, may_start: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The chunks, and each text's bounds in them.
+def sure_word_ends(data: np.ndarray, added_tokens: Collection[str]) -> np.ndarray:
+    """For each place before, between and after the bytes, whether a word is sure to end there.
 
-    A chunk starts at white space after anything else, and at punctuation after a letter or digit, but never at a
-    byte that could be inside an added token.
+    One does at white space after anything else, and at punctuation after a letter or digit, unless that byte could be
+    inside an added token.
     """
-    is_cut = np.zeros(len(data) + 1, bool)
+    is_end, may_start = np.zeros(len(data) + 1, bool), ~byte_set("".join(added_tokens).encode())
+    # One lookup sorts a byte into all four kinds.
+    kinds_of = np.packbits([_IN_WIDE_SPACE, _IS_ALPHANUMERIC, IS_SPACE & may_start, _IS_PUNCTUATION & may_start], 0)[0]
+    in_wide_space, alphanumeric, space, mark = 0x80, 0x40, 0x20, 0x10
     for start in range(2, len(data), BYTES_PER_STEP):
         part = data[start - 2 : start + BYTES_PER_STEP]
-        earlier, before, at = part[:-2], part[1:-1], part[2:]
-        after_word = (before > ord(" ")) & ((before < 0x80) | ~_IN_WIDE_SPACE.take(earlier))
-        is_cut[start : start + len(at)] = (after_word & (IS_SPACE & may_start).take(at)) | (
-            _IS_ALPHANUMERIC.take(before) & (_IS_PUNCTUATION & may_start).take(at)
-        )
+        kinds, before = kinds_of.take(part), part[1:-1]
+        after_word = (before > ord(" ")) & ((before < 0x80) | (kinds[:-2] & in_wide_space == 0))
+        at_mark = (kinds[1:-1] & alphanumeric > 0) & (kinds[2:] & mark > 0)
+        is_end[start : start + len(before)] = (after_word & (kinds[2:] & space > 0)) | at_mark
+    return is_end
+
+
+def _chunks(
+    data: np.ndarray, bounds: np.ndarray, added_tokens: Collection[str]
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The chunks, and each text's bounds in them."""
+    is_cut = sure_word_ends(data, added_tokens)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
-def _encoded_in_order(chunks: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.ListArray:
-    order, kind = pc.sort_indices(chunks), pa.list_(pa.int32())
+def _encoded_in_order(chunks: pa.Array, encode: ChunkEncoder) -> pa.ListArray:
+    order = pc.sort_indices(chunks)
     ordered = chunks.take(order).cast(pa.large_string())
-    steps = (ordered[at : at + CHUNKS_PER_STEP].to_pylist() for at in range(0, len(ordered), CHUNKS_PER_STEP))
-    encodings = pa.chunked_array([pa.array(encode(step), kind) for step in steps], kind).combine_chunks()
-    return encodings.take(pc.sort_indices(order))
+    steps = [encode(ordered[at : at + CHUNKS_PER_STEP]) for at in range(0, len(ordered), CHUNKS_PER_STEP)]
+    return pa.chunked_array(steps, pa.list_(pa.int32())).combine_chunks().take(pc.sort_indices(order))

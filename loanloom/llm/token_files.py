@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanloom.llm.arrays import list_bounds, lists, portions
-from loanloom.llm.chunks import as_uint32_bytes, encode_by_chunks
+from loanloom.llm.arrays import bounds_of, flat, list_bounds, lists, portions, strings
+from loanloom.llm.chunks import as_uint32_bytes, encode_by_chunks, sure_word_ends
 from loanloom.llm.documents import VALID_TEXT
 from loanloom.llm.token_shard import IDS_PER_STEP, ShardReader, ShardWriter
 from loanloom.llm.vocabularies import read_byte_bpe
@@ -29,6 +29,8 @@ from loanloom.operators.sizing import shuffle_partitions
 from loanloom.storage.files import Files
 
 MANIFEST = "manifest"
+CHUNKS_PER_CALL = 64
+
 _MANIFEST_SCHEMA = "shard long, file string, n_documents long, n_tokens long"
 
 
@@ -73,25 +75,44 @@ def _file_system(folder: str, name: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(f"{folder}/{name}", safe=":/@").replace("s3a://", "s3://", 1))
 
 
+class _LibraryEncoder:
+    """Encodes chunks with the tokenizers library."""
+
+    def __init__(self, tokenizer_json: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        added = {token.content: number for number, token in self._tokenizer.get_added_tokens_decoder().items()}
+        spellings = self._tokenizer.get_vocab() | {token.encode(): number for token, number in added.items()}
+        self.added_tokens, self.greatest_id = list(added), max(spellings.values())
+        self._token_bytes = np.zeros(self.greatest_id + 1, np.int64)
+        self._token_bytes[list(spellings.values())] = list(map(len, spellings))
+
+    def __call__(self, chunks: pa.Array) -> pa.ListArray:
+        """A call costs more than a short chunk does, so chunks are joined where a word is sure to end."""
+        data, bounds = flat(chunks)
+        stays_cut = ~sure_word_ends(data, self.added_tokens)[bounds]
+        stays_cut[::CHUNKS_PER_CALL] = True
+        joined = strings(data, bounds[stays_cut]).cast(pa.large_string()).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+        return lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
 def _write_shard(
     folder: str, tokenizer_json: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
-    # Spark already runs a task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, doc_ids, lengths = Tokenizer.from_str(tokenizer_json.value), [], []
+    encoder, doc_ids, lengths = _LibraryEncoder(tokenizer_json.value), [], []
 
     def texts() -> Iterator[pa.Array]:
         for batch in chain([first], batches):
             doc_ids.extend(batch["doc_id"].to_pylist())
             yield batch["text"]
 
-    def encode(chunks: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
     def stretches() -> Iterator[np.ndarray]:
-        for ids in encode_by_chunks(texts(), tokenizer_json.value, encode):
+        for ids in encode_by_chunks(texts(), encoder.added_tokens, encoder):
             bounds = list_bounds(ids)
             lengths.append(np.diff(bounds) + 1)
             yield np.insert(ids.flatten().to_numpy(), bounds[1:], end_id)
@@ -100,7 +121,7 @@ def _write_shard(
     name = f"shard-{shard:06d}-{uuid.uuid4().hex}.s8b"
     system, path = _file_system(folder, name)
     with system.open_output_stream(path) as sink:
-        writer = ShardWriter(sink, 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4)
+        writer = ShardWriter(sink, 2 if max(end_id, encoder.greatest_id) < 2**16 else 4)
         writer.write_ids(stretches())
         writer.finish(pa.array(doc_ids, pa.int64()), counts := np.concatenate(lengths))
     yield pa.record_batch({"shard": [shard], "file": [name], "n_documents": [len(counts)], "n_tokens": [counts.sum()]})
