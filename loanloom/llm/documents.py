@@ -1,4 +1,4 @@
-"""What the operators share in handling tables of documents: rows with a ``doc_id`` and a ``text``.
+"""What the operators share in handling tables of documents: rows with an integer ``doc_id`` and a ``text``.
 
 Ids may be null or repeated, and any other columns may come along. Operators that return their input's columns
 carry them in one struct meanwhile, so no name can clash with a working column.
@@ -17,7 +17,7 @@ from loanloom.llm.arrays import slices
 TEXT_BYTES = "cast(coalesce(text, '') AS binary)"
 VALID_TEXT = "make_valid_utf8(coalesce(text, ''))"
 # Tells rows apart even if their ids are null or equal. Structs match in a join even where a field is null.
-DOCUMENT_KEY = "struct(doc_id, xxhash64(text) AS text_hash)"
+DOCUMENT_KEY = "cast(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, text_hash: bigint>)"
 
 SLICE_BYTES = 2**20
 # Bounds the per-class tables that classifiers collect and broadcast.
