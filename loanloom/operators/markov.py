@@ -1,6 +1,9 @@
-"""The chance that a Markov chain ever reaches a given state."""
+"""The chance that a Markov chain ever reaches a given state, by repeated squaring.
+
+Each round joins the chain to itself, so that one step stands for two of the round before. The number of rounds
+grows only with the logarithm of the time that the chain takes to settle.
+"""
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs, text
@@ -8,11 +11,8 @@ from loanloom.operators.joins import spread_join
 from loanloom.scratch import materialized, measured
 from loanloom.session import local_frame
 
-# A chain with at most this many distinct steps is solved as one linear system; a larger one by repeated joins.
-MOST_STEPS_SOLVED_DIRECTLY = 2_500
-TOLERANCE = 1e-13
-
-_CHANCE_SCHEMA = "state string, chance double"
+# Once no chance grows by more than this share in a round, all later rounds together add no more than that either.
+TOLERANCE = 1e-12
 
 
 def chance_of_reaching(steps: DataFrame, target: str) -> DataFrame:
@@ -21,46 +21,31 @@ def chance_of_reaching(steps: DataFrame, target: str) -> DataFrame:
     ``steps`` has one row per ``origin`` and ``destination``, with a positive ``weight``. The chain stops at the
     target and at any state without steps.
     """
-    # Staying put only delays the outcome, so the remaining steps share its weight.
-    leaving = steps.where(f"origin <> destination AND origin <> {text(target)}")
-    few = leaving.select("origin", "destination", "weight").take(MOST_STEPS_SOLVED_DIRECTLY + 1)
-    if len(few) > MOST_STEPS_SOLVED_DIRECTLY:
-        return _iterated(leaving, target)
-    return local_frame(steps.sparkSession, _solved(few, target).items(), _CHANCE_SCHEMA)
-
-
-def _solved(steps: list[tuple[str, str, float]], target: str) -> dict[str, float]:
-    """Solve 'a state's chance is the weighted mean of its destinations' over the states that lead to the target."""
-    leading = {target}
-    while found := {origin for origin, destination, _ in steps if destination in leading} - leading:
-        leading |= found
-    position = {state: number for number, state in enumerate(sorted(leading))}
-    is_target = np.array([state == target for state in position], dtype=float)
-    equations = np.diag(is_target)
-    for origin, destination, weight in steps:
-        if origin in position:
-            equations[position[origin], position[origin]] += weight
-        if destination in position:
-            equations[position[origin], position[destination]] -= weight
-    return {**dict(zip(position, np.linalg.solve(equations, is_target).clip(0, 1))), target: 1.0}
-
-
-def _iterated(steps: DataFrame, target: str) -> DataFrame:
-    """Add the chance of arriving after one step, then two, and so on, until no state gains any more."""
-    totals = steps.groupBy("origin").agg(*exprs("sum(weight) AS total"))
-    shares = materialized(
-        spread_join(steps, totals, ["origin"]).selectExpr("origin", "destination AS state", "weight / total AS share")
-    )
-    chances = local_frame(steps.sparkSession, [(target, 1.0, 1.0)], f"{_CHANCE_SCHEMA}, gain double")
-    is_growing = True
+    chain, is_growing = materialized(_with_shares(steps.where(f"origin <> {text(target)}"))), True
     while is_growing:
-        arriving = spread_join(shares, chances.where("gain > 0"), ["state"]).selectExpr(
-            "origin AS state", "share * gain AS chance", "share * gain AS gain"
+        chain, is_growing = measured(_with_shares(_squared(chain, target)), f"any(gain > weight * {TOLERANCE})")
+    arrivals = chain.where(f"destination = {text(target)}").select("origin", "share")
+    return local_frame(steps.sparkSession, [(target, 1.0)], "state string, chance double").union(arrivals)
+
+
+def _with_shares(steps: DataFrame) -> DataFrame:
+    """Staying put only delays the outcome, so the other steps share its weight. Nothing is ever subtracted."""
+    leaving = steps.where("origin IS DISTINCT FROM destination AND weight > 0")
+    return leaving.selectExpr("*", "weight / sum(weight) OVER (PARTITION BY origin) AS share")
+
+
+def _squared(chain: DataFrame, target: str) -> DataFrame:
+    """Two steps as one, with the ``gain`` that the second brings to the target. All other ends merge into null."""
+    first = chain.selectExpr("origin", "destination AS via", "share")
+    second = chain.selectExpr("origin AS via", "destination", "share AS onward")
+    return (
+        spread_join(first, second, ["via"], "left")
+        .groupBy("origin", *exprs(f"if(via = {text(target)}, via, destination) AS reached"))
+        .agg(
+            *exprs(
+                "sum(share * coalesce(onward, 1)) AS weight",
+                f"sum(share * onward) FILTER (WHERE destination = {text(target)}) AS gain",
+            )
         )
-        summed = (
-            arriving.union(chances.selectExpr("state", "chance", "0D"))
-            .groupBy("state")
-            .agg(*exprs("least(sum(chance), 1D) AS chance", "sum(gain) AS gain"))
-        )
-        chances, is_growing = measured(summed, f"any(gain > chance * {TOLERANCE})")
-    return chances.drop("gain")
+        .withColumnRenamed("reached", "destination")
+    )
