@@ -2,15 +2,19 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import quoted, timestamp
-from loanloom.operators.joins import spread_join
+from loanloom.operators.joins import MAY_MATCH, SIEVE_WORDS, sieved, spread_join
+from loanloom.operators.sizing import estimated_bytes, fits_broadcast
 
 # The mark of a table that holds no update time yet.
 MARK_FLOOR = datetime(1900, 1, 1)
 UPDATE_TIME = "last_updated"
+# With about 16 keys to a word, a sieve stops clearing enough rows to pay for a second scan.
+MOST_SIEVED_KEY_BYTES = 16 * 8 * SIEVE_WORDS
 
 
 def high_water_mark(stored: DataFrame, column: str = UPDATE_TIME) -> datetime:
@@ -28,14 +32,32 @@ def newer_than(rows: DataFrame, mark: datetime | None, column: str = UPDATE_TIME
     return rows.where(passes_mark(mark, column))
 
 
+def narrowed(stored: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in ``keys`` and few others, so that a join needn't shuffle a large table."""
+    return stored if fits_broadcast(stored) else sieved(stored, keys, key).where(MAY_MATCH).drop(MAY_MATCH)
+
+
 def without_keys(stored: DataFrame, keys: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """The stored rows whose key doesn't occur in ``keys``."""
-    return spread_join(stored, keys.select(*key).distinct(), key, "left_anti", null_safe=null_safe)
+    """The stored rows whose key doesn't occur in ``keys``.
+
+    If the keys are too many to broadcast but few enough for a sieve, the rows that it clears bypass the shuffle.
+    """
+    keys, anti_join = keys.select(*key), partial(spread_join, key=key, how="left_anti", null_safe=null_safe)
+    if fits_broadcast(keys):
+        return anti_join(stored, keys)
+    if estimated_bytes(keys) > MOST_SIEVED_KEY_BYTES:
+        return anti_join(stored, keys.distinct())
+    flagged = sieved(stored, keys, key)
+    cleared, doubtful = (flagged.where(f"{MAY_MATCH} = {flag}").drop(MAY_MATCH) for flag in (False, True))
+    return cleared.unionByName(anti_join(doubtful, keys.distinct(), count_on=stored))
 
 
 def with_keys(stored: DataFrame, keys: DataFrame, key: Sequence[str], null_safe: bool = False) -> DataFrame:
-    """The stored rows whose key occurs in ``keys``."""
-    return spread_join(stored, keys.select(*key).distinct(), key, "left_semi", null_safe=null_safe)
+    """The stored rows whose key occurs in ``keys``. Hardly any of the others are shuffled."""
+    keys, semi_join = keys.select(*key), partial(spread_join, key=key, how="left_semi", null_safe=null_safe)
+    if fits_broadcast(keys):
+        return semi_join(stored, keys)
+    return semi_join(narrowed(stored, keys, key), keys.distinct(), count_on=stored)
 
 
 def upsert(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:

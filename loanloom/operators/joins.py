@@ -1,50 +1,65 @@
-"""Equi-joins that split hot keys.
+"""Equi-joins that split hot keys, and a sieve that keeps most rows of a large side out of a join's shuffle.
 
 Adaptive execution repairs a skewed join only when both sides come straight from a shuffle, which is not the case
 when one side is an aggregate on the join key: the usual shape of a lookup. ``spread_join`` salts instead, and
 only the keys that need it.
 """
 
+import re
 from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import name_list
+from loanloom.functions.sql import exprs, name_list, quoted
 from loanloom.operators.sizing import fits_broadcast, shuffle_partitions
-from loanloom.session import ROWS_PER_SLICE
+from loanloom.session import ROWS_PER_SLICE, local_frame
 
 # Bounds the broadcast list of hot keys (12 bytes each). Keys beyond it are joined unsalted and lose no rows.
 MOST_HOT_KEYS = 10_000
-GRID_THINNING = 25
+# Hot keys only shape the plan, so they are found in a sample: this many rows of a key that just fills a slice.
+SAMPLED_PER_SLICE = 100
+GRID_THINNING = 100
+# Bounds the broadcast sieve (16 bytes a word). With 8 keys to a word, it lets 3% of the other keys through.
+SIEVE_WORDS = 2**21
+MAY_MATCH = "_may_match"
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, per_slice: int) -> DataFrame:
-    """The hashes of the commonest keys, with the number of slices that each needs."""
-    most_slices = 4 * shuffle_partitions(rows.sparkSession)
-    counts = rows.selectExpr(key_hash).groupBy("_key_hash").count().where(f"count > {per_slice}")
-    hottest = counts.orderBy(F.desc("count"), "_key_hash").limit(MOST_HOT_KEYS)
-    return hottest.selectExpr("_key_hash", f"int(least(ceil(count / {per_slice}), {most_slices})) AS _slices")
+def _key_hash(left: DataFrame, right: DataFrame, key: Sequence[str]) -> str:
+    """A hash of the key that is the same on both sides, even where their types differ in width."""
+    common = left.select(*key).union(right.select(*key)).dtypes
+    return f"xxhash64({', '.join(f'cast({quoted(name)} AS {kind})' for name, kind in common)})"
 
 
-def _with_slice(rows: DataFrame, key_hash: str, hot_keys: DataFrame, slice_column: str) -> DataFrame:
-    marked = rows.selectExpr("*", key_hash).join(F.broadcast(hot_keys), "_key_hash", "left")
-    return marked.selectExpr("*", slice_column).drop("_key_hash", "_slices")
+def _hot_keys(rows: DataFrame, key_hash: str, per_slice: int) -> DataFrame | None:
+    """The hashes of the commonest keys, if any is hot, with the slices that each needs. They are fixed here, once."""
+    spark, share = rows.sparkSession, min(1.0, SAMPLED_PER_SLICE / per_slice)
+    counts = rows.selectExpr(f"{key_hash} AS hash").sample(share, seed=0).groupBy("hash").count()
+    slices = f"int(least(ceil(count / {share * per_slice}D), {4 * shuffle_partitions(spark)}))"
+    hottest = counts.where(f"{slices} > 1").orderBy(F.desc("count")).limit(MOST_HOT_KEYS).selectExpr("hash", slices)
+    found = hottest.collect()
+    return local_frame(spark, found, "_key_hash long, _slices int") if found else None
 
 
 def _salted(
-    split: DataFrame, copied: DataFrame, counted: DataFrame, key: Sequence[str], per_slice: int, name: str
+    split: DataFrame, copied: DataFrame, key_hash: str, hot_keys: DataFrame, name: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the hot keys of ``split`` into slices and give every slice the matching rows of ``copied``.
 
-    The salt is the input partition, which separates even identical rows and is the same when a task is retried.
+    The salt hashes a row's values and its input partition, which separates identical rows, too. It has to be the
+    same when a task is retried, so floats, whose sums depend on the order of rows, stay out of it.
     """
-    key_hash = f"xxhash64({name_list(key)}) AS _key_hash"
-    hot_keys = _hot_keys(counted, key_hash, per_slice)
+    values = [quoted(name) for name, kind in split.dtypes if not re.search(r"\b(map|variant|float|double)\b", kind)]
+    salt = f"xxhash64({', '.join([*values, 'spark_partition_id()'])})"
+
+    def with_slice(rows: DataFrame, choice: str) -> DataFrame:
+        marked = rows.selectExpr("*", f"{key_hash} AS _key_hash").join(F.broadcast(hot_keys), "_key_hash", "left")
+        return marked.selectExpr("* EXCEPT (_key_hash, _slices)", f"{choice} AS {name}")
+
     return (
-        _with_slice(split, key_hash, hot_keys, f"pmod(spark_partition_id(), coalesce(_slices, 1)) AS {name}"),
-        _with_slice(copied, key_hash, hot_keys, f"explode(sequence(0, coalesce(_slices, 1) - 1)) AS {name}"),
+        with_slice(split, f"if(_slices IS NULL, 0, int(pmod({salt}, _slices)))"),
+        with_slice(copied, "explode(sequence(0, coalesce(_slices, 1) - 1))"),
     )
 
 
@@ -59,7 +74,8 @@ def spread_join(
 ) -> DataFrame:
     """``left.join(right, key, how)`` for a left side in which one key, or null, may hold a large share of the rows.
 
-    If either side is small this is the plain join. Otherwise the left keys are counted, and the hot ones salted.
+    If either side is small this is the plain join. Otherwise a sample of the left keys is counted at once, and the
+    hot ones are salted.
 
     Args:
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
@@ -68,15 +84,17 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a side that is copied to every slice")
-    counted, on = left if count_on is None else count_on, list(key)
-    needs_salt = not (fits_broadcast(right) or fits_broadcast(counted))
+    counted, on = left if count_on is None else count_on, ["_key"] if null_safe else list(key)
+    if not (fits_broadcast(right) or fits_broadcast(counted)):
+        key_hash = _key_hash(left, right, key)
+        hot_keys = _hot_keys(counted, key_hash, ROWS_PER_SLICE.value_in(left.sparkSession))
+        if hot_keys is not None:
+            left, right = _salted(left, right, key_hash, hot_keys, "_slice")
+            on.append("_slice")
     if null_safe:
         packed = f"struct({name_list(key)}) AS _key"
-        left, right, on = left.selectExpr("*", packed), right.selectExpr("*", packed), ["_key"]
-    if needs_salt:
-        left, right = _salted(left, right, counted, key, ROWS_PER_SLICE.value_in(left.sparkSession), "_slice")
-        on.append("_slice")
-    joined = left.join(right.drop(*key) if null_safe else right, on, how)
+        left, right = left.selectExpr("*", packed), right.selectExpr("*", packed).drop(*key)
+    joined = left.join(right, on, how)
     helpers = [column for column in on if column not in key]
     return joined.drop(*helpers) if helpers else joined
 
@@ -86,9 +104,30 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: Sequence[str]) ->
 
     A cell yields the product of its two slices, so these are much thinner than those of ``spread_join``.
     """
-    if fits_broadcast(right):
-        return left.join(right, list(key))
-    per_slice = ceil(ROWS_PER_SLICE.value_in(left.sparkSession) / GRID_THINNING)
-    across, copied = _salted(left, right, left, key, per_slice, "_left_slice")
-    down, across = _salted(copied, across, right, key, per_slice, "_right_slice")
-    return across.join(down, [*key, "_left_slice", "_right_slice"]).drop("_left_slice", "_right_slice")
+    spark, key_hash, cell = left.sparkSession, _key_hash(left, right, key), []
+    per_slice = ceil(ROWS_PER_SLICE.value_in(spark) / GRID_THINNING)
+    hot_left, hot_right = (_hot_keys(side, key_hash, per_slice) for side in (left, right))
+    if hot_left is not None:
+        left, right = _salted(left, right, key_hash, hot_left, "_left_slice")
+        cell.append("_left_slice")
+    if hot_right is not None:
+        right, left = _salted(right, left, key_hash, hot_right, "_right_slice")
+        cell.append("_right_slice")
+    if cell:
+        # The explicit count keeps adaptive execution from merging cells that are small only until joined.
+        left, right = (side.repartition(shuffle_partitions(spark), *key, *cell) for side in (left, right))
+    return left.join(right, [*key, *cell]).drop(*cell)
+
+
+def sieved(rows: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``MAY_MATCH``, without shuffling the rows. It is true for all whose key, null or not, is among the keys.
+
+    The keys are folded into a Bloom filter of bounded size: each sets four bits in one word. Too many keys only
+    make the flag true for more of the other rows.
+    """
+    key_hash = _key_hash(rows, keys, key)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {start}) & 63))" for start in (40, 46, 52, 58))
+    place = f"{key_hash} & {SIEVE_WORDS - 1} AS _word", f"{bits} AS _bits"
+    sieve = keys.selectExpr(*place).groupBy("_word").agg(*exprs("bit_or(_bits) AS _set"))
+    probed = rows.selectExpr("*", *place).join(F.broadcast(sieve), "_word", "left")
+    return probed.selectExpr("* EXCEPT (_word, _bits, _set)", f"(_set & _bits) <=> _bits AS {MAY_MATCH}")
