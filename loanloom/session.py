@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A run generates more classes than Spark's default of 100 keeps, and would compile them anew for each table.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a task write a table's settled and active rows side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 
@@ -35,10 +37,8 @@ class Setting(NamedTuple):
 
 # A join key with more rows than this is salted over several tasks.
 ROWS_PER_SLICE = Setting("spark.loanloom.join.rowsPerSlice", 50_000)
-# Up to this size, rewriting a table is cheaper than first finding the files that a batch touches.
+# Up to this size, rewriting a table is cheaper than first finding the folders that a batch touches.
 REWRITE_WHOLE_UP_TO_ROWS = Setting("spark.loanloom.upsert.rewriteWholeUpToRows", 5_000_000)
-# The same holds when the table has fewer rows than this per row of the batch: nearly every file is touched.
-REWRITE_WHOLE_UP_TO_RATIO = Setting("spark.loanloom.upsert.rewriteWholeUpToRatio", 20)
 # How long to wait for the counts of a finished write before counting its files instead.
 OBSERVATION_WAIT_SECONDS = Setting("spark.loanloom.write.observationWaitSeconds", 60)
 

@@ -24,9 +24,7 @@ def _definition(table: Table) -> str:
     # The branch without rows gives the view its types even if the table is empty.
     types = ", ".join(f"cast(NULL AS {each.dataType.simpleString()}) AS {quoted(each.name)}" for each in version.schema)
     branches = [f"SELECT {types} WHERE false"] + [
-        f"SELECT {name_list(version.schema.names)} FROM parquet.{quoted(folder)}"
-        f" WITH (pathGlobFilter = {text('{' + ','.join(names) + '}')})"
-        for folder, names in table.files_by_folder().items()
+        f"SELECT {name_list(version.schema.names)} FROM parquet.{quoted(folder)}" for folder in table.folders()
     ]
     return f"({columns}){_comment(version.properties.get('description'))} AS {' UNION ALL '.join(branches)}"
 

@@ -1,4 +1,4 @@
-"""Small files and folders on any file system that Spark can reach. Nothing here overwrites or deletes."""
+"""Small files and folders on any file system that Spark can reach. Nothing here overwrites."""
 
 import json
 import posixpath
@@ -19,6 +19,7 @@ class Files:
         root_path = self._path_class(str(root))
         self._system = root_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.root = self._system.makeQualified(root_path).toString()
+        self._own_folders: set[str] = set()
 
     def locate(self, name: str) -> str:
         """The full path of ``name``, for Spark's readers and writers."""
@@ -34,6 +35,17 @@ class Files:
         if not self.exists(name):
             self._system.mkdirs(self._path(name))
 
+    def new_folder_name(self, parent: str) -> str:
+        """A random name for a folder that is about to be written in ``parent``."""
+        name = uuid.uuid4().hex
+        self._own_folders.add(f"{parent}/{name}")
+        return name
+
+    def erase_if_own(self, folder: str) -> None:
+        """Delete a folder, but only if its name, or its parent's, came from this object's ``new_folder_name``."""
+        if self._own_folders & {folder, posixpath.dirname(folder)}:
+            self._system.delete(self._path(folder), True)
+
     def names_in(self, folder: str) -> list[str]:
         """The entries of a folder; none if it doesn't exist."""
         if not self.exists(folder):

@@ -3,11 +3,12 @@
 Spark can neither merge into plain Parquet nor overwrite it safely, so a load writes new folders under ``data/``
 and then publishes one small file under ``_versions/`` that lists what the table now consists of. Until that
 file exists readers see the earlier rows, and whatever a failed load left behind is never read.
+
+An upsert rewrites only the folders that hold one of its keys. So a table may name, in the property ``SETTLED_IF``,
+a condition on rows that rarely change again; every write then keeps those in a folder of their own.
 """
 
 import dataclasses
-import uuid
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -18,19 +19,22 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from loanloom.functions.sql import exprs
-from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, newer_than, without_keys
-from loanloom.operators.joins import spread_join
+from loanloom.functions.sql import name_list, none_null, quoted
+from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, narrowed, newer_than, without_keys
 from loanloom.operators.schema_change import SchemaPolicy, conform, resulting_schema, schema_difference
-from loanloom.scratch import write_measured
-from loanloom.session import REWRITE_WHOLE_UP_TO_RATIO, REWRITE_WHOLE_UP_TO_ROWS, in_parallel, local_frame
+from loanloom.scratch import measured, write_measured
+from loanloom.session import REWRITE_WHOLE_UP_TO_ROWS, in_parallel, local_frame
 from loanloom.storage.files import Files, Journal
 
 SMALL_PART_ROWS = 100_000
+SETTLED_IF = "settled_if"
+
+_TIERS = ("settled", "active")
+_PART_OF_ROW = "regexp_extract(_metadata.file_path, '/([0-9a-f]{32}(/_tier=[a-z]+)?)/[^/]+$', 1)"
 
 
 class Part(NamedTuple):
-    """A folder or file under ``data/``, with its row count and greatest update time as observed on writing."""
+    """A folder under ``data/``, with its row count and greatest update time as observed on writing."""
 
     path: str
     rows: int
@@ -81,10 +85,11 @@ def _rows_in(parts: Sequence[Part]) -> int:
     return sum(part.rows for part in parts)
 
 
-def _statistics(schema: StructType) -> list[str]:
+def _statistics(schema: StructType, label: str, condition: str) -> list[str]:
+    """The aggregates that describe a ``Part`` made of the rows that meet the condition."""
     timed = UPDATE_TIME in schema.names and schema[UPDATE_TIME].dataType == TimestampNTZType()
-    newest = f"max({UPDATE_TIME})" if timed else "NULL"
-    return ["count(*) AS rows", f"cast({newest} AS string) AS newest"]
+    newest = f"max(if({condition}, {UPDATE_TIME}, NULL))" if timed else "NULL"
+    return [f"count(if({condition}, 1, NULL)) AS {label}_rows", f"cast({newest} AS string) AS {label}_newest"]
 
 
 class Table:
@@ -117,13 +122,9 @@ class Table:
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def files_by_folder(self) -> dict[str, list[str]]:
-        """The Parquet files that make up the table now, for other readers; '*' stands for all of a folder's."""
-        files = defaultdict(list)
-        for part in self.version().parts:
-            folder, _, name = part.path.partition("/")
-            files[self._files.locate(f"{self._data}/{folder}")].append(name or "*")
-        return dict(files)
+    def folders(self) -> list[str]:
+        """The Parquet folders that make up the table now, for other readers."""
+        return self._locate(self.version().parts)
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows as they stand now, or in an earlier version. Later loads don't change the returned frame."""
@@ -146,18 +147,19 @@ class Table:
         self, rows: DataFrame, properties: Mapping[str, Any] | None = None, partition_by: Sequence[str] = ()
     ) -> Change:
         """Make the rows the whole table. A partitioned table can only be replaced, not appended to or upserted."""
-        base = self.version()
-        written = self._write(rows, partition_by)
-        self._publish(dataclasses.replace(base, rebuilt_in=base.number + 1), rows.schema, [written], properties or {})
-        return Change(written.rows, base.row_count, written.rows, written.mark)
+        base, properties = self.version(), properties or {}
+        written = self._write(rows, properties, partition_by)
+        after = self._publish(dataclasses.replace(base, rebuilt_in=base.number + 1), rows.schema, written, properties)
+        return Change(after.row_count, base.row_count, after.row_count, after.mark)
 
-    def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> Change:
+    def append(
+        self,
+        rows: DataFrame,
+        properties: Mapping[str, Any] | None = None,
+        policy: SchemaPolicy | str = SchemaPolicy.IGNORE,
+    ) -> Change:
         """Add the rows, creating the table if it is missing."""
-        base = self.version()
-        schema = base.schema if base.number else rows.schema
-        written = self._write(conform(rows, schema))
-        after = self._publish(base, schema, [*base.parts, written], {**base.properties, **(properties or {})})
-        return Change(written.rows, 0, after.row_count, after.mark)
+        return self.upsert(rows, (), properties, policy=policy)
 
     def upsert(
         self,
@@ -172,6 +174,7 @@ class Table:
         """Remove the stored rows whose key occurs among the rows, then add all the rows, repeats included.
 
         Args:
+            key: the key's columns. With none, nothing is removed.
             replaced_keys: the keys to remove, by default the rows' own. Naming more keys deletes them. Naming the same
                 ones from a cheaper frame lets the old rows be rewritten while the new ones are still being computed.
             null_safe: let a null key replace stored null keys. By default it replaces nothing.
@@ -181,37 +184,55 @@ class Table:
         if base.number == 0:
             return self.replace(rows, properties)
         schema = resulting_schema(base.schema, rows.schema, policy)
-        write_rows = partial(self._write, conform(rows, schema))
-        keep_others = partial(self._parts_without, base, schema, key, null_safe)
-        if replaced_keys is None:
+        properties = {**base.properties, **(properties or {})}
+        write_rows = partial(self._write, conform(rows, schema), properties)
+        keep_others = partial(self._parts_without, base, schema, properties, key, null_safe)
+        if not key:
+            written, kept = write_rows(), keep_others(None)
+        elif replaced_keys is None:
             written = write_rows()
-            kept = keep_others(self._read([written], schema))
+            kept = keep_others(self._read(written, schema) if written else None)
         else:
             written, kept = in_parallel(self.spark, [write_rows, partial(keep_others, replaced_keys)])
-        after = self._publish(base, schema, [*kept, written], {**base.properties, **(properties or {})})
-        return Change(written.rows, base.row_count - _rows_in(kept), after.row_count, after.mark)
+        after = self._publish(base, schema, [*kept, *written], properties)
+        return Change(_rows_in(written), base.row_count - _rows_in(kept), after.row_count, after.mark)
+
+    def delete(self, keys: DataFrame, key: Sequence[str], properties: Mapping[str, Any] | None = None) -> Change:
+        """Remove the stored rows whose key occurs in ``keys``."""
+        return self.upsert(self.read().limit(0), key, properties, replaced_keys=keys)
 
     def compact(self, least_parts: int = 2) -> None:
         """Merge the small parts that many small loads leave behind, if there are at least that many of them."""
         base = self.version()
         small = [part for part in base.parts if part.rows < SMALL_PART_ROWS]
         if len(small) >= least_parts:
-            merged = self._write(self._read(small, base.schema).hint("rebalance"))
+            merged = self._write(self._read(small, base.schema).hint("rebalance"), base.properties)
             large = [part for part in base.parts if part.rows >= SMALL_PART_ROWS]
-            self._publish(base, base.schema, [*large, merged], base.properties)
+            self._publish(base, base.schema, [*large, *merged], base.properties)
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that none of the latest versions needs, for the storage's own clean-up to expire.
 
         Ask while no load is running: a folder that is being written isn't in any version yet.
         """
+        return [self._files.locate(folder) for folder in self._unused(keep_versions)]
+
+    def erase_own_unused_folders(self) -> None:
+        """Delete the superseded folders that were written through this warehouse object, and no others."""
+        for folder in self._unused(keep_versions=1):
+            self._files.erase_if_own(folder)
+
+    def _unused(self, keep_versions: int) -> list[str]:
         if keep_versions < 1:
             raise ValueError("the current version must be kept")
         last = self._versions.last_number()
         recent = range(max(last - keep_versions, 0) + 1, last + 1)
-        used = {part.path.partition("/")[0] for number in recent for part in self.version(number).parts}
-        unused = [name for name in self._files.names_in(self._data) if name not in used]
-        return [self._files.locate(f"{self._data}/{name}") for name in unused]
+        used = {part.path for number in recent for part in self.version(number).parts}
+        unused = []
+        for name in set(self._files.names_in(self._data)) - used:
+            tiers = {f"{name}/_tier={tier}" for tier in _TIERS}
+            unused += tiers - used if tiers & used else [name]
+        return sorted(filter(self._files.exists, (f"{self._data}/{path}" for path in unused)))
 
     def _locate(self, parts: Sequence[Part]) -> list[str]:
         return [self._files.locate(f"{self._data}/{part.path}") for part in parts]
@@ -221,54 +242,58 @@ class Table:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*self._locate(parts))
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
-        """Write a new data folder, taking its statistics from the same pass."""
-        name = uuid.uuid4().hex
-        folder = self._files.locate(f"{self._data}/{name}")
-        return Part(name, **write_measured(rows, folder, _statistics(rows.schema), partition_by))
+    def _write(self, rows: DataFrame, properties: Mapping[str, Any], partition_by: Sequence[str] = ()) -> list[Part]:
+        """Write new data folders, taking their statistics from the same pass, and return those that hold rows."""
+        name = self._files.new_folder_name(self._data)
+        paths, measures = {"all": name}, _statistics(rows.schema, "all", "true")
+        if SETTLED_IF in properties:
+            paths = {tier: f"{name}/_tier={tier}" for tier in _TIERS}
+            measures = [each for tier in _TIERS for each in _statistics(rows.schema, tier, f"_tier = '{tier}'")]
+            rows = rows.selectExpr("*", f"if({properties[SETTLED_IF]}, 'settled', 'active') AS _tier")
+            partition_by = ["_tier", *partition_by]
+        found = write_measured(rows, self._files.locate(f"{self._data}/{name}"), measures, partition_by)
+        parts = (Part(path, found[f"{label}_rows"], found[f"{label}_newest"]) for label, path in paths.items())
+        return [part for part in parts if part.rows]
 
     def _parts_without(
-        self, base: Version, schema: StructType, key: Sequence[str], null_safe: bool, keys: DataFrame
+        self,
+        base: Version,
+        schema: StructType,
+        properties: Mapping[str, Any],
+        key: Sequence[str],
+        null_safe: bool,
+        keys: DataFrame | None,
     ) -> list[Part]:
-        """Parts with the given schema that hold all stored rows but those of the keys."""
-        if schema_difference(base.schema, schema):
-            kept, touched = [], list(base.parts)
-        elif keys.isEmpty():
-            kept, touched = list(base.parts), []
-        else:
-            kept, touched = self._split_by_keys(base, keys, key, null_safe)
-        if touched:
-            survivors = without_keys(self._read(touched, base.schema), keys, key, null_safe)
-            kept.append(self._write(conform(survivors, schema)))
-        return kept
-
-    def _split_by_keys(
-        self, base: Version, keys: DataFrame, key: Sequence[str], null_safe: bool
-    ) -> tuple[list[Part], list[Part]]:
-        """The files that hold none of the keys and can stay as they are, and the files to rewrite.
-
-        Reads only the key and time columns, and brings back one row per file.
-        """
-        is_small = base.row_count <= REWRITE_WHOLE_UP_TO_ROWS.value_in(self.spark)
-        if is_small or base.row_count <= REWRITE_WHOLE_UP_TO_RATIO.value_in(self.spark) * keys.count():
-            return [], list(base.parts)
-        stored = self.read(base).selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
-        wanted = keys.select(*key).distinct().selectExpr("*", "true AS _replaced")
-        per_file = (
-            spread_join(stored, wanted, key, "left", null_safe=null_safe)
-            .groupBy("_file")
-            .agg(*exprs(*_statistics(base.schema), "count(_replaced) > 0 AS touched"))
-        )
-        kept, touched = [], []
-        for path, rows, newest, is_touched in per_file.collect():
-            (touched if is_touched else kept).append(Part(path, rows, newest))
-        return kept, touched
+        """Parts with the given schema that hold all stored rows but those of the keys, if there are any."""
+        is_reshaped = bool(schema_difference(base.schema, schema))
+        touched = base.parts if is_reshaped or keys is not None else ()
+        if touched and not is_reshaped and base.row_count > REWRITE_WHOLE_UP_TO_ROWS.value_in(self.spark):
+            keys, count = measured(keys.select(*key).distinct(), "count(*)")
+            touched = self._parts_holding(base, keys, null_safe) if count else ()
+        if not touched:
+            return list(base.parts)
+        stored = self.read(dataclasses.replace(base, parts=touched))
+        survivors = stored if keys is None else without_keys(stored, keys, key, null_safe)
+        rewritten = self._write(conform(survivors, schema), properties)
+        if _rows_in(rewritten) == _rows_in(touched) and not is_reshaped:
+            return list(base.parts)
+        return [part for part in base.parts if part not in touched] + rewritten
+
+    def _parts_holding(self, base: Version, keys: DataFrame, null_safe: bool) -> tuple[Part, ...]:
+        """The parts that hold one of the distinct keys. Only key columns are read, and a hot key is shuffled once."""
+        packed = f"struct({name_list(keys.columns)}) AS key"
+        stored = self.read(base).selectExpr(*map(quoted, keys.columns), f"{_PART_OF_ROW} AS _part")
+        candidates = narrowed(stored, keys, keys.columns).selectExpr(packed, "_part").distinct()
+        wanted = keys if null_safe else keys.where(none_null(keys.columns))
+        matches = candidates.join(wanted.selectExpr(packed), "key")
+        paths = tuple(path for (path,) in matches.select("_part").distinct().collect())
+        return tuple(part for part in base.parts if part.path.startswith(paths))
 
     def _publish(
         self, base: Version, schema: StructType, parts: Sequence[Part], properties: Mapping[str, Any]
     ) -> Version:
         """Make the parts the version after ``base``, unless that would change nothing."""
-        schema, parts = schema.toNullable(), tuple(part for part in parts if part.rows)
+        schema, parts = schema.toNullable(), tuple(parts)
         if base.number and (schema, parts, properties) == (base.schema, base.parts, base.properties):
             return base
         after = Version(base.number + 1, schema, parts, dict(properties), base.rebuilt_in)

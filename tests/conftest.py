@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from loanloom.session import REWRITE_WHOLE_UP_TO_RATIO, REWRITE_WHOLE_UP_TO_ROWS, ROWS_PER_SLICE, build_session
+from loanloom.session import REWRITE_WHOLE_UP_TO_ROWS, ROWS_PER_SLICE, build_session
 from loanloom.storage.warehouse import Warehouse
 from tests.support.compare import assert_job_matches_its_sql
 from tests.support.odd_exports import write_odd_exports
@@ -32,14 +32,21 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark_at_scale(spark):
-    """A session that plans tiny tables like huge ones: no broadcasts, salted keys, many blocks, upserts by file."""
+    """A session that plans tiny tables like huge ones: no broadcasts, salted keys, many blocks, upserts by part."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     session.conf.set("spark.sql.shuffle.partitions", 5)
     session.conf.set(ROWS_PER_SLICE.name, 3)
     session.conf.set(REWRITE_WHOLE_UP_TO_ROWS.name, 0)
-    session.conf.set(REWRITE_WHOLE_UP_TO_RATIO.name, 0)
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark_without_broadcasts(spark):
+    """A session that takes every table for too large to broadcast, and otherwise has the default settings."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     return session
 
 
@@ -55,6 +62,8 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def sample_exports():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
 
 

@@ -8,7 +8,7 @@ from loanloom.operators.schema_change import SchemaChangeError
 from loanloom.session import OBSERVATION_WAIT_SECONDS, local_frame
 from loanloom.storage.catalog import register_views
 from loanloom.storage.files import ConcurrentWriteError, Journal
-from loanloom.storage.table import Change, MissingTableError
+from loanloom.storage.table import SETTLED_IF, Change, MissingTableError
 from loanloom.storage.warehouse import ANALYTICS, Warehouse
 from tests.support.compare import assert_rows
 from tests.support.loans import day
@@ -62,6 +62,24 @@ def test_a_large_table_keeps_the_files_that_a_batch_does_not_touch(spark_at_scal
     assert_rows(table.read(), [(1, "a"), (2, "b"), (3, "a")])
 
 
+def test_settled_rows_keep_their_folder_until_one_of_them_changes(spark_at_scale, tmp_path):
+    warehouse = Warehouse(spark_at_scale, tmp_path)
+    table = warehouse.mart("things")
+    rows = spark_at_scale.range(0, 40, 1, 10).selectExpr("int(id) AS k", "if(id % 2 = 0, 'done', NULL) AS v")
+    table.replace(rows, {SETTLED_IF: "v = 'done'"})
+    settled, active = table.folders()
+
+    assert table.upsert(rows_for(table, (1, "b"), (39, "done")), ["k"]) == Change(2, 2, 40, None)
+    assert (settled in table.folders(), len(table.folders())) == (True, 4)
+    assert table.unused_folders(keep_versions=1) == [active]
+
+    table.upsert(rows_for(table, (2, "b")), ["k"])
+    assert settled not in table.folders()
+    register_views(warehouse, "tiered_")
+    expected = dict(rows.collect()) | {1: "b", 2: "b", 39: "done"}
+    assert_rows(spark_at_scale.table("tiered_analytics.things"), expected.items())
+
+
 def test_a_view_leaves_out_the_replaced_files_of_a_folder(spark_at_scale, tmp_path):
     warehouse = Warehouse(spark_at_scale, tmp_path)
     table = warehouse.mart("things")
