@@ -6,6 +6,7 @@ from loanloom.functions.sql import text, text_list
 FULLY_PAID = "Fully Paid"
 CURRENT = "Current"
 CHARGED_OFF = "Charged Off"
+CLOSED_STATUSES = (FULLY_PAID, CHARGED_OFF)
 
 LONGEST_TERM = 600
 
@@ -24,7 +25,7 @@ def is_charged_off(status: str = "loan_status") -> str:
 
 def is_open(status: str = "loan_status") -> str:
     """Whether the loan is neither repaid nor written off. An unknown status counts as open."""
-    return f"({status} IS NULL OR {status} NOT IN ({text_list((FULLY_PAID, CHARGED_OFF))}))"
+    return f"({status} IS NULL OR {status} NOT IN ({text_list(CLOSED_STATUSES)}))"
 
 
 def term_months(term: str = "term") -> str:

@@ -1,7 +1,5 @@
 """The seven dimensions as loads build and maintain them, and stricter forms of the customer dimension."""
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.inputs import (
@@ -10,7 +8,7 @@ from loanloom.jobs.inputs import (
     LATEST,
     LOAD_TIMES,
     SECOND,
-    loaded_warehouse,
+    loaded_table,
     new_warehouse,
     staged_extract,
     staged_extracts,
@@ -25,50 +23,44 @@ from loanloom.scratch import materialized
 from loanloom.sources.exports import Exports
 
 
-def _loaded(spark: SparkSession, folder: str, dimension: dimensions.Dimension, extracts: Iterable[int]) -> DataFrame:
-    """The dimension after one load per extract, in a warehouse that stages only the columns that this takes."""
-    columns = [*LOAN_KEY, "last_updated", "is_deleted", *dimension.natural_key, *dimension.attributes]
-    return loaded_warehouse(spark, folder, dimension.table, extracts, columns).mart(dimension.table).read()
-
-
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension after a full load: a row per borrower and combination of job and housing."""
-    return _loaded(spark, folder, dimensions.CUSTOMER, [FIRST])
+    return loaded_table(spark, folder, dimensions.CUSTOMER.table, [FIRST])
 
 
 def dim_customer_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """The type-2 customer dimension after all loads, which add new borrowers and close and reopen changed ones."""
-    return _loaded(spark, folder, dimensions.CUSTOMER, EXTRACTS)
+    return loaded_table(spark, folder, dimensions.CUSTOMER.table, EXTRACTS)
 
 
 def dim_creditgrade(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension of grade and sub-grade pairs after all loads, pairs with nulls included."""
-    return _loaded(spark, folder, dimensions.CREDITGRADE, EXTRACTS)
+    return loaded_table(spark, folder, dimensions.CREDITGRADE.table, EXTRACTS)
 
 
 def dim_loanstatus(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension of loan statuses after all loads, each classed as a good loan, a bad loan or other."""
-    return _loaded(spark, folder, dimensions.LOANSTATUS, EXTRACTS)
+    return loaded_table(spark, folder, dimensions.LOANSTATUS.table, EXTRACTS)
 
 
 def dim_location(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension of borrowers' states after all loads."""
-    return _loaded(spark, folder, dimensions.LOCATION, EXTRACTS)
+    return loaded_table(spark, folder, dimensions.LOCATION.table, EXTRACTS)
 
 
 def dim_purpose(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension of loan purposes after all loads."""
-    return _loaded(spark, folder, dimensions.PURPOSE, EXTRACTS)
+    return loaded_table(spark, folder, dimensions.PURPOSE.table, EXTRACTS)
 
 
 def dim_term(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension of loan terms after all loads."""
-    return _loaded(spark, folder, dimensions.TERM, EXTRACTS)
+    return loaded_table(spark, folder, dimensions.TERM.table, EXTRACTS)
 
 
 def dim_verification(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension of income verification statuses after all loads."""
-    return _loaded(spark, folder, dimensions.VERIFICATION, EXTRACTS)
+    return loaded_table(spark, folder, dimensions.VERIFICATION.table, EXTRACTS)
 
 
 def scd2_customer_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +68,7 @@ def scd2_customer_batch(spark: SparkSession, folder: str) -> DataFrame:
     first, second = staged_extract(spark, folder, FIRST), staged_extract(spark, folder, SECOND)
     stored = materialized(dimensions.CUSTOMER.rows(first, LOAD_TIMES[FIRST]))
     staging = upsert(first, newer_than(second, high_water_mark(first)), LOAN_KEY)
-    return dimensions.CUSTOMER.changes(stored, staging, LOAD_TIMES[SECOND])
+    return dimensions.CUSTOMER.changes(stored, staging, LOAD_TIMES[SECOND]).rows
 
 
 def sequential_customer_key(spark: SparkSession, folder: str) -> DataFrame:

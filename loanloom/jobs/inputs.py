@@ -1,6 +1,6 @@
 """What the jobs share: the calendar of the monthly extracts, and the usual ways to read and load them."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,6 @@ from loanloom.models.staging import stage_all
 from loanloom.models.star import build_star
 from loanloom.plans.elt import load_tables
 from loanloom.plans.tables import stored_table
-from loanloom.schemas import STAGED_COLUMNS
 from loanloom.scratch import scratch_folder
 from loanloom.sources.exports import Exports
 from loanloom.storage.warehouse import Warehouse
@@ -46,13 +45,11 @@ def star_of(spark: SparkSession, folder: str, number: int) -> Mapping[str, DataF
     return build_star(staged_extract(spark, folder, number), LOAD_TIMES[number])
 
 
-def loaded_warehouse(
-    spark: SparkSession, folder: str, table: str, extracts: Iterable[int], columns: Sequence[str] = STAGED_COLUMNS
-) -> Warehouse:
+def loaded_warehouse(spark: SparkSession, folder: str, table: str, extracts: Iterable[int]) -> Warehouse:
     """A new warehouse in which the table, and what it is built from, have had one load per extract."""
     warehouse, exports = new_warehouse(spark), Exports(spark, folder)
     for number in extracts:
-        load_tables(warehouse, exports.extract(number), LOAD_TIMES[number], [table], staged_columns=columns)
+        load_tables(warehouse, exports.extract(number), LOAD_TIMES[number], [table])
     return warehouse
 
 

@@ -1,6 +1,6 @@
 """The seven dimensions, declared as data. One set of rules builds and maintains them all."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.keys import surrogate_key
 from loanloom.functions.loans import status_category
-from loanloom.functions.sql import none_null
+from loanloom.functions.sql import none_null, stack, text
 from loanloom.models.staging import live
 from loanloom.operators import scd2
 from loanloom.schemas import CUSTOMER_ATTRIBUTES
+from loanloom.scratch import materialized
 
 
 @dataclass(frozen=True)
@@ -48,7 +49,7 @@ class Dimension:
     def tracked(self) -> tuple[str, ...]:
         """The columns that can change under one key. Parts of a compound key can: 'A-', 'B' hashes as 'A', '-B'."""
         ambiguous = self.natural_key if len(self.natural_key) > 1 else ()
-        return (*map(self.name_of, (*ambiguous, *self.attributes)), *self.derived)
+        return tuple(map(self.name_of, (*ambiguous, *self.attributes)))
 
     @property
     def hashed_key(self) -> str:
@@ -81,7 +82,7 @@ class Dimension:
         combinations = self.members(staged).selectExpr(*self.natural_key, *self.attributes).distinct()
         return scd2.opened(self.keyed(combinations), load_time)
 
-    def changes(self, stored: DataFrame, staged: DataFrame, load_time: datetime) -> DataFrame:
+    def changes(self, stored: DataFrame, staged: DataFrame, load_time: datetime) -> scd2.ChangeSet:
         """The new, closed and reopened rows by which an incremental load replaces keys; see ``scd2.change_set``."""
         # Labels are few once made distinct. Borrowers are not, so there it pays to find the changed ones first.
         if self.attributes:
@@ -118,3 +119,18 @@ LOCATION = Dimension("location", ("address_state",), "The states that borrowers
 DIMENSIONS = (CUSTOMER, PURPOSE, CREDITGRADE, LOANSTATUS, TERM, VERIFICATION, LOCATION)
 LABEL_DIMENSIONS = tuple(dimension for dimension in DIMENSIONS if dimension is not CUSTOMER)
 DIMENSION_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
+
+
+def label_summaries(staged: DataFrame, dimensions: Sequence[Dimension]) -> dict[str, DataFrame]:
+    """For each dimension without attributes, a few rows that it can be built from in place of the staged ones.
+
+    They hold the distinct live labels, and all come from one pass over the staged rows.
+    """
+    columns = list(dict.fromkeys(column for dimension in dimensions for column in dimension.natural_key))
+    per_dimension = (
+        [text(dimension.table), *(column if column in dimension.natural_key else "NULL" for column in columns)]
+        for dimension in dimensions
+    )
+    labels = materialized(live(staged).selectExpr(stack(per_dimension, "dimension", *columns)).distinct())
+    standing_in = labels.selectExpr("*", "false AS is_deleted")
+    return {dimension.table: standing_in.where(f"dimension = {text(dimension.table)}") for dimension in dimensions}

@@ -8,23 +8,12 @@ from loanloom.functions.parsing import id_text, parse_flag, parse_number
 from loanloom.functions.sql import quoted, text
 from loanloom.operators.rows import union_all
 from loanloom.schemas import NUMBER_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
-from loanloom.sources.feeds import Feed, Sources, feeds_of
+from loanloom.sources.feeds import Feed, Sources, check_layout, feeds_of
 
 STAGING_TABLE = "stg_loans_union"
 LOAN_KEY = ("loan_id",)
 
 
-class MissingColumnsError(ValueError):
-    """A feed lacks columns that staging needs."""
-
-
-def check_layout(raw: DataFrame, feed: Feed) -> None:
-    """Raise ``MissingColumnsError`` unless the rows have all of ``RAW_COLUMNS``."""
-    missing = [column for column in RAW_COLUMNS if column not in raw.columns]
-    if missing:
-        raise MissingColumnsError(f"feed {feed.name} lacks the columns {', '.join(missing)}")
-
-
 def text_readers(feed: Feed) -> dict[str, str]:
     """For each column that a feed writes as text but means as a time or number, the expression that reads it."""
     return {**feed.date_readers, **{column: parse_number(column) for column in NUMBER_COLUMNS}}

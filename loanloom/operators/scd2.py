@@ -2,17 +2,25 @@
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs, quoted, timestamp
 from loanloom.operators.joins import spread_join
 from loanloom.operators.rows import repeat_spread
-from loanloom.scratch import materialized
+from loanloom.scratch import materialized, measured
 
 VALIDITY_COLUMNS = ("valid_from", "valid_to", "is_current")
 
 
+class ChangeSet(NamedTuple):
+    """The ``rows`` that a load adds, and the keys whose stored rows they replace, if there are any."""
+
+    rows: DataFrame
+    reopened: DataFrame | None
+
+
 def opened(rows: DataFrame, load_time: datetime) -> DataFrame:
     """The rows as versions that start at the load time and have no end."""
     return rows.selectExpr(
@@ -29,7 +37,7 @@ def closed(versions: DataFrame, load_time: datetime) -> DataFrame:
 
 def change_set(
     stored: DataFrame, source: DataFrame, key: str, tracked: Sequence[str], load_time: datetime
-) -> DataFrame:
+) -> ChangeSet:
     """The rows that replace, by key, a stored dimension's rows; ``change_type`` says why each is there.
 
     Either side may hold several rows per key, and repeated source rows count once. A current row and a source row
@@ -43,29 +51,29 @@ def change_set(
     """
     current, columns = stored.where("is_current"), [quoted(column) for column in source.columns]
     if not tracked:
-        return source.distinct().join(current, key, "left_anti").selectExpr(*columns, "'new' AS change_type")
+        unknown = source.join(current, key, "left_anti").distinct()
+        return ChangeSet(unknown.selectExpr(*columns, "'new' AS change_type"), None)
 
-    affected = materialized(_rows_of_new_and_changed_keys(current, source, key, tracked))
+    sides = source.selectExpr("*", "false AS _stored").unionByName(
+        current.selectExpr("*", "true AS _stored"), allowMissingColumns=True
+    )
+    touched, any_changed = measured(_new_and_changed_keys(sides, key, tracked), "any(_known)")
+    if not any_changed:
+        unknown = spread_join(source, touched, [key]).distinct()
+        return ChangeSet(unknown.selectExpr(*columns, "'new' AS change_type"), None)
+    affected = materialized(spread_join(sides, touched, [key]).distinct())
     starts = affected.where("NOT _stored").selectExpr(*columns, "if(_known, 'reopened', 'new') AS change_type")
-    ending = affected.where("_stored")
-    if ending.isEmpty():
-        return starts
-    counted = _with_differing_count(ending, affected.where("_known AND NOT _stored"), key, tracked)
+    reopened = affected.where("_known AND NOT _stored")
+    counted = _with_differing_count(affected.where("_stored"), reopened, key, tracked)
     ends = closed(repeat_spread(counted, "_differing"), load_time)
-    return starts.union(ends.selectExpr(*columns, "'closed' AS change_type"))
+    return ChangeSet(starts.union(ends.selectExpr(*columns, "'closed' AS change_type")), reopened)
 
 
-def _rows_of_new_and_changed_keys(
-    current: DataFrame, source: DataFrame, key: str, tracked: Sequence[str]
-) -> DataFrame:
-    """Both sides' distinct rows of the keys that the load touches, flagged by side and by whether the key is known."""
-    sides = source.selectExpr("*", "false AS _stored").unionByName(
-        current.selectExpr("*", "true AS _stored"), allowMissingColumns=True
-    )
+def _new_and_changed_keys(sides: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The keys that the load touches, flagged by whether they are known."""
     differs = " OR ".join(_some_pair_differs(quoted(column)) for column in tracked)
     verdicts = sides.groupBy(key).agg(*exprs("any(_stored) AS _known", f"({differs}) AS _changed"))
-    touched = materialized(verdicts.where("_changed OR NOT _known").drop("_changed"))
-    return spread_join(sides, touched, [key]).distinct()
+    return verdicts.where("_changed OR NOT _known").drop("_changed")
 
 
 def _some_pair_differs(column: str) -> str:
@@ -82,20 +90,23 @@ def _with_differing_count(current: DataFrame, source: DataFrame, key: str, track
     value, and for 'any' where it has none. Exactly one request meets an offer if the two rows agree.
     """
     patterns = [f"_pattern{position}" for position in range(len(tracked))]
-
-    def with_patterns(rows: DataFrame, choices: Callable[[str], str]) -> DataFrame:
-        for column, pattern in zip(tracked, patterns):
-            value = f"concat('=', cast({quoted(column)} AS string))"
-            rows = rows.selectExpr("*", f"explode({choices(value)}) AS {pattern}")
-        return rows
-
-    offers = with_patterns(source, lambda value: f"array(coalesce({value}, 'missing'), 'any')")
-    agreeing = with_patterns(current, lambda value: f"if({value} IS NULL, array('any'), array({value}, 'missing'))")
-    everything = current.selectExpr("*", *(f"'any' AS {pattern}" for pattern in patterns))
-    requests = everything.selectExpr("*", "1 AS _sign").union(agreeing.selectExpr("*", "-1 AS _sign"))
+    null_bits = " + ".join(f"if({quoted(column)} IS NULL, {2**bit}, 0)" for bit, column in enumerate(tracked))
+
+    def with_patterns(rows: DataFrame, first: int, choose: Callable[[str, str], str]) -> DataFrame:
+        """A row per ``_choice``, whose bits pick one of two options in each column."""
+        choices = rows.selectExpr("*", f"explode(sequence({first}, {2 ** len(tracked) - 1})) AS _choice")
+        values = (f"concat('=', cast({quoted(column)} AS string))" for column in tracked)
+        picks = (choose(value, f"getbit(_choice, {bit}) = 1") for bit, value in enumerate(values))
+        return choices.selectExpr("*", *(f"{pick} AS {pattern}" for pick, pattern in zip(picks, patterns)))
+
+    offers = with_patterns(source, 0, lambda value, bit: f"if({bit}, coalesce({value}, 'missing'), 'any')")
+    # The choice -1 asks for all source rows.
+    requests = with_patterns(
+        current, -1, lambda value, bit: f"if(_choice < 0 OR {value} IS NULL, 'any', if({bit}, {value}, 'missing'))"
+    ).where(f"_choice < 0 OR (_choice & ({null_bits})) = 0")
     offer_counts = offers.groupBy(key, *patterns).agg(*exprs("count(*) AS _offers"))
     answered = spread_join(requests, offer_counts, [key, *patterns])
-    return answered.groupBy(*current.columns).agg(*exprs("sum(_sign * _offers) AS _differing"))
+    return answered.groupBy(*current.columns).agg(*exprs("sum(if(_choice < 0, _offers, -_offers)) AS _differing"))
 
 
 def history_changes(stored: DataFrame, snapshot: DataFrame, key: str, load_time: datetime) -> DataFrame:

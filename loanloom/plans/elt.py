@@ -7,7 +7,7 @@ from enum import Enum
 from functools import partial
 
 from loanloom.models.facts import FACT_LOAN
-from loanloom.models.staging import STAGING_TABLE, check_layout
+from loanloom.models.staging import STAGING_TABLE
 from loanloom.operators.schema_change import SchemaPolicy
 from loanloom.plans.audit import TableLoad, append_to_trail
 from loanloom.plans.landing import land_all
@@ -15,9 +15,8 @@ from loanloom.plans.runs import Run, RunLog
 from loanloom.plans.tables import ALL_TABLES, Load, stored_star
 from loanloom.quality.data_tests import Outcome, raise_for_failures, run_data_tests
 from loanloom.quality.readability import raise_if_unreadable
-from loanloom.schemas import STAGED_COLUMNS
 from loanloom.session import in_parallel
-from loanloom.sources.feeds import Sources, feeds_of
+from loanloom.sources.feeds import Sources, check_extract
 from loanloom.storage.warehouse import Warehouse
 
 
@@ -47,18 +46,21 @@ class RunReport:
 def run_elt(
     warehouse: Warehouse,
     sources: Sources,
-    load_time: datetime,
+    load_time: datetime | None = None,
     mode: Mode | str = Mode.AUTO,
     *,
     schema_policy: SchemaPolicy | str = SchemaPolicy.IGNORE,
     refuse_unreadable: bool = False,
     delivery: int | None = None,
 ) -> RunReport:
-    """Load a whole extract into the warehouse. After a stop at any point, call it again with the same arguments.
+    """Load a whole extract into the warehouse. After a stop at any point, call it again with the same extract.
+
+    An extract that lacks a feed or a column raises ``BrokenExtractError`` before anything is written.
 
     Args:
         sources: the raw rows of each feed, by feed name.
-        load_time: stamps dimension versions and audit rows.
+        load_time: stamps dimension versions and audit rows. By default it is that of the unfinished run, if there is
+            one, and otherwise the present time in UTC. Any other time than an unfinished run's starts a new run.
         schema_policy: what an incremental load does with columns that differ from a stored table's.
         refuse_unreadable: raise ``UnreadableValueError`` after landing, instead of staging such values as null.
         delivery: the number of the delivery that the extract came in, to be recorded with the run.
@@ -68,9 +70,9 @@ def run_elt(
     landed = land_all(warehouse, sources)
     if refuse_unreadable:
         raise_if_unreadable(landed)
-    loads = Load(warehouse, load_time, run.is_full, SchemaPolicy(schema_policy)).in_order(landed, run.tables)
+    loads = Load(warehouse, run.load_time, run.is_full, SchemaPolicy(schema_policy)).in_order(landed, run.tables)
     _, outcomes = in_parallel(warehouse.spark, [partial(_audit, warehouse, loads, run), partial(check_mart, warehouse)])
-    runs.finish(run, [str(outcome) for outcome in outcomes if not outcome.passed])
+    runs.finish(run, outcomes)
     return RunReport(loads, outcomes)
 
 
@@ -80,17 +82,14 @@ def load_tables(
     load_time: datetime,
     targets: Sequence[str],
     mode: Mode | str = Mode.AUTO,
-    *,
-    staged_columns: Sequence[str] = STAGED_COLUMNS,
 ) -> list[TableLoad]:
     """Load and audit only the target tables and what they are built from, without landing or data tests.
 
-    The sources are read more than once, so they must be files rather than live tables. A warehouse that will only
-    ever hold these targets can limit staging to the ``staged_columns`` that they need.
+    The sources are read more than once, so they must be files rather than live tables.
     """
     runs = RunLog(warehouse)
     run = _begin(warehouse, runs, sources, load_time, mode, _with_upstream(targets))
-    loads = Load(warehouse, load_time, run.is_full, staged_columns=staged_columns).in_order(sources, run.tables)
+    loads = Load(warehouse, load_time, run.is_full).in_order(sources, run.tables)
     _audit(warehouse, loads, run)
     runs.finish(run)
     return loads
@@ -112,17 +111,16 @@ def _begin(
     warehouse: Warehouse,
     runs: RunLog,
     sources: Sources,
-    load_time: datetime,
+    load_time: datetime | None,
     mode: Mode | str,
     tables: Sequence[str],
     delivery: int | None = None,
 ) -> Run:
     """Refuse bad arguments before anything is written, then record the start of the run."""
     force_full = Mode(mode) is Mode.FULL
-    if load_time.tzinfo is not None:
+    if load_time and load_time.tzinfo is not None:
         raise ValueError("the load time must carry no time zone, like the times in the feeds")
-    for feed, raw in feeds_of(sources):
-        check_layout(raw, feed)
+    check_extract(sources)
     warehouse.create_namespaces()
     return runs.begin(load_time, force_full, tables, delivery)
 

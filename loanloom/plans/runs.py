@@ -1,16 +1,21 @@
 """The stored record of runs, which decides between a full and an incremental load and recognises restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime
+from itertools import takewhile
 
+from loanloom.quality.data_tests import Outcome
 from loanloom.storage.files import Journal
 from loanloom.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Run:
-    """One run of the load. A restart of an unfinished run, at the same load time, keeps the number."""
+    """One run of the load. A restart of an unfinished run keeps its number and load time.
+
+    ``failed_tests`` are named table.column.test, and ``failure_count`` adds up their failures.
+    """
 
     number: int
     load_time: datetime
@@ -19,13 +24,15 @@ class Run:
     delivery: int | None = None
     finished: bool = False
     failed_tests: tuple[str, ...] = ()
+    failure_count: int = 0
 
 
 class RunLog:
-    """A warehouse's runs, each recorded when it begins and again when it has finished."""
+    """A warehouse's runs, each recorded when it begins and when it has finished, and the deliveries it refused."""
 
     def __init__(self, warehouse: Warehouse):
         self._journal = Journal(warehouse.files, "_runs")
+        self._refusals = Journal(warehouse.files, "_refused_deliveries")
 
     def _read(self, number: int) -> Run:
         stored = self._journal.read(number)
@@ -36,30 +43,54 @@ class RunLog:
         self._journal.write(self._journal.last_number() + 1, {**asdict(run), "load_time": run.load_time.isoformat()})
         return run
 
+    def _newest_first(self) -> Iterator[Run]:
+        return map(self._read, range(self._journal.last_number(), 0, -1))
+
     def last(self) -> Run | None:
         """The run that was begun last, finished or not."""
-        number = self._journal.last_number()
-        return self._read(number) if number else None
+        return next(self._newest_first(), None)
+
+    def last_finished_number(self) -> int:
+        """The number of the last run that finished; 0 if there is none."""
+        return next((run.number for run in self._newest_first() if run.finished), 0)
+
+    def finished_after(self, number: int = 0) -> list[Run]:
+        """The finished runs with a higher number, oldest first."""
+        return [run for run in takewhile(lambda run: run.number > number, self._newest_first()) if run.finished][::-1]
 
     def last_loaded_delivery(self) -> int:
         """The number of the last delivery whose run finished; 0 if there is none."""
-        newest_first = map(self._read, range(self._journal.last_number(), 0, -1))
-        return next((run.delivery for run in newest_first if run.finished and run.delivery is not None), 0)
+        return next((run.delivery for run in self._newest_first() if run.finished and run.delivery is not None), 0)
+
+    def last_refused_delivery(self) -> int:
+        """The number of the last delivery that was refused as broken; 0 if there is none."""
+        number = self._refusals.last_number()
+        return self._refusals.read(number)["delivery"] if number else 0
+
+    def refuse(self, delivery: int, reason: str) -> None:
+        """Record that a delivery will never be loaded. That is no run."""
+        self._refusals.write(self._refusals.last_number() + 1, {"delivery": delivery, "reason": reason})
 
-    def begin(self, load_time: datetime, force_full: bool, tables: Sequence[str], delivery: int | None = None) -> Run:
+    def begin(
+        self, load_time: datetime | None, force_full: bool, tables: Sequence[str], delivery: int | None = None
+    ) -> Run:
         """Record that a run starts. It is full if forced, if it is the first, or if a full run was left unfinished.
 
-        In the last case it also takes over that run's tables, as they may be a mix of old and rebuilt ones.
+        In the last case it also takes over that run's tables, as they may be a mix of old and rebuilt ones. Without a
+        load time it resumes an unfinished run of the same kind, or else starts one at the present time in UTC.
         """
-        last = self.last()
+        last, new_time = self.last(), load_time or datetime.now(UTC).replace(tzinfo=None)
         if last is None:
-            return self._record(Run(1, load_time, True, tuple(tables), delivery))
+            return self._record(Run(1, new_time, True, tuple(tables), delivery))
         owes_full = last.is_full and not last.finished
         is_full = force_full or owes_full
-        is_restart = not last.finished and (last.load_time, last.is_full) == (load_time, is_full)
         tables = tuple(dict.fromkeys((*last.tables, *tables) if owes_full else tables))
-        return self._record(Run(last.number if is_restart else last.number + 1, load_time, is_full, tables, delivery))
+        if not last.finished and last.is_full == is_full and load_time in (None, last.load_time):
+            return self._record(replace(last, tables=tables, delivery=delivery))
+        return self._record(Run(last.number + 1, new_time, is_full, tables, delivery))
 
-    def finish(self, run: Run, failed_tests: Sequence[str] = ()) -> Run:
-        """Record that all of a run's tables are written."""
-        return self._record(replace(run, finished=True, failed_tests=tuple(failed_tests)))
+    def finish(self, run: Run, outcomes: Sequence[Outcome] = ()) -> Run:
+        """Record that all of a run's tables are written, and how its data tests went."""
+        failed = tuple(sorted(outcome.full_name for outcome in outcomes if not outcome.passed))
+        failures = sum(outcome.failures for outcome in outcomes)
+        return self._record(replace(run, finished=True, failed_tests=failed, failure_count=failures))

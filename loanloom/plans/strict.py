@@ -23,7 +23,7 @@ from loanloom.plans.elt import RunReport, check_mart
 from loanloom.plans.followers import Follower
 from loanloom.plans.tables import description_of
 from loanloom.session import in_parallel
-from loanloom.sources.feeds import Sources, feeds_of
+from loanloom.sources.feeds import Sources, check_extract, feeds_of
 from loanloom.storage.warehouse import Warehouse
 
 STAGING_PER_SOURCE = "stg_loans_per_source"
@@ -58,6 +58,7 @@ def load_base_facts_with_deletes(warehouse: Warehouse) -> TableLoad:
 
 def load_customer_history(warehouse: Warehouse, sources: Sources, load_time: datetime) -> TableLoad:
     """Bring a customer dimension that keeps every version up to a whole extract. Each load time counts once."""
+    check_extract(sources)
     table = warehouse.mart(CUSTOMER_HISTORY)
     snapshot, properties = latest_customers(stage_all(sources), load_time), {"load_time": load_time.isoformat()}
     if not table.exists():
@@ -76,6 +77,7 @@ def load_strict_star(warehouse: Warehouse, sources: Sources, load_time: datetime
 
     Its tables have the standard names, so give it a warehouse of its own.
     """
+    check_extract(sources)
     staged = stage_all(sources)
 
     def write(name: str, rows: DataFrame, properties: dict) -> TableLoad:

@@ -7,26 +7,34 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from loanloom.models.dimensions import DIMENSIONS, Dimension
+from loanloom.functions.keys import surrogate_key
+from loanloom.functions.loans import CLOSED_STATUSES, is_open
+from loanloom.functions.sql import text
+from loanloom.models.dimensions import DIMENSIONS, LOANSTATUS, Dimension, label_summaries
 from loanloom.models.facts import FACT_BASE, FACT_LOAN, FACT_LOAN_DESCRIPTION, Dimensions, base_facts, loan_facts
 from loanloom.models.staging import LOAN_KEY, STAGING_TABLE, live, stage_all
 from loanloom.operators.incremental import newer_than
 from loanloom.operators.schema_change import SchemaPolicy
 from loanloom.operators.sizing import spread_if_unsplittable
 from loanloom.plans.audit import FULL, INCREMENTAL, TableLoad, logged, unchanged
-from loanloom.schemas import STAGED_COLUMNS
 from loanloom.session import in_parallel
 from loanloom.sources.feeds import Sources
-from loanloom.storage.table import Table
+from loanloom.storage.table import SETTLED_IF, Table
 from loanloom.storage.warehouse import Warehouse
 
 DIMENSION_TABLES = tuple(dimension.table for dimension in DIMENSIONS)
 STAR_TABLES = (*DIMENSION_TABLES, FACT_LOAN)
 ALL_TABLES = (STAGING_TABLE, *DIMENSION_TABLES, FACT_BASE, FACT_LOAN)
 
+# Table properties that keep closed loans, which rarely change, out of the folders that each load rewrites.
+CLOSED_LOANS_APART = {SETTLED_IF: f"NOT {is_open()}"}
+_CLOSED_STATUS_KEYS = ", ".join(surrogate_key(text(status)) for status in CLOSED_STATUSES)
+_FACT_PROPERTIES = {"description": FACT_LOAN_DESCRIPTION, SETTLED_IF: f"{LOANSTATUS.key} IN ({_CLOSED_STATUS_KEYS})"}
+
 
 def stored_table(warehouse: Warehouse, name: str) -> Table:
     """One of ``ALL_TABLES``, in its namespace."""
@@ -56,14 +64,15 @@ class Load:
     load_time: datetime
     is_full: bool
     schema_policy: SchemaPolicy = SchemaPolicy.IGNORE
-    staged_columns: Sequence[str] = STAGED_COLUMNS
 
     def in_order(self, sources: Sources, tables: Sequence[str]) -> list[TableLoad]:
         """Staging first, then the dimensions and base facts side by side, then the loan facts that need them all."""
-        from_staging = {dimension.table: partial(self.dimension, dimension) for dimension in DIMENSIONS}
-        from_staging[FACT_BASE] = self.fact_base
-        loads = [self.staging(sources)]
-        loads += in_parallel(self.warehouse.spark, (step for name, step in from_staging.items() if name in tables))
+        loads, staged = [self.staging(sources)], self.warehouse.staging(STAGING_TABLE).read()
+        dimensions = [dimension for dimension in DIMENSIONS if dimension.table in tables]
+        large = [partial(self.dimension, dimension, staged) for dimension in dimensions if dimension.attributes]
+        large += [self.fact_base] if FACT_BASE in tables else []
+        labels = partial(self.label_dimensions, [each for each in dimensions if not each.attributes], staged)
+        loads += chain(*in_parallel(staged.sparkSession, [partial(in_parallel, staged.sparkSession, large), labels]))
         if FACT_LOAN in tables:
             loads.append(self.fact_loan())
         return loads
@@ -75,8 +84,7 @@ class Load:
         def newer_rows(mark: datetime | None) -> DataFrame:
             return newer_than(stage_all(sources), mark)
 
-        table = self.warehouse.staging(STAGING_TABLE)
-        return self._load_loans(table, all_rows, newer_rows, lambda staged: staged.selectExpr(*self.staged_columns))
+        return self._load_loans(self.warehouse.staging(STAGING_TABLE), all_rows, newer_rows)
 
     def fact_base(self) -> TableLoad:
         staging, table = self.warehouse.staging(STAGING_TABLE), self.warehouse.mart(FACT_BASE)
@@ -85,21 +93,29 @@ class Load:
     def fact_loan(self) -> TableLoad:
         base, facts = self.warehouse.mart(FACT_BASE), self.warehouse.mart(FACT_LOAN)
         build = partial(loan_facts, dimensions=stored_dimensions(self.warehouse))
-        return self._load_loans(facts, base.read, base.read_newer_than, build, {"description": FACT_LOAN_DESCRIPTION})
+        return self._load_loans(facts, base.read, base.read_newer_than, build, _FACT_PROPERTIES)
+
+    def label_dimensions(self, dimensions: Sequence[Dimension], staged: DataFrame) -> list[TableLoad]:
+        """Load dimensions without attributes from one shared pass over staging."""
+        summaries = label_summaries(staged, dimensions) if dimensions else {}
+        steps = (partial(self.dimension, dimension, summaries[dimension.table]) for dimension in dimensions)
+        return in_parallel(staged.sparkSession, steps)
 
-    def dimension(self, dimension: Dimension) -> TableLoad:
-        staging, table = self.warehouse.staging(STAGING_TABLE), self.warehouse.mart(dimension.table)
+    def dimension(self, dimension: Dimension, staged: DataFrame) -> TableLoad:
+        table = self.warehouse.mart(dimension.table)
         stored = table.version()
-        origin = [staging.version().number, self.load_time.isoformat()]
+        origin = [self.warehouse.staging(STAGING_TABLE).version().number, self.load_time.isoformat()]
         properties = {**description_of(dimension), "loaded_from": origin}
         if self.is_full or not stored.number:
-            return logged(table.name, FULL, table.replace(dimension.rows(staging.read(), self.load_time), properties))
+            return logged(table.name, FULL, table.replace(dimension.rows(staged, self.load_time), properties))
         # Applying one load twice would close and reopen the keys with conflicting rows a second time.
         if stored.properties.get("loaded_from") == origin:
             return unchanged(table)
-        changes = dimension.changes(table.read(stored), staging.read(), self.load_time)
-        batch, reopened = changes.drop("change_type"), changes.where("change_type = 'reopened'")
-        change = table.upsert(batch, [dimension.key], properties, replaced_keys=reopened, policy=self.schema_policy)
+        changes, reopened = dimension.changes(table.read(stored), staged, self.load_time)
+        batch, policy = changes.drop("change_type"), self.schema_policy
+        if reopened is None:
+            return logged(table.name, INCREMENTAL, table.append(batch, properties, policy))
+        change = table.upsert(batch, [dimension.key], properties, replaced_keys=reopened, policy=policy)
         return logged(table.name, INCREMENTAL, change)
 
     def _load_loans(
@@ -108,7 +124,7 @@ class Load:
         read_all: Callable[[], DataFrame],
         read_newer_than: Callable[[datetime | None], DataFrame],
         build: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        properties: dict | None = None,
+        properties: Mapping[str, str] = CLOSED_LOANS_APART,
     ) -> TableLoad:
         """Rebuild a table of loans, or replace by loan id with the rows above the table's own high-water mark."""
         stored = table.version()

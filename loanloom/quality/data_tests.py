@@ -47,6 +47,10 @@ class Outcome(NamedTuple):
     failures: int
     passed: bool
 
+    @property
+    def full_name(self) -> str:
+        return f"{self.table_name}.{self.column_name}.{self.test_name}"
+
     def __str__(self) -> str:
         return f"{self.test_name}({self.table_name}.{self.column_name}): {self.failures} failures"
 

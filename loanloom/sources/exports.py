@@ -1,13 +1,15 @@
 """A folder of Parquet exports: numbered extracts of both feeds, row changes, and service responses."""
 
 from collections.abc import Iterable
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.schemas import CHANGES_SCHEMA, RESPONSES_SCHEMA
-from loanloom.sources.feeds import FEEDS, Feed, Sources
+from loanloom.session import in_parallel
+from loanloom.sources.feeds import FEEDS, Feed, Sources, read_feed
 
 
 def extract_table_name(feed: Feed, number: int) -> str:
@@ -31,12 +33,13 @@ class Exports:
         return reader.parquet(self.path(name))
 
     def feed(self, feed: Feed, number: int) -> DataFrame:
-        """One feed's rows in an extract, in the feed's declared layout."""
-        return self.table(extract_table_name(feed, number), feed.schema)
+        """One feed's rows in an extract, in the feed's declared layout. Files that lack a column are refused."""
+        return read_feed(self._spark, feed, self.path(extract_table_name(feed, number)))
 
     def extract(self, number: int) -> Sources:
         """A whole copy of all feeds, in their declared layouts."""
-        return {name: self.feed(feed, number) for name, feed in FEEDS.items()}
+        reads = (partial(self.feed, feed, number) for feed in FEEDS.values())
+        return dict(zip(FEEDS, in_parallel(self._spark, reads)))
 
     def extract_as_delivered(self, number: int) -> Sources:
         """The same in the files' own layouts, so that a load can land new columns and notice missing ones."""

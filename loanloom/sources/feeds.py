@@ -1,13 +1,13 @@
 """The registry of loan feeds: what each is called, where it lands and how it writes dates."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanloom.functions.parsing import parse_date, parse_swapped_date
-from loanloom.schemas import API_SCHEMA, DATE_COLUMNS, SQLSERVER_SCHEMA
+from loanloom.schemas import API_SCHEMA, DATE_COLUMNS, RAW_COLUMNS, SQLSERVER_SCHEMA
 
 # Raw rows by feed name: the input of every load.
 Sources = Mapping[str, DataFrame]
@@ -52,8 +52,42 @@ API = Feed(
 FEEDS = {feed.name: feed for feed in (SQLSERVER, API)}
 
 
+class BrokenExtractError(ValueError):
+    """A ``feed`` didn't arrive, or arrived with ``missing_columns``."""
+
+    def __init__(self, feed: Feed, missing_columns: Sequence[str] = ()):
+        problem = f"lacks the columns {', '.join(missing_columns)}" if missing_columns else "is missing"
+        super().__init__(f"feed {feed.name} {problem}")
+        self.feed, self.missing_columns = feed.name, tuple(missing_columns)
+
+
 def feeds_of(sources: Sources) -> list[tuple[Feed, DataFrame]]:
     """Pair each source with its feed, refusing unknown names."""
     if not sources or sources.keys() - FEEDS.keys():
         raise ValueError(f"sources must be named among {sorted(FEEDS)}, got {sorted(sources)}")
     return [(FEEDS[name], rows) for name, rows in sources.items()]
+
+
+def check_layout(raw: DataFrame, feed: Feed) -> None:
+    """Raise ``BrokenExtractError`` unless the rows have all of ``RAW_COLUMNS``."""
+    missing = [column for column in RAW_COLUMNS if column not in raw.columns]
+    if missing:
+        raise BrokenExtractError(feed, missing)
+
+
+def check_extract(sources: Sources) -> None:
+    """Raise ``BrokenExtractError`` unless every feed is there, with all its columns."""
+    for feed, raw in feeds_of(sources):
+        check_layout(raw, feed)
+    for name, feed in FEEDS.items():
+        if name not in sources:
+            raise BrokenExtractError(feed)
+
+
+def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
+    """A feed's Parquet files in its declared layout.
+
+    That layout would fill a missing column with nulls, so the files' own columns are checked first.
+    """
+    check_layout(spark.read.parquet(path), feed)
+    return spark.read.schema(feed.schema).parquet(path)

@@ -5,10 +5,10 @@ from datetime import UTC, datetime
 
 import pytest
 
-from loanloom.jobs.inputs import LOAD_TIMES
+from loanloom.jobs.inputs import LOAD_TIMES, loaded_warehouse
 from loanloom.jobs.loads import audit_log_append
 from loanloom.jobs.plain_sql import with_shared_relations
-from loanloom.models.staging import STAGING_TABLE, MissingColumnsError
+from loanloom.models.staging import STAGING_TABLE
 from loanloom.plans.audit import AUDIT_TABLE, TableLoad, append_to_trail, import_trail
 from loanloom.plans.drill import run_until_writing
 from loanloom.plans.elt import load_tables, run_elt
@@ -17,6 +17,7 @@ from loanloom.plans.tables import ALL_TABLES, STAR_TABLES, stored_table
 from loanloom.quality.data_tests import DataTestError
 from loanloom.quality.readability import UnreadableValueError
 from loanloom.sources.exports import Exports
+from loanloom.sources.feeds import BrokenExtractError
 from tests.support.compare import assert_matches_sql, assert_rows, duckdb_over, records
 from tests.support.loans import database_loan, service_loan, sources_of
 
@@ -75,8 +76,10 @@ def test_a_table_that_joins_later_is_built_in_full(warehouse):
 
 def test_bad_arguments_are_refused_before_anything_is_written(warehouse):
     sources = sources_of(warehouse.spark, [database_loan(1)])
-    with pytest.raises(MissingColumnsError, match="feed api lacks the columns dti"):
+    with pytest.raises(BrokenExtractError, match="feed api lacks the columns dti"):
         run_elt(warehouse, {**sources, "api": sources["api"].drop("dti")}, LOAD_TIMES[1])
+    with pytest.raises(BrokenExtractError, match="feed api is missing"):
+        run_elt(warehouse, {"sqlserver": sources["sqlserver"]}, LOAD_TIMES[1], "full")
     with pytest.raises(ValueError, match="named among"):
         run_elt(warehouse, {"fax": sources["api"]}, LOAD_TIMES[1])
     with pytest.raises(ValueError, match="time zone"):
@@ -86,6 +89,21 @@ def test_bad_arguments_are_refused_before_anything_is_written(warehouse):
     assert warehouse.files.names_in("") == []
 
 
+def test_exported_files_that_lack_a_column_are_refused_instead_of_read_as_null(spark, tmp_path):
+    sources = sources_of(spark, [database_loan(1)], [service_loan(2)])
+    sources["sqlserver"].write.parquet(str(tmp_path / "sqlsrv_loans_1.parquet"))
+    sources["api"].drop("is_deleted").write.parquet(str(tmp_path / "api_loans_1.parquet"))
+    with pytest.raises(BrokenExtractError, match="feed api lacks the columns is_deleted"):
+        Exports(spark, tmp_path).extract(1)
+
+
+def test_a_warehouse_that_loaded_one_dimension_takes_the_whole_job(spark, odd_exports):
+    warehouse = loaded_warehouse(spark, odd_exports, "dim_term", [1])
+    run_elt(warehouse, Exports(spark, odd_exports).extract(2), LOAD_TIMES[2])
+    expected = with_shared_relations("FROM offered_base_2")
+    assert_matches_sql(warehouse.mart("fact_base").read(), duckdb_over(odd_exports), expected)
+
+
 def test_unreadable_values_can_stop_a_run_before_staging(warehouse):
     sources = sources_of(warehouse.spark, [database_loan(1, dti="12.5%")])
     with pytest.raises(UnreadableValueError, match="dti"):

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from datetime import datetime
+from fractions import Fraction
 from itertools import groupby, pairwise
 
 import pytest
@@ -11,10 +12,11 @@ from loanloom.operators import markov, scd2
 from loanloom.operators.components import component_roots
 from loanloom.operators.diff import differing_keys
 from loanloom.operators.history import as_of_join, validity_periods
-from loanloom.operators.incremental import MARK_FLOOR, high_water_mark, newer_than, upsert
+from loanloom.operators.incremental import MARK_FLOOR, high_water_mark, newer_than, upsert, with_keys, without_keys
 from loanloom.operators.joins import many_to_many_join, spread_join
 from loanloom.operators.ordering import with_row_number
 from loanloom.operators.rows import COPIES_PER_CHUNK, greatest_per_key, repeat_in_place, repeat_spread
+from loanloom.scratch import measured
 from loanloom.session import local_frame
 from tests.support.compare import assert_rows
 from tests.support.loans import day
@@ -50,6 +52,15 @@ def test_join_with_hot_keys_on_both_sides_finds_each_pair_once(spark_at_scale):
     assert_rows(many_to_many_join(*sides, ["k"]), expected)
 
 
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_sieving_by_keys_of_a_wider_type_loses_and_doubles_no_row(spark_at_scale, null_safe):
+    rows, keys = [(key, number) for number, key in enumerate(hot_keys(80))], [0, 3, 3, 99, None]
+    sides = local_frame(spark_at_scale, rows, "k int, n int"), local_frame(spark_at_scale, zip(keys), "k long")
+    matching = [row for row in rows if row[0] in keys and (null_safe or row[0] is not None)]
+    assert_rows(with_keys(*sides, ["k"], null_safe), matching)
+    assert_rows(without_keys(*sides, ["k"], null_safe), set(rows) - set(matching))
+
+
 def test_joins_that_salting_would_falsify_are_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
@@ -143,7 +154,7 @@ def test_change_set_equals_comparing_every_pair(either_spark):
         return scd2.opened(local_frame(either_spark, rows, "k string, a string, b string"), time)
 
     stored = opened(current, then).union(scd2.closed(opened([("1", "x", "y")], then), then))
-    assert_rows(scd2.change_set(stored, opened([*source, *source], now), "k", ["a", "b"], now), expected)
+    assert_rows(scd2.change_set(stored, opened([*source, *source], now), "k", ["a", "b"], now).rows, expected)
 
 
 def test_components_follow_long_chains_and_hubs(spark):
@@ -153,9 +164,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     assert_rows(component_roots(local_frame(spark, links, "a long, b long")), expected)
 
 
-@pytest.mark.parametrize("most_steps", [markov.MOST_STEPS_SOLVED_DIRECTLY, 0], ids=["solved", "iterated"])
-def test_chance_of_reaching_ignores_traps_and_staying_put(spark, monkeypatch, most_steps):
-    monkeypatch.setattr(markov, "MOST_STEPS_SOLVED_DIRECTLY", most_steps)
+def test_chance_of_reaching_ignores_traps_and_staying_put(spark):
     steps = [
         ("a", "a", 10**9), ("a", "b", 1), ("a", "paid", 99), ("b", "a", 1), ("b", "lost", 49), ("b", "trap", 50),
         ("trap", "loop", 1), ("loop", "trap", 1), ("lost", "paid", 5),
@@ -164,3 +173,16 @@ def test_chance_of_reaching_ignores_traps_and_staying_put(spark, monkeypatch, mo
     chain = local_frame(spark, steps, "origin string, destination string, weight long")
     chances = markov.chance_of_reaching(chain, "lost")
     assert_rows(chances, [("a", 0.01 * from_b), ("b", from_b), ("lost", 1.0)])
+
+
+@pytest.mark.parametrize("ring", ["ab", "abc"])
+def test_a_chain_that_settles_very_slowly_takes_few_rounds(spark, monkeypatch, ring):
+    weight, rounds = 1_000_000, []
+    monkeypatch.setattr(markov, "measured", lambda *arguments: rounds.append(1) or measured(*arguments))
+    steps = [*((*pair, weight) for pair in pairwise(ring + "a")), ("a", "lost", 1), ("b", "paid", 1)]
+    chain = local_frame(spark, steps, "origin string, destination string, weight long")
+    goes_on = Fraction(weight, weight + 1)
+    from_a = float((1 - goes_on) / (1 - goes_on**2))
+    exact = {"a": from_a, "b": from_a * goes_on, "c": from_a, "lost": 1.0}
+    assert_rows(markov.chance_of_reaching(chain, "lost"), [(state, exact[state]) for state in [*ring, "lost"]])
+    assert len(rounds) <= 30
