@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from loanloom.quality.readability import UnreadableValueError
+from loanloom.scratch import materialized
 from loanloom.session import in_parallel
 from loanloom.sources.database import DatabaseTable, read_loan_table
 from loanloom.sources.feeds import API, SQLSERVER, Feed, Sources, feeds_of
-from loanloom.sources.responses import loan_records, rejected_responses
+from loanloom.sources.responses import loan_records, parse_responses, rejected_responses
 from loanloom.storage.warehouse import RAW, Warehouse
 
 REJECTED_RESPONSES = "api_rejected_responses"
@@ -42,13 +43,14 @@ def accept_responses(warehouse: Warehouse, responses: DataFrame, refuse_unreadab
     With ``refuse_unreadable``, a broken response raises ``UnreadableValueError`` once it has been set aside.
     """
     warehouse.create_namespaces(RAW)
-    rejected = warehouse.raw(REJECTED_RESPONSES).replace(rejected_responses(responses)).row_count
+    parsed = materialized(parse_responses(responses))
+    rejected = warehouse.raw(REJECTED_RESPONSES).replace(rejected_responses(parsed)).row_count
     if rejected:
         problem = f"{rejected} responses are not JSON arrays; they are kept in {RAW}.{REJECTED_RESPONSES}"
         if refuse_unreadable:
             raise UnreadableValueError(problem)
         logger.warning(problem)
-    return loan_records(responses)
+    return loan_records(parsed)
 
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from loanloom.operators.sizing import spread_if_unsplittable
 from loanloom.schemas import RAW_COLUMNS
 
 EXTRA_FIELDS = "extra_fields"
+_ORIGIN = ("response_id", "record_no", "fetched_at", "is_rejected", "body")
 _ELEMENTS = json_text.array_elements("body")
 # JSON compresses so well that even this little of a file is worth a task of its own.
 _BYTES_PER_TASK = 2**17
@@ -24,20 +25,19 @@ def read_response_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def rejected_responses(responses: DataFrame) -> DataFrame:
-    """The responses, whole, whose body is null, cut off, or anything but one JSON array."""
-    return spread_if_unsplittable(responses, _BYTES_PER_TASK).where(f"{_ELEMENTS} IS NULL")
-
-
 def _record_members(responses: DataFrame) -> DataFrame:
-    """One row per record, with its tagged ``names`` and ``values`` last first: of a repeated name the last counts."""
-    kept = ("response_id", "record_no", "fetched_at")
+    """One row per record, with its tagged ``names`` and ``values`` last first: of a repeated name the last counts.
+
+    A response that ``is_rejected`` gives one row, too, and only that one keeps the ``body``.
+    """
     return (
         spread_if_unsplittable(responses, _BYTES_PER_TASK)
-        .selectExpr("response_id", "fetched_at", f"posexplode({_ELEMENTS}) AS (position, element)")
-        .where(json_text.is_object("element"))
+        .selectExpr("response_id", "fetched_at", "body", f"{_ELEMENTS} AS elements")
+        .selectExpr("* EXCEPT (body)", "elements IS NULL AS is_rejected", "if(elements IS NULL, body, NULL) AS body")
+        .selectExpr("* EXCEPT (elements)", "posexplode_outer(elements) AS (position, element)")
+        .where(f"is_rejected OR {json_text.is_object('element')}")
         .selectExpr("*", "position + 1 AS record_no", f"{json_text.object_members('element')} AS members")
-        .selectExpr(*kept, "reverse(map_keys(members)) AS names", "reverse(map_values(members)) AS values")
+        .selectExpr(*_ORIGIN, "reverse(map_keys(members)) AS names", "reverse(map_values(members)) AS values")
     )
 
 
@@ -45,12 +45,8 @@ def _member(tagged_name: str) -> str:
     return f"get(values, int(array_position(names, {tagged_name})) - 1)"
 
 
-def loan_records(responses: DataFrame) -> DataFrame:
-    """One raw loan row per record, numbered by its position in the response.
-
-    The known fields become text columns, null where a value is missing, null or nested. All other fields are kept
-    in the map ``extra_fields``, so a new field is never lost and never changes the table's layout.
-    """
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """The ``loan_records`` and the ``rejected_responses`` together, from a single reading of each body."""
     known = [json_text.tagged_name(column) for column in RAW_COLUMNS]
     unknown = f"array_except(reverse(names), array({text_list(known)}))"
     extra_members = f"map_from_entries(transform({unknown}, name -> struct(substr(name, 2), {_member('name')})))"
@@ -60,14 +56,26 @@ def loan_records(responses: DataFrame) -> DataFrame:
         f"{extra_members} AS {EXTRA_FIELDS}",
     )
     return picked.selectExpr(
-        "response_id",
-        "record_no",
-        "fetched_at",
+        *_ORIGIN,
         *(f"{json_text.scalar_text(column)} AS {column}" for column in RAW_COLUMNS),
         f"transform_values({EXTRA_FIELDS}, (name, value) -> {json_text.value_text('value')}) AS {EXTRA_FIELDS}",
     )
 
 
+def loan_records(parsed: DataFrame) -> DataFrame:
+    """One raw loan row per record, numbered by its position in the response.
+
+    The known fields become text columns, null where a value is missing, null or nested. All other fields are kept
+    in the map ``extra_fields``, so a new field is never lost and never changes the table's layout.
+    """
+    return parsed.where("NOT is_rejected").drop("is_rejected", "body")
+
+
+def rejected_responses(parsed: DataFrame) -> DataFrame:
+    """The responses, whole, whose body is null, cut off, or anything but one JSON array."""
+    return parsed.where("is_rejected").select("response_id", "fetched_at", "body")
+
+
 def observed_fields(responses: DataFrame) -> DataFrame:
     """Each field name and JSON type that the records really hold, how often, and when it was first and last seen."""
     entry = f"struct(substr(name, 2) AS field_name, {_member('name')} AS value)"

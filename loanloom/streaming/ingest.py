@@ -1,15 +1,13 @@
 """Streams that stage raw input as it arrives."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.keys import FINGERPRINT, row_fingerprint
 from loanloom.models.staging import stage, stage_all
-from loanloom.session import in_parallel
+from loanloom.operators.incremental import narrowed
 from loanloom.sources.feeds import API, SQLSERVER
-from loanloom.sources.responses import loan_records, rejected_responses
+from loanloom.sources.responses import loan_records, parse_responses, rejected_responses
 from loanloom.storage.warehouse import Warehouse
 from loanloom.streaming.runner import Batch, start
 
@@ -23,12 +21,10 @@ def stage_responses(warehouse: Warehouse, responses: DataFrame, every: str | Non
     records, quarantine = warehouse.staging(API_RECORDS), warehouse.staging(QUARANTINED_RESPONSES)
 
     def handle(batch: Batch) -> None:
-        staged = stage(loan_records(batch.rows), API, keep=["response_id", "record_no", "fetched_at"])
-        rejected = rejected_responses(batch.rows)
-        writes = [partial(batch.append, records, staged), partial(batch.append, quarantine, rejected)]
-        in_parallel(warehouse.spark, writes)
+        batch.append(records, stage(loan_records(batch.rows), API, keep=["response_id", "record_no", "fetched_at"]))
+        batch.append(quarantine, rejected_responses(batch.rows))
 
-    return start(warehouse, API_RECORDS, responses, handle, every)
+    return start(warehouse, API_RECORDS, parse_responses(responses), handle, every)
 
 
 def stage_unseen_versions(
@@ -41,10 +37,11 @@ def stage_unseen_versions(
     versions = warehouse.staging(LOAN_VERSIONS)
 
     def handle(batch: Batch) -> None:
-        rows = batch.rows.selectExpr(*row_fingerprint(batch.rows.columns), "*").dropDuplicates(list(FINGERPRINT))
+        rows = batch.rows.dropDuplicates(list(FINGERPRINT))
         if versions.exists():
-            rows = rows.join(versions.read(), list(FINGERPRINT), "left_anti")
+            seen = narrowed(versions.read().select(*FINGERPRINT), batch.rows, FINGERPRINT)
+            rows = rows.join(seen, list(FINGERPRINT), "left_anti")
         batch.append(versions, rows)
 
     staged = stage_all({SQLSERVER.name: database_rows, API.name: service_rows})
-    return start(warehouse, LOAN_VERSIONS, staged, handle, every)
+    return start(warehouse, LOAN_VERSIONS, staged.selectExpr(*row_fingerprint(staged.columns), "*"), handle, every)

@@ -13,7 +13,7 @@ from loanloom.plans.landing import REJECTED_RESPONSES, accept_responses, land_re
 from loanloom.quality.readability import UnreadableValueError
 from loanloom.schemas import RAW_COLUMNS, RESPONSES_SCHEMA, STAGED_COLUMNS
 from loanloom.session import local_frame
-from loanloom.sources.responses import loan_records, read_response_files, rejected_responses
+from loanloom.sources.responses import loan_records, parse_responses, read_response_files, rejected_responses
 from loanloom.sources.service import fetch_responses
 from tests.support.compare import assert_matches_sql, assert_rows, duckdb_over, records
 from tests.support.odd_exports import damaged
@@ -124,15 +124,16 @@ def test_randomly_damaged_bodies_are_read_as_python_reads_them(spark):
         for position, element in enumerate(elements_of(body) or [], start=1)
         if isinstance(element, dict)
     ]
-    assert_rows(loan_records(responses).select("response_id", "record_no", *RAW_COLUMNS), expected)
+    parsed = parse_responses(responses)
+    assert_rows(loan_records(parsed).select("response_id", "record_no", *RAW_COLUMNS), expected)
     rejected = [[body] for _, body in bodies if elements_of(body) is None]
-    assert_rows(rejected_responses(responses).select("body"), rejected)
+    assert_rows(rejected_responses(parsed).select("body"), rejected)
 
 
 def test_very_long_values_are_read_whole(spark):
     title = 'a "quoted" \\ 1.5 \n' * 50_000
     responses = local_frame(spark, [(1, None, json.dumps([{"emp_title": title}]))], RESPONSES_SCHEMA)
-    assert loan_records(responses).first().emp_title == title
+    assert loan_records(parse_responses(responses)).first().emp_title == title
 
 
 def test_responses_come_from_files_or_urls(spark, tmp_path):
@@ -141,7 +142,7 @@ def test_responses_come_from_files_or_urls(spark, tmp_path):
         page.write_text(body, encoding="utf-8")
     for responses in (read_response_files(spark, tmp_path), fetch_responses(spark, [page.as_uri() for page in pages])):
         assert responses.dtypes == local_frame(spark, [], RESPONSES_SCHEMA).dtypes
-        assert_rows(loan_records(responses).select("id", "purpose"), [("1", "café"), ("2", None)])
+        assert_rows(loan_records(parse_responses(responses)).select("id", "purpose"), [("1", "café"), ("2", None)])
 
 
 def test_a_page_that_cannot_be_fetched_fails_the_extract(spark, tmp_path):
