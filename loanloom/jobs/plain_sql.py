@@ -65,7 +65,8 @@ def _relations() -> Iterator[tuple[str, str]]:
     yield "newest_in_service", _shared("newest_rows", rows="service_3")
     for name in ("staged_extracts", "stored_labels", "primary_keys", "fact_keys", "table_loads", "status_moves"):
         yield name, _shared(name)
-    yield "customer_periods", _shared("customer_periods")
+    for name in ("customer_periods", "stored_keys"):
+        yield name, _shared(name)
     for name, columns in (("customers", _CUSTOMER), ("grades", _GRADE)):
         sides = {"stored": f"stored_{name}_2", "offered": f"offered_{name}_2", "time": "TIMESTAMP '2024-02-02'"}
         yield f"rerun_{name}", _shared("dimension_changes", **sides, **columns)

@@ -8,7 +8,9 @@ SELECT
              THEN try_strptime(trim(written), '%m/%d/%Y') END
     )[1] AS "\0",
     last_updated, loan_status, member_id::VARCHAR AS member_id, purpose, sub_grade, term, verification_status,
-    list_transform([replace(COLUMNS('.*_(income|rate|amount)|dti|installment|total_.*'), ',', '')], lambda written:
+    list_transform([
+        replace(COLUMNS('annual_income|dti|installment|int_rate|loan_amount|total_acc|total_payment'), ',', '')
+    ], lambda written:
         CASE WHEN regexp_full_match(written, ' *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *')
               AND isfinite(try_cast(written AS DOUBLE))
              THEN try_cast(written AS DOUBLE) END

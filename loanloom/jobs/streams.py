@@ -1,6 +1,8 @@
 """The streaming jobs, each run over a replay of the exports that stops and resumes it between batches."""
 
+from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,25 +12,55 @@ from loanloom.models.facts import FACT_LOAN
 from loanloom.models.staging import live
 from loanloom.models.star import build_dimensions
 from loanloom.operators.rows import union_all
+from loanloom.plans.audit import FULL, INCREMENTAL
+from loanloom.plans.runs import RunLog
 from loanloom.scratch import scratch_folder
+from loanloom.session import local_frame
 from loanloom.sources.exports import Exports, extract_table_name
 from loanloom.sources.feeds import API, FEEDS, SQLSERVER
 from loanloom.streaming import changes, deliveries, ingest, matches
-from loanloom.streaming.replay import replay
+from loanloom.streaming.replay import replay, replay_in_stored_order
+
+
+def _inbox_at_each_start(spark: SparkSession, folder: str) -> Iterator[str]:
+    """An inbox with notice of the first two extracts, and then the same with notice of the latest as well."""
+    exports, inbox = Exports(spark, folder), scratch_folder(spark, "inbox")
+    for waiting in ([FIRST, SECOND], [LATEST]):
+        for number, feed in product(waiting, FEEDS.values()):
+            path = exports.path(extract_table_name(feed, number))
+            deliveries.give_notice(spark, inbox, number, feed, path, LOAD_TIMES[number])
+        yield inbox
 
 
 def stream_elt_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole load for each extract as it is delivered, with a stop after the second; return the loan facts."""
-    warehouse, exports, inbox = new_warehouse(spark), Exports(spark, folder), scratch_folder(spark, "inbox")
-    for waiting in ([FIRST, SECOND], [LATEST]):
-        for number in waiting:
-            for feed in FEEDS.values():
-                path = exports.path(extract_table_name(feed, number))
-                deliveries.give_notice(spark, inbox, number, feed, path, LOAD_TIMES[number])
+    warehouse = new_warehouse(spark)
+    for inbox in _inbox_at_each_start(spark, folder):
         deliveries.load_deliveries(warehouse, inbox).awaitTermination()
     return warehouse.mart(FACT_LOAN).read()
 
 
+def stream_run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the deliveries unattended in two starts; list each run's failed tests and whether its start said so."""
+    warehouse, rows = new_warehouse(spark), []
+    for inbox in _inbox_at_each_start(spark, folder):
+        before, start_failed = RunLog(warehouse).last_finished_number(), False
+        try:
+            deliveries.load_unattended(warehouse, inbox)
+        except deliveries.FailedRunsError:
+            start_failed = True
+        for run in RunLog(warehouse).finished_after(before):
+            kind, outcome = FULL if run.is_full else INCREMENTAL, "failed" if run.failed_tests else "succeeded"
+            names = ",".join(run.failed_tests) or None
+            rows.append((run.number, run.load_time, kind, outcome, names, run.failure_count, start_failed))
+    return local_frame(
+        spark,
+        rows,
+        "run_no int, load_time timestamp_ntz, load_type string, outcome string, failed_test_names string,"
+        " failure_count bigint, start_failed boolean",
+    )
+
+
 def stream_stage_new_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all extracts as they stream in, keeping each distinct version of a loan record only once."""
     warehouse, exports = new_warehouse(spark), Exports(spark, folder)
@@ -85,5 +117,5 @@ def stream_status_changes(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_cutoff(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the high-water mark to the change stream, and return every row with whether it was diverted as late."""
     warehouse = new_warehouse(spark)
-    replay(partial(changes.divert_late_changes, warehouse), Exports(spark, folder).changes())
+    replay_in_stored_order(partial(changes.divert_late_changes, warehouse), Exports(spark, folder).changes())
     return union_all(warehouse.staging(name).read() for name in (changes.TIMELY_CHANGES, changes.LATE_CHANGES))

@@ -28,8 +28,9 @@ FACT_LOAN_COLUMNS = (
     "total_acc", "dti", "issue_date", "last_payment_date", "next_payment_date", "last_updated",
 )
 
-# Dimension rows by table name.
+# Dimension rows by table name, and the same reduced to one row per natural key.
 Dimensions = Mapping[str, DataFrame]
+Lookups = Mapping[str, DataFrame]
 
 
 def base_facts(staged: DataFrame) -> DataFrame:
@@ -59,15 +60,19 @@ def _lookup(dimension: Dimension, rows: DataFrame) -> DataFrame:
     return current.groupBy(*current.columns).agg(*exprs(f"count(*) AS _{dimension.subject}_rows"))
 
 
-def with_dimension_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
+def key_lookups(dimensions: Dimensions) -> Lookups:
+    """What ``with_dimension_keys`` needs of each dimension."""
+    return {dimension.table: _lookup(dimension, dimensions[dimension.table]) for dimension in DIMENSIONS}
+
+
+def with_dimension_keys(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Add the key of each dimension's current row with equal values, or null. No row is multiplied or lost.
 
     ``dimension_rows`` says how many combinations of dimension rows the row matched, at least 1.
     """
     keyed = rows
     for dimension in DIMENSIONS:
-        lookup = _lookup(dimension, dimensions[dimension.table])
-        keyed = spread_join(keyed, lookup, dimension.natural_key, "left", count_on=rows)
+        keyed = spread_join(keyed, lookups[dimension.table], dimension.natural_key, "left", count_on=rows)
     counts = [f"_{dimension.subject}_rows" for dimension in DIMENSIONS if dimension.attributes]
     product = " * ".join(f"coalesce({count}, 1)" for count in counts)
     return keyed.selectExpr("*", f"{product} AS dimension_rows").drop(*counts)
@@ -78,9 +83,9 @@ def loan_facts(base: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     A borrower whose loans disagree on the attributes has several current rows, so those loans multiply.
     """
+    look_for_crowds = partial(_has_crowded_key, dimensions[CUSTOMER.table])
     keyed, is_crowded = in_parallel(
-        base.sparkSession,
-        [partial(with_dimension_keys, live(base), dimensions), partial(_has_crowded_key, dimensions[CUSTOMER.table])],
+        base.sparkSession, [lambda: with_dimension_keys(live(base), key_lookups(dimensions)), look_for_crowds]
     )
     repeat = repeat_spread if is_crowded else repeat_in_place
     return repeat(keyed.selectExpr(*FACT_LOAN_COLUMNS, "dimension_rows"), "dimension_rows")

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.sql import exprs, none_null, timestamp
-from loanloom.models.dimensions import DIMENSION_KEYS
-from loanloom.models.facts import Dimensions, with_dimension_keys
+from loanloom.models.dimensions import CUSTOMER, DIMENSION_KEYS
+from loanloom.models.facts import Dimensions, key_lookups, with_dimension_keys
 from loanloom.models.loans import newest_per_loan
 from loanloom.models.staging import LOAN_KEY, live, stage_changed_layout
 from loanloom.operators.history import run_starts
-from loanloom.operators.incremental import MARK_FLOOR, passes_mark, with_keys
+from loanloom.operators.incremental import MARK_FLOOR, narrowed, passes_mark, with_keys
+from loanloom.plans.tables import CLOSED_LOANS_APART
+from loanloom.scratch import materialized
 from loanloom.sources.feeds import SQLSERVER
 from loanloom.storage.warehouse import Warehouse
 from loanloom.streaming.runner import Batch, start
@@ -34,7 +36,7 @@ def keep_loan_states(warehouse: Warehouse, changes: DataFrame, every: str | None
         rivals = batch.rows
         if states.exists():
             rivals = rivals.unionByName(with_keys(states.read(), batch.rows, LOAN_KEY))
-        batch.upsert(states, newest_per_loan(rivals), LOAN_KEY, replaced_keys=batch.rows)
+        batch.upsert(states, newest_per_loan(rivals), LOAN_KEY, CLOSED_LOANS_APART, replaced_keys=batch.rows)
 
     return start(warehouse, LOAN_STATES, stage_changed_layout(changes, SQLSERVER), handle, every)
 
@@ -73,9 +75,12 @@ def add_dimension_keys(
     table = warehouse.mart(KEYED_CHANGES)
     missing_keys = " + ".join(f"int({key} IS NULL)" for key in DIMENSION_KEYS)
     columns = ["loan_id", "last_updated", "loan_amount", *DIMENSION_KEYS, f"{missing_keys} AS missing_keys"]
+    lookups = key_lookups(dimensions)
+    customers = materialized(lookups[CUSTOMER.table])
 
     def handle(batch: Batch) -> None:
-        batch.append(table, with_dimension_keys(batch.rows, dimensions).selectExpr(*columns))
+        mentioned = {CUSTOMER.table: narrowed(customers, batch.rows, CUSTOMER.natural_key)}
+        batch.append(table, with_dimension_keys(batch.rows, {**lookups, **mentioned}).selectExpr(*columns))
 
     return start(warehouse, KEYED_CHANGES, live(stage_changed_layout(changes, SQLSERVER)), handle, every)
 

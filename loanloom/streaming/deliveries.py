@@ -5,6 +5,7 @@ Deliveries are numbered from 1, and one is complete when every feed has given no
 """
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Row, SparkSession
@@ -12,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.sql import exprs, none_null, text
 from loanloom.plans.elt import run_elt
-from loanloom.plans.runs import RunLog
-from loanloom.sources.feeds import FEEDS, Feed
+from loanloom.plans.runs import Run, RunLog
+from loanloom.sources.feeds import FEEDS, BrokenExtractError, Feed, read_feed
 from loanloom.storage.files import Files
 from loanloom.storage.table import Table
 from loanloom.storage.warehouse import Warehouse
@@ -23,36 +24,71 @@ DELIVERY_NOTICES = "delivery_notices"
 NOTICE_SCHEMA = "delivery int, feed string, path string, load_time timestamp_ntz"
 
 
+class FailedRunsError(RuntimeError):
+    """Data tests failed after some unattended runs. Their tables are loaded all the same."""
+
+    def __init__(self, runs: list[Run]):
+        super().__init__("; ".join(f"run {run.number} failed {', '.join(run.failed_tests)}" for run in runs))
+        self.runs = runs
+
+
 def give_notice(spark: SparkSession, inbox: str, delivery: int, feed: Feed, path: str, load_time: datetime) -> None:
     """Announce that all of a feed's files for a delivery lie at the path."""
     notice = {"delivery": delivery, "feed": feed.name, "path": str(path), "load_time": load_time.isoformat()}
     Files(spark, inbox).publish_json(f"{delivery}-{feed.name}-{uuid.uuid4().hex}.json", notice)
 
 
-def load_deliveries(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
+def load_deliveries(
+    warehouse: Warehouse, inbox: str, every: str | None = None, hand_over: Callable[[], object] = lambda: None
+) -> StreamingQuery:
     """Load each complete delivery once, in the order of their numbers; later ones wait for a missing one.
 
-    Failed data tests don't stop the stream. They are logged, and recorded with the run.
+    Failed data tests don't stop the stream. They are logged, and recorded with the run. A delivery that lacks a column
+    does stop it, before any table is written. It is recorded as refused, and as every delivery is a whole extract,
+    the next start goes on with the one after it.
+
+    Args:
+        hand_over: makes the loaded tables available after each run. It must do no harm if repeated.
     """
-    spark, notices = warehouse.spark, warehouse.raw(DELIVERY_NOTICES)
+    spark, notices, runs = warehouse.spark, warehouse.raw(DELIVERY_NOTICES), RunLog(warehouse)
 
     def handle(batch: Batch) -> None:
+        if not batch.is_due_for(notices) and (last := runs.last()) and last.finished:
+            # The batch is a repeat, so the stream may have stopped between a run and its hand-over.
+            hand_over()
         batch.append(notices, batch.rows)
-        for delivery in _due(notices, RunLog(warehouse).last_loaded_delivery()):
-            sources = {name: spark.read.schema(feed.schema).parquet(delivery[name]) for name, feed in FEEDS.items()}
+        for delivery in _due(notices, max(runs.last_loaded_delivery(), runs.last_refused_delivery())):
+            try:
+                sources = {name: read_feed(spark, feed, delivery[name]) for name, feed in FEEDS.items()}
+            except BrokenExtractError as refusal:
+                runs.refuse(delivery.delivery, str(refusal))
+                raise
             run_elt(warehouse, sources, delivery.load_time, delivery=delivery.delivery)
+            hand_over()
 
     return start(warehouse, DELIVERY_NOTICES, watch_folder(spark, inbox, NOTICE_SCHEMA, "json"), handle, every)
 
 
-def _due(notices: Table, last_loaded: int) -> list[Row]:
-    """The complete deliveries that follow the last loaded one without a gap, each with a path per feed."""
+def load_unattended(
+    warehouse: Warehouse, inbox: str, every: str | None = None, hand_over: Callable[[], object] = lambda: None
+) -> None:
+    """Run ``load_deliveries`` to its end, then raise ``FailedRunsError`` if data tests failed in any of its runs."""
+    runs = RunLog(warehouse)
+    before = runs.last_finished_number()
+    load_deliveries(warehouse, inbox, every, hand_over).awaitTermination()
+    failed = [run for run in runs.finished_after(before) if run.failed_tests]
+    if failed:
+        raise FailedRunsError(failed)
+
+
+def _due(notices: Table, last_done: int) -> list[Row]:
+    """The complete deliveries that follow the last loaded or refused one without a gap, each with a path per feed."""
     paths = (f"max(path) FILTER (WHERE feed = {text(name)}) AS {name}" for name in FEEDS)
     complete = (
         notices.read()
-        .where(f"delivery > {last_loaded}")
+        .where(f"delivery > {last_done}")
         .groupBy("delivery")
         .agg(*exprs("max(load_time) AS load_time", *paths))
         .where(none_null(["load_time", *FEEDS]))
     )
-    return [row for expected, row in enumerate(sorted(complete.collect()), last_loaded + 1) if row.delivery == expected]
+    return [row for expected, row in enumerate(sorted(complete.collect()), last_done + 1) if row.delivery == expected]

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.functions.sql import exprs, name_list, text, timestamp
-from loanloom.models.staging import stage_all
-from loanloom.operators.incremental import MARK_FLOOR
+from loanloom.models.staging import LOAN_KEY, stage_all
+from loanloom.operators.incremental import MARK_FLOOR, narrowed
 from loanloom.operators.joins import many_to_many_join
 from loanloom.operators.rows import repeat_spread
+from loanloom.scratch import materialized
 from loanloom.sources.feeds import API, SQLSERVER
 from loanloom.storage.warehouse import Warehouse
 from loanloom.streaming.runner import Batch, start
@@ -25,14 +26,16 @@ def match_feeds(
 ) -> StreamingQuery:
     """Append to ``FEED_MATCHES`` each database row and service row of one loan within ``MATCH_HOURS`` of each other.
 
-    Every report is kept in ``FEED_REPORTS``, since its partner may come at any time.
+    Every report is kept in ``FEED_REPORTS``, since its partner may come at any time. A batch scans that table once,
+    and goes on with the reports of its own loans.
     """
     reports, matches = warehouse.staging(FEED_REPORTS), warehouse.mart(FEED_MATCHES)
 
     def handle(batch: Batch) -> None:
         counted = batch.rows.groupBy(*batch.rows.columns).agg(*exprs("count(*) AS copies"))
         batch.append(reports, counted.selectExpr("*", f"{batch.number}L AS batch_no"))
-        batch.append(matches, _pairs_completed_by(batch.number, reports.read()))
+        related = materialized(narrowed(reports.read(), batch.rows, LOAN_KEY))
+        batch.append(matches, _pairs_completed_by(batch.number, related))
 
     stream = (
         stage_all({SQLSERVER.name: database_rows, API.name: service_rows})

@@ -1,11 +1,12 @@
 """Replaying stored rows through a streaming job, to backfill its tables or to rehearse it on real data."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.operators.ordering import with_row_number
 from loanloom.scratch import scratch_folder
 from loanloom.session import in_parallel
 from loanloom.storage.files import Files
@@ -13,17 +14,32 @@ from loanloom.streaming.runner import watch_folder
 
 PORTIONS = 3
 
+# Gets one stream per table, and must end when it has caught up. It is called again for every portion, so each one
+# after the first is processed by a job that resumes from its checkpoint.
+StartJob = Callable[..., StreamingQuery]
 
-def replay(start_job: Callable[..., StreamingQuery], *tables: DataFrame, portions: int = PORTIONS) -> None:
-    """Let the tables arrive, unchanged and in their stored order, in about equal portions.
 
-    ``start_job`` gets one stream per table and must end when it has caught up. It is called again for every
-    portion, so each one after the first is processed by a job that resumes from its checkpoint.
+def replay(start_job: StartJob, *tables: DataFrame, portions: int = PORTIONS) -> None:
+    """Let the tables arrive unchanged in about equal portions, for a job whose result doesn't depend on the order."""
+    portion = f"monotonically_increasing_id() % {portions} AS portion"
+    _deliver(start_job, [rows.selectExpr("*", portion) for rows in tables], portions)
+
+
+def replay_in_stored_order(start_job: StartJob, files: DataFrame, portions: int = PORTIONS) -> None:
+    """Let rows read straight from Parquet arrive in equal portions, by file name and then by position in the file.
+
+    The portions are the same however the rows are divided into files, and however Spark splits those.
     """
+    placed = files.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _row")
+    numbered = with_row_number(placed, ["_file", "_row"], "_number")
+    portion = f"(_number - 1) * {portions} div {max(files.count(), 1)} AS portion"
+    _deliver(start_job, [numbered.selectExpr("* EXCEPT (_number, _file, _row)", portion)], portions)
+
+
+def _deliver(start_job: StartJob, tables: Sequence[DataFrame], portions: int) -> None:
     spark = tables[0].sparkSession
     inboxes = [Files(spark, scratch_folder(spark, "replay")) for _ in tables]
-    in_parallel(spark, (partial(_hold_back, rows, inbox, portions) for rows, inbox in zip(tables, inboxes)))
-    streams = [watch_folder(spark, inbox.locate("arrived"), rows.schema) for rows, inbox in zip(tables, inboxes)]
+    streams = in_parallel(spark, (partial(_hold_back, rows, inbox) for rows, inbox in zip(tables, inboxes)))
     for portion in range(portions):
         for inbox in inboxes:
             if inbox.exists(f"held/portion={portion}"):
@@ -31,15 +47,11 @@ def replay(start_job: Callable[..., StreamingQuery], *tables: DataFrame, portion
         start_job(*streams).awaitTermination()
 
 
-def _hold_back(rows: DataFrame, inbox: Files, portions: int) -> None:
-    """Write the rows, in one pass and without a shuffle, to one folder per portion."""
-    inbox.make_folder("arrived")
-    placed = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
-    shares = ", ".join(str(number / portions) for number in range(1, portions + 1))
-    last_places = placed.selectExpr(f"approx_percentile(_place, array({shares}), 1000)").first()[0]
-    if last_places is None:
-        rows.write.parquet(inbox.locate("held/portion=0"))
-        return
-    portion = " + ".join(["0", *(f"int(_place > {place})" for place in last_places[:-1])])
-    portioned = placed.selectExpr("* EXCEPT (_place)", f"{portion} AS portion")
+def _hold_back(portioned: DataFrame, inbox: Files) -> DataFrame:
+    """Write the rows to one folder per portion, and return the stream in which they will arrive."""
+    rows = portioned.drop("portion")
     portioned.write.parquet(inbox.locate("held"), partitionBy="portion")
+    if not inbox.exists("held/portion=0"):
+        rows.limit(0).write.parquet(inbox.locate("held/portion=0"))
+    inbox.make_folder("arrived")
+    return watch_folder(rows.sparkSession, inbox.locate("arrived"), rows.schema)

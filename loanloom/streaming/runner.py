@@ -1,6 +1,6 @@
 """Starting streams, and writing their micro-batches to tables exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +36,12 @@ class Batch:
             table.append(rows, {_LAST_BATCH: self.number})
             table.compact(COMPACT_AT_PARTS)
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], **options) -> None:
+    def upsert(
+        self, table: Table, rows: DataFrame, key: Sequence[str], properties: Mapping[str, str] | None = None, **options
+    ) -> None:
         """``Table.upsert``, unless the table has had this batch."""
         if self.is_due_for(table):
-            table.upsert(rows, key, {_LAST_BATCH: self.number}, **options)
+            table.upsert(rows, key, {**(properties or {}), _LAST_BATCH: self.number}, **options)
             table.compact(COMPACT_AT_PARTS)
 
 
@@ -64,12 +66,21 @@ def start(
 ) -> StreamingQuery:
     """Start a stream, or resume it from the checkpoint that the warehouse keeps under its name.
 
-    With ``every``, such as '1 minute', it runs until stopped. Otherwise it ends once it has caught up.
+    With ``every``, such as '1 minute', it runs until stopped. Otherwise it ends once it has caught up. Each batch is
+    read from its source once, and ``handle`` can plan joins by its real size.
     """
+
+    def handle_cached(rows: DataFrame, number: int) -> None:
+        try:
+            rows.persist().count()
+            handle(Batch(rows, number))
+        finally:
+            rows.unpersist()
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, number: handle(Batch(rows, number)))
+        .foreachBatch(handle_cached)
         .trigger(**trigger)
         .start(checkpointLocation=warehouse.files.locate(f"_streams/{name}"))
     )

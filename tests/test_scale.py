@@ -9,14 +9,22 @@ from loanloom.jobs import staging
 from loanloom.jobs.inputs import LOAD_TIMES, staged_extract
 from loanloom.models.dimensions import PURPOSE
 from loanloom.models.star import build_star
-from loanloom.operators.incremental import newer_than
-from loanloom.operators.joins import spread_join
+from loanloom.operators import joins
+from loanloom.operators.incremental import narrowed, newer_than, with_keys, without_keys
+from loanloom.operators.joins import many_to_many_join, spread_join
 from loanloom.operators.ordering import in_blocks
 from loanloom.operators.rows import repeat_spread
 from loanloom.operators.sizing import spread_if_unsplittable
+from loanloom.plans.elt import load_tables
+from loanloom.plans.tables import stored_table
 from loanloom.scratch import scratch_folder
+from loanloom.session import REWRITE_WHOLE_UP_TO_ROWS
+from loanloom.sources.exports import Exports
+from loanloom.sources.responses import parse_responses
+from loanloom.storage.warehouse import Warehouse
 from tests.support.compare import assert_rows
-from tests.support.loans import database_loan, staged_loans
+from tests.support.loans import database_loan, sources_of, staged_loans
+from tests.support.shuffles import shuffled_rows
 
 
 @pytest.fixture
@@ -71,6 +79,53 @@ def test_a_hot_join_key_is_split(spark_at_scale, hot_key):
     assert largest_share(spread_join(rows, lookup, ["id"], "left").where("count IS DISTINCT FROM 0")) < 0.45
 
 
+def test_a_hot_key_in_one_input_partition_is_split_under_default_settings(spark_without_broadcasts):
+    spark = spark_without_broadcasts
+    rows = spark.range(0, 1_600_000, 1, 1).selectExpr("if(id > 9, 7, id) AS id", "xxhash64(id) AS value")
+    joined = spread_join(rows, spark.range(100).groupBy("id").count(), ["id"], "left")
+    assert largest_share(joined.where("value IS DISTINCT FROM count")) < 0.45
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcasts"])
+def test_no_task_makes_over_a_third_of_a_hot_keys_pairs(request, session):
+    rows = request.getfixturevalue(session).range(0, 6_000, 1, 1).selectExpr("id div 6000 AS k", "id")
+    assert largest_share(many_to_many_join(rows, rows.toDF("k", "other"), ["k"])) < 1 / 3
+
+
+@pytest.mark.parametrize(("select", "count"), [(with_keys, 500), (without_keys, 19_500), (narrowed, 500)])
+def test_a_batch_of_keys_does_not_shuffle_the_stored_rows(spark_without_broadcasts, select, count):
+    stored, keys = spark_without_broadcasts.range(20_000), spark_without_broadcasts.range(0, 20_000, 40)
+    selected = select(stored, keys, ["id"])
+    assert len(selected.collect()) == count
+    assert shuffled_rows(selected) < 3_000
+
+
+def test_an_upsert_looks_for_hot_keys_once(spark_at_scale, tmp_path, monkeypatch):
+    table, searches, search = Warehouse(spark_at_scale, tmp_path).mart("things"), [], joins._hot_keys
+    table.replace(spark_at_scale.range(100).selectExpr("least(id, 9) AS k"))
+    monkeypatch.setattr(joins, "_hot_keys", lambda *arguments: searches.append(1) or search(*arguments))
+    assert table.upsert(spark_at_scale.range(8, 12).toDF("k"), ["k"]).rows_removed == 92
+    assert len(searches) == 1
+
+
+def test_a_batch_of_open_loans_leaves_the_files_of_closed_loans_alone(spark, tmp_path):
+    large = spark.newSession()
+    large.conf.set(REWRITE_WHOLE_UP_TO_ROWS.name, 0)
+    warehouse = Warehouse(large, tmp_path)
+    loans = [database_loan(1), database_loan(2), database_loan(3, loan_status="Fully Paid")]
+    load_tables(warehouse, sources_of(large, loans), LOAD_TIMES[1], ["fact_loan"])
+    tables = [stored_table(warehouse, name) for name in ("stg_loans_union", "fact_base", "fact_loan")]
+    before = [set(table.read().inputFiles()) for table in tables]
+    load_tables(warehouse, sources_of(large, [database_loan(1, 2)]), LOAD_TIMES[2], ["fact_loan"])
+    for table, files in zip(tables, before):
+        assert_rows(large.read.parquet(*files.intersection(table.read().inputFiles())).select("loan_id"), ["3"])
+        assert table.version().row_count == 3
+
+
+def test_each_response_body_is_parsed_once(spark, sample_exports, plan_of):
+    assert plan_of(parse_responses(Exports(spark, sample_exports).responses())).count("regexp_replace(body") == 1
+
+
 def test_a_hot_keys_history_is_split(spark_at_scale):
     assert largest_share(in_blocks(spark_at_scale.range(5_000).selectExpr("7 AS k", "id"), "k", ["id"])) < 0.3
 

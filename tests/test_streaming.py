@@ -1,6 +1,7 @@
 """The streams under late and repeated rows, and under a crash after every single table write."""
 
 import uuid
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from loanloom.jobs.inputs import LOAD_TIMES
 from loanloom.jobs.plain_sql import with_shared_relations
 from loanloom.jobs.streams import stream_late_cutoff
-from loanloom.models.staging import live
+from loanloom.models.staging import STAGING_TABLE, live
 from loanloom.models.star import build_dimensions
 from loanloom.operators.incremental import MARK_FLOOR
 from loanloom.plans.audit import AUDIT_TABLE
@@ -16,12 +17,14 @@ from loanloom.plans.runs import RunLog
 from loanloom.schemas import API_SCHEMA, CHANGES_SCHEMA, RESPONSES_SCHEMA, SQLSERVER_SCHEMA
 from loanloom.sources.feeds import API, SQLSERVER
 from loanloom.storage.files import Files
+from loanloom.storage.table import Table
 from loanloom.storage.warehouse import Warehouse
 from loanloom.streaming import changes, deliveries, ingest, matches
-from loanloom.streaming.runner import COMPACT_AT_PARTS, Batch, watch_folder
+from loanloom.streaming.runner import COMPACT_AT_PARTS, Batch, start, watch_folder
 from tests.support.compare import assert_matches_sql, assert_rows, duckdb_over
 from tests.support.loans import database_loan, day, service_loan, staged_loans
 from tests.support.odd_exports import write_table
+from tests.support.shuffles import shuffled_rows
 
 
 class CrashingFiles(Files):
@@ -159,6 +162,65 @@ def test_the_cutoff_loses_no_row_and_takes_its_mark_from_earlier_batches(spark,
         mark = max(mark, *(row.last_updated or mark for row in batch))
 
 
+@pytest.mark.parametrize("cuts", [(0, 9), (0, 1, 3, 4, 9)], ids=["one file", "four files"])
+def test_the_cutoff_does_not_depend_on_how_the_changes_are_divided_into_files(spark, tmp_path, cuts):
+    rows = [database_loan(number, updated) for number, updated in enumerate([3, 5, 1, 4, 5, 8, 9, None, 7])]
+    (tmp_path / "sqlsrv_changes.parquet").mkdir()
+    for first, stop in pairwise(cuts):
+        write_table(tmp_path / "sqlsrv_changes.parquet", f"part-{first}", rows[first:stop], CHANGES_SCHEMA)
+    marks = [MARK_FLOOR] * 3 + [day(5)] * 3 + [day(8)] * 3
+    late = [False, False, False, True, True, False, False, True, True]
+    assert_rows(stream_late_cutoff(spark, tmp_path).select("loan_id", "mark", "is_late"), zip("012345678", marks, late))
+
+
+def test_a_batch_is_read_once_however_often_it_is_used(warehouse, tmp_path):
+    reads = warehouse.spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    warehouse.spark.range(5).write.parquet(str(tmp_path / "inbox"))
+    stream = watch_folder(warehouse.spark, tmp_path / "inbox", "id long").mapInArrow(counted, "id long")
+    start(warehouse, "things", stream, lambda batch: [batch.rows.collect() for _ in range(3)]).awaitTermination()
+    assert reads.value == 5
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        changes.keep_loan_states,
+        changes.log_status_changes,
+        changes.add_dimension_keys,
+        ingest.stage_unseen_versions,
+        matches.match_feeds,
+    ],
+)
+def test_a_small_batch_does_not_shuffle_the_stored_state(spark_without_broadcasts, tmp_path, monkeypatch, job):
+    spark, inbox, shuffles, write = spark_without_broadcasts, tmp_path / "inbox", [], Table._write
+    history = [database_loan(n // 2, 1 + n % 2, loan_status=str(n % 2), member_id=n) for n in range(2_000)]
+    inbox.mkdir()
+    arguments = [watch_folder(spark, inbox, SQLSERVER_SCHEMA)]
+    if job is changes.add_dimension_keys:
+        arguments.insert(0, build_dimensions(staged_loans(spark, history), LOAD_TIMES[1]))
+    elif job in (ingest.stage_unseen_versions, matches.match_feeds):
+        arguments.append(watch_folder(spark, inbox, API_SCHEMA, pathGlobFilter="none"))
+
+    def deliver(name, rows):
+        write_table(inbox, name, rows, SQLSERVER_SCHEMA)
+        job(Warehouse(spark, tmp_path / "warehouse"), *arguments).awaitTermination()
+
+    def watched_write(table, rows, *options):
+        shuffles.append(shuffled_rows(rows))
+        return write(table, rows, *options)
+
+    deliver("history", history)
+    monkeypatch.setattr(Table, "_write", watched_write)
+    deliver("news", [database_loan(7, 3)])
+    assert max(shuffles) < 100
+
+
 def test_a_stream_that_lost_its_checkpoint_fails_instead_of_skipping_batches(warehouse):
     rows, table = warehouse.spark.range(1), warehouse.staging("things")
     Batch(rows, 5).append(table, rows)
@@ -191,3 +253,19 @@ def test_deliveries_wait_until_complete_and_are_loaded_once_in_order(warehouse,
     assert last_loaded_after((2, API), (2, SQLSERVER)) == 2
     runs = warehouse.mart(AUDIT_TABLE).read().where("model_name = 'fact_loan'").drop("id", "model_name")
     assert_rows(runs, [("Full", 2, LOAD_TIMES[1]), ("Incremental", 4, LOAD_TIMES[2])])
+
+
+def test_a_delivery_that_lacks_a_column_is_refused_and_the_next_one_is_loaded(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_table(tmp_path, "database", [database_loan(1)], SQLSERVER_SCHEMA)
+    for number, schema in ((1, API_SCHEMA[:-1]), (2, API_SCHEMA)):
+        write_table(tmp_path, f"service{number}", [service_loan(2)], schema)
+        for feed, name in ((SQLSERVER, "database.parquet"), (API, f"service{number}.parquet")):
+            deliveries.give_notice(warehouse.spark, inbox, number, feed, tmp_path / name, LOAD_TIMES[number])
+
+    with pytest.raises(StreamingQueryException, match="feed api lacks the columns is_deleted"):
+        deliveries.load_unattended(warehouse, inbox)
+    assert not warehouse.staging(STAGING_TABLE).exists() and not warehouse.raw(API.raw_table).exists()
+
+    deliveries.load_unattended(warehouse, inbox)
+    assert [(run.number, run.delivery, run.is_full) for run in RunLog(warehouse).finished_after()] == [(1, 2, True)]
