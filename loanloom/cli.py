@@ -1,11 +1,12 @@
-"""The command line. It exits with 3 if the tables were loaded but data tests failed, for a scheduler to alert on."""
+"""The command line. It exits with 3 if tables were loaded but data tests failed, and with 4 for a broken extract."""
 
 import argparse
 import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -13,19 +14,24 @@ from pyspark.sql import DataFrame
 
 from loanloom.jobs.registry import all_jobs
 from loanloom.operators.schema_change import SchemaPolicy
+from loanloom.plans.dashboard import publish_mart
 from loanloom.plans.elt import Mode, check_mart, run_elt
 from loanloom.plans.landing import accept_responses
+from loanloom.plans.purge import purge_departed
 from loanloom.quality.data_tests import Outcome
 from loanloom.session import build_session
 from loanloom.sources.database import DatabaseTable, read_loan_table
-from loanloom.sources.feeds import API, SQLSERVER
+from loanloom.sources.feeds import API, FEEDS, SQLSERVER, BrokenExtractError
 from loanloom.sources.responses import read_response_files
 from loanloom.sources.service import fetch_responses
 from loanloom.storage.catalog import register_views
 from loanloom.storage.warehouse import NAMESPACES, Warehouse
-from loanloom.streaming.deliveries import load_deliveries
+from loanloom.streaming.deliveries import FailedRunsError, load_unattended
 
 DATA_TESTS_FAILED = 3
+EXTRACT_REFUSED = 4
+
+logger = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -33,18 +39,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    return options.run(options) or 0
+    try:
+        return options.run(options) or 0
+    except FailedRunsError as failure:
+        logger.error("%s", failure)
+        return DATA_TESTS_FAILED
+    except BrokenExtractError as refusal:
+        logger.error("the extract was refused: %s", refusal)
+        return EXTRACT_REFUSED
 
 
 def _load(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
     sources = {SQLSERVER.name: _database_rows(warehouse, options), API.name: _service_rows(warehouse, options)}
-    load_time = options.load_time or datetime.now(UTC).replace(tzinfo=None)
     strictness = {"schema_policy": options.schema_policy, "refuse_unreadable": options.refuse_unreadable}
-    report = run_elt(warehouse, sources, load_time, options.mode, **strictness)
+    report = run_elt(warehouse, sources, options.load_time, options.mode, **strictness)
+    _hand_over(warehouse, options)
+    return _verdict(report.outcomes)
+
+
+def _hand_over(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if options.register:
         register_views(warehouse)
-    return _verdict(report.outcomes)
+    if options.publish:
+        for name, path in publish_mart(warehouse).items():
+            print(name, path, sep="\t")
 
 
 def _database_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -73,7 +92,15 @@ def _verdict(outcomes: Sequence[Outcome]) -> int:
 
 
 def _watch(options: argparse.Namespace) -> None:
-    load_deliveries(_warehouse(options), options.inbox, options.every).awaitTermination()
+    warehouse = _warehouse(options)
+    load_unattended(warehouse, options.inbox, options.every, partial(_hand_over, warehouse, options))
+
+
+def _purge(options: argparse.Namespace) -> None:
+    warehouse = _warehouse(options)
+    purge = purge_departed(warehouse, {name: warehouse.raw(feed.raw_table).read() for name, feed in FEEDS.items()})
+    _hand_over(warehouse, options)
+    print(f"{purge.departed.count()} borrowers erased; folders to expire:", *purge.folders_to_expire, sep="\n")
 
 
 def _tables(options: argparse.Namespace) -> None:
@@ -86,9 +113,10 @@ def _tables(options: argparse.Namespace) -> None:
 
 def _unused(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
-    for table in chain.from_iterable(map(warehouse.tables, NAMESPACES)):
-        for folder in table.unused_folders(options.keep_versions):
-            print(folder)
+    tables = chain.from_iterable(map(warehouse.tables, NAMESPACES))
+    of_tables = (folder for table in tables for folder in table.unused_folders(options.keep_versions))
+    for folder in chain(of_tables, warehouse.publication.unused_folders()):
+        print(folder)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -122,6 +150,9 @@ def _parser() -> argparse.ArgumentParser:
     located.add_argument("warehouse", help="the warehouse's folder")
     delivering = argparse.ArgumentParser(add_help=False)
     delivering.add_argument("--output", help="a new folder for the whole result as Parquet; else 20 rows are shown")
+    changing = argparse.ArgumentParser(add_help=False, parents=[located])
+    changing.add_argument("--register", action="store_true", help="then update the tables' views in Spark's catalog")
+    changing.add_argument("--publish", action="store_true", help="then update the star schema's plain Parquet folders")
 
     parser = argparse.ArgumentParser(prog="loanloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -131,11 +162,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    _add_load_arguments(command("load", _load, "land, stage, build, audit and test one extract", located))
+    _add_load_arguments(command("load", _load, "land, stage, build, audit and test one extract", changing))
     command("test", _test, "run the data tests on the stored star schema", located)
-    watch = command("watch", _watch, "load each complete delivery that an inbox has notice of", located)
+    watch = command("watch", _watch, "load each complete delivery that an inbox has notice of", changing)
     watch.add_argument("inbox", help="the folder of delivery notices")
     watch.add_argument("--every", help="keep looking at this interval, such as '1 minute'; else stop when caught up")
+    command("purge", _purge, "erase the borrowers without a live row in the last landed extract", changing)
     command("tables", _tables, "list the stored tables with their sizes", located)
     unused = command("unused", _unused, "list the data folders that no recent table version needs", located)
     unused.add_argument("--keep-versions", type=int, default=2)
@@ -155,8 +187,7 @@ def _add_load_arguments(load: argparse.ArgumentParser) -> None:
     service.add_argument("--service-urls", nargs="+", help="the service's pages, each a JSON array of records")
     service.add_argument("--service-responses", help="a folder of saved responses, one per file")
     service.add_argument("--service-files", help="the service's records, exported as Parquet")
-    load.add_argument("--load-time", type=datetime.fromisoformat, help="by default now, in UTC")
+    load.add_argument("--load-time", type=datetime.fromisoformat, help="by default that of a stopped run, or now (UTC)")
     load.add_argument("--mode", choices=[mode.value for mode in Mode], default=Mode.AUTO)
     load.add_argument("--schema-policy", choices=[each.value for each in SchemaPolicy], default=SchemaPolicy.IGNORE)
     load.add_argument("--refuse-unreadable", action="store_true", help="stop at an unreadable response or value")
-    load.add_argument("--register", action="store_true", help="update the tables' views in Spark's catalog afterwards")

@@ -1,8 +1,9 @@
 """Runs of the whole load, its landing step, and its audit trail."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +13,22 @@ from loanloom.models.dimensions import DIMENSIONS
 from loanloom.models.facts import FACT_BASE, FACT_LOAN
 from loanloom.operators.rows import union_all
 from loanloom.plans.audit import AUDIT_TABLE, import_trail
+from loanloom.plans.dashboard import publish_mart
 from loanloom.plans.drill import run_until_writing
 from loanloom.plans.elt import Mode, RunReport, run_elt
 from loanloom.plans.landing import accept_responses, land_database, land_responses
+from loanloom.plans.purge import purge_departed
 from loanloom.plans.tables import ALL_TABLES, stored_dimensions, stored_table
 from loanloom.schemas import RAW_COLUMNS
-from loanloom.session import local_frame
+from loanloom.session import in_parallel, local_frame
 from loanloom.sources.exports import Exports, extract_table_name
 from loanloom.sources.feeds import API, SQLSERVER
 from loanloom.storage.warehouse import Warehouse
 
 RESPONSES_LOAD_TIME = datetime(2024, 4, 1)
 
+_KEY_COLUMNS = dict.fromkeys(ALL_TABLES, "loan_id") | {dimension.table: dimension.key for dimension in DIMENSIONS}
+
 
 def _run_extracts(warehouse: Warehouse, exports: Exports, extracts: Iterable[int]) -> list[RunReport]:
     return [run_elt(warehouse, exports.extract_as_delivered(number), LOAD_TIMES[number]) for number in extracts]
@@ -33,10 +38,9 @@ def elt_first_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load the first extract into an empty warehouse, and list each table's rows, distinct keys and failed tests."""
     warehouse = new_warehouse(spark)
     (report,) = _run_extracts(warehouse, Exports(spark, folder), [FIRST])
-    key_columns = dict.fromkeys(ALL_TABLES, "loan_id") | {dimension.table: dimension.key for dimension in DIMENSIONS}
     keys = union_all(
         stored_table(warehouse, name).read().selectExpr(f"{text(name)} AS name", f"{key} AS key")
-        for name, key in key_columns.items()
+        for name, key in _KEY_COLUMNS.items()
     )
     key_counts = dict(keys.groupBy("name").agg(*exprs("count(DISTINCT key)")).collect())
     failed = Counter(outcome.table_name for outcome in report.outcomes if not outcome.passed)
@@ -67,7 +71,7 @@ def elt_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     _run_extracts(warehouse, exports, [FIRST])
     run_until_writing(warehouse, exports.extract_as_delivered(SECOND), LOAD_TIMES[SECOND], FACT_BASE)
     reopened = Warehouse(spark, warehouse.location)
-    _run_extracts(reopened, exports, [SECOND])
+    run_elt(reopened, exports.extract_as_delivered(SECOND))
     return reopened.mart(FACT_LOAN).read()
 
 
@@ -113,6 +117,40 @@ def elt_run_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.mart(FACT_LOAN).read()
 
 
+def _published_figures(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, tuple]:
+    """Rows, distinct keys, closed rows and payments of each table, read the way an outside tool reads its folder."""
+
+    def entries(name: str) -> DataFrame:
+        closed, payment = ("false", "total_payment") if name == FACT_LOAN else ("NOT is_current", "double(NULL)")
+        rows = spark.read.parquet(paths[name]).selectExpr(text(name), _KEY_COLUMNS[name], closed, payment)
+        return rows.toDF("name", "key", "closed", "payment")
+
+    measures = exprs("count(*)", "count(DISTINCT key)", "count_if(closed)", "sum(payment)")
+    totals = union_all(in_parallel(spark, (partial(entries, name) for name in paths))).groupBy("name").agg(*measures)
+    return dict.fromkeys(paths, (0, 0, 0, None)) | {name: figures for name, *figures in totals.collect()}
+
+
+def elt_publish_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star schema at fixed paths after every run, and describe what a dashboard tool finds there."""
+    warehouse, exports, rows = new_warehouse(spark), Exports(spark, folder), []
+    for number in EXTRACTS:
+        _run_extracts(warehouse, exports, [number])
+        for name, (size, keys, closed, payments) in _published_figures(spark, publish_mart(warehouse)).items():
+            rows.append((number, name, size, keys, None if name == FACT_LOAN else closed, payments))
+    return local_frame(
+        spark,
+        rows,
+        "run_no int, table_name string, row_count bigint, key_count bigint, closed_rows bigint, payment_total double",
+    )
+
+
+def purge_departed_borrowers(spark: SparkSession, folder: str) -> DataFrame:
+    """After all runs, erase the borrowers without a live row in the latest extract, and count their removed rows."""
+    warehouse, exports = new_warehouse(spark), Exports(spark, folder)
+    _run_extracts(warehouse, exports, EXTRACTS)
+    return purge_departed(warehouse, exports.extract(LATEST)).departed
+
+
 def land_sqlserver_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Land the database's table of the first extract, then that of the second over it, and return the raw table."""
     warehouse, exports = new_warehouse(spark), Exports(spark, folder)

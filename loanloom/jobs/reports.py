@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.jobs.inputs import EXTRACTS, LATEST, LOAD_TIMES, loan_book, new_warehouse, staged_extract, star_of
 from loanloom.models.facts import FACT_BASE
-from loanloom.plans.dashboard import LOAN_EXPORT, MONTHLY_SUMMARY, publish_loan_export, refresh_monthly_summary
+from loanloom.plans.dashboard import MONTHLY_SUMMARY, flat_loans, publish_loan_export, refresh_monthly_summary
 from loanloom.plans.elt import load_tables
 from loanloom.reports import credit, mart, payments, portfolio
 from loanloom.sources.exports import Exports
@@ -12,9 +12,8 @@ from loanloom.sources.exports import Exports
 
 def bi_loan_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one flat row per loan for the dashboard tool, in a subfolder per year of issue, and read it back."""
-    warehouse = new_warehouse(spark)
-    publish_loan_export(warehouse, staged_extract(spark, folder, LATEST))
-    return warehouse.mart(LOAN_EXPORT).read()
+    loans = flat_loans(staged_extract(spark, folder, LATEST))
+    return spark.read.schema(loans.schema).parquet(publish_loan_export(new_warehouse(spark), loans))
 
 
 def summary_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,6 @@
-"""What is published for the dashboard tool: a flat export of the loan book, and a summary kept in step with loads."""
+"""What is published for the dashboard tool: the star schema, a flat export of the loan book, and a summary."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,8 +14,11 @@ from loanloom.operators.incremental import with_keys
 from loanloom.operators.joins import spread_join
 from loanloom.plans.audit import FULL, INCREMENTAL, TableLoad, logged
 from loanloom.plans.followers import Follower
+from loanloom.plans.runs import RunLog
+from loanloom.plans.tables import STAR_TABLES
 from loanloom.schemas import CUSTOMER_ATTRIBUTES
 from loanloom.scratch import materialized
+from loanloom.session import in_parallel
 from loanloom.storage.warehouse import Warehouse
 
 LOAN_EXPORT = "bi_loan_export"
@@ -34,10 +39,29 @@ def flat_loans(staged: DataFrame) -> DataFrame:
     )
 
 
-def publish_loan_export(warehouse: Warehouse, staged: DataFrame) -> TableLoad:
-    """Replace the export by ``flat_loans``, in one subfolder per year of issue."""
-    table = warehouse.mart(LOAN_EXPORT)
-    return logged(table.name, FULL, table.replace(flat_loans(staged), partition_by=["issue_year"]))
+def publish_loan_export(warehouse: Warehouse, loans: DataFrame) -> str:
+    """Replace the export by the ``flat_loans``, in one subfolder per year of issue, and return its lasting path."""
+    publication = warehouse.publication
+    draft = publication.draft(loans.hint("rebalance", "issue_year"), partition_by=["issue_year"])
+    publication.release(LOAN_EXPORT, draft)
+    return publication.path(LOAN_EXPORT)
+
+
+def publish_mart(warehouse: Warehouse) -> dict[str, str]:
+    """Copy the star schema to plain Parquet folders, and return each table's lasting path.
+
+    Only tables that changed are copied, and all copies are complete before the first folder is switched. While a run
+    is unfinished the tables may not fit each other, so that raises ``RuntimeError`` and leaves the folders alone.
+    """
+    last_run, publication = RunLog(warehouse).last(), warehouse.publication
+    if last_run and not last_run.finished:
+        raise RuntimeError(f"run {last_run.number} is unfinished; finish it before publishing")
+    tables = map(warehouse.mart, STAR_TABLES)
+    changed = [table for table in tables if not publication.holds(table.name, table.version().number)]
+    copies = [partial(publication.draft, table.read(), table.version().number) for table in changed]
+    for table, draft in zip(changed, in_parallel(warehouse.spark, copies)):
+        publication.release(table.name, draft)
+    return {name: publication.path(name) for name in STAR_TABLES}
 
 
 def refresh_monthly_summary(warehouse: Warehouse) -> TableLoad:

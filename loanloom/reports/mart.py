@@ -13,6 +13,9 @@ from loanloom.operators.rows import union_all
 def totals_by_label(star: Mapping[str, DataFrame]) -> DataFrame:
     """Fact rows and money per label of each dimension but the customers'; facts without a key have a null label.
 
+    The sums are over fact rows, not loans. A loan whose borrower has several current rows counts once for each, so
+    the money is overstated exactly as a dashboard on this schema would overstate it.
+
     The facts are scanned once and summed by key first, so only their totals are joined to the dimensions.
     """
     keys = stack(((text(each.table), each.key) for each in LABEL_DIMENSIONS), "dimension", "key")

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from loanloom.storage.files import Files
+from loanloom.storage.publication import Publication
 from loanloom.storage.table import Table
 
 # The namespaces of landed copies, of cleaned rows, and of the mart.
@@ -24,6 +25,11 @@ class Warehouse:
     def location(self) -> str:
         return self.files.root
 
+    @property
+    def publication(self) -> Publication:
+        """The folders that outside tools read."""
+        return Publication(self.files)
+
     def create_namespaces(self, *namespaces: str) -> None:
         """Create the given namespaces, by default all three, where they are missing."""
         for namespace in namespaces or NAMESPACES:

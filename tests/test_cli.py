@@ -1,10 +1,19 @@
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
-from loanloom.cli import DATA_TESTS_FAILED, main
+from loanloom.cli import DATA_TESTS_FAILED, EXTRACT_REFUSED, main
+from loanloom.jobs.inputs import LOAD_TIMES
 from loanloom.jobs.registry import all_jobs
-from loanloom.schemas import SQLSERVER_SCHEMA
+from loanloom.plans.audit import AUDIT_TABLE
+from loanloom.plans.dashboard import publish_mart
+from loanloom.plans.runs import RunLog
+from loanloom.plans.tables import Load
+from loanloom.schemas import API_SCHEMA, SQLSERVER_SCHEMA
+from loanloom.sources.feeds import API, SQLSERVER
+from loanloom.streaming.deliveries import give_notice
+from tests.support.compare import assert_rows
 from tests.support.loans import database_loan, service_loan
 from tests.support.odd_exports import write_table
 
@@ -33,6 +42,51 @@ def test_loading_querying_and_testing_a_warehouse(run, tmp_path):
     assert "/raw/api_loan_data/data/" in run("unused", location, "--keep-versions", 1)[1]
 
 
+def test_a_stopped_load_is_finished_without_naming_its_time_again(run, warehouse, tmp_path, monkeypatch):
+    def published_customers():
+        return pq.read_table(tmp_path / "warehouse/published/dim_customer").num_rows
+
+    def stop(_):
+        raise OSError("stopped on purpose")
+
+    write_table(tmp_path, "loans", [database_loan(1), database_loan(2, emp_title="Chef")], SQLSERVER_SCHEMA)
+    write_table(tmp_path, "service", [], API_SCHEMA)
+    load = ["load", warehouse.location, "--publish", "--database-files", tmp_path / "loans.parquet"]
+    load += ["--service-files", tmp_path / "service.parquet"]
+    run(*load, "--load-time", LOAD_TIMES[1])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
+        patch.setattr(Load, "fact_loan", stop)
+        run(*load, "--load-time", LOAD_TIMES[2])
+    with pytest.raises(RuntimeError, match="run 2 is unfinished"):
+        publish_mart(warehouse)
+    assert published_customers() == 2
+
+    run(*load)
+
+    periods = [(LOAD_TIMES[1], LOAD_TIMES[2]), (LOAD_TIMES[2], None)]
+    customers = warehouse.mart("dim_customer").read().select("emp_title", "valid_from", "valid_to")
+    assert_rows(customers, [(title, *period) for title in ("Cook", "Chef") for period in periods])
+    trail = warehouse.mart(AUDIT_TABLE).read().groupBy("load_time", "load_type").count()
+    assert_rows(trail, [(LOAD_TIMES[1], "Full", 9), (LOAD_TIMES[2], "Incremental", 9)])
+    assert published_customers() == 4
+    set_aside = warehouse.publication.unused_folders()
+    assert publish_mart(warehouse)["fact_loan"].endswith("/warehouse/published/fact_loan")
+    assert warehouse.publication.unused_folders() == set_aside
+
+    write_table(tmp_path, "service", [], API_SCHEMA[:-1])
+    assert (run(*load)[0], RunLog(warehouse).last().number) == (EXTRACT_REFUSED, 2)
+
+
+def test_watching_refreshes_the_views_and_fails_only_the_start_that_had_failed_tests(run, spark, tmp_path):
+    for feed, loan in ((SQLSERVER, database_loan(1)), (API, service_loan(1))):
+        write_table(tmp_path, feed.name, [loan], feed.schema)
+        give_notice(spark, tmp_path / "inbox", 1, feed, tmp_path / f"{feed.name}.parquet", LOAD_TIMES[1])
+    watch = ["watch", tmp_path / "warehouse", tmp_path / "inbox", "--register"]
+    assert [run(*watch)[0] for _ in range(2)] == [DATA_TESTS_FAILED, 0]
+    assert_rows(spark.table("analytics.fact_loan").select("loan_id"), ["1", "1"])
+    assert run("purge", tmp_path / "warehouse") == (0, "0 borrowers erased; folders to expire:\n")
+
+
 def test_every_job_is_listed_with_its_purpose(run):
     listed = dict(line.split(maxsplit=1) for line in run("jobs")[1].splitlines())
     assert list(listed) == list(all_jobs())

@@ -97,11 +97,14 @@ def test_every_raw_row_is_either_accepted_or_quarantined(warehouse):
 
 
 def test_the_export_has_a_folder_per_year_and_replaces_the_one_before(warehouse):
-    for issue_dates in (["2015-01-01"], ["2022-01-01", "2023-01-01"]):
+    paths = set()
+    for issue_dates in (["2015-01-01"], ["2022-01-01", "2023-01-01"] * 20):
         loans = [database_loan(number, issue_date=issued) for number, issued in enumerate(issue_dates)]
-        dashboard.publish_loan_export(warehouse, staged_loans(warehouse.spark, loans))
-    files = warehouse.mart(dashboard.LOAN_EXPORT).read().inputFiles()
-    assert {path.split("/")[-2] for path in files} == {"issue_year=2022", "issue_year=2023"}
+        scattered = dashboard.flat_loans(staged_loans(warehouse.spark, loans)).repartition(8)
+        paths.add(dashboard.publish_loan_export(warehouse, scattered))
+    (path,) = paths
+    files = warehouse.spark.read.parquet(path).inputFiles()
+    assert sorted(file.split("/")[-2] for file in files) == ["issue_year=2022", "issue_year=2023"]
 
 
 def test_the_summary_catches_up_over_several_loads_and_rewrites_only_touched_groups(warehouse):
