@@ -97,14 +97,26 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _most_telling(examples: DataFrame, totals: Mapping[str, int], count: int) -> list[str]:
-    """The features whose shares of the domains' documents differ most, by the G-test."""
-    share, cells = f"count(*) / {sum(totals.values())}", []
+    """Among the features that pass the G-test, those whose presence the domain explains best (the gain ratio).
+
+    That prefers a rare word that occurs in one domain only to a common word that merely leans towards one.
+    """
+    size = sum(totals.values())
+    share, cells = f"count(*) / {size}", []
     for domain, total in totals.items():
         having = f"count_if(domain = {text(domain)})"
         cells += [(having, f"{total} * {share}"), (f"({total} - {having})", f"{total} * (1 - {share})")]
-    statistic = " + ".join(f"if({seen} = 0, 0, 2 * {seen} * ln({seen} / ({expected})))" for seen, expected in cells)
-    tested = examples.selectExpr("domain", "explode(features) AS feature").groupBy("feature").agg(F.expr(statistic))
-    telling = tested.toDF("feature", "g").where(f"g >= {LEAST_EVIDENCE}").orderBy(F.desc("g"), "feature")
+    entropy_cells = [("count(*)", size), (f"({size} - count(*))", size)]
+    g, negated_entropy = (
+        " + ".join(f"if({seen} = 0, 0, 2 * {seen} * ln({seen} / ({expected})))" for seen, expected in own)
+        for own in (cells, entropy_cells)
+    )
+    tested = examples.selectExpr("domain", "explode(features) AS feature").groupBy("feature")
+    telling = (
+        tested.agg(*exprs(f"{g} AS g", f"-({negated_entropy}) AS entropy"))
+        .where(f"g >= {LEAST_EVIDENCE}")
+        .orderBy(F.expr(f"g / (entropy + {LEAST_EVIDENCE})").desc(), "feature")
+    )
     return [row.feature for row in telling.take(count)]
 
 
