@@ -12,6 +12,7 @@ them on its own rows, and nothing per document is shuffled, stored between steps
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 from math import inf
 from typing import NamedTuple
 
@@ -27,10 +28,12 @@ from loanloom.scratch import materialized
 # Up to four passes over the same text are nearly as good as new text (Muennighoff et al., 2023).
 MAX_RATE = 4.0
 MOST_STEPS = 50
+# The descent ends once the error, as a share of the mix, is below TOLERANCE or has hardly fallen for some steps.
 TOLERANCE = 1e-5
-LONGEST_STEP = 1e4
-# A step may raise the error, as long as it ends below the worst of this many steps before it.
-REMEMBERED_ERRORS = 5
+LEAST_GAIN, PATIENCE = 5e-4, 10
+# Each pass tries these step lengths, each with a multiple of the step before as momentum. The plain first one never
+# overshoots, as documents are weighted by their tokens.
+TRIAL_STEPS = ((1.0, 0.0), *product((1.0, 3.0), (0.5, 1.0, 1.5, 2.5)))
 
 
 class Rates(NamedTuple):
@@ -134,50 +137,30 @@ def _with_shares(scored: DataFrame, domains: Sequence[str]) -> DataFrame:
 
 
 def _descend(rows: DataFrame, rates: Rates, available: Sequence[float]) -> Rates:
-    """Spectral projected gradient (Birgin et al.): a step is as long as the curvature along the last one suggests.
-
-    Each pass also tries shorter steps, down to length 1, which never overshoots when documents are weighted by their
-    tokens. The descent ends when even that one no longer changes the rates.
-    """
-
-    def distance(one: Sequence[float], other: Sequence[float]) -> float:
-        return sum((a - b) ** 2 / amount for a, b, amount in zip(one, other, available))
+    """Take the best of the ``TRIAL_STEPS`` again and again."""
 
     def error(fit: Rates) -> float:
-        return distance(fit.expected, fit.wanted)
+        return sum((got - want) ** 2 / amount for got, want, amount in zip(fit.expected, fit.wanted, available)) ** 0.5
 
-    negligible, path, length = (TOLERANCE * sum(rates.wanted)) ** 2 / sum(available), [rates], 1.0
-    while len(path) <= MOST_STEPS and error(last := path[-1]) > negligible:
-        residuals = [(got - want) / amount for got, want, amount in zip(last.expected, last.wanted, available)]
-        trials = _trial_steps(rows, last, residuals, (length, length**0.5, 1.0))
-        if trials[-1].change <= negligible:
+    whole_mix, errors = sum(rates.wanted) / sum(available) ** 0.5, [*[inf] * PATIENCE, error(rates)]
+    for _ in range(MOST_STEPS):
+        if errors[-1] <= TOLERANCE * whole_mix or errors[-1 - PATIENCE] - errors[-1] < LEAST_GAIN * whole_mix:
             break
-        ceiling = max(map(error, path[-REMEMBERED_ERRORS:]))
-        taken = next((trial for trial in trials if error(trial.rates) < ceiling), trials[-1])
-        length = taken.change / max(distance(taken.rates.expected, last.expected), taken.change / LONGEST_STEP)
-        path.append(taken.rates)
-    return min(path, key=error)
-
-
-class _Trial(NamedTuple):
-    """The rates after a step, and the sum over all tokens of the squared ``change`` in their rate."""
-
-    rates: Rates
-    change: float
-
-
-def _trial_steps(rows: DataFrame, rates: Rates, residuals: Sequence[float], lengths: Sequence[float]) -> list[_Trial]:
-    """A further step of each length, all from one pass over the rows."""
-    moves = [[length * residual for residual in residuals] for length in lengths]
-    tried = (
-        rows.selectExpr("n_tokens", "shares", f"{rates.expression} AS rate")
-        .selectExpr("*", f"posexplode(array({', '.join(map(doubles, moves))})) AS (trial, move)")
-        .selectExpr("*", f"{rates.moved('rate', 'move')} AS moved")
+        residuals = [(got - want) / amount for got, want, amount in zip(rates.expected, rates.wanted, available)]
+        rates = min(_trial_steps(rows, rates, residuals), key=error)
+        errors.append(error(rates))
+    return rates
+
+
+def _trial_steps(rows: DataFrame, rates: Rates, residuals: Sequence[float]) -> list[Rates]:
+    """The rates after each trial step, with their totals from one pass over the rows."""
+    directions = list(zip(residuals, rates.moves[-1] if rates.moves else residuals))
+    moves = [[length * new + momentum * old for new, old in directions] for length, momentum in TRIAL_STEPS]
+    tried = rows.selectExpr("n_tokens", "shares", f"{rates.expression} AS rate").selectExpr(
+        "*", f"posexplode(array({', '.join(map(doubles, moves))})) AS (trial, move)"
     )
-    terms = ["pow(moved - rate, 2)", *(f"moved * shares[{number}]" for number in range(len(residuals)))]
-    sums = ([f"sum(n_tokens * {term}) FILTER (WHERE trial = {trial})" for term in terms] for trial in range(len(moves)))
-    outcomes = tried.selectExpr(*(f"array({', '.join(of_trial)})" for of_trial in sums)).first()
+    totals = (f"sum({rates.moved('rate', 'move')} * n_tokens * shares[{number}])" for number in range(len(residuals)))
     return [
-        _Trial(rates._replace(moves=(*rates.moves, move), expected=expected), change)
-        for move, (change, *expected) in zip(moves, outcomes)
+        rates._replace(moves=(*rates.moves, moves[trial]), expected=expected)
+        for trial, *expected in sorted(tried.groupBy("trial").agg(*exprs(*totals)).collect())
     ]

@@ -42,7 +42,7 @@ def test_rates_meet_the_targets_although_memberships_are_soft(soft_members):
     fit = fit_rates(scored, {"a": 2, "b": 3, "c": 5, "absent": 5}, total_tokens=50_000)
     rates = np.array([rate for (rate,) in scored.selectExpr(fit.expression).collect()])
     assert rates @ masses == pytest.approx([10_000, 15_000, 25_000], rel=1e-3)
-    assert rates.min() == 0 and rates.max() <= MAX_RATE
+    assert 0 <= rates.min() < 1e-4 and rates.max() <= MAX_RATE
 
 
 def test_targets_out_of_reach_get_the_least_squares_optimum(soft_members):
