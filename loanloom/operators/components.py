@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs
 from loanloom.operators.joins import spread_join
+from loanloom.operators.sizing import estimated_bytes, in_few_files
 from loanloom.scratch import materialized, measured
 
 
@@ -22,8 +23,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = materialized(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
     steps, quiet_steps = cycle((_join_lower_neighbours, _skip_one_down)), 0
     while quiet_steps < 2:
-        rewired = next(steps)(edges.select("high", "low"))
-        edges, moved = measured(rewired.groupBy("high", "low").agg(*exprs("any(moved) AS moved")), "any(moved)")
+        rewired = next(steps)(edges.select("high", "low")).groupBy("high", "low").agg(*exprs("any(moved) AS moved"))
+        edges, moved = measured(in_few_files(rewired, estimated_bytes(edges)), "any(moved)")
         quiet_steps = 0 if moved else quiet_steps + 1
     return edges.selectExpr("high AS node", "low AS root")
 

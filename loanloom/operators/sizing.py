@@ -9,6 +9,7 @@ ROW_GROUP_BYTES = 128 * 2**20
 SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 LEAST_BYTES_PER_TASK = 2**19
+LEAST_BYTES_PER_FILE = 8 * 2**20
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -39,5 +40,11 @@ def spread_if_unsplittable(rows: DataFrame, least_bytes_per_task: int = LEAST_BY
     return rows.repartition(tasks) if tasks > 2 * readers else rows
 
 
+def in_few_files(rows: DataFrame, most_bytes: int) -> DataFrame:
+    """Gather rows that are known to be small, if storing them would leave a tiny file for each of very many tasks."""
+    files = max(ceil(most_bytes / LEAST_BYTES_PER_FILE), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(files) if shuffle_partitions(rows.sparkSession) > 4 * files else rows
+
+
 def _partitions_with_rows(rows: DataFrame) -> int:
     return rows.selectExpr("spark_partition_id()").distinct().count()

@@ -14,7 +14,7 @@ from loanloom.operators.incremental import narrowed, newer_than, with_keys, with
 from loanloom.operators.joins import many_to_many_join, spread_join
 from loanloom.operators.ordering import in_blocks
 from loanloom.operators.rows import repeat_spread
-from loanloom.operators.sizing import spread_if_unsplittable
+from loanloom.operators.sizing import in_few_files, spread_if_unsplittable
 from loanloom.plans.elt import load_tables
 from loanloom.plans.tables import stored_table
 from loanloom.scratch import scratch_folder
@@ -154,6 +154,14 @@ def test_only_small_inputs_are_dealt_over_the_cores(spark):
     assert spread_if_unsplittable(well_split) is well_split
 
 
+def test_only_small_results_of_very_many_tasks_are_gathered_before_storing(spark):
+    wide, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    wide.conf.set("spark.sql.shuffle.partitions", 50 * cores)
+    rows = wide.range(0, 1_000, 1, 50 * cores)
+    assert in_few_files(rows, 8_000).rdd.getNumPartitions() == cores
+    assert in_few_files(rows, 2**40) is rows
+
+
 def test_scratch_data_goes_to_the_shared_folder_and_never_to_a_cluster_nodes_disk(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
