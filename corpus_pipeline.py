@@ -5,6 +5,8 @@ on everything that the stage before it kept. All but the last return the columns
 included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from loanloom.llm.mixing import mix_documents
 from loanloom.llm.repeats import remove_repeats
 from loanloom.llm.simhash import drop_near_duplicates
 from loanloom.scratch import materialized
+from loanloom.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("corpus", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result, as Parquet")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
