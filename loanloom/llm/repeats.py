@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from loanloom.llm.arrays import bounds_of, flat, list_bounds, lists, owners, por
 from loanloom.llm.documents import DOCUMENT_KEY, SLICE_BYTES, TEXT_BYTES, fields_of, packed, text_udf, unpacked
 from loanloom.llm.suffix_arrays import LONGEST_SHARD, repeated_windows
 from loanloom.operators.rows import union_all
-from loanloom.operators.sizing import shuffle_partitions
+from loanloom.operators.sizing import estimated_bytes, in_few_files, shuffle_partitions
 from loanloom.scratch import materialized, measured
 
 WINDOW_BYTES = 200
@@ -63,7 +64,7 @@ def _cut(docs: DataFrame, window: int, group_bytes: int, whole_characters: bool)
     if not SHORTEST_ANCHOR <= window <= LONGEST_SHARD // 2:
         raise ValueError(f"windows of {SHORTEST_ANCHOR} to {LONGEST_SHARD // 2} bytes can be searched, got {window}")
     with _releasing_shuffles(docs.sparkSession):
-        spans = materialized(_repeated_spans(docs, window, group_bytes))
+        spans = _Search(docs, window, group_bytes).repeated_spans()
 
     def cut_out(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, found in batches:
@@ -86,61 +87,67 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def _repeated_spans(docs: DataFrame, window: int, group_bytes: int) -> DataFrame:
-    """The ``spans`` of each document ``key`` that has any. They may overlap.
-
-    Both sides of each join here are stored tables, so adaptive execution can split a hot anchor or piece.
-    """
-    reach = max(1, min(window * 5 // 8, window - SHORTEST_ANCHOR + 1))
-    placed, placements, distinct, size = _pieces_with_shared_anchors(docs, window, reach), [], [], 0
-    while placed is not None:
-        counted, added = measured(placed.groupBy("anchor", "piece").count(), "nvl(sum(length(piece)), 0)")
-        loads = counted.groupBy("anchor").agg(*exprs("sum(length(piece)) AS bytes"))
-        crowded, count = measured(loads.where(f"bytes > {group_bytes} AND {reach} > 1").select("anchor"), "count(*)")
-        placements.append(placed.join(crowded, "anchor", "left_anti"))
-        distinct.append(counted.join(crowded, "anchor", "left_anti"))
-        size, reach = size + added, ceil(reach / REACH_DIVISOR)
-        placed = _pieces(placed.join(crowded, "anchor", "left_semi").drop("anchor"), window, reach) if count else None
-    repeats = materialized(_repeats_in_pieces(union_all(distinct), window, ceil(size / group_bytes)))
-    named = union_all(placements).selectExpr("key", "offset", "anchor", "xxhash64(piece) AS piece_hash")
-    return (
-        named.join(repeats, ["anchor", "piece_hash"])
-        .groupBy("key")
-        .agg(*exprs("collect_set(struct(offset + start AS start, offset + end AS end)) AS spans"))
-    )
-
-
-def _pieces_with_shared_anchors(docs: DataFrame, window: int, reach: int) -> DataFrame:
-    """The pieces that could hold a repeat. If two documents' hashes collide, that only lets more pieces through."""
-    texts = docs.where(f"octet_length(text) >= {window}").selectExpr(
-        "xxhash64(doc_id, text) AS document", f"{DOCUMENT_KEY} AS key", "0L AS offset", f"{TEXT_BYTES} AS piece"
-    )
-    anchors = text_udf(partial(_anchor_lists, window, reach), "array<long>")("piece")
-    marks = materialized(texts.select("document", F.explode(anchors).alias("anchor")))
-    shared = materialized(marks.groupBy("anchor").count().where("count > 1").select("anchor"))
-    wanted = marks.join(shared, "anchor", "left_semi").groupBy("document").agg(*exprs("collect_set(anchor) AS wanted"))
-    return _pieces(texts.join(materialized(wanted), "document").drop("document"), window, reach)
-
-
-def _pieces(texts: DataFrame, window: int, reach: int) -> DataFrame:
-    """Cut each ``piece`` at ``offset`` in document ``key`` into smaller ones: all, or those of ``wanted`` anchors."""
-
-    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(flat(batch["piece"])[1], SLICE_BYTES):
-                yield from _piece_rows(batch[portion], window, reach)
-
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, offset long, anchor long, piece binary"
-    return materialized(texts.mapInArrow(cut_all, schema))
-
-
-def _repeats_in_pieces(pieces: DataFrame, window: int, groups: int) -> DataFrame:
-    tasks = shuffle_partitions(pieces.sparkSession)
-    group = f"int(pmod(xxhash64(anchor), {tasks * max(ceil(groups / tasks), 1)})) AS merge_group"
-    dealt = pieces.selectExpr("*", "xxhash64(piece) AS piece_hash", group).repartitionById(tasks, "merge_group")
-    return dealt.groupBy("merge_group").applyInArrow(
-        lambda rows: _repeats_in_group(rows, window), "anchor long, piece_hash long, start long, end long"
-    )
+class _Search(NamedTuple):
+    """The distributed steps. Both sides of each join are stored tables, so adaptive execution can split a hot key."""
+
+    docs: DataFrame
+    window: int
+    group_bytes: int
+
+    def repeated_spans(self) -> DataFrame:
+        """The ``spans`` of each document ``key`` that has any. They may overlap."""
+        reach = max(1, min(self.window * 5 // 8, self.window - SHORTEST_ANCHOR + 1))
+        placed, placements, distinct, size = self._pieces_with_shared_anchors(reach), [], [], 0
+        while True:
+            counted, added = self._measured(placed.groupBy("anchor", "piece").count(), "nvl(sum(length(piece)), 0)")
+            size += added
+            crowded, count = self._measured(self._crowded_anchors(counted).where(F.lit(reach > 1)), "count(*)")
+            placements.append(placed.join(crowded, "anchor", "left_anti") if count else placed)
+            distinct.append(counted.join(crowded, "anchor", "left_anti") if count else counted)
+            if not count:
+                break
+            reach = ceil(reach / REACH_DIVISOR)
+            placed = self._pieces(placed.join(crowded, "anchor", "left_semi").drop("anchor"), reach)
+        repeats = self._repeats_in_pieces(union_all(distinct), size)
+        named = union_all(placements).selectExpr("key", "offset", "anchor", "xxhash64(piece) AS piece_hash")
+        spans = exprs("collect_set(struct(offset + start AS start, offset + end AS end)) AS spans")
+        return self._stored(named.join(repeats, ["anchor", "piece_hash"]).groupBy("key").agg(*spans))
+
+    def _pieces_with_shared_anchors(self, reach: int) -> DataFrame:
+        """The pieces that could hold a repeat. If two documents' hashes collide, that only lets more pieces through."""
+        texts = self.docs.where(f"octet_length(text) >= {self.window}").selectExpr(
+            "xxhash64(doc_id, text) AS document", f"{DOCUMENT_KEY} AS key", "0L AS offset", f"{TEXT_BYTES} AS piece"
+        )
+        anchors = text_udf(partial(_anchor_lists, self.window, reach), "array<long>")("piece")
+        marks = materialized(texts.select("document", F.explode(anchors).alias("anchor")))
+        shared = self._stored(marks.groupBy("anchor").count().where("count > 1").select("anchor"))
+        wanted = marks.join(shared, "anchor", "left_semi").groupBy("document").agg(F.collect_set("anchor"))
+        return self._pieces(texts.join(self._stored(wanted.toDF("document", "wanted")), "document"), reach)
+
+    def _pieces(self, texts: DataFrame, reach: int) -> DataFrame:
+        """Cut each ``piece`` at ``offset`` in document ``key`` into smaller ones: all, or the ``wanted`` anchors'."""
+        schema = f"key {texts.schema['key'].dataType.simpleString()}, offset long, anchor long, piece binary"
+        return self._stored(texts.mapInArrow(partial(_piece_batches, self.window, reach), schema))
+
+    def _crowded_anchors(self, pieces: DataFrame) -> DataFrame:
+        loads = pieces.groupBy("anchor").agg(*exprs("sum(length(piece)) AS bytes"))
+        return loads.where(f"bytes > {self.group_bytes}").select("anchor")
+
+    def _repeats_in_pieces(self, pieces: DataFrame, total_bytes: int) -> DataFrame:
+        tasks, window = shuffle_partitions(pieces.sparkSession), self.window
+        groups = tasks * max(ceil(total_bytes / self.group_bytes / tasks), 1)
+        group = f"int(pmod(xxhash64(anchor), {groups})) AS merge_group"
+        dealt = pieces.selectExpr("*", "xxhash64(piece) AS piece_hash", group).repartitionById(tasks, "merge_group")
+        repeats = dealt.groupBy("merge_group").applyInArrow(
+            lambda rows: _repeats_in_group(rows, window), "anchor long, piece_hash long, start long, end long"
+        )
+        return self._stored(repeats)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return materialized(in_few_files(rows, estimated_bytes(self.docs)))
+
+    def _measured(self, rows: DataFrame, measure: str) -> tuple[DataFrame, int]:
+        return measured(in_few_files(rows, estimated_bytes(self.docs)), measure)
 
 
 def _anchor_lists(window: int, reach: int, texts: pa.Array) -> pa.Array:
@@ -151,6 +158,12 @@ def _anchor_lists(window: int, reach: int, texts: pa.Array) -> pa.Array:
     return lists(np.repeat(pieces.anchors, times), np.searchsorted(np.repeat(pieces.starts, times), bounds))
 
 
+def _piece_batches(window: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for portion in portions(flat(batch["piece"])[1], SLICE_BYTES):
+            yield from _piece_rows(batch[portion], window, reach)
+
+
 def _piece_rows(batch: pa.RecordBatch, window: int, reach: int) -> Iterator[pa.RecordBatch]:
     data, bounds = flat(batch["piece"])
     starts, ends, anchors, _ = cut_pieces(data, bounds, window, reach)

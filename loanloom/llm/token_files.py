@@ -53,7 +53,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{VALID_TEXT} AS text")
     write = partial(_write_shard, files.root, docs.sparkSession.sparkContext.broadcast(tokenizer), end_id)
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(write, _MANIFEST_SCHEMA)
-    shards.write.parquet(files.locate(MANIFEST))
+    shards.repartition(1).write.parquet(files.locate(MANIFEST))
 
 
 def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
