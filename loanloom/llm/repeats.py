@@ -32,6 +32,8 @@ from loanloom.scratch import materialized, measured
 WINDOW_BYTES = 200
 # A merge group holds about this much text, and no anchor may bring more. Sorting it takes about 100 MB.
 GROUP_BYTES = 4 * 2**20
+# An anchor that brings more than a task's fair share is crowded, too, unless it is this small.
+LEAST_CROWDED_BYTES = 2**18
 # Each time that crowded anchors are replaced, the reach shrinks by this factor.
 REACH_DIVISOR = 5
 
@@ -101,7 +103,7 @@ class _Search(NamedTuple):
         while True:
             counted, added = self._measured(placed.groupBy("anchor", "piece").count(), "nvl(sum(length(piece)), 0)")
             size += added
-            crowded, count = self._measured(self._crowded_anchors(counted).where(F.lit(reach > 1)), "count(*)")
+            crowded, count = self._measured(self._crowded_anchors(counted, size).where(F.lit(reach > 1)), "count(*)")
             placements.append(placed.join(crowded, "anchor", "left_anti") if count else placed)
             distinct.append(counted.join(crowded, "anchor", "left_anti") if count else counted)
             if not count:
@@ -129,9 +131,10 @@ class _Search(NamedTuple):
         schema = f"key {texts.schema['key'].dataType.simpleString()}, offset long, anchor long, piece binary"
         return self._stored(texts.mapInArrow(partial(_piece_batches, self.window, reach), schema))
 
-    def _crowded_anchors(self, pieces: DataFrame) -> DataFrame:
+    def _crowded_anchors(self, pieces: DataFrame, total_bytes: int) -> DataFrame:
+        fair_share = total_bytes // shuffle_partitions(pieces.sparkSession)
         loads = pieces.groupBy("anchor").agg(*exprs("sum(length(piece)) AS bytes"))
-        return loads.where(f"bytes > {self.group_bytes}").select("anchor")
+        return loads.where(f"bytes > {min(self.group_bytes, max(fair_share, LEAST_CROWDED_BYTES))}").select("anchor")
 
     def _repeats_in_pieces(self, pieces: DataFrame, total_bytes: int) -> DataFrame:
         tasks, window = shuffle_partitions(pieces.sparkSession), self.window
