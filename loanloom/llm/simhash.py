@@ -15,6 +15,7 @@ from loanloom.llm.hamming import BITS, hamming_links
 from loanloom.operators.components import component_roots
 from loanloom.operators.joins import spread_join
 from loanloom.operators.rows import greatest_per_key
+from loanloom.operators.sizing import estimated_bytes, in_few_files
 from loanloom.scratch import materialized
 
 SHINGLE_WORDS = 4
@@ -64,13 +65,15 @@ def drop_near_duplicates(
 def _fingerprint_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:
     """Each row's fingerprint; and for each fingerprint its ``first`` document and the ``leader`` of its component."""
     prints = materialized(docs.select(F.expr(f"{DOCUMENT_KEY} AS key"), simhash(shingle_words).alias("fingerprint")))
-    distinct = materialized(prints.groupBy("fingerprint").agg(*exprs(f"{_smallest('key')} AS first")))
+
+    def stored(rows: DataFrame) -> DataFrame:
+        return materialized(in_few_files(rows, estimated_bytes(prints)))
+
+    distinct = stored(prints.groupBy("fingerprint").agg(*exprs(f"{_smallest('key')} AS first")))
     roots = component_roots(hamming_links(distinct.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
-    rooted = materialized(
-        distinct.join(roots, "fingerprint", "left").selectExpr("fingerprint", "first", "nvl(root, fingerprint) AS root")
-    )
+    rooted = stored(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     leaders = rooted.groupBy("root").agg(*exprs(f"{_smallest('first')} AS leader"))
-    return prints, materialized(spread_join(rooted, leaders, ["root"]).drop("root"))
+    return prints, stored(spread_join(rooted, leaders, ["root"]).drop("root"))
 
 
 def _smallest(key: str) -> str:
