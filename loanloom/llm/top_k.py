@@ -26,6 +26,8 @@ from loanloom.scratch import materialized, measured
 
 # A block holds about this many components (16 MB), whatever the dimension.
 COMPONENTS_PER_BLOCK = 2**21
+# Bounds the Gram matrix that is collected, and the rotation that is broadcast, to 128 MB.
+MOST_DIMENSIONS = 4096
 TILE = 1024
 # The partial sums cover the leading singular directions with this share of the candidates' energy.
 HEAD_ENERGY = 0.85
@@ -63,6 +65,8 @@ def top_inner_products(
     single = queries.groupBy("vec_id").agg(*exprs("max(vector) AS vector")).selectExpr("*", f"{_NORM} AS norm")
     queries, query_count = measured(single, "count(*)")
     count, dimension = candidates.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+    if dimension > MOST_DIMENSIONS:
+        raise ValueError(f"vectors of up to {MOST_DIMENSIONS} components can be searched, got one of {dimension}")
     block_rows = max(1, components_per_block // dimension)
     blocks = _longest_first(candidates, max(ceil(count / block_rows), 2))
     lengths = dict(blocks.groupBy("block").agg(*exprs("max(norm)")).collect())
