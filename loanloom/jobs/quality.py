@@ -114,6 +114,11 @@ def source_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.feed_freshness(staged_extracts(spark, folder), LOAD_TIMES)
 
 
+def late_arrivals_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each day's received changes a daily load would skip, and how many only because of a wrong clock."""
+    return monitoring.arrival_lateness(Exports(spark, folder).table("sqlsrv_arrivals"))
+
+
 def audit_volume_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The audit trail with each load's change in table size, and an alert where it exceeds a fifth."""
     return monitoring.volume_changes(Exports(spark, folder).table(AUDIT_TABLE))

@@ -13,10 +13,12 @@ from loanloom.operators.incremental import MARK_FLOOR, high_water_mark, newer_th
 from loanloom.operators.joins import spread_join
 from loanloom.operators.ordering import in_blocks, with_previous
 from loanloom.operators.rows import union_all
+from loanloom.scratch import materialized
 from loanloom.session import local_frame
 from loanloom.sources.feeds import FEEDS
 
 ALERT_PERCENT = 20
+CLOCK_TOLERANCE = "INTERVAL 1 DAY"
 
 _DELIVERY = ["extract_no", "source_system"]
 
@@ -30,6 +32,30 @@ def next_batch(stored: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lateness(arrivals: DataFrame) -> DataFrame:
+    """Per day of receipt: the ``mark`` that a daily load would have reached, and the rows that it would skip.
+
+    A row dated well after its receipt comes from a wrong clock, and pushes the mark past rows that are on time.
+    Those are counted as ``late_by_wrong_clock``.
+    """
+    times = arrivals.selectExpr(
+        "date(received_at) AS arrival_day", "last_updated", f"last_updated > received_at + {CLOCK_TOLERANCE} AS ahead"
+    )
+    # The window runs over one row per day.
+    earlier_days = "OVER (ORDER BY arrival_day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    newest = {"mark": "max(last_updated)", "sound_mark": "max(if(ahead, NULL, last_updated))"}
+    floor = timestamp(MARK_FLOOR)
+    marks = (f"greatest(max({time}) {earlier_days}, {floor}) AS {name}" for name, time in newest.items())
+    counts = exprs(
+        "count(*) AS row_count",
+        "count_if((last_updated > mark) IS NOT TRUE) AS late_rows",
+        "count_if(ahead) AS wrong_clock_rows",
+        "count_if(last_updated > sound_mark AND last_updated <= mark) AS late_by_wrong_clock",
+    )
+    days = materialized(times.groupBy("arrival_day").agg(*exprs(*marks)))
+    return spread_join(times, days, ["arrival_day"]).groupBy("arrival_day", "mark").agg(*counts)
+
+
 def feed_freshness(extracts: Mapping[int, DataFrame], load_times: Mapping[int, datetime]) -> DataFrame:
     """Per staged extract and feed: the newest update time, its lag behind the load, and the rows that are skipped.
 

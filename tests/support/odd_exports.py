@@ -17,6 +17,7 @@ HOT_LOAN, HOT_MEMBER = 7, 500
 _AUDIT_SCHEMA = pa.schema(
     {"id": pa.int64(), "model_name": pa.string(), "load_type": pa.string(), "row_count": pa.int32()}
 ).append(pa.field("load_time", pa.timestamp("us")))
+_ARRIVALS_SCHEMA = pa.schema({"received_at": pa.timestamp("us"), "last_updated": pa.timestamp("us")})
 
 _LABELS = {
     "address_state": ["CA", "CA", "CA", "ca", "CA ", "NY", ""],
@@ -162,3 +163,7 @@ def write_odd_exports(folder: Path, seed: int = 1, count: int = 90) -> None:
     ]
     write_table(folder, "api_responses", responses, RESPONSES_SCHEMA)
     write_table(folder, "audit_log", _audit_rows(chance, count), _AUDIT_SCHEMA)
+    receipts = [datetime(2024, 3, 1) + timedelta(hours=chance.randrange(0, 400, 8)) for _ in range(count)]
+    delays = [_or_null(chance, [timedelta(hours=hours) for hours in (-72, -24, 8, 8, 16, 96)]) for _ in receipts]
+    arrivals = [{"received_at": at, "last_updated": delay and at - delay} for at, delay in zip(receipts, delays)]
+    write_table(folder, "sqlsrv_arrivals", arrivals, _ARRIVALS_SCHEMA)
