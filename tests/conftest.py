@@ -1,6 +1,7 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import current_thread, main_thread
 
 import pytest
 
@@ -60,6 +61,24 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, tmp_path / "warehouse")
 
 
+@pytest.fixture
+def calls_of(monkeypatch):
+    """Record the test's own calls of a module's function. Those of the ``sql_comparisons`` beside it don't count."""
+
+    def watch(module, name):
+        calls, function = [], getattr(module, name)
+
+        def recorded(*arguments):
+            if current_thread() is main_thread():
+                calls.append(arguments)
+            return function(*arguments)
+
+        monkeypatch.setattr(module, name, recorded)
+        return calls
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def sample_exports():
     if "TEST_DATA_DIR" not in os.environ:

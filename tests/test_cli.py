@@ -46,8 +46,10 @@ def test_a_stopped_load_is_finished_without_naming_its_time_again(run, warehouse
     def published_customers():
         return pq.read_table(tmp_path / "warehouse/published/dim_customer").num_rows
 
-    def stop(_):
-        raise OSError("stopped on purpose")
+    def stop(load, go_on=Load.fact_loan):
+        if load.warehouse.location == warehouse.location:
+            raise OSError("stopped on purpose")
+        return go_on(load)
 
     write_table(tmp_path, "loans", [database_loan(1), database_loan(2, emp_title="Chef")], SQLSERVER_SCHEMA)
     write_table(tmp_path, "service", [], API_SCHEMA)

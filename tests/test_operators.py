@@ -16,7 +16,6 @@ from loanloom.operators.incremental import MARK_FLOOR, high_water_mark, newer_th
 from loanloom.operators.joins import many_to_many_join, spread_join
 from loanloom.operators.ordering import with_row_number
 from loanloom.operators.rows import COPIES_PER_CHUNK, greatest_per_key, repeat_in_place, repeat_spread
-from loanloom.scratch import measured
 from loanloom.session import local_frame
 from tests.support.compare import assert_rows
 from tests.support.loans import day
@@ -176,13 +175,12 @@ def test_chance_of_reaching_ignores_traps_and_staying_put(spark):
 
 
 @pytest.mark.parametrize("ring", ["ab", "abc"])
-def test_a_chain_that_settles_very_slowly_takes_few_rounds(spark, monkeypatch, ring):
-    weight, rounds = 1_000_000, []
-    monkeypatch.setattr(markov, "measured", lambda *arguments: rounds.append(1) or measured(*arguments))
+def test_a_chain_that_settles_very_slowly_takes_few_rounds(spark, calls_of, ring):
+    weight, rounds = 1_000_000, calls_of(markov, "measured")
     steps = [*((*pair, weight) for pair in pairwise(ring + "a")), ("a", "lost", 1), ("b", "paid", 1)]
     chain = local_frame(spark, steps, "origin string, destination string, weight long")
     goes_on = Fraction(weight, weight + 1)
     from_a = float((1 - goes_on) / (1 - goes_on**2))
     exact = {"a": from_a, "b": from_a * goes_on, "c": from_a, "lost": 1.0}
     assert_rows(markov.chance_of_reaching(chain, "lost"), [(state, exact[state]) for state in [*ring, "lost"]])
-    assert len(rounds) <= 30
+    assert 0 < len(rounds) <= 30

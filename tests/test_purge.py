@@ -8,7 +8,6 @@ from loanloom.plans.elt import check_mart, run_elt
 from loanloom.plans.purge import BORROWER_COLUMNS, purge_departed
 from loanloom.plans.tables import stored_table
 from loanloom.sources.feeds import BrokenExtractError
-from loanloom.storage.table import Table
 from loanloom.storage.warehouse import Warehouse
 from tests.support.compare import assert_rows
 from tests.support.loans import database_loan, sources_of
@@ -18,15 +17,13 @@ LEAVING = [database_loan(3, member_id=8), database_loan(4, member_id=9), databas
 
 
 def test_a_stopped_purge_is_completed_and_leaves_no_copy(warehouse, tmp_path, monkeypatch):
-    def stopping_at_the_customers(table, *arguments, delete=Table.delete):
-        if table.name == "dim_customer":
-            raise OSError("stopped on purpose")
-        return delete(table, *arguments)
+    def stop(*_):
+        raise OSError("stopped on purpose")
 
     run_elt(warehouse, sources_of(warehouse.spark, STAYING + LEAVING), LOAD_TIMES[1])
     latest = sources_of(warehouse.spark, [*STAYING, database_loan(3, member_id=8, is_deleted=True)])
     with monkeypatch.context() as patch, pytest.raises(OSError, match="on purpose"):
-        patch.setattr(Table, "delete", stopping_at_the_customers)
+        patch.setattr(warehouse.mart("dim_customer"), "delete", stop)
         purge_departed(warehouse, latest)
 
     departed, folders_to_expire = purge_departed(warehouse, latest)

@@ -212,7 +212,8 @@ def test_a_small_batch_does_not_shuffle_the_stored_state(spark_without_broadcast
         job(Warehouse(spark, tmp_path / "warehouse"), *arguments).awaitTermination()
 
     def watched_write(table, rows, *options):
-        shuffles.append(shuffled_rows(rows))
+        if table.spark is spark:
+            shuffles.append(shuffled_rows(rows))
         return write(table, rows, *options)
 
     deliver("history", history)
