@@ -20,7 +20,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two columns of one orderable type. Links with a null end, and from a node to itself, are ignored.
     """
     ends = links.toDF("one", "other").where("one <> other")
-    edges = materialized(ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct())
+    distinct = ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low").distinct()
+    edges = materialized(in_few_files(distinct, estimated_bytes(distinct)))
     steps, quiet_steps = cycle((_join_lower_neighbours, _skip_one_down)), 0
     while quiet_steps < 2:
         rewired = next(steps)(edges.select("high", "low")).groupBy("high", "low").agg(*exprs("any(moved) AS moved"))

@@ -42,8 +42,9 @@ def spread_if_unsplittable(rows: DataFrame, least_bytes_per_task: int = LEAST_BY
 
 def in_few_files(rows: DataFrame, most_bytes: int) -> DataFrame:
     """Gather rows that are known to be small, if storing them would leave a tiny file for each of very many tasks."""
-    files = max(ceil(most_bytes / LEAST_BYTES_PER_FILE), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(files) if shuffle_partitions(rows.sparkSession) > 4 * files else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = max(ceil(most_bytes / LEAST_BYTES_PER_FILE), min(most_bytes // LEAST_BYTES_PER_TASK, cores), 1)
+    return rows.repartition(files) if shuffle_partitions(rows.sparkSession) > 4 * max(files, cores) else rows
 
 
 def _partitions_with_rows(rows: DataFrame) -> int:

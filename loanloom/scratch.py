@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from queue import Empty, SimpleQueue
 from threading import Thread
@@ -45,6 +46,16 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, computed once and held by the executors meanwhile. Their lineage stays, so a lost part is redone."""
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialized(rows: DataFrame) -> DataFrame:
     """Write the rows to a scratch table and read them back.
 

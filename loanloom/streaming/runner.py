@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from loanloom.scratch import cached
 from loanloom.storage.table import Table
 from loanloom.storage.warehouse import Warehouse
 
@@ -71,11 +72,8 @@ def start(
     """
 
     def handle_cached(rows: DataFrame, number: int) -> None:
-        try:
-            rows.persist().count()
+        with cached(rows):
             handle(Batch(rows, number))
-        finally:
-            rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

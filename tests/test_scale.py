@@ -100,10 +100,9 @@ def test_a_batch_of_keys_does_not_shuffle_the_stored_rows(spark_without_broadcas
     assert shuffled_rows(selected) < 3_000
 
 
-def test_an_upsert_looks_for_hot_keys_once(spark_at_scale, tmp_path, monkeypatch):
-    table, searches, search = Warehouse(spark_at_scale, tmp_path).mart("things"), [], joins._hot_keys
+def test_an_upsert_looks_for_hot_keys_once(spark_at_scale, tmp_path, calls_of):
+    table, searches = Warehouse(spark_at_scale, tmp_path).mart("things"), calls_of(joins, "_hot_keys")
     table.replace(spark_at_scale.range(100).selectExpr("least(id, 9) AS k"))
-    monkeypatch.setattr(joins, "_hot_keys", lambda *arguments: searches.append(1) or search(*arguments))
     assert table.upsert(spark_at_scale.range(8, 12).toDF("k"), ["k"]).rows_removed == 92
     assert len(searches) == 1
 
@@ -158,7 +157,7 @@ def test_only_small_results_of_very_many_tasks_are_gathered_before_storing(spark
     wide, cores = spark.newSession(), spark.sparkContext.defaultParallelism
     wide.conf.set("spark.sql.shuffle.partitions", 50 * cores)
     rows = wide.range(0, 1_000, 1, 50 * cores)
-    assert in_few_files(rows, 8_000).rdd.getNumPartitions() == cores
+    assert [in_few_files(rows, size).rdd.getNumPartitions() for size in (8_000, cores * 2**20)] == [1, cores]
     assert in_few_files(rows, 2**40) is rows
 
 
