@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import exprs, text, text_list
 from loanloom.llm.documents import class_sample, doubles, packed, unpacked
 from loanloom.operators.joins import spread_join
-from loanloom.scratch import materialized
+from loanloom.scratch import cached, materialized
 
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
 DOCS_PER_DOMAIN = 3_000
@@ -55,14 +55,15 @@ def fit_domain_model(
         most_features: how many features the model keeps at most.
     """
     sample, sizes = class_sample(labels.select("doc_id", "domain"), "domain", docs_per_domain)
-    labelled = spread_join(docs.select("doc_id", "text"), materialized(sample.distinct()), ["doc_id"])
+    labelled = spread_join(docs.select("doc_id", "text"), materialized(sample.distinct().repartition(1)), ["doc_id"])
     featured = _with_features(labelled.selectExpr("doc_id", "domain", _TOKENS))
-    examples = materialized(featured.groupBy("doc_id", "domain").agg(*exprs("max(features) AS features")))
-    totals = dict(sorted(examples.groupBy("domain").count().collect()))
-    if not totals:
-        return DomainModel((), [], {})
-    features = _most_telling(examples, totals, most_features)
-    rows = sorted(examples.selectExpr("domain", f"array_intersect(features, array({text_list(features)}))").collect())
+    with cached(featured.groupBy("doc_id", "domain").agg(*exprs("max(features) AS features"))) as examples:
+        totals = dict(sorted(examples.groupBy("domain").count().collect()))
+        if not totals:
+            return DomainModel((), [], {})
+        features = _most_telling(examples, totals, most_features)
+        chosen = f"array_intersect(features, array({text_list(features)}))"
+        rows = sorted(examples.selectExpr("domain", chosen).collect())
     present = np.array([[True, *map(set(own).__contains__, features)] for _, own in rows], float)
     is_domain = np.array([[own == domain for domain in totals] for own, _ in rows])
     biases, *weights = _softmax_regression(present, is_domain)

@@ -21,7 +21,7 @@ from loanloom.llm.arrays import bounds_of, byte_set, chopped, flat, lists, owner
 from loanloom.llm.documents import VALID_TEXT, class_sample, fields_of, packed, text_udf, unpacked
 from loanloom.llm.lattice import LONGEST_WORD, Lattices, Trie, piece_count, piece_trie
 from loanloom.llm.vocabularies import read_pieces
-from loanloom.scratch import materialized
+from loanloom.scratch import cached
 
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 2_000
@@ -65,9 +65,10 @@ def fit_language_model(
             F.expr(f"array_position(array({text_list(sizes)}), lang) - 1 AS language"),
             F.explode(text_udf(_word_lists, "array<binary>")(F.expr(VALID_TEXT))).alias("word"),
         )
-        occurrences = materialized(words.groupBy("language", "word").count())
-        for _ in range(rounds):
-            counts = _expected_piece_counts(occurrences, _smoothed(counts), trie)
+        tasks = docs.sparkSession.sparkContext.defaultParallelism
+        with cached(words.groupBy("language", "word").count()) as occurrences:
+            for _ in range(rounds):
+                counts = _expected_piece_counts(occurrences.coalesce(tasks), _smoothed(counts), trie)
     return LanguageModel(tuple(sizes), np.log(list(sizes.values())), _smoothed(counts), trie)
 
 
