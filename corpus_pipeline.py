@@ -16,6 +16,7 @@ from loanloom.llm.language import fit_language_model, keep_languages
 from loanloom.llm.mixing import mix_documents
 from loanloom.llm.repeats import remove_repeats
 from loanloom.llm.simhash import drop_near_duplicates
+from loanloom.operators.sizing import estimated_bytes, in_few_files
 from loanloom.scratch import materialized
 from loanloom.session import build_session
 
@@ -34,7 +35,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
     A null id counts as the greatest, and all texts without words are one group.
     """
-    return drop_near_duplicates(docs)
+    return in_few_files(drop_near_duplicates(docs), estimated_bytes(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents that are left with nothing go, as repeated rows are. Null, empty and short texts stay as they are.
     """
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    shortened = remove_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
+    return in_few_files(shortened, estimated_bytes(docs))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
