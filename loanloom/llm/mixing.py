@@ -66,13 +66,14 @@ def plan_mix(
     max_rate: float = MAX_RATE,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``n_tokens``, ``posteriors``, the fitted ``rate``, and ``copies``: the rate, rounded up or down by lot.
+    """Replace ``text`` by ``n_tokens``, ``posteriors``, the fitted ``rate``, and ``copies``: the rate, rounded by lot.
 
     The lot is a hash of the seed, the id and the text, so a rerun draws the same, and so do repeated rows. Null and
     empty texts have no tokens and get the rate 0. Input columns with a result's name are replaced. For the other
     arguments see ``fit_rates``.
     """
-    planned = _planned(docs, model, weights, total_tokens, max_rate, seed)
+    rows = _with_lots(docs, seed).withColumn("doc", F.col("doc").dropFields("text"))
+    planned = _planned(rows, model, weights, total_tokens, max_rate)
     return unpacked(planned, "n_tokens", "posteriors", "rate", "copies")
 
 
@@ -85,7 +86,7 @@ def mix_documents(
     seed: int = 0,
 ) -> DataFrame:
     """Each row, unchanged, as often as ``plan_mix`` says."""
-    planned = _planned(docs, model, weights, total_tokens, max_rate, seed)
+    planned = _planned(_with_lots(docs, seed), model, weights, total_tokens, max_rate)
     return unpacked(repeat_in_place(planned.select("doc", "copies"), "copies"))
 
 
@@ -116,15 +117,13 @@ def fit_rates(
     return _descend(_with_shares(scored, even.domains), even, list(available.values()))
 
 
+def _with_lots(docs: DataFrame, seed: int) -> DataFrame:
+    return packed(docs, *exprs("text", f"{unit_hash(f'{seed}, doc_id, text')} AS lot"))
+
+
 def _planned(
-    docs: DataFrame,
-    model: DomainModel,
-    weights: Mapping[str, float],
-    total_tokens: float | None,
-    max_rate: float,
-    seed: int,
+    rows: DataFrame, model: DomainModel, weights: Mapping[str, float], total_tokens: float | None, max_rate: float
 ) -> DataFrame:
-    rows = packed(docs, *exprs("text", f"{unit_hash(f'{seed}, doc_id, text')} AS lot"))
     scored = materialized(with_posteriors(rows, model).drop("text"))
     rates = fit_rates(scored, weights, total_tokens, max_rate)
     rated = _with_shares(scored, rates.domains).selectExpr("*", f"if(n_tokens = 0, 0D, {rates.expression}) AS rate")
