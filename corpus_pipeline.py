@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's Parquet tables, and works
 on everything that the stage before it kept. All but the last return the columns that they were given, extra ones
-included, and an empty table stays empty.
+included, and an empty table stays empty. The first stage gives the session smaller Arrow batches.
 """
 
 import argparse
@@ -20,6 +20,9 @@ from loanloom.operators.sizing import estimated_bytes, in_few_files
 from loanloom.scratch import materialized
 from loanloom.session import build_session
 
+# Long texts fill Spark's Arrow batches of 64 MB, and an executor holds several copies of each outside its heap.
+ARROW_BATCH_SETTING = ("spark.sql.execution.arrow.maxBytesPerBatch", "15m")
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the rows that have a ``lang``, and drop the texts that aren't clearly in one of them.
@@ -27,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go, and so does everything if no row has a ``lang``. Repeated rows share
     their fate, and a row's own ``lang``, null or not, has no say in it.
     """
+    spark.conf.set(*ARROW_BATCH_SETTING)
     return keep_languages(docs, fit_language_model(docs))
 
 
