@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import exprs, quoted
@@ -28,6 +28,8 @@ from loanloom.scratch import materialized, measured
 COMPONENTS_PER_BLOCK = 2**21
 # Bounds the Gram matrix that is collected, and the rotation that is broadcast, to 128 MB.
 MOST_DIMENSIONS = 4096
+# Bounds the list of block lengths that is collected. Beyond it, neighbouring blocks share the greatest of theirs.
+MOST_RUNGS = 1024
 TILE = 1024
 # The partial sums cover the leading singular directions with this share of the candidates' energy.
 HEAD_ENERGY = 0.85
@@ -68,9 +70,10 @@ def top_inner_products(
     if dimension > MOST_DIMENSIONS:
         raise ValueError(f"vectors of up to {MOST_DIMENSIONS} components can be searched, got one of {dimension}")
     block_rows = max(1, components_per_block // dimension)
-    blocks = _longest_first(candidates, max(ceil(count / block_rows), 2))
-    lengths = dict(blocks.groupBy("block").agg(*exprs("max(norm)")).collect())
-    first, query_blocks = min(lengths, default=0), max(ceil(query_count / block_rows), 1)
+    block_count, query_blocks = max(ceil(count / block_rows), 2), max(ceil(query_count / block_rows), 1)
+    blocks = _longest_first(candidates, block_count)
+    ladder = _ladder(blocks, block_count)
+    first = ladder[0].first if ladder else 0
     rotation = spark.sparkContext.broadcast(_singular_directions(blocks, dimension))
 
     def search(visits: DataFrame, visited: DataFrame) -> DataFrame:
@@ -87,8 +90,8 @@ def top_inner_products(
     opening = queries.selectExpr("*", f"{_LOWEST}L AS floor", f"{first} AS block")
     best = materialized(search(opening, blocks.where(f"block = {first}")))
     floors = best.groupBy("query_id").agg(*exprs(f"if(count(*) = {k}, min(score), NULL)")).toDF("vec_id", "floor")
-    later = {block: length for block, length in lengths.items() if block != first}
-    rest = search(_visits(queries.join(floors, "vec_id", "left"), later), blocks.where(f"block <> {first}"))
+    visits = _visits(queries.join(floors, "vec_id", "left"), ladder)
+    rest = search(visits.where(f"block <> {first}"), blocks.where(f"block <> {first}"))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
     return best.union(rest).selectExpr("query_id", f"{rank} AS rank", "vec_id", "score").where(f"rank <= {k}")
 
@@ -101,12 +104,19 @@ def _longest_first(candidates: DataFrame, count: int) -> DataFrame:
     return materialized(ordered.selectExpr("*", "spark_partition_id() AS block"))
 
 
-def _visits(queries: DataFrame, lengths: dict[int, float]) -> DataFrame:
-    """Each query once for every block whose longest vector could reach its floor."""
-    entries = ", ".join(f"struct({block}, {length * (1 + SLACK)!r}D)" for block, length in lengths.items())
-    ladder = f"cast(array({entries}) AS array<struct<block: int, length: double>>)"
-    reached = f"filter({ladder}, step -> floor IS NULL OR step.length * norm >= floor).block"
-    return queries.selectExpr("* EXCEPT (floor)", f"nvl(floor, {_LOWEST}L) AS floor", f"explode({reached}) AS block")
+def _ladder(blocks: DataFrame, count: int) -> list[Row]:
+    """At most ``MOST_RUNGS`` runs of blocks, in order: the ``first`` and ``last`` of each, and its greatest length."""
+    rungs = blocks.groupBy(F.expr(f"block div {ceil(count / MOST_RUNGS)} AS rung"))
+    return sorted(rungs.agg(*exprs("min(block) AS first", "max(block) AS last", "max(norm)")).drop("rung").collect())
+
+
+def _visits(queries: DataFrame, ladder: list[Row]) -> DataFrame:
+    """Each query once for every block of the rungs whose longest vector could reach its floor."""
+    entries = ", ".join(f"struct({first}, {last}, {length * (1 + SLACK)!r}D)" for first, last, length in ladder)
+    rungs = f"cast(array({entries}) AS array<struct<first: int, last: int, length: double>>)"
+    reached = f"filter({rungs}, rung -> floor IS NULL OR rung.length * norm >= floor)"
+    visited = f"flatten(transform({reached}, rung -> sequence(rung.first, rung.last)))"
+    return queries.selectExpr("* EXCEPT (floor)", f"nvl(floor, {_LOWEST}L) AS floor", f"explode({visited}) AS block")
 
 
 def _singular_directions(candidates: DataFrame, dimension: int) -> tuple[np.ndarray, int]:

@@ -34,8 +34,9 @@ def test_job_agrees_with_scoring_all_pairs(spark, sample_corpus):
     assert bag(nearest_vectors(spark, str(sample_corpus))) == expected
 
 
-@pytest.mark.parametrize(("k", "block_rows"), [(5, 100), (12, 10)])
-def test_many_blocks_with_uneven_lengths_and_a_third_of_copies(spark_at_scale, k, block_rows):
+@pytest.mark.parametrize(("k", "block_rows", "rungs"), [(5, 100, 1024), (12, 10, 1024), (5, 25, 5)])
+def test_many_blocks_with_uneven_lengths_and_a_third_of_copies(spark_at_scale, monkeypatch, k, block_rows, rungs):
+    monkeypatch.setattr(top_k, "MOST_RUNGS", rungs)
     draw = np.random.default_rng(k)
     vectors = (draw.normal(size=(600, 8)) * draw.lognormal(1, 1, (600, 1)) * 0.7 ** np.arange(8)).astype(int)
     vectors[::3] = vectors[0]
