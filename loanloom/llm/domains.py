@@ -1,8 +1,8 @@
 """A softmax classifier that says how far a text belongs to each domain, applied in Spark SQL alone.
 
-A text's features are the tokens that occur in it, and rough grades of its length and of the variety of its tokens.
-Spark picks the most telling ones from a bounded sample of labelled documents. Their weights are fitted together, so
-features that say the same thing, such as the common words of one language, don't add up to false certainty.
+A text's features are the tokens that occur in it, their stems, and rough grades of its length and of the variety of
+its tokens. Spark picks the most telling ones from a bounded sample of labelled documents. Their weights are fitted
+together, so features that say the same thing, such as a word and its stem, don't add up to false certainty.
 """
 
 from collections.abc import Mapping
@@ -18,6 +18,8 @@ from loanloom.operators.joins import spread_join
 from loanloom.scratch import cached, materialized
 
 TOKEN = r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]+"
+# Cutting words to this length unites their inflected forms, in any language, even those that no example holds.
+STEM_LETTERS = 5
 DOCS_PER_DOMAIN = 3_000
 MOST_FEATURES = 128
 # A G-statistic that chance gives one feature in 100,000. Long texts would pile up the weights of chance features.
@@ -27,10 +29,11 @@ RIDGE = 0.05
 
 _RESULTS = ("n_tokens", "posteriors")
 _TOKENS = f"regexp_extract_all(lower(coalesce(text, '')), {text(TOKEN)}, 0) AS tokens"
-# No token holds a space, so the grades can't be mistaken for one.
-_FEATURES = """concat(kinds, array(
-    concat('length ', int(log2(1 + n_tokens))),
-    concat('variety ', int(20 * ln(1 + size(kinds)) / ln(2 + n_tokens)))))"""
+# A text has every grade that it passes, so rare extremes share their examples. Unlike a grade, no token holds a space.
+_FEATURES = f"""concat(
+    array_union(kinds, transform(kinds, kind -> left(kind, {STEM_LETTERS}))),
+    transform(sequence(0, int(log2(1 + n_tokens))), grade -> concat('length from ', grade)),
+    transform(sequence(int(20 * ln(1 + size(kinds)) / ln(2 + n_tokens)), 20), grade -> concat('variety to ', grade)))"""
 
 
 class DomainModel(NamedTuple):

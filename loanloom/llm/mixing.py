@@ -11,7 +11,7 @@ posteriors times the domains' relative residuals, so those few numbers per step
 them on its own rows, and nothing per document is shuffled, stored between steps or lost with an executor.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from itertools import product
 from math import inf
 from typing import NamedTuple
@@ -65,6 +65,7 @@ def plan_mix(
     total_tokens: float | None = None,
     max_rate: float = MAX_RATE,
     seed: int = 0,
+    may_fall_short: Collection[str] = (),
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``posteriors``, the fitted ``rate``, and ``copies``: the rate, rounded by lot.
 
@@ -72,8 +73,8 @@ def plan_mix(
     empty texts have no tokens and get the rate 0. Input columns with a result's name are replaced. For the other
     arguments see ``fit_rates``.
     """
-    rows = _with_lots(docs, seed).withColumn("doc", F.col("doc").dropFields("text"))
-    planned = _planned(rows, model, weights, total_tokens, max_rate)
+    scored = _scored(_with_lots(docs, seed).withColumn("doc", F.col("doc").dropFields("text")), model)
+    planned = _with_copies(scored, fit_rates(scored, weights, total_tokens, max_rate, may_fall_short))
     return unpacked(planned, "n_tokens", "posteriors", "rate", "copies")
 
 
@@ -84,14 +85,20 @@ def mix_documents(
     total_tokens: float | None = None,
     max_rate: float = MAX_RATE,
     seed: int = 0,
+    may_fall_short: Collection[str] = (),
 ) -> DataFrame:
     """Each row, unchanged, as often as ``plan_mix`` says."""
-    planned = _planned(_with_lots(docs, seed), model, weights, total_tokens, max_rate)
+    scored = _scored(_with_lots(docs, seed), model)
+    planned = _with_copies(scored, fit_rates(scored, weights, total_tokens, max_rate, may_fall_short))
     return unpacked(repeat_in_place(planned.select("doc", "copies"), "copies"))
 
 
 def fit_rates(
-    scored: DataFrame, weights: Mapping[str, float], total_tokens: float | None = None, max_rate: float = MAX_RATE
+    scored: DataFrame,
+    weights: Mapping[str, float],
+    total_tokens: float | None = None,
+    max_rate: float = MAX_RATE,
+    may_fall_short: Collection[str] = (),
 ) -> Rates:
     """Fit rates to rows with ``n_tokens`` and ``posteriors``. Targets out of reach are met as closely as can be.
 
@@ -99,6 +106,7 @@ def fit_rates(
         weights: the domains' relative shares of the mix. Domains without a weight are unconstrained. One that no
             text belongs to is left out, and if that leaves no weight, all documents get the same rate.
         total_tokens: the size of the mix. By default that of the corpus, or less if ``max_rate`` lets a domain run out.
+        may_fall_short: domains that are only tolerated. A scarce one misses its share instead of shrinking the mix.
     """
     if not all(0 <= value < inf for value in (*weights.values(), total_tokens or 0, max_rate)) or not max_rate:
         raise ValueError("weights and the total must be finite and not negative, and the highest rate positive")
@@ -109,8 +117,9 @@ def fit_rates(
     if not whole:
         return Rates((), max_rate, min(max_rate, 1.0 if total_tokens is None else total_tokens / corpus), (), (), ())
     if total_tokens is None:
-        limits = (max_rate * available[domain] * whole / weights[domain] for domain in available if weights[domain])
-        total_tokens = min(sum(available.values()), *limits)
+        needed = (domain for domain in available if weights[domain] and domain not in may_fall_short)
+        limits = (max_rate * available[domain] * whole / weights[domain] for domain in needed)
+        total_tokens = min([sum(available.values()), *limits])
     start = min(max_rate, total_tokens / sum(available.values()))
     wanted = [total_tokens * weights[domain] / whole for domain in available]
     even = Rates(tuple(available), max_rate, start, (), [start * amount for amount in available.values()], wanted)
@@ -121,11 +130,11 @@ def _with_lots(docs: DataFrame, seed: int) -> DataFrame:
     return packed(docs, *exprs("text", f"{unit_hash(f'{seed}, doc_id, text')} AS lot"))
 
 
-def _planned(
-    rows: DataFrame, model: DomainModel, weights: Mapping[str, float], total_tokens: float | None, max_rate: float
-) -> DataFrame:
-    scored = materialized(with_posteriors(rows, model).drop("text"))
-    rates = fit_rates(scored, weights, total_tokens, max_rate)
+def _scored(rows: DataFrame, model: DomainModel) -> DataFrame:
+    return materialized(with_posteriors(rows, model).drop("text"))
+
+
+def _with_copies(scored: DataFrame, rates: Rates) -> DataFrame:
     rated = _with_shares(scored, rates.domains).selectExpr("*", f"if(n_tokens = 0, 0D, {rates.expression}) AS rate")
     return rated.selectExpr("*", "int(ceil(rate - lot)) AS copies")
 

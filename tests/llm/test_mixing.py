@@ -37,6 +37,22 @@ def test_classifier_is_right_on_held_out_documents(corpus, model):
     assert [sum(row.posteriors.values()) for row in scored] == pytest.approx([1] * 300)
 
 
+def test_classifier_knows_unseen_forms_of_a_word(spark):
+    # The insults are made up for the test. No two texts hold the same form.
+    rows = [(at, prose(at, 60, "de") + f" dussel{at}" * (at % 5 == 0)) for at in range(400)]
+    docs = documents(spark, rows).selectExpr("*", "if(doc_id % 5 = 0, 'rude', 'polite') AS domain")
+    scored = with_posteriors(docs.where("doc_id >= 200"), fit_domain_model(docs, docs.where("doc_id < 200")))
+    assert bag(scored, "posteriors[domain] > 0.9") == {(True,): 200}
+
+
+@pytest.mark.parametrize(("may_fall_short", "expected"), [((), [80, 10, 10]), (("b", "c"), [800, 10, 100])])
+def test_a_scarce_domain_shrinks_the_mix_unless_it_may_fall_short(spark, may_fall_short, expected):
+    rows = [(800, {"a": 1.0}), (10, {"b": 1.0}), (500, {"c": 1.0})]
+    scored = local_frame(spark, rows, "n_tokens long, posteriors map<string, double>")
+    fit = fit_rates(scored, {"a": 8, "b": 1, "c": 1}, max_rate=1.0, may_fall_short=may_fall_short)
+    assert fit.expected == pytest.approx(expected)
+
+
 def test_rates_meet_the_targets_although_memberships_are_soft(soft_members):
     scored, masses = soft_members
     fit = fit_rates(scored, {"a": 2, "b": 3, "c": 5, "absent": 5}, total_tokens=50_000)
