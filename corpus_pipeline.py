@@ -54,9 +54,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that exceed their share, for the largest mix that repeats nothing after de-duplication.
 
-    Texts without tokens go, and repeated rows stay or go together. If no row has a label, all others stay.
+    A lack of noisy or toxic text costs no prose. Texts without tokens go, and repeated rows stay or go together. If
+    no row has a label, all others stay.
     """
-    return mix_documents(docs, domain_model(docs, sf_dir), MIX_WEIGHTS, max_rate=1.0)
+    return mix_documents(docs, domain_model(docs, sf_dir), MIX_WEIGHTS, max_rate=1.0, may_fall_short=("noisy", "toxic"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
