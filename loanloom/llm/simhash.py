@@ -13,10 +13,11 @@ from loanloom.llm.arrays import IS_SPACE, bounds_of, flat, ranges, runs
 from loanloom.llm.documents import DOCUMENT_KEY, TEXT_BYTES, packed, text_udf, unpacked
 from loanloom.llm.hamming import BITS, hamming_links
 from loanloom.operators.components import component_roots
+from loanloom.operators.incremental import with_keys, without_keys
 from loanloom.operators.joins import spread_join
 from loanloom.operators.rows import greatest_per_key
 from loanloom.operators.sizing import estimated_bytes, in_few_files
-from loanloom.scratch import materialized
+from loanloom.scratch import materialized, measured
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -53,13 +54,24 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns: one with the smallest id.
 
-    A row with a null id stays only if its group has no other kind.
+    A row with a null id stays only if its group has no other kind. The texts are joined to the keys of the rows that
+    go rather than of those that stay, so in a corpus with few copies hardly any text is shuffled.
     """
-    _, groups = _fingerprint_groups(docs, shingle_words, max_distance)
+    prints, groups = _fingerprint_groups(docs, shingle_words, max_distance)
+    leaders = groups.where("first = leader").selectExpr("leader AS key", "true AS leads")
+    surplus = prints.groupBy("key").count().join(leaders, "key", "left").where("leads IS NULL OR count > 1")
+    surplus, has_repeated_leaders = measured(in_few_files(surplus, estimated_bytes(prints)), "any(leads)")
     rows = packed(docs, F.expr(f"{DOCUMENT_KEY} AS key"))
+    kept = without_keys(rows, surplus, ["key"])
+    if has_repeated_leaders:
+        kept = kept.unionByName(_one_per_key(with_keys(rows, surplus.where("leads"), ["key"])))
+    return unpacked(kept)
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    """Of rows with the same id and text, always the same one: the greatest by its other columns."""
     others = F.col("doc").dropFields("text").cast("string")
-    single = greatest_per_key(rows.withColumn("others", others), ["key"], ["others"])
-    return unpacked(single.join(groups.where("first = leader").selectExpr("leader AS key"), "key", "left_semi"))
+    return greatest_per_key(rows.withColumn("others", others), ["key"], ["others"]).drop("others")
 
 
 def _fingerprint_groups(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

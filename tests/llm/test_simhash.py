@@ -10,6 +10,7 @@ from loanloom.llm.jobs import simhash_groups
 from loanloom.llm.simhash import drop_near_duplicates
 from loanloom.session import local_frame
 from tests.llm.corpora import bag, documents, prose, with_clashing_columns
+from tests.support.shuffles import shuffled_rows
 
 
 def plain_fingerprint(text):
@@ -56,12 +57,19 @@ def test_links_give_the_components_of_all_near_pairs(spark, distance, variants_p
     assert components(signed, links) == components_within(signed, distance)
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark_at_scale):
+def test_one_row_of_each_group_stays_with_all_its_columns(either_spark):
     long = prose(1, 3000)
     rows = [(5, long), (3, long + " extra"), (None, long.upper()), (None, prose(2, 80)), (None, prose(2, 80))]
     rows += [(7, prose(3, 80))] * 40 + [(7, prose(4, 80)), (9, ""), (8, None)]
-    docs = with_clashing_columns(documents(spark_at_scale, rows))
+    docs = with_clashing_columns(documents(either_spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, long + " extra"), (None, prose(2, 80)), (7, prose(3, 80)), (7, prose(4, 80)), (8, None)]
     assert bag(kept, "doc_id", "text", "key") == Counter((*row, "key") for row in expected)
+
+
+def test_texts_without_a_copy_are_not_shuffled(spark_without_broadcasts):
+    docs = documents(spark_without_broadcasts, [(at, prose(at % 500, 40)) for at in range(520)])
+    kept = drop_near_duplicates(docs)
+    assert bag(kept, "doc_id") == Counter((at,) for at in range(500))
+    assert shuffled_rows(kept) < 100
