@@ -20,8 +20,8 @@ from loanloom.plans.landing import accept_responses
 from loanloom.plans.purge import purge_departed
 from loanloom.quality.data_tests import Outcome
 from loanloom.session import build_session
-from loanloom.sources.database import DatabaseTable, read_loan_table
-from loanloom.sources.feeds import API, FEEDS, SQLSERVER, BrokenExtractError
+from loanloom.sources.database import DatabaseTable
+from loanloom.sources.feeds import API, FEEDS, SQLSERVER, BrokenExtractError, read_as_delivered
 from loanloom.sources.responses import read_response_files
 from loanloom.sources.service import fetch_responses
 from loanloom.storage.catalog import register_views
@@ -67,13 +67,14 @@ def _hand_over(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _database_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    source = options.database_files or DatabaseTable(**json.loads(options.database.read_text()))
-    return read_loan_table(warehouse.spark, source)
+    if options.database_files:
+        return read_as_delivered(warehouse.spark, options.database_files)
+    return DatabaseTable(**json.loads(options.database.read_text())).read(warehouse.spark)
 
 
 def _service_rows(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     if options.service_files:
-        return warehouse.spark.read.parquet(options.service_files)
+        return read_as_delivered(warehouse.spark, options.service_files)
     if options.service_responses:
         responses = read_response_files(warehouse.spark, options.service_responses)
     else:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.schemas import CHANGES_SCHEMA, RESPONSES_SCHEMA
 from loanloom.session import in_parallel
-from loanloom.sources.feeds import FEEDS, Feed, Sources, read_feed
+from loanloom.sources.feeds import FEEDS, Feed, Sources, read_as_delivered, read_feed
 
 
 def extract_table_name(feed: Feed, number: int) -> str:
@@ -43,7 +43,8 @@ class Exports:
 
     def extract_as_delivered(self, number: int) -> Sources:
         """The same in the files' own layouts, so that a load can land new columns and notice missing ones."""
-        return {name: self.table(extract_table_name(feed, number)) for name, feed in FEEDS.items()}
+        paths = {name: self.path(extract_table_name(feed, number)) for name, feed in FEEDS.items()}
+        return {name: read_as_delivered(self._spark, path) for name, path in paths.items()}
 
     def extract_tables(self, numbers: Iterable[int]) -> dict[str, DataFrame]:
         """Every feed's table in the given extracts, by table name."""

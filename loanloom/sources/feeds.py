@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.parsing import parse_date, parse_swapped_date
 from loanloom.schemas import API_SCHEMA, DATE_COLUMNS, RAW_COLUMNS, SQLSERVER_SCHEMA
+from loanloom.sources.parquet import read_without_gaps
 
 # Raw rows by feed name: the input of every load.
 Sources = Mapping[str, DataFrame]
@@ -84,10 +85,15 @@ def check_extract(sources: Sources) -> None:
             raise BrokenExtractError(feed)
 
 
+def read_as_delivered(spark: SparkSession, path: str) -> DataFrame:
+    """A feed's Parquet files in their own layout. An expected column counts as missing if any file lacks it."""
+    return read_without_gaps(spark, path, RAW_COLUMNS)
+
+
 def read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
     """A feed's Parquet files in its declared layout.
 
     That layout would fill a missing column with nulls, so the files' own columns are checked first.
     """
-    check_layout(spark.read.parquet(path), feed)
+    check_layout(read_as_delivered(spark, path), feed)
     return spark.read.schema(feed.schema).parquet(path)

@@ -3,6 +3,7 @@
 import logging
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from loanloom.jobs.inputs import LOAD_TIMES, loaded_warehouse
@@ -17,7 +18,7 @@ from loanloom.plans.tables import ALL_TABLES, STAR_TABLES, stored_table
 from loanloom.quality.data_tests import DataTestError
 from loanloom.quality.readability import UnreadableValueError
 from loanloom.sources.exports import Exports
-from loanloom.sources.feeds import BrokenExtractError
+from loanloom.sources.feeds import SQLSERVER, BrokenExtractError, read_feed
 from tests.support.compare import assert_matches_sql, assert_rows, duckdb_over, records
 from tests.support.loans import database_loan, service_loan, sources_of
 
@@ -97,6 +98,20 @@ def test_exported_files_that_lack_a_column_are_refused_instead_of_read_as_null(s
         Exports(spark, tmp_path).extract(1)
 
 
+@pytest.mark.parametrize("lacking", [("is_deleted",), ("id", "emp_title", "last_updated")])
+def test_a_column_that_only_a_later_file_lacks_is_missing_but_a_null_one_is_not(spark, tmp_path, lacking):
+    loans = [database_loan(-1, emp_title="\U0010ffff", is_deleted=True), {}]
+    whole = sources_of(spark, loans)["sqlserver"].toArrow()
+    pq.write_table(whole, tmp_path / "1.parquet")
+    pq.write_table(whole[1:], tmp_path / "2.parquet")
+    assert read_feed(spark, SQLSERVER, str(tmp_path)).count() == 3
+
+    pq.write_table(whole[1:].drop_columns(list(lacking)), tmp_path / "3.parquet")
+    with pytest.raises(BrokenExtractError) as refusal:
+        read_feed(spark, SQLSERVER, str(tmp_path))
+    assert refusal.value.missing_columns == lacking
+
+
 def test_a_warehouse_that_loaded_one_dimension_takes_the_whole_job(spark, odd_exports):
     warehouse = loaded_warehouse(spark, odd_exports, "dim_term", [1])
     run_elt(warehouse, Exports(spark, odd_exports).extract(2), LOAD_TIMES[2])
