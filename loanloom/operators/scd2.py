@@ -7,8 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import exprs, quoted, timestamp
+from loanloom.operators.incremental import narrowed
 from loanloom.operators.joins import spread_join
 from loanloom.operators.rows import repeat_spread
+from loanloom.operators.sizing import fits_broadcast
 from loanloom.scratch import materialized, measured
 
 VALIDITY_COLUMNS = ("valid_from", "valid_to", "is_current")
@@ -59,9 +61,9 @@ def change_set(
     )
     touched, any_changed = measured(_new_and_changed_keys(sides, key, tracked), "any(_known)")
     if not any_changed:
-        unknown = spread_join(source, touched, [key]).distinct()
+        unknown = _rows_of_keys(source, touched, key)
         return ChangeSet(unknown.selectExpr(*columns, "'new' AS change_type"), None)
-    affected = materialized(spread_join(sides, touched, [key]).distinct())
+    affected = materialized(_rows_of_keys(sides, touched, key))
     starts = affected.where("NOT _stored").selectExpr(*columns, "if(_known, 'reopened', 'new') AS change_type")
     reopened = affected.where("_known AND NOT _stored")
     counted = _with_differing_count(affected.where("_stored"), reopened, key, tracked)
@@ -69,10 +71,23 @@ def change_set(
     return ChangeSet(starts.union(ends.selectExpr(*columns, "'closed' AS change_type")), reopened)
 
 
+def _rows_of_keys(rows: DataFrame, touched: DataFrame, key: str) -> DataFrame:
+    """The distinct rows of the touched keys, with their flag. Hardly any of the other rows are shuffled."""
+    candidates = rows if fits_broadcast(touched) else narrowed(rows, touched, [key])
+    return spread_join(candidates, touched, [key], count_on=rows).distinct()
+
+
 def _new_and_changed_keys(sides: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
-    """The keys that the load touches, flagged by whether they are known."""
-    differs = " OR ".join(_some_pair_differs(quoted(column)) for column in tracked)
-    verdicts = sides.groupBy(key).agg(*exprs("any(_stored) AS _known", f"({differs}) AS _changed"))
+    """The keys that the load touches, flagged by whether they are known.
+
+    Values are compared by 64-bit hashes, because Spark sorts all rows twice to find the extremes of text. Only values
+    of one key and column meet, so the chance of overlooking a change is about 5e-20.
+    """
+    columns = [quoted(column) for column in tracked]
+    hashes = (f"if({column} IS NULL, NULL, xxhash64({column})) AS {column}" for column in columns)
+    differs = " OR ".join(map(_some_pair_differs, columns))
+    hashed = sides.selectExpr(quoted(key), "_stored", *hashes)
+    verdicts = hashed.groupBy(key).agg(*exprs("any(_stored) AS _known", f"({differs}) AS _changed"))
     return verdicts.where("_changed OR NOT _known").drop("_changed")
 
 
