@@ -71,6 +71,7 @@ def spread_join(
     *,
     null_safe: bool = False,
     count_on: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """``left.join(right, key, how)`` for a left side in which one key, or null, may hold a large share of the rows.
 
@@ -81,11 +82,12 @@ def spread_join(
         how: 'inner', 'left', 'left_semi' or 'left_anti'.
         null_safe: let null keys match each other.
         count_on: a cheaper frame with the left side's keys, so that a chain of joins isn't rerun to count them.
+        may_broadcast: if false, both sides are shuffled however small their compressed files make them seem.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a side that is copied to every slice")
     counted, on = left if count_on is None else count_on, ["_key"] if null_safe else list(key)
-    if not (fits_broadcast(right) or fits_broadcast(counted)):
+    if not (may_broadcast and (fits_broadcast(right) or fits_broadcast(counted))):
         key_hash = _key_hash(left, right, key)
         hot_keys = _hot_keys(counted, key_hash, ROWS_PER_SLICE.value_in(left.sparkSession))
         if hot_keys is not None:
@@ -94,7 +96,7 @@ def spread_join(
     if null_safe:
         packed = f"struct({name_list(key)}) AS _key"
         left, right = left.selectExpr("*", packed), right.selectExpr("*", packed).drop(*key)
-    joined = left.join(right, on, how)
+    joined = left.join(right if may_broadcast else right.hint("merge"), on, how)
     helpers = [column for column in on if column not in key]
     return joined.drop(*helpers) if helpers else joined
 

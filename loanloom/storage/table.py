@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from loanloom.functions.sql import name_list, none_null, quoted
-from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, narrowed, newer_than, without_keys
+from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, newer_than, without_keys
+from loanloom.operators.positions import marked_paths, marks_of_keys, without_marked
 from loanloom.operators.schema_change import SchemaPolicy, conform, resulting_schema, schema_difference
+from loanloom.operators.sizing import fits_broadcast
 from loanloom.scratch import measured, write_measured
 from loanloom.session import REWRITE_WHOLE_UP_TO_ROWS, in_parallel, local_frame
 from loanloom.storage.files import Files, Journal
@@ -30,7 +32,7 @@ SMALL_PART_ROWS = 100_000
 SETTLED_IF = "settled_if"
 
 _TIERS = ("settled", "active")
-_PART_OF_ROW = "regexp_extract(_metadata.file_path, '/([0-9a-f]{32}(/_tier=[a-z]+)?)/[^/]+$', 1)"
+_PART_OF_FILE = "regexp_extract(file_path, '/([0-9a-f]{32}(/_tier=[a-z]+)?)/[^/]+$', 1)"
 
 
 class Part(NamedTuple):
@@ -266,27 +268,28 @@ class Table:
     ) -> list[Part]:
         """Parts with the given schema that hold all stored rows but those of the keys, if there are any."""
         is_reshaped = bool(schema_difference(base.schema, schema))
-        touched = base.parts if is_reshaped or keys is not None else ()
-        if touched and not is_reshaped and base.row_count > REWRITE_WHOLE_UP_TO_ROWS.value_in(self.spark):
-            keys, count = measured(keys.select(*key).distinct(), "count(*)")
-            touched = self._parts_holding(base, keys, null_safe) if count else ()
-        if not touched:
+        if not base.parts or (keys is None and not is_reshaped):
             return list(base.parts)
-        stored = self.read(dataclasses.replace(base, parts=touched))
-        survivors = stored if keys is None else without_keys(stored, keys, key, null_safe)
+        touched, survivors = base.parts, self.read(base)
+        is_large = base.row_count > REWRITE_WHOLE_UP_TO_ROWS.value_in(self.spark)
+        if keys is not None and not is_large and fits_broadcast(keys.select(*key)):
+            survivors = without_keys(survivors, keys, key, null_safe)
+        elif keys is not None:
+            marks, words = measured(marks_of_keys(survivors, base.row_count, keys, key, null_safe), "count(*)")
+            if not is_reshaped and not words:
+                return list(base.parts)
+            if not is_reshaped and is_large and len(base.parts) > 1:
+                touched = self._parts_holding(base, marks)
+            survivors = without_marked(self.read(dataclasses.replace(base, parts=touched)), marks, words)
         rewritten = self._write(conform(survivors, schema), properties)
         if _rows_in(rewritten) == _rows_in(touched) and not is_reshaped:
             return list(base.parts)
         return [part for part in base.parts if part not in touched] + rewritten
 
-    def _parts_holding(self, base: Version, keys: DataFrame, null_safe: bool) -> tuple[Part, ...]:
-        """The parts that hold one of the distinct keys. Only key columns are read, and a hot key is shuffled once."""
-        packed = f"struct({name_list(keys.columns)}) AS key"
-        stored = self.read(base).selectExpr(*map(quoted, keys.columns), f"{_PART_OF_ROW} AS _part")
-        candidates = narrowed(stored, keys, keys.columns).selectExpr(packed, "_part").distinct()
-        wanted = keys if null_safe else keys.where(none_null(keys.columns))
-        matches = candidates.join(wanted.selectExpr(packed), "key")
-        paths = tuple(path for (path,) in matches.select("_part").distinct().collect())
+    def _parts_holding(self, base: Version, marks: DataFrame) -> tuple[Part, ...]:
+        """The parts that hold a marked row. None of the table's columns is read."""
+        found = marked_paths(self.read(base), marks).selectExpr(_PART_OF_FILE).distinct()
+        paths = tuple(path for (path,) in found.collect())
         return tuple(part for part in base.parts if part.path.startswith(paths))
 
     def _publish(
