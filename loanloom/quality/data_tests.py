@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from loanloom.functions.keys import FINGERPRINT, row_fingerprint
 from loanloom.functions.sql import exprs, quoted, stack, text
 from loanloom.models.dimensions import DIMENSIONS
 from loanloom.models.facts import FACT_LOAN
@@ -74,9 +75,9 @@ MART_TESTS = (
 # What each kind of test reads from a tally, which has one row per value: how often the tested or parent column
 # ``holds`` it, and how often a child column ``refers`` to it.
 _FAILURE_COUNTS = {
-    UNIQUE: "count_if(value IS NOT NULL AND holds > 1)",
-    NOT_NULL: "sum(if(value IS NULL, holds, 0))",
-    RELATIONSHIPS: "sum(if(value IS NOT NULL AND holds = 0, refers, 0))",
+    UNIQUE: "count_if(NOT is_null AND holds > 1)",
+    NOT_NULL: "sum(if(is_null, holds, 0))",
+    RELATIONSHIPS: "sum(if(NOT is_null AND holds = 0, refers, 0))",
 }
 
 
@@ -91,7 +92,10 @@ def _tally_numbers(tests: Sequence[DataTest]) -> dict[DataTest, int]:
 
 
 def _tally_entries(tables: Tables, numbers: Mapping[DataTest, int]) -> DataFrame:
-    """Every tested value as a row of its tally, from a single scan of each table."""
+    """Every tested value as a row of its tally, from a single scan of each table.
+
+    A fingerprint stands for the value, as numbers are grouped faster than text and take half the room of a hashed key.
+    """
     entries: dict[str, set[tuple[int, str, bool]]] = defaultdict(set)
     for test, number in numbers.items():
         holder = test.parent or test.subject
@@ -103,7 +107,8 @@ def _tally_entries(tables: Tables, numbers: Mapping[DataTest, int]) -> DataFrame
         rows = [(str(tally), f"string({quoted(column)})", str(child)) for tally, column, child in entries[table]]
         return tables[table].selectExpr(stack(sorted(rows), "tally", "value", "is_child"))
 
-    return union_all(map(stacked, entries))
+    values = union_all(map(stacked, entries))
+    return values.selectExpr("tally", *row_fingerprint(["value"]), "value IS NULL AS is_null", "is_child")
 
 
 def run_data_tests(tables: Tables, tests: Sequence[DataTest] = MART_TESTS) -> list[Outcome]:
@@ -113,7 +118,7 @@ def run_data_tests(tables: Tables, tests: Sequence[DataTest] = MART_TESTS) -> li
     numbers = _tally_numbers(tests)
     totals = (
         _tally_entries(tables, numbers)
-        .groupBy("tally", "value")
+        .groupBy("tally", "is_null", *FINGERPRINT)
         .agg(*exprs("count_if(NOT is_child) AS holds", "count_if(is_child) AS refers"))
         .groupBy("tally")
         .agg(*exprs(*(f"{count} AS {quoted(kind)}" for kind, count in _FAILURE_COUNTS.items())))

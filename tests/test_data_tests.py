@@ -45,3 +45,9 @@ def test_failing_rows_can_be_listed(tables):
     assert_rows(nulls, [("borrower", 3), ("guarantor", 4)])
     orphans = data_tests.orphan_values(tables, "loans", ["id"], TESTS).drop("parent_table")
     assert_rows(orphans, [("borrower", "x", 2), ("guarantor", "x", 1), ("guarantor", "x", 2), ("guarantor", "B", 3)])
+
+
+def test_values_are_tallied_without_grouping_by_text(tables):
+    entries = data_tests._tally_entries(tables, data_tests._tally_numbers(TESTS[:1]))
+    assert "string" not in dict(entries.dtypes).values()
+    assert sorted(row["count"] for row in entries.groupBy(*entries.columns).count().collect()) == [1, 1, 2, 3]
