@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql import exprs
+from loanloom.functions.sql import exprs, none_null
 from loanloom.models.dimensions import CUSTOMER, DIMENSION_KEYS, DIMENSIONS, Dimension
 from loanloom.models.staging import LOAN_KEY, live
 from loanloom.operators.joins import spread_join
 from loanloom.operators.rows import COPIES_PER_CHUNK, repeat_in_place, repeat_spread
-from loanloom.operators.sizing import shuffle_partitions
+from loanloom.operators.sizing import fits_broadcast, shuffle_partitions
+from loanloom.scratch import materialized
 from loanloom.session import in_parallel
 
 FACT_BASE = "fact_base"
@@ -57,7 +58,8 @@ def _lookup(dimension: Dimension, rows: DataFrame) -> DataFrame:
     )
     if not dimension.attributes:
         return current
-    return current.groupBy(*current.columns).agg(*exprs(f"count(*) AS _{dimension.subject}_rows"))
+    counted = current.groupBy(*dimension.natural_key).agg(*exprs(f"count(*) AS _{dimension.subject}_rows"))
+    return counted.selectExpr("*", f"{dimension.hashed_key} AS {dimension.key}")
 
 
 def key_lookups(dimensions: Dimensions) -> Lookups:
@@ -72,12 +74,35 @@ def with_dimension_keys(rows: DataFrame, lookups: Lookups) -> DataFrame:
     """
     keyed = rows
     for dimension in DIMENSIONS:
-        keyed = spread_join(keyed, lookups[dimension.table], dimension.natural_key, "left", count_on=rows)
+        lookup = lookups[dimension.table]
+        if dimension.attributes and not fits_broadcast(lookup):
+            keyed = _with_key_of_large_dimension(keyed, rows, dimension, lookup)
+        else:
+            keyed = spread_join(keyed, lookup, dimension.natural_key, "left", count_on=rows)
     counts = [f"_{dimension.subject}_rows" for dimension in DIMENSIONS if dimension.attributes]
     product = " * ".join(f"coalesce({count}, 1)" for count in counts)
     return keyed.selectExpr("*", f"{product} AS dimension_rows").drop(*counts)
 
 
+def _with_key_of_large_dimension(
+    keyed: DataFrame, rows: DataFrame, dimension: Dimension, lookup: DataFrame
+) -> DataFrame:
+    """Look up the natural keys of ``rows`` alone, and join ``keyed`` to those without exactly one current row.
+
+    A dimension's key is the hash of its natural key, so only the number of matches has to come back to the whole rows.
+    Where most keys match once, the rest can be broadcast and the whole rows aren't shuffled.
+    """
+    natural_key, count = list(dimension.natural_key), f"_{dimension.subject}_rows"
+    matches = rows.select(*natural_key).where(none_null(natural_key)).distinct().join(lookup, natural_key, "left")
+    unusual = materialized(matches.selectExpr(*natural_key, f"coalesce({count}, 0) AS {count}").where(f"{count} <> 1"))
+    is_matched = f"{none_null(natural_key)} AND {count} IS DISTINCT FROM 0"
+    return spread_join(keyed, unusual, natural_key, "left", count_on=rows).selectExpr(
+        f"* EXCEPT ({count})",
+        f"if({is_matched}, {dimension.hashed_key}, NULL) AS {dimension.key}",
+        f"nullif({count}, 0) AS {count}",
+    )
+
+
 def loan_facts(base: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The star schema's facts: each live base row once per current dimension row that it matches.
 
