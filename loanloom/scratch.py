@@ -74,7 +74,7 @@ def measured(rows: DataFrame, measure: str) -> tuple[DataFrame, Any]:
 
 
 def write_measured(
-    rows: DataFrame, folder: str, measures: Sequence[str], partition_by: Sequence[str] = ()
+    rows: DataFrame, folder: str, measures: Sequence[str], partition_by: Sequence[str] = (), **options: str
 ) -> dict[str, Any]:
     """Write the rows to a new Parquet folder, and return aggregates over them from the same pass.
 
@@ -82,7 +82,8 @@ def write_measured(
     they are computed from the written files instead of waiting forever.
     """
     observation, reports, patience = Observation(), SimpleQueue(), OBSERVATION_WAIT_SECONDS.value_in(rows.sparkSession)
-    rows.observe(observation, *exprs(*measures)).write.parquet(folder, partitionBy=list(partition_by) or None)
+    writer = rows.observe(observation, *exprs(*measures)).write.options(**options)
+    writer.parquet(folder, partitionBy=list(partition_by) or None)
     Thread(target=lambda: reports.put(observation.get), daemon=True).start()
     try:
         return reports.get(timeout=patience)

@@ -31,6 +31,12 @@ from loanloom.storage.files import Files, Journal
 SMALL_PART_ROWS = 100_000
 SETTLED_IF = "settled_if"
 
+# Unlike Snappy, Zstandard halves hashed keys, and at its lowest level it is about as fast.
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.size.statistics.enabled": "false",
+}
 _TIERS = ("settled", "active")
 _PART_OF_FILE = "regexp_extract(file_path, '/([0-9a-f]{32}(/_tier=[a-z]+)?)/[^/]+$', 1)"
 
@@ -253,7 +259,8 @@ class Table:
             measures = [each for tier in _TIERS for each in _statistics(rows.schema, tier, f"_tier = '{tier}'")]
             rows = rows.selectExpr("*", f"if({properties[SETTLED_IF]}, 'settled', 'active') AS _tier")
             partition_by = ["_tier", *partition_by]
-        found = write_measured(rows, self._files.locate(f"{self._data}/{name}"), measures, partition_by)
+        folder = self._files.locate(f"{self._data}/{name}")
+        found = write_measured(rows, folder, measures, partition_by, **_WRITE_OPTIONS)
         parts = (Part(path, found[f"{label}_rows"], found[f"{label}_newest"]) for label, path in paths.items())
         return [part for part in parts if part.rows]
 
