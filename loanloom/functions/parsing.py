@@ -7,15 +7,17 @@ from loanloom.functions.sql import text_list
 # The only spellings of a delete flag that mean "deleted".
 TRUE_FLAGS = ("1", "true", "True", "t", "T")
 
-_YEAR = r"(?!0000)(\d{4})"
-_DATE_FIELDS = {"YYYY": _YEAR, "MM": r"(\d{1,2})", "DD": r"(\d{1,2})"}
+_YEAR = r"(?!0000)\d{4}"
+_DATE_FIELDS = {"YYYY": _YEAR, "MM": r"\d\d?", "DD": r"\d\d?"}
 
 
-def _rearranged_day(value: str, pattern: str, fields: list[str]) -> str:
-    """Midnight of the day whose ``fields`` the pattern captures. Other text collapses to '--', which is no date."""
-    iso = "-".join(f"${fields.index(field) + 1}" for field in _DATE_FIELDS)
-    rearranged = rf"regexp_replace(cast({value} AS string), r'(?s)\A(?:{pattern}|.*)\z', '{iso}')"
-    return f"cast(try_cast({rearranged} AS date) AS timestamp_ntz)"
+def _rearranged_day(written: str, pattern: str, cuts: dict[str, str]) -> str:
+    """Midnight of the day whose fields are the ``cuts`` of a text, or null unless the text matches the pattern.
+
+    Cutting is cheaper than capturing groups, and other text is kept from the cast, which pays an exception for each.
+    """
+    iso = f"concat_ws('-', {', '.join(cuts[field] for field in _DATE_FIELDS)})"
+    return rf"cast(try_cast(if({written} RLIKE r'(?s)\A{pattern}\z', {iso}, NULL) AS date) AS timestamp_ntz)"
 
 
 def parse_date(value: str, layout: str) -> str:
@@ -25,12 +27,20 @@ def parse_date(value: str, layout: str) -> str:
     if sorted(fields) != sorted(_DATE_FIELDS):
         raise ValueError(f"a date layout joins YYYY, MM and DD by '-' or '/', got {layout!r}")
     pattern = separator.join(_DATE_FIELDS[field] for field in fields)
-    return _rearranged_day(value, f" *{pattern} *", fields)
+    written = f"cast({value} AS string)"
+    cuts = (
+        f"ltrim(substring_index({written}, '{separator}', 1))",
+        f"substring_index(substring_index({written}, '{separator}', 2), '{separator}', -1)",
+        f"rtrim(substring_index({written}, '{separator}', -1))",
+    )
+    return _rearranged_day(written, f" *{pattern} *", dict(zip(fields, cuts)))
 
 
 def parse_swapped_date(value: str) -> str:
     """Read ``YYYY-DD-MM`` by character position, ignoring the separators and any clock time."""
-    return _rearranged_day(value, _YEAR + r".(\d\d).(\d\d).*", ["YYYY", "DD", "MM"])
+    written = f"cast({value} AS string)"
+    cuts = {"YYYY": f"substr({written}, 1, 4)", "DD": f"substr({written}, 6, 2)", "MM": f"substr({written}, 9, 2)"}
+    return _rearranged_day(written, _YEAR + r".\d\d.\d\d.*", cuts)
 
 
 def parse_number(value: str) -> str:

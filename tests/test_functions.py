@@ -130,3 +130,9 @@ def test_any_text_and_name_can_be_spelled_in_sql(spark):
 def test_zoned_times_are_refused():
     with pytest.raises(ValueError, match="time zone"):
         sql.timestamp(datetime(2024, 1, 1, tzinfo=UTC))
+
+
+@pytest.mark.parametrize(("layout", "written"), [("YYYY-MM-DD", " 2021-3-04 "), ("DD/YYYY/MM", "  4/2021/03  ")])
+def test_dates_of_any_field_order_are_cut_without_rewriting_by_pattern(spark, layout, written):
+    assert "regexp_replace" not in parsing.parse_date("x", layout)
+    assert_maps(spark, parsing.parse_date("x", layout), {written: datetime(2021, 3, 4), f"{written}x": None})
