@@ -43,8 +43,9 @@ class Exports:
 
     def extract_as_delivered(self, number: int) -> Sources:
         """The same in the files' own layouts, so that a load can land new columns and notice missing ones."""
-        paths = {name: self.path(extract_table_name(feed, number)) for name, feed in FEEDS.items()}
-        return {name: read_as_delivered(self._spark, path) for name, path in paths.items()}
+        paths = (self.path(extract_table_name(feed, number)) for feed in FEEDS.values())
+        reads = (partial(read_as_delivered, self._spark, path) for path in paths)
+        return dict(zip(FEEDS, in_parallel(self._spark, reads)))
 
     def extract_tables(self, numbers: Iterable[int]) -> dict[str, DataFrame]:
         """Every feed's table in the given extracts, by table name."""
