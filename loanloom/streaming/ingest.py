@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from loanloom.functions.keys import FINGERPRINT, row_fingerprint
 from loanloom.models.staging import stage, stage_all
 from loanloom.operators.incremental import narrowed
+from loanloom.operators.positions import LEAST_ROWS_PER_BROADCAST_KEY
+from loanloom.operators.rows import greatest_per_key
 from loanloom.sources.feeds import API, SQLSERVER
 from loanloom.sources.responses import loan_records, parse_responses, rejected_responses
 from loanloom.storage.warehouse import Warehouse
@@ -37,9 +39,12 @@ def stage_unseen_versions(
     versions = warehouse.staging(LOAN_VERSIONS)
 
     def handle(batch: Batch) -> None:
-        rows = batch.rows.dropDuplicates(list(FINGERPRINT))
+        # Rows with one fingerprint are equal, so any order will do. dropDuplicates would aggregate every column.
+        rows = greatest_per_key(batch.rows, FINGERPRINT, ["is_deleted"])
         if versions.exists():
-            seen = narrowed(versions.read().select(*FINGERPRINT), batch.rows, FINGERPRINT)
+            seen = versions.read().select(*FINGERPRINT)
+            if batch.rows.count() * LEAST_ROWS_PER_BROADCAST_KEY <= versions.version().row_count:
+                seen = narrowed(seen, batch.rows, FINGERPRINT)
             rows = rows.join(seen, list(FINGERPRINT), "left_anti")
         batch.append(versions, rows)
 

@@ -270,3 +270,22 @@ def test_a_delivery_that_lacks_a_column_is_refused_and_the_next_one_is_loaded(wa
 
     deliveries.load_unattended(warehouse, inbox)
     assert [(run.number, run.delivery, run.is_full) for run in RunLog(warehouse).finished_after()] == [(1, 2, True)]
+
+
+def test_a_large_batch_of_versions_is_neither_sieved_nor_aggregated(spark_without_broadcasts, tmp_path, monkeypatch):
+    spark, inbox, plans, append = spark_without_broadcasts, tmp_path / "inbox", [], Batch.append
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    inbox.mkdir()
+    feeds = watch_folder(spark, inbox, SQLSERVER_SCHEMA), watch_folder(spark, inbox, API_SCHEMA, pathGlobFilter="none")
+
+    def watched_append(batch, table, rows):
+        if table.spark is spark:
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        append(batch, table, rows)
+
+    monkeypatch.setattr(Batch, "append", watched_append)
+    for name, loans in {"first": [1, 2, 2], "second": [2, 3, 3]}.items():
+        write_table(inbox, name, list(map(database_loan, loans)), SQLSERVER_SCHEMA)
+        ingest.stage_unseen_versions(warehouse, *feeds).awaitTermination()
+    assert_rows(warehouse.staging(ingest.LOAN_VERSIONS).read().select("loan_id"), ["1", "2", "3"])
+    assert ["Broadcast" in plan or "SortAggregate" in plan for plan in plans] == [False, False]
