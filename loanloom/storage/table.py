@@ -9,10 +9,12 @@ a condition on rows that rarely change again; every write then keeps those in a
 """
 
 import dataclasses
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
+from itertools import chain
 from threading import Lock
 from typing import Any, NamedTuple
 
@@ -36,6 +38,8 @@ _WRITE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
     "parquet.size.statistics.enabled": "false",
+    # Only one task can read a row group, and at Parquet's default size it holds millions of these rows.
+    "parquet.block.size": str(8 * 2**20),
 }
 _TIERS = ("settled", "active")
 _PART_OF_FILE = "regexp_extract(file_path, '/([0-9a-f]{32}(/_tier=[a-z]+)?)/[^/]+$', 1)"
@@ -52,6 +56,10 @@ class Part(NamedTuple):
     def mark(self) -> datetime | None:
         return datetime.fromisoformat(self.newest) if self.newest else None
 
+    @property
+    def tier(self) -> str | None:
+        return self.path.partition("/_tier=")[2] or None
+
 
 @dataclass(frozen=True)
 class Version:
@@ -250,11 +258,16 @@ class Table:
             return local_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*self._locate(parts))
 
-    def _write(self, rows: DataFrame, properties: Mapping[str, Any], partition_by: Sequence[str] = ()) -> list[Part]:
-        """Write new data folders, taking their statistics from the same pass, and return those that hold rows."""
-        name = self._files.new_folder_name(self._data)
+    def _write(
+        self, rows: DataFrame, properties: Mapping[str, Any], partition_by: Sequence[str] = (), tier: str | None = None
+    ) -> list[Part]:
+        """Write new data folders, taking their statistics from the same pass, and return those that hold rows.
+
+        Spark sorts rows to divide them into tiers. Naming the ``tier`` that they all belong to spares that.
+        """
+        name = self._files.new_folder_name(self._data) + (f"/_tier={tier}" if tier else "")
         paths, measures = {"all": name}, _statistics(rows.schema, "all", "true")
-        if SETTLED_IF in properties:
+        if SETTLED_IF in properties and not tier:
             paths = {tier: f"{name}/_tier={tier}" for tier in _TIERS}
             measures = [each for tier in _TIERS for each in _statistics(rows.schema, tier, f"_tier = '{tier}'")]
             rows = rows.selectExpr("*", f"if({properties[SETTLED_IF]}, 'settled', 'active') AS _tier")
@@ -277,18 +290,26 @@ class Table:
         is_reshaped = bool(schema_difference(base.schema, schema))
         if not base.parts or (keys is None and not is_reshaped):
             return list(base.parts)
-        touched, survivors = base.parts, self.read(base)
+        touched, stored = base.parts, self.read(base)
+        survivors = {None: stored}
         is_large = base.row_count > REWRITE_WHOLE_UP_TO_ROWS.value_in(self.spark)
         if keys is not None and not is_large and fits_broadcast(keys.select(*key)):
-            survivors = without_keys(survivors, keys, key, null_safe)
+            survivors = {None: without_keys(stored, keys, key, null_safe)}
         elif keys is not None:
-            marks, words = measured(marks_of_keys(survivors, base.row_count, keys, key, null_safe), "count(*)")
+            marks, words = measured(marks_of_keys(stored, base.row_count, keys, key, null_safe), "count(*)")
             if not is_reshaped and not words:
                 return list(base.parts)
             if not is_reshaped and is_large and len(base.parts) > 1:
                 touched = self._parts_holding(base, marks)
-            survivors = without_marked(self.read(dataclasses.replace(base, parts=touched)), marks, words)
-        rewritten = self._write(conform(survivors, schema), properties)
+            tiers_hold = is_large and properties.get(SETTLED_IF) == base.properties.get(SETTLED_IF)
+            by_tier = defaultdict(list)
+            for part in touched:
+                by_tier[part.tier if tiers_hold else None].append(part)
+            survivors = {
+                tier: without_marked(self._read(parts, base.schema), marks, words) for tier, parts in by_tier.items()
+            }
+        writes = (partial(self._write, conform(rows, schema), properties, (), tier) for tier, rows in survivors.items())
+        rewritten = list(chain(*in_parallel(self.spark, writes)))
         if _rows_in(rewritten) == _rows_in(touched) and not is_reshaped:
             return list(base.parts)
         return [part for part in base.parts if part not in touched] + rewritten
