@@ -21,6 +21,8 @@ MOST_HOT_KEYS = 10_000
 # Hot keys only shape the plan, so they are found in a sample: this many rows of a key that just fills a slice.
 SAMPLED_PER_SLICE = 100
 GRID_THINNING = 100
+# Bounds a task's hash table, which can't spill. With more rows to a task, both sides are sorted instead.
+MOST_HASHED_ROWS = 2**19
 # Bounds the broadcast sieve (16 bytes a word). With 8 keys to a word, it lets 3% of the other keys through.
 SIEVE_WORDS = 2**21
 MAY_MATCH = "_may_match"
@@ -72,6 +74,7 @@ def spread_join(
     null_safe: bool = False,
     count_on: DataFrame | None = None,
     may_broadcast: bool = True,
+    right_rows: int | None = None,
 ) -> DataFrame:
     """``left.join(right, key, how)`` for a left side in which one key, or null, may hold a large share of the rows.
 
@@ -83,6 +86,7 @@ def spread_join(
         null_safe: let null keys match each other.
         count_on: a cheaper frame with the left side's keys, so that a chain of joins isn't rerun to count them.
         may_broadcast: if false, both sides are shuffled however small their compressed files make them seem.
+        right_rows: a bound on the rows of a shuffled right side. If a task can hold its share, neither side is sorted.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of a side that is copied to every slice")
@@ -96,7 +100,10 @@ def spread_join(
     if null_safe:
         packed = f"struct({name_list(key)}) AS _key"
         left, right = left.selectExpr("*", packed), right.selectExpr("*", packed).drop(*key)
-    joined = left.join(right if may_broadcast else right.hint("merge"), on, how)
+    if not may_broadcast:
+        fits_tasks = right_rows is not None and right_rows <= MOST_HASHED_ROWS * shuffle_partitions(left.sparkSession)
+        right = right.hint("shuffle_hash" if fits_tasks else "merge")
+    joined = left.join(right, on, how)
     helpers = [column for column in on if column not in key]
     return joined.drop(*helpers) if helpers else joined
 

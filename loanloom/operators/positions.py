@@ -35,7 +35,9 @@ def marks_of_keys(
     elif key_count * LEAST_ROWS_PER_BROADCAST_KEY <= row_count:
         matches = with_keys(placed, keys, key, null_safe)
     else:
-        matches = spread_join(placed, keys.distinct(), key, "left_semi", null_safe=null_safe, may_broadcast=False)
+        matches = spread_join(
+            placed, keys.distinct(), key, "left_semi", null_safe=null_safe, may_broadcast=False, right_rows=key_count
+        )
     bits = matches.selectExpr("_file", _WORD, f"{_BIT} AS _bit")
     return bits.groupBy("_file", "_word").agg(*exprs("bit_or(_bit) AS _marked"))
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanloom.operators.joins import spread_join
 from loanloom.operators.positions import MOST_BROADCAST_WORDS, marks_of_keys, without_marked
 from loanloom.scratch import materialized
 from loanloom.storage.warehouse import Warehouse
@@ -35,3 +36,17 @@ def test_marks_take_a_bit_a_row_however_a_file_is_split(spark, tmp_path, step, w
     marks = materialized(marks_of_keys(files, 6_400, splitting.range(0, 6_400, step), ["id"]))
     assert marks.count() == 100
     assert_rows(without_marked(files, marks, words), [[number] for number in range(6_400) if number % step])
+
+
+def test_a_large_batch_is_matched_without_sorting_or_broadcasting_keys(spark, capsys):
+    marks = marks_of_keys(materialized(spark.range(0, 640, 1, 1)), 640, spark.range(0, 640, 2), ["id"])
+    assert [row["_marked"] for row in marks.collect()] == [0x5555_5555_5555_5555] * 10
+    marks.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan
+    assert "Sort" not in plan and "Broadcast" not in plan
+
+
+def test_keys_that_no_task_could_hold_are_sorted(spark, capsys):
+    spread_join(spark.range(9), spark.range(3), ["id"], "left_semi", may_broadcast=False, right_rows=10**12).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
