@@ -67,7 +67,7 @@ def run_elt(
     """
     runs = RunLog(warehouse)
     run = _begin(warehouse, runs, sources, load_time, mode, ALL_TABLES, delivery)
-    landed = land_all(warehouse, sources)
+    landed = land_all(warehouse, sources, run.number)
     if refuse_unreadable:
         raise_if_unreadable(landed)
     loads = Load(warehouse, run.load_time, run.is_full, SchemaPolicy(schema_policy)).in_order(landed, run.tables)

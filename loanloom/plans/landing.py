@@ -10,6 +10,7 @@ from loanloom.scratch import materialized
 from loanloom.session import in_parallel
 from loanloom.sources.database import DatabaseTable, read_loan_table
 from loanloom.sources.feeds import API, SQLSERVER, Feed, Sources, feeds_of
+from loanloom.sources.parquet import files_signature
 from loanloom.sources.responses import loan_records, parse_responses, rejected_responses
 from loanloom.storage.warehouse import RAW, Warehouse
 
@@ -18,11 +19,17 @@ REJECTED_RESPONSES = "api_rejected_responses"
 logger = logging.getLogger(__name__)
 
 
-def land(warehouse: Warehouse, feed: Feed, rows: DataFrame) -> DataFrame:
-    """Replace a feed's raw table by the rows, whatever their layout, and return it as stored."""
+def land(warehouse: Warehouse, feed: Feed, rows: DataFrame, run_number: int | None = None) -> DataFrame:
+    """Replace a feed's raw table by the rows, whatever their layout, and return it as stored.
+
+    A run that is restarted keeps the copy that it has made already, if that is of the very same files.
+    """
     warehouse.create_namespaces(RAW)
     table = warehouse.raw(feed.raw_table)
-    table.replace(rows)
+    signature = files_signature(rows) if run_number else None
+    origin = [run_number, signature]
+    if signature is None or table.version().properties.get("landed_from") != origin:
+        table.replace(rows, {"landed_from": origin})
     return table.read()
 
 
@@ -31,10 +38,10 @@ def land_database(warehouse: Warehouse, source: DatabaseTable | str) -> DataFram
     return land(warehouse, SQLSERVER, read_loan_table(warehouse.spark, source))
 
 
-def land_all(warehouse: Warehouse, sources: Sources) -> Sources:
+def land_all(warehouse: Warehouse, sources: Sources, run_number: int | None = None) -> Sources:
     """Land all sources side by side. What follows reads the copies, and so never asks a source twice."""
-    landed = in_parallel(warehouse.spark, (partial(land, warehouse, feed, rows) for feed, rows in feeds_of(sources)))
-    return dict(zip(sources, landed))
+    landings = (partial(land, warehouse, feed, rows, run_number) for feed, rows in feeds_of(sources))
+    return dict(zip(sources, in_parallel(warehouse.spark, landings)))
 
 
 def accept_responses(warehouse: Warehouse, responses: DataFrame, refuse_unreadable: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the columns that only some files of a Parquet folder have, which Spark would read as null in the others."""
+"""Questions about a Parquet folder's files: which columns only some of them have, and whether they have changed."""
 
 from collections.abc import Collection
 from functools import partial
@@ -45,3 +45,16 @@ def _with_gaps(spark: SparkSession, path: str, fields: list[StructField]) -> lis
     filled = [StructField(each.name, each.dataType, True, {"EXISTS_DEFAULT": stand_ins[each.name]}) for each in fields]
     counts = zip(stand_ins, occurrences(filled), occurrences(fields))
     return [name for name, with_default, stored in counts if with_default > stored]
+
+
+def files_signature(rows: DataFrame) -> str | None:
+    """A text that changes with the rows' layout and with the path, size or modification time of any of their files.
+
+    Only rows straight from Parquet files have one. Any others can change while their files, if any, stay the same.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    if plan.nodeName() != "LogicalRelation" or plan.relation().toString() != "parquet" or "_metadata" in rows.columns:
+        return None
+    stamp = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    count, stamps = rows.where("_metadata.row_index = 0").selectExpr("count(*)", f"bit_xor({stamp})").first()
+    return f"{count} {stamps} {rows.schema.simpleString()}"
