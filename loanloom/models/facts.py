@@ -1,7 +1,6 @@
 """The two fact tables: live loans with their natural keys, and the same with dimension keys."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -12,7 +11,6 @@ from loanloom.operators.joins import spread_join
 from loanloom.operators.rows import COPIES_PER_CHUNK, repeat_in_place, repeat_spread
 from loanloom.operators.sizing import fits_broadcast, shuffle_partitions
 from loanloom.scratch import materialized
-from loanloom.session import in_parallel
 
 FACT_BASE = "fact_base"
 FACT_LOAN = "fact_loan"
@@ -29,7 +27,7 @@ FACT_LOAN_COLUMNS = (
     "total_acc", "dti", "issue_date", "last_payment_date", "next_payment_date", "last_updated",
 )
 
-# Dimension rows by table name, and the same reduced to one row per natural key.
+# Dimension rows by table name, and the same reduced to the keys of the current rows.
 Dimensions = Mapping[str, DataFrame]
 Lookups = Mapping[str, DataFrame]
 
@@ -52,14 +50,15 @@ def base_facts_without_dropped_loans(staged: DataFrame) -> DataFrame:
 
 
 def _lookup(dimension: Dimension, rows: DataFrame) -> DataFrame:
-    """One row per natural key that has current rows, with its key and, where there can be several, their number."""
-    current = rows.where("is_current").selectExpr(
+    """The natural key and the key of each current row."""
+    return rows.where("is_current").selectExpr(
         *(f"{dimension.name_of(column)} AS {column}" for column in dimension.natural_key), dimension.key
     )
-    if not dimension.attributes:
-        return current
-    counted = current.groupBy(*dimension.natural_key).agg(*exprs(f"count(*) AS _{dimension.subject}_rows"))
-    return counted.selectExpr("*", f"{dimension.hashed_key} AS {dimension.key}")
+
+
+def _count_of(dimension: Dimension) -> str:
+    """The column for a natural key's number of current rows."""
+    return f"_{dimension.subject}_rows"
 
 
 def key_lookups(dimensions: Dimensions) -> Lookups:
@@ -72,35 +71,52 @@ def with_dimension_keys(rows: DataFrame, lookups: Lookups) -> DataFrame:
 
     ``dimension_rows`` says how many combinations of dimension rows the row matched, at least 1.
     """
-    keyed = rows
+    return _keyed_and_counted(rows, lookups)[0]
+
+
+def _keyed_and_counted(rows: DataFrame, lookups: Lookups) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The rows ``with_dimension_keys``, and by table the counts joined to them, which hold all counts above 1."""
+    keyed, joined_counts = rows, {}
     for dimension in DIMENSIONS:
         lookup = lookups[dimension.table]
-        if dimension.attributes and not fits_broadcast(lookup):
-            keyed = _with_key_of_large_dimension(keyed, rows, dimension, lookup)
+        if dimension.attributes:
+            keyed, joined_counts[dimension.table] = _with_key_and_count(keyed, rows, dimension, lookup)
         else:
             keyed = spread_join(keyed, lookup, dimension.natural_key, "left", count_on=rows)
-    counts = [f"_{dimension.subject}_rows" for dimension in DIMENSIONS if dimension.attributes]
+    counts = [_count_of(dimension) for dimension in DIMENSIONS if dimension.attributes]
     product = " * ".join(f"coalesce({count}, 1)" for count in counts)
-    return keyed.selectExpr("*", f"{product} AS dimension_rows").drop(*counts)
+    return keyed.selectExpr("*", f"{product} AS dimension_rows").drop(*counts), joined_counts
 
 
-def _with_key_of_large_dimension(
+def _with_key_and_count(
     keyed: DataFrame, rows: DataFrame, dimension: Dimension, lookup: DataFrame
-) -> DataFrame:
-    """Look up the natural keys of ``rows`` alone, and join ``keyed`` to those without exactly one current row.
+) -> tuple[DataFrame, DataFrame]:
+    """Join ``keyed`` to a dimension in which a key can have several current rows. The joined counts come second.
 
-    A dimension's key is the hash of its natural key, so only the number of matches has to come back to the whole rows.
-    Where most keys match once, the rest can be broadcast and the whole rows aren't shuffled.
+    A dimension's key is the hash of its natural key, so of a large one only the counts other than 1 have to come back
+    to the whole rows. Where most keys match once, the rest can be broadcast and the whole rows aren't shuffled.
     """
-    natural_key, count = list(dimension.natural_key), f"_{dimension.subject}_rows"
-    matches = rows.select(*natural_key).where(none_null(natural_key)).distinct().join(lookup, natural_key, "left")
-    unusual = materialized(matches.selectExpr(*natural_key, f"coalesce({count}, 0) AS {count}").where(f"{count} <> 1"))
+    natural_key, count = list(dimension.natural_key), _count_of(dimension)
+    counted = lookup.groupBy(*natural_key).agg(*exprs(f"count(*) AS {count}"))
+    counted = counted.selectExpr("*", f"{dimension.hashed_key} AS {dimension.key}")
+    if fits_broadcast(counted):
+        return spread_join(keyed, counted, natural_key, "left", count_on=rows), counted
+    unusual = materialized(_unusual_counts(rows, lookup, natural_key, count))
     is_matched = f"{none_null(natural_key)} AND {count} IS DISTINCT FROM 0"
-    return spread_join(keyed, unusual, natural_key, "left", count_on=rows).selectExpr(
+    joined = spread_join(keyed, unusual, natural_key, "left", count_on=rows).selectExpr(
         f"* EXCEPT ({count})",
         f"if({is_matched}, {dimension.hashed_key}, NULL) AS {dimension.key}",
         f"nullif({count}, 0) AS {count}",
     )
+    return joined, unusual
+
+
+def _unusual_counts(rows: DataFrame, lookup: DataFrame, natural_key: Sequence[str], count: str) -> DataFrame:
+    """The rows' natural keys that don't have exactly one current row. One aggregation of both sides needs no sort."""
+    sides = rows.selectExpr(*natural_key, "true AS _asked").union(lookup.selectExpr(*natural_key, "false"))
+    measures = exprs(f"count_if(NOT _asked) AS {count}", "any(_asked) AS _asked")
+    tallies = sides.where(none_null(natural_key)).groupBy(*natural_key).agg(*measures)
+    return tallies.where(f"_asked AND {count} <> 1").drop("_asked")
 
 
 def loan_facts(base: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -108,19 +124,16 @@ def loan_facts(base: DataFrame, dimensions: Dimensions) -> DataFrame:
 
     A borrower whose loans disagree on the attributes has several current rows, so those loans multiply.
     """
-    look_for_crowds = partial(_has_crowded_key, dimensions[CUSTOMER.table])
-    keyed, is_crowded = in_parallel(
-        base.sparkSession, [lambda: with_dimension_keys(live(base), key_lookups(dimensions)), look_for_crowds]
-    )
-    repeat = repeat_spread if is_crowded else repeat_in_place
+    lookups = key_lookups(dimensions)
+    keyed, counts = _keyed_and_counted(live(base), lookups)
+    repeat = repeat_spread if _has_crowded_key(counts[CUSTOMER.table], lookups[CUSTOMER.table]) else repeat_in_place
     return repeat(keyed.selectExpr(*FACT_LOAN_COLUMNS, "dimension_rows"), "dimension_rows")
 
 
-def _has_crowded_key(customers: DataFrame) -> bool:
+def _has_crowded_key(counts: DataFrame, customers: DataFrame) -> bool:
     """Whether one borrower's facts would exceed a task's fair share: n rows mean n loans or more, each n times over."""
-    sizes = customers.where("is_current").groupBy("customer_id").count()
-    most, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    return most > COPIES_PER_CHUNK and most**2 > total / shuffle_partitions(customers.sparkSession)
+    (most,) = counts.selectExpr(f"coalesce(max({_count_of(CUSTOMER)}), 0)").first()
+    return most > COPIES_PER_CHUNK and most**2 > customers.count() / shuffle_partitions(customers.sparkSession)
 
 
 def strict_loan_facts(loans: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Keying facts against a customer dimension that is too large to broadcast."""
 
 from loanloom.jobs.inputs import LOAD_TIMES
+from loanloom.models import facts as fact_tables
 from loanloom.models.facts import base_facts, loan_facts
 from loanloom.models.star import build_dimensions
 from tests.support.compare import assert_rows
@@ -19,3 +20,18 @@ def test_facts_get_their_borrowers_keys_without_being_shuffled(spark):
     joined = base.join(customers, base.member_id == customers.customer_id, "left")
     assert_rows(facts.select("loan_id", "customer_sk"), joined.select("loan_id", "customer_sk").collect())
     assert shuffled_rows(facts) == 0
+
+
+def test_borrowers_are_counted_by_one_shuffle_and_no_sort(spark_without_broadcasts, calls_of, capsys):
+    spark = spark_without_broadcasts
+    known = [database_loan(1), database_loan(2, emp_title="Nurse"), database_loan(3, member_id=2)]
+    unasked = [database_loan(4, member_id=3), database_loan(5, member_id=3, emp_title="Nurse")]
+    dimensions = build_dimensions(staged_loans(spark, known + unasked), LOAD_TIMES[1])
+    base = fact_tables.materialized(base_facts(staged_loans(spark, [*known, database_loan(6, member_id=9)])))
+    stored = calls_of(fact_tables, "materialized")
+    assert_rows(loan_facts(base, dimensions).select("loan_id"), zip("112236"))
+    ((counts,),) = stored
+    counts.explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Sort")) == (1, 0)
+    assert_rows(counts, [("1", 2), ("9", 0)])
