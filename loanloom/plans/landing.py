@@ -12,6 +12,7 @@ from loanloom.sources.database import DatabaseTable, read_loan_table
 from loanloom.sources.feeds import API, SQLSERVER, Feed, Sources, feeds_of
 from loanloom.sources.parquet import files_signature
 from loanloom.sources.responses import loan_records, parse_responses, rejected_responses
+from loanloom.storage.table import SHORT_LIVED
 from loanloom.storage.warehouse import RAW, Warehouse
 
 REJECTED_RESPONSES = "api_rejected_responses"
@@ -29,7 +30,7 @@ def land(warehouse: Warehouse, feed: Feed, rows: DataFrame, run_number: int | No
     signature = files_signature(rows) if run_number else None
     origin = [run_number, signature]
     if signature is None or table.version().properties.get("landed_from") != origin:
-        table.replace(rows, {"landed_from": origin})
+        table.replace(rows, {"landed_from": origin, SHORT_LIVED: True})
     return table.read()
 
 

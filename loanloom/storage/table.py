@@ -6,6 +6,8 @@ file exists readers see the earlier rows, and whatever a failed load left behind
 
 An upsert rewrites only the folders that hold one of its keys. So a table may name, in the property ``SETTLED_IF``,
 a condition on rows that rarely change again; every write then keeps those in a folder of their own.
+
+A table that is soon replaced again may set the property ``SHORT_LIVED``, to be written faster in somewhat larger files.
 """
 
 import dataclasses
@@ -19,7 +21,7 @@ from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from loanloom.functions.sql import name_list, none_null, quoted
 from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, newer_than, without_keys
@@ -32,6 +34,7 @@ from loanloom.storage.files import Files, Journal
 
 SMALL_PART_ROWS = 100_000
 SETTLED_IF = "settled_if"
+SHORT_LIVED = "short_lived"
 
 # Unlike Snappy, Zstandard halves hashed keys, and at its lowest level it is about as fast.
 _WRITE_OPTIONS = {
@@ -108,6 +111,13 @@ def _statistics(schema: StructType, label: str, condition: str) -> list[str]:
     return [f"count(if({condition}, 1, NULL)) AS {label}_rows", f"cast({newest} AS string) AS {label}_newest"]
 
 
+def _write_options(schema: StructType, properties: Mapping[str, Any]) -> dict[str, str]:
+    """Parquet's settings. Text isn't stored in order, so its extremes would cost comparisons and spare no reading."""
+    texts = (column.name for column in schema if isinstance(column.dataType, StringType))
+    options = _WRITE_OPTIONS | {f"parquet.column.statistics.enabled#{name}": "false" for name in texts}
+    return options | ({"parquet.enable.dictionary": "false"} if properties.get(SHORT_LIVED) else {})
+
+
 class Table:
     """A handle on a stored table. It holds no state that isn't in the table's folder.
 
@@ -273,7 +283,7 @@ class Table:
             rows = rows.selectExpr("*", f"if({properties[SETTLED_IF]}, 'settled', 'active') AS _tier")
             partition_by = ["_tier", *partition_by]
         folder = self._files.locate(f"{self._data}/{name}")
-        found = write_measured(rows, folder, measures, partition_by, **_WRITE_OPTIONS)
+        found = write_measured(rows, folder, measures, partition_by, **_write_options(rows.schema, properties))
         parts = (Part(path, found[f"{label}_rows"], found[f"{label}_newest"]) for label, path in paths.items())
         return [part for part in parts if part.rows]
 

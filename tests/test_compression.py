@@ -1,6 +1,24 @@
 """The room that stored tables take."""
 
+import pyarrow.parquet as pq
+
+from loanloom.plans.landing import land
+from loanloom.sources.feeds import API
+from tests.support.compare import assert_rows
+
 
 def test_a_hashed_key_takes_little_more_than_its_16_bytes(warehouse, tmp_path):
     warehouse.mart("things").replace(warehouse.spark.range(0, 20_000, 1, 1).selectExpr("md5(string(id)) AS k"))
     assert 16 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) / 20_000 < 24
+
+
+def test_text_has_no_statistics_and_landed_copies_have_no_dictionaries(warehouse, tmp_path):
+    rows = warehouse.spark.range(0, 900, 1, 1).selectExpr("id", "nullif(string(id % 3), '0') AS label")
+    land(warehouse, API, rows)
+    warehouse.mart("things").replace(rows)
+    for table, has_dictionary in ((warehouse.raw(API.raw_table), False), (warehouse.mart("things"), True)):
+        (file,) = tmp_path.glob(f"warehouse/*/{table.name}/**/*.parquet")
+        number, label = map(pq.read_metadata(file).row_group(0).column, (0, 1))
+        assert (number.is_stats_set, label.is_stats_set, label.has_dictionary_page) == (True, False, has_dictionary)
+        for condition in ("label = '1'", "label > '1'", "label IS NULL", "label IS NOT NULL"):
+            assert_rows(table.read().where(condition), rows.where(condition).collect())
