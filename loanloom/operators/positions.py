@@ -42,14 +42,22 @@ def marks_of_keys(
     return bits.groupBy("_file", "_word").agg(*exprs("bit_or(_bit) AS _marked"))
 
 
+def _paths(files: DataFrame) -> DataFrame:
+    return files.where("_metadata.row_index = 0").selectExpr(_FILE, "_metadata.file_path")
+
+
 def marked_paths(files: DataFrame, marks: DataFrame) -> DataFrame:
     """The ``file_path`` of each file that holds a marked row."""
-    paths = files.where("_metadata.row_index = 0").selectExpr(_FILE, "_metadata.file_path")
-    return paths.join(marks.select("_file").distinct(), "_file").select("file_path")
+    return _paths(files).join(marks.select("_file").distinct(), "_file").select("file_path")
+
+
+def marks_within(files: DataFrame, marks: DataFrame) -> DataFrame:
+    """Those of the marks that lie in the files. None of the files' columns is read."""
+    return marks.join(_paths(files), "_file", "left_semi")
 
 
 def without_marked(files: DataFrame, marks: DataFrame, words: int) -> DataFrame:
-    """The rows that aren't marked, from one scan. ``words`` is the number of rows in ``marks``."""
+    """The rows that aren't marked, from one scan. ``words`` bounds the number of rows in ``marks``."""
     placed = files.selectExpr("*", _FILE, _ROW).selectExpr("*", _WORD)
     strategy = "broadcast" if words <= MOST_BROADCAST_WORDS else "merge"
     probed = placed.join(marks.hint(strategy), ["_file", "_word"], "left")

@@ -25,7 +25,7 @@ from pyspark.sql.types import StringType, StructType, TimestampNTZType
 
 from loanloom.functions.sql import name_list, none_null, quoted
 from loanloom.operators.incremental import MARK_FLOOR, UPDATE_TIME, newer_than, without_keys
-from loanloom.operators.positions import marked_paths, marks_of_keys, without_marked
+from loanloom.operators.positions import marked_paths, marks_of_keys, marks_within, without_marked
 from loanloom.operators.schema_change import SchemaPolicy, conform, resulting_schema, schema_difference
 from loanloom.operators.sizing import fits_broadcast
 from loanloom.scratch import measured, write_measured
@@ -315,9 +315,12 @@ class Table:
             by_tier = defaultdict(list)
             for part in touched:
                 by_tier[part.tier if tiers_hold else None].append(part)
-            survivors = {
-                tier: without_marked(self._read(parts, base.schema), marks, words) for tier, parts in by_tier.items()
-            }
+            survivors = {}
+            for tier, parts in by_tier.items():
+                files = self._read(parts, base.schema)
+                # Each tier's write makes its own broadcast.
+                own_marks = marks_within(files, marks) if len(by_tier) > 1 else marks
+                survivors[tier] = without_marked(files, own_marks, words)
         writes = (partial(self._write, conform(rows, schema), properties, (), tier) for tier, rows in survivors.items())
         rewritten = list(chain(*in_parallel(self.spark, writes)))
         if _rows_in(rewritten) == _rows_in(touched) and not is_reshaped:

@@ -30,6 +30,14 @@ def test_surviving_rows_keep_their_tier_without_being_divided_again(spark_at_sca
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 5
 
 
+def test_each_tier_is_sent_only_its_own_marks(spark_at_scale, tmp_path, calls_of):
+    table, rewrites = Warehouse(spark_at_scale, tmp_path).mart("things"), calls_of(storage, "without_marked")
+    table.replace(spark_at_scale.range(0, 640, 1, 1), {SETTLED_IF: "id < 448"})
+    assert table.upsert(spark_at_scale.range(0, 640, 2), ["id"]).rows_removed == 320
+    assert sorted(marks.count() for _, marks, _ in rewrites) == [3, 7]
+    assert_rows(table.read(), [[number] for number in range(640)])
+
+
 def test_a_new_condition_divides_the_surviving_rows_anew(spark_at_scale, tmp_path):
     table = Warehouse(spark_at_scale, tmp_path).mart("things")
     table.replace(spark_at_scale.range(8), {SETTLED_IF: "id < 5"})
